@@ -12,10 +12,14 @@ HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``: exact for files, and generous for what derives from them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether ``table`` is within the session's broadcast threshold."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_true_size(table: DataFrame) -> DataFrame:
@@ -23,6 +27,42 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """The most common keys of stored rows, and joins that spread the rows of those keys over all tasks.
+
+    As many keys are taken as there are shuffle partitions, so no other key can fill more than an
+    average partition. Only these keys are replicated on the other side of a join.
+
+    :param spread_by: a column that varies among the rows of one key.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str):
+        self._on, self._spread_by = list(on), spread_by
+        self._salts = min(shuffle_partitions(rows), MAX_SALTS)
+        self._is_hot = None if fits_broadcast(rows) else self._find(rows)
+
+    def _find(self, rows: DataFrame) -> str | None:
+        kinds = dict(rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in self._on)})"
+        sizes = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+        common = sizes.where("count > 1").orderBy(F.desc("count")).take(self._salts)
+        return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The same result as ``rows.join(table, on, how)`` for an inner, left, semi or anti join."""
+        if self._is_hot is None:
+            return rows.join(table, self._on, how)
+        salt = F.expr(f"IF({self._is_hot}, pmod(hash({self._spread_by}), {self._salts}), 0)")
+        every_salt = F.expr(f"explode(sequence(0, IF({self._is_hot}, {self._salts - 1}, 0)))")
+        salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*self._on, "_salt"], how)
+        return salted.drop("_salt")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str, stored: bool = False
 ) -> DataFrame:
@@ -40,8 +80,8 @@ def lookup_all(
 ) -> DataFrame:
     """Join ``rows`` to each table on the given columns of ``rows``; the result is that of plain joins.
 
-    Spark broadcasts a table within the broadcast threshold. For a larger one, the rows of the most
-    common keys are spread over all shuffle partitions, and only those keys are replicated in the table.
+    A table within the broadcast threshold is left for Spark to broadcast. A larger one is joined
+    through a shuffle in which the :class:`HotKeys` are salted.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param spread_by: a column that varies among the rows of one key.
@@ -50,33 +90,19 @@ def lookup_all(
     small = [fits_broadcast(table) for table, _ in tables]
     if not all(small) and not stored:
         rows = materialize(rows)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     joined = rows
     for (table, on), fits in zip(tables, small):
-        is_hot = None if fits else _hot_key_test(rows, on, salts)
-        if is_hot is None:
-            joined = joined.join(table, list(on), how)
-        else:
-            spread = joined.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0)"))
-            copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
-            joined = spread.join(copies, [*on, "_salt"], how).drop("_salt")
+        joined = joined.join(table, list(on), how) if fits else HotKeys(rows, on, spread_by).join(joined, table, how)
     return joined
 
 
-def _hot_key_test(rows: DataFrame, on: Sequence[str], count: int) -> str | None:
-    """A SQL condition for the ``count`` most common keys. Any other holds under ``1 / count`` of the rows."""
-    kinds = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in on)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    common = sizes.where("count > 1").orderBy(F.desc("count")).take(count)
-    return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
-
-
 def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key is not in a much larger ``history``.
 
     An anti join alone would shuffle all of the history. Narrowing it to the keys of ``rows`` first
     lets Spark broadcast those when they are few, and then the history is only scanned.
     """
-    seen = history.select(*on).join(rows.select(*on), list(on), "left_semi")
+    seen = history.select(*on)
+    if not fits_broadcast(seen):
+        seen = seen.join(rows.select(*on), list(on), "left_semi")
     return rows.join(seen, list(on), "left_anti")

@@ -24,6 +24,7 @@ def with_preceding(
     within: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Give each row sums and maxima over the earlier rows of its group, itself excluded.
 
@@ -33,33 +34,33 @@ def with_preceding(
     :param sums: new columns and the values to add up; 0 for the first row.
     :param maxima: new columns and the values to take the greatest of; null for the first row.
         The greatest of a struct that begins with ``order`` is the previous row.
+    :param totals: new columns and the values to add up over the whole group.
     """
-    sums, maxima = sums or {}, maxima or {}
-    levels = [f"_block_{level}" for level in range(len(blocks))]
-    blocked = rows.withColumns({**sums, **maxima, **dict(zip(levels, blocks))})
-    return _accumulate(blocked, list(within), levels, order, list(sums), list(maxima)).drop(*levels)
-
-
-def _accumulate(
-    rows: DataFrame, within: list[str], levels: list[str], order: Sequence[str], sums: list[str], maxima: list[str]
-) -> DataFrame:
-    """Replace the columns ``sums`` and ``maxima`` by their aggregates over the earlier rows."""
-    block = within + levels
-    aggregates = {**{name: F.sum(name) for name in sums}, **{name: F.max(name) for name in maxima}}
-    earlier = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: value.over(earlier) for name, value in aggregates.items()}
-    inside = rows.withColumns({**running, **{name: F.coalesce(running[name], F.lit(0)) for name in sums}})
-    if not levels:
-        return inside
-
-    totals = rows.groupBy(*block).agg(*(value.alias(name) for name, value in aggregates.items()))
+    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    aggregates = {name: (F.max if name in maxima else F.sum)(name) for name in (*sums, *maxima, *totals)}
     carried = {name: f"_carried_{name}" for name in aggregates}
-    before = _accumulate(totals, within, levels[:-1], levels[-1:], sums, maxima).withColumnsRenamed(carried)
-    combined = {
-        **{name: F.expr(f"{name} + {carried[name]}") for name in sums},
+    with_carry = {
+        **{name: F.expr(f"coalesce({name}, 0) + coalesce({carried[name]}, 0)") for name in sums},
         **{name: F.greatest(name, carried[name]) for name in maxima},
+        **{name: F.col(carried[name]) for name in totals},
     }
-    return inside.join(before, block).withColumns(combined).drop(*carried.values())
+
+    def accumulate(values: DataFrame, levels: list[str], by: Sequence[str]) -> DataFrame:
+        block = Window.partitionBy(*within, *levels)
+        earlier = block.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        windowed = {name: agg.over(block if name in totals else earlier) for name, agg in aggregates.items()}
+        inside = values.withColumns(windowed)
+        if not levels:
+            return inside
+        per_block = values.groupBy(*within, *levels).agg(*(agg.alias(name) for name, agg in aggregates.items()))
+        before = accumulate(per_block, levels[:-1], levels[-1:]).withColumnsRenamed(carried)
+        return inside.join(before, [*within, *levels]).withColumns(with_carry).drop(*carried.values())
+
+    if not blocks:
+        raise ValueError("without blocks, use a window function")
+    names = [f"_block_{level}" for level in range(len(blocks))]
+    blocked = rows.withColumns({**sums, **maxima, **totals, **dict(zip(names, blocks))})
+    return accumulate(blocked, names, order).drop(*names)
 
 
 def number_rows(rows: DataFrame, name: str, *, order: Sequence[str], blocks: Sequence[Column]) -> DataFrame:

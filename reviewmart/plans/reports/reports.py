@@ -1,10 +1,11 @@
 """The eleven standard reports. Each takes a source of :class:`~reviewmart.plans.reports.totals.Totals`."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import tags
 from reviewmart.functions.measures import exact_percent, float_percent
+from reviewmart.operators.ranking import top_per_group
 from reviewmart.plans.reports.totals import Totals
 
 
@@ -97,8 +98,7 @@ def reviews_per_year(totals: Totals) -> DataFrame:
 def top_game_per_year(totals: Totals) -> DataFrame:
     """The most reviewed game name of each year, with ties. Games of one name count together, ``Unknown`` too."""
     yearly = totals.verdicts_by_month().groupBy("year", "name").agg(F.sum("reviews").alias("total_reviews"))
-    place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("total_reviews")))
-    return yearly.withColumn("place", place).where("place = 1").drop("place")
+    return top_per_group(yearly, ["year"], [F.desc("total_reviews")], 1, with_ties=True).drop("place")
 
 
 def game_monthly_reviews(totals: Totals, game: str, year: int) -> DataFrame:

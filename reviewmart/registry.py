@@ -5,17 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmart.plans.analytics import queries as analytics
+from reviewmart.plans.learning import queries as learning
 from reviewmart.plans.load import queries as load
 from reviewmart.plans.load import steps
 from reviewmart.plans.maintenance import queries as maintenance
 from reviewmart.plans.quality import queries as quality
 from reviewmart.plans.reports import queries as reports
+from reviewmart.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (load, steps, reports, maintenance, quality)
+    for module in (load, steps, reports, maintenance, quality, analytics, learning, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")

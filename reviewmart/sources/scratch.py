@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewmart.sources.folders import Folder
 
@@ -44,7 +44,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, also returning aggregates over all rows that are taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """:func:`materialize`, also returning the named aggregates over all the stored rows.
+
+    An ``Observation`` would save reading them again, but in Spark 4.1 it leaves the session
+    unserialisable, and fitted ML models then fail to run.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
