@@ -40,7 +40,7 @@ _CONVERSIONS = {
 
 def _without_carriage_return(record: str) -> Column:
     """Records of a file with CRLF line ends still carry the CR."""
-    return F.expr(rf"trim(TRAILING '\r' FROM {record})")
+    return F.expr(rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})")
 
 
 def header_names(record: str) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewmart.schemas import Fields, quoted
 
+DIGEST_BYTES = 32
+
 # Texts carry their length so that no two rows spell the same; adding zero turns -0.0 into 0.0.
 _SPELLINGS = {
     "string": "concat(octet_length({0}), ':', {0})",
@@ -14,11 +16,16 @@ _SPELLINGS = {
 
 
 def text_digest(name: str) -> Column:
-    """The 32-byte digest of a whole text."""
-    return F.expr(f"unhex(sha2({quoted(name)}, 256))")
+    """The digest of a whole text."""
+    return F.expr(digest_of(quoted(name)))
 
 
 def row_digest(fields: Fields) -> Column:
-    """The 32-byte digest of the given columns, none of them null. Their order does not matter."""
+    """The digest of the given columns, none of them null. Their order does not matter."""
     values = [_SPELLINGS.get(fields[name], "CAST({0} AS STRING)").format(quoted(name)) for name in sorted(fields)]
-    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256))")
+    return F.expr(digest_of(f"concat_ws(',', {', '.join(values)})"))
+
+
+def digest_of(text: str) -> str:
+    """SQL for the digest of a text expression."""
+    return f"unhex(sha2({text}, 256))"

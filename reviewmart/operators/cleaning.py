@@ -4,6 +4,7 @@ Rows are reduced by aggregation rather than by a window, so any number of copies
 shrinks to one per task before the shuffle.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 from reviewmart.schemas import ROW_NO, SchemaError, quoted
 
 
+def normalize_name(name: str) -> str:
+    """A column name in lower case, with each dot and space turned into an underscore."""
+    return re.sub(r"[. ]", "_", name.lower())
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Lower-case the column names and turn each dot and space into an underscore."""
-    names = [name.lower().replace(".", "_").replace(" ", "_") for name in rows.columns]
+    """Normalise all column names. Fails if that makes two of them equal."""
+    names = [normalize_name(name) for name in rows.columns]
     clashing = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashing:
         raise SchemaError(f"columns share a name once normalised: {', '.join(clashing)}")

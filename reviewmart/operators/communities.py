@@ -2,7 +2,8 @@
 
 See Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks"
 (2008). Nodes move to the neighbouring community that gains most; communities then become the nodes
-of a smaller graph. Here many nodes move at once, but never all, or neighbours would swap forever.
+of a smaller graph. Here many nodes move at once. So that neighbours do not just swap places, a node
+only joins a community larger than itself, and a sweep that gains nothing is retried with fewer nodes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,64 +14,77 @@ from reviewmart.operators.joins import HotKeys, lookup
 from reviewmart.operators.unions import union_all
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
+# The search ends when all single moves together would add less modularity than this.
 MIN_GAIN = 0.002
-_MOVING_PERCENT = 70
+
+_MOVING_SHARE = 0.85
 _MAX_SWEEPS = 30
 
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``source``, ``target``, ``weight`` edges with its community's ``label``."""
-    graph = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+    graph = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "double(weight) AS weight")
     merges: list[DataFrame] = []
     while True:
-        graph, measured = materialize_measuring(
-            graph.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")),
-            weight=F.sum("weight"),
-        )
-        labels, gain = _move_nodes(graph, measured["weight"] or 1.0)
+        graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        labels, gain = _move_nodes(graph)
         merges.append(labels)
         if gain < MIN_GAIN:
             return compose(merges)
         graph = relabel(graph, labels)
 
 
-def _move_nodes(graph: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
+def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
     """The best labels found from one community per node, and the modularity that they gain."""
-    degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = materialize(degrees.withColumn("label", F.col("node")))
-    links = graph.where("source != target")
+    degrees, whole = materialize_measuring(
+        graph.groupBy("source").agg(F.sum("weight").alias("degree")), weight=F.coalesce(F.sum("degree"), F.lit(1.0))
+    )
+    links = materialize(lookup(graph.where("source != target"), degrees, ["source"], spread_by="target", stored=True))
     hubs = HotKeys(links, ["target"], spread_by="source")
-    scored: list[tuple[float, DataFrame]] = []
+
+    state = best = degrees.selectExpr("source AS node", "degree", "source AS label")
+    best_gain, share = -1.0, _MOVING_SHARE
     for sweep in range(_MAX_SWEEPS):
         options, measured = materialize_measuring(
-            _best_moves(state, links, hubs, total_weight),
-            modularity=F.sum("own_gain") / total_weight,
-            within_reach=F.sum(F.col("best_gain") - F.col("own_gain")) / total_weight,
+            _best_moves(state, links, hubs, whole["weight"], by_weight=sweep == 0),
+            gain=F.expr("coalesce(sum(own_gain), 0)") / whole["weight"],
+            within_reach=F.expr("coalesce(sum(best_gain - own_gain), 0)") / whole["weight"],
         )
-        scored.append((measured["modularity"] or 0.0, state))
-        if (measured["within_reach"] or 0.0) < MIN_GAIN:
-            break
-        moves = f"pmod(xxhash64({sweep}, node), 100) < {_MOVING_PERCENT}"
-        state = options.selectExpr("node", "degree", f"IF({moves}, best_label, own_label) AS label")
-    gain, best = max(scored, key=lambda entry: entry[0])
-    return best.select("node", "label"), gain
+        if measured["gain"] > best_gain:
+            best, best_gain, moves = state, measured["gain"], options
+            if measured["within_reach"] < MIN_GAIN:
+                break
+        else:
+            share /= 2
+        is_moving = f"pmod(xxhash64('sweep {sweep}', node), 1000) < {1000 * share}"
+        state = moves.selectExpr("node", "degree", f"IF({is_moving}, best_label, own_label) AS label")
+    return best.select("node", "label"), best_gain
+
 
+def _best_moves(state: DataFrame, links: DataFrame, hubs: HotKeys, total_weight: float, by_weight: bool) -> DataFrame:
+    """For each node, what its own community gives it over standing alone, and what the best one would.
 
-def _best_moves(state: DataFrame, links: DataFrame, hubs: HotKeys, total_weight: float) -> DataFrame:
-    """For each node, what its own community gives it over standing alone, and what the best one would."""
+    With ``by_weight`` a node prefers its heaviest link among those that gain, which lets large
+    communities form at once where going by gain alone would first make pairs.
+    """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = lookup(state, volumes, ["label"], spread_by="node", stored=True)
     offered = hubs.join(links, placed.selectExpr("node AS target", "label", "volume"))
     choices = (
-        union_all([offered.selectExpr("source AS node", "label", "volume", "weight"), placed.drop("degree")])
-        .groupBy("node", "label", "volume")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"))
-        .join(state.withColumnRenamed("label", "own_label"), "node")
-        .withColumn("is_own", F.expr("label = own_label"))
+        union_all([offered.withColumnRenamed("source", "node"), placed])
+        .groupBy("node", "degree", "label")
+        .agg(
+            F.expr("coalesce(sum(weight), 0) AS weight"),
+            F.expr("max(volume) AS volume"),
+            F.expr("bool_or(target IS NULL) AS is_own"),
+        )
+        .where("is_own OR volume > degree OR (volume = degree AND label > node)")
         .withColumn("gain", F.expr(f"weight - degree * (volume - IF(is_own, degree, 0)) / {total_weight}D"))
     )
-    return choices.groupBy("node", "degree", "own_label").agg(
+    preference = "IF(gain > 0, weight, gain)" if by_weight else "gain"
+    return choices.groupBy("node", "degree").agg(
+        F.expr("max(label) FILTER (WHERE is_own) AS own_label"),
         F.expr("max(gain) FILTER (WHERE is_own) AS own_gain"),
         F.expr("max(gain) AS best_gain"),
-        F.expr("max_by(label, struct(gain, is_own, label)) AS best_label"),
+        F.expr(f"max_by(label, struct({preference}, is_own, volume, label)) AS best_label"),
     )

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import lookup, lookup_all
-from reviewmart.sources.scratch import materialize, materialize_measuring
+from reviewmart.operators.joins import fits_broadcast, lookup, lookup_all
+from reviewmart.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +19,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. A node without neighbours is given as an edge to itself.
     """
-    graph, remaining = edges, True
+    graph = edges
     merges: list[DataFrame] = []
-    while remaining:
+    while not merges or not graph.isEmpty():
         ends = "source, source, source, target, target, source, target, target"
         neighbours = graph.selectExpr(f"stack(4, {ends}) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
+        lowest = F.min_by("neighbour", F.xxhash64(F.lit(f"pass {len(merges)}"), "neighbour"))
         merges.append(materialize(neighbours.groupBy("node").agg(lowest.alias("label"))))
         between = relabel(graph, merges[-1]).where("source != target")
         undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        graph, measured = materialize_measuring(undirected.distinct(), edges=F.count("*"))
-        remaining = measured["edges"] > 0
+        graph = materialize(undirected.distinct())
     return compose(merges)
 
 
@@ -41,13 +40,14 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def compose(merges: Sequence[DataFrame]) -> DataFrame:
-    """The last label of each node, where the labels of one merge are the nodes of the next.
+    """The last label of each node, where the labels of one stored merge are the nodes of the next.
 
-    Working backwards joins the small late merges first and the large first one only once.
+    Later merges that are too large to broadcast are composed first, so each merge is shuffled once.
     """
-    final = merges[-1]
-    for merge in reversed(merges[:-1]):
-        later = final.selectExpr("node AS label", "label AS later")
-        joined = lookup(merge, later, ["label"], "left", spread_by="node", stored=True)
-        final = materialize(joined.selectExpr("node", "coalesce(later, label) AS label"))
-    return final
+    labels, *later = merges
+    if len(later) > 1 and not all(map(fits_broadcast, later)):
+        later = [compose(later)]
+    for merge in later:
+        joined = lookup(labels, merge.toDF("label", "next_label"), ["label"], "left", spread_by="node", stored=True)
+        labels = joined.selectExpr("node", "coalesce(next_label, label) AS label")
+    return materialize(labels) if later else labels

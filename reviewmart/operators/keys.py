@@ -1,32 +1,45 @@
-"""Dense surrogate keys in order of first appearance."""
+"""Dense surrogate keys in order of first appearance.
+
+Ids do not depend on how the rows are partitioned, and no task sees all the members of a dimension.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.cleaning import first_per_key
 from reviewmart.operators.joins import unseen
 from reviewmart.operators.ordered import integer_blocks, number_rows
 from reviewmart.schemas import ROW_NO
 
+POSITION = "position"
+
 
-def new_members(
-    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None, order: Sequence[str] = (ROW_NO,)
-) -> DataFrame:
-    """Give an ``id`` to each value of ``keys`` in ``rows`` that the dimension ``known`` lacks.
+@dataclass(frozen=True)
+class Members:
+    """The distinct values of a natural ``key``, with any attributes, before they have ids.
 
-    Ids continue from the highest known one, or start at 1, and follow each value's first place in
-    ``order``, whose leading column must be a ``bigint``. They do not depend on how the rows are
-    partitioned, and no task sees all the members.
+    ``rows`` tell where each first appears: in which ``row_no`` and, if a row can bring several, at
+    which ``position``.
     """
-    if len(order) == 1:
-        members = rows.groupBy(*keys).agg(F.min(order[0]).alias(order[0]))
-    else:
-        members = first_per_key(rows.select(*keys, *order), keys, *order)
-    first_id = F.lit(1)
+
+    rows: DataFrame
+    key: Sequence[str]
+
+
+def first_appearances(rows: DataFrame, *key: str) -> DataFrame:
+    """Each distinct value of ``key`` with its lowest ``row_no``."""
+    return rows.groupBy(*key).agg(F.expr(f"min({ROW_NO}) AS {ROW_NO}"))
+
+
+def assign_ids(members: Members, known: DataFrame | None = None) -> DataFrame:
+    """The members that the dimension ``known`` lacks, with ids that continue from its highest or start at 1."""
+    rows, first_id = members.rows, F.lit(1)
+    columns = rows.columns
     if known is not None:
-        members = unseen(members, known, keys)
+        rows = unseen(rows, known, members.key)
         first_id = known.selectExpr("coalesce(max(id), 0) + 1").scalar()
-    numbered = number_rows(members, "_place", order=order, blocks=integer_blocks(order[0]))
-    return numbered.select((F.col("_place") + first_id).alias("id"), *keys)
+    order = [name for name in (ROW_NO, POSITION) if name in columns]
+    numbered = number_rows(rows, "_place", order=order, blocks=integer_blocks(ROW_NO))
+    return numbered.select((F.col("_place") + first_id).alias("id"), *(name for name in columns if name not in order))

@@ -33,7 +33,7 @@ class AffineMap:
         return terms.groupBy("node").agg(F.sum("value").alias("value"))
 
 
-def fixed_point(maps: Sequence[AffineMap], tolerance: float = 1e-10, max_passes: int = 100) -> DataFrame:
+def fixed_point(maps: Sequence[AffineMap], tolerance: float = 1e-9, max_passes: int = 100) -> DataFrame:
     """The vector that applying ``maps`` one after the other leaves unchanged. Together they must contract.
 
     One pass applies all the maps in a single Spark plan and stores the result. The next pass starts

@@ -5,12 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.functions.digests import DIGEST_BYTES, digest_of
 from reviewmart.operators.cleaning import has_value
 from reviewmart.schemas import quoted
 
-# A text longer than its digest is shuffled as the digest, which no shorter text can equal.
-_DIGEST_BYTES = 32
-
 
 def profile_columns(rows: DataFrame, skipping: Collection[str] = ()) -> DataFrame:
     """Per ``column_name``: ``missing_rows``, ``sole_cause_rows``, ``distinct_values`` and a text's ``max_length``.
@@ -47,7 +45,8 @@ def _cell(name: str, kind: str) -> str:
     elif kind in ("float", "double"):
         fraction = column
     elif kind == "string":
-        text = f"IF(octet_length({column}) < {_DIGEST_BYTES}, CAST({column} AS BINARY), unhex(sha2({column}, 256)))"
+        # A text as long as a digest is shuffled as its digest, which no shorter text can equal.
+        text = f"IF(octet_length({column}) < {DIGEST_BYTES}, CAST({column} AS BINARY), {digest_of(column)})"
         length = f"length({column})"
     else:
         text = f"CAST({column} AS STRING)"

@@ -17,7 +17,8 @@ def ranked_values(rows: DataFrame, group: str, value: str, *aggregates: Column)
     ``equal`` counts those rows, ``below`` the group's rows with a smaller value, and ``total`` all of them.
     """
     distinct = rows.groupBy(group, value).agg(F.count("*").alias("equal"), *aggregates)
-    band = F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})")
+    # A band that could be null would get a filter in one branch of the plan, and the rows would be read twice.
+    band = F.expr(f"coalesce(floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD}), 0)")
     equal = F.col("equal")
     return with_preceding(
         distinct, within=[group], order=[value], blocks=[band], sums={"below": equal}, totals={"total": equal}

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,7 +12,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table, with its name in the column ``label`` and its ``row_count``."""
-    return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    """One row per table, with its name in the column ``label`` and its ``row_count``, from a single job."""
+    origins = union_all(rows.selectExpr(f"{place} AS origin") for place, rows in enumerate(tables.values()))
+    counts = origins.selectExpr(*(f"count_if(origin = {place}) AS {name}" for place, name in enumerate(tables)))
+    return counts.unpivot([], list(tables), label, "row_count")

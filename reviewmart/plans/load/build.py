@@ -5,12 +5,13 @@ and the clean reviews without their text but with their fingerprints.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reviewmart.operators.joins import unseen
+from reviewmart.operators.keys import Members, assign_ids
 from reviewmart.plans.load import dimensions
 from reviewmart.plans.load.cleaning import catalog_entries, clean_reviews, with_fingerprint, with_measures
 from reviewmart.plans.load.facts import playtime_facts, review_facts
@@ -71,14 +72,14 @@ def append_reviews(raw_reviews: DataFrame, location: str) -> Warehouse:
     return warehouse
 
 
-def extend_dimensions(warehouse: Warehouse, builders: Mapping[str, Callable[..., DataFrame]]) -> dict[str, DataFrame]:
-    """Append to each dimension the members that its builder finds new; return the whole dimensions."""
+def extend_dimensions(warehouse: Warehouse, members: Mapping[str, Members]) -> dict[str, DataFrame]:
+    """Append to each named dimension the members that it lacks; return those dimensions whole."""
 
     def extend(table: str) -> DataFrame:
-        warehouse.append(table, builders[table](known=warehouse.read_if_written(table)))
+        warehouse.append(table, assign_ids(members[table], warehouse.read_if_written(table)))
         return warehouse.read(table)
 
-    return concurrently(warehouse.spark, {table: partial(extend, table) for table in builders})
+    return concurrently(warehouse.spark, {table: partial(extend, table) for table in members})
 
 
 def _loadable(raw_reviews: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _loadable(raw_reviews: DataFrame) -> DataFrame:
 def _extend_star(warehouse: Warehouse, reviews: DataFrame) -> None:
     """Append the members and facts that newly stored ``reviews`` bring."""
     entries = warehouse.read(CATALOG_ENTRIES)
-    extended = extend_dimensions(warehouse, dimensions.builders(reviews, entries))
+    extended = extend_dimensions(warehouse, dimensions.all_members(reviews, entries))
     facts = {
         "fact_review": lambda: warehouse.append("fact_review", review_facts(reviews, extended)),
         "fact_playtime": lambda: warehouse.append("fact_playtime", playtime_facts(reviews, entries, extended)),

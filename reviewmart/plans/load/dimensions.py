@@ -1,18 +1,16 @@
-"""The eight dimensions.
+"""The members of the eight dimensions, ready for :func:`~reviewmart.operators.keys.assign_ids`.
 
-Each function takes reviews shaped by :func:`~reviewmart.plans.load.cleaning.with_measures` and returns
-the members that they add to the dimension ``known``; without one, that is the whole dimension.
+``reviews`` are shaped by :func:`~reviewmart.plans.load.cleaning.with_measures`. They are reduced to
+one row per game before they meet the catalog, so a popular game weighs no more than any other.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import items
 from reviewmart.functions.measures import game_name
-from reviewmart.operators.keys import new_members
+from reviewmart.operators.cleaning import first_per_key
+from reviewmart.operators.keys import POSITION, Members, first_appearances
 from reviewmart.schemas import ROW_NO
 
 ACQUISITION_FLAGS = ("steam_purchase", "received_for_free", "early_access")
@@ -21,57 +19,66 @@ ACQUISITION_FLAGS = ("steam_purchase", "received_for_free", "early_access")
 LIST_COLUMNS = {"developer": "developers", "category": "categories", "genre": "genres"}
 
 
-def languages(reviews: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def languages(reviews: DataFrame) -> Members:
     """One member per language, spelled exactly as in the reviews."""
-    return new_members(reviews.selectExpr(ROW_NO, "language AS name"), ["name"], known)
+    return _values_of(reviews, "language", "name")
 
 
-def dates(reviews: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def dates(reviews: DataFrame) -> Members:
     """One member per creation time, to the second, with its calendar fields."""
-    members = new_members(reviews.selectExpr(ROW_NO, "timestamp_created AS date"), ["date"], known)
-    return members.selectExpr("*", "year(date) AS year", "month(date) AS month", "dayofmonth(date) AS day")
+    times = _values_of(reviews, "timestamp_created", "date").rows
+    return Members(times.selectExpr("*", "year(date) AS year", "month(date) AS month", "day(date) AS day"), ["date"])
 
 
-def authors(reviews: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def authors(reviews: DataFrame) -> Members:
     """One member per author."""
-    return new_members(reviews, ["steam_id"], known)
+    return _values_of(reviews, "steam_id", "steam_id")
 
 
-def game_ids(reviews: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One member per reviewed game, without its name. Here ``steam_id`` is the game's ``app_id``."""
-    return new_members(reviews.selectExpr(ROW_NO, "app_id AS steam_id"), ["steam_id"], known)
+def unnamed_games(reviews: DataFrame) -> Members:
+    """One member per reviewed game. Here ``steam_id`` is the game's ``app_id``."""
+    return _values_of(reviews, "app_id", "steam_id")
 
 
-def games(reviews: DataFrame, entries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def games(reviews: DataFrame, entries: DataFrame) -> Members:
     """One member per reviewed game, named by its catalog entry or else ``Unknown``."""
-    named = game_ids(reviews, known).join(entries.selectExpr("app_id AS steam_id", "name"), "steam_id", "left")
-    return named.select("id", "steam_id", game_name().alias("name"))
+    named = first_appearances(reviews, "app_id").join(entries, "app_id", "left")
+    return Members(named.select(ROW_NO, F.col("app_id").alias("steam_id"), game_name().alias("name")), ["steam_id"])
 
 
-def acquisitions(reviews: DataFrame, entries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def acquisitions(reviews: DataFrame, entries: DataFrame) -> Members:
     """One member per combination of the acquisition flags among reviews of games with an entry."""
     flagged = reviews.withColumnRenamed("written_during_early_access", "early_access")
-    per_game = flagged.groupBy("app_id", *ACQUISITION_FLAGS).agg(F.min(ROW_NO).alias(ROW_NO))
-    return new_members(per_game.join(entries, "app_id", "left_semi"), ACQUISITION_FLAGS, known)
+    matched = first_appearances(flagged, "app_id", *ACQUISITION_FLAGS).join(entries.select("app_id"), "app_id")
+    return Members(first_appearances(matched, *ACQUISITION_FLAGS), ACQUISITION_FLAGS)
 
 
-def list_items(reviews: DataFrame, entries: DataFrame, column: str, known: DataFrame | None = None) -> DataFrame:
+def list_items(reviews: DataFrame, entries: DataFrame, column: str) -> Members:
     """One member per item in the list ``column`` of reviewed games: developers, categories or genres.
 
     Items appear in the order of their game's first review, and then of their place in its list.
     """
-    reviewed = reviews.groupBy("app_id").agg(F.min(ROW_NO).alias(ROW_NO)).join(entries, "app_id")
-    listed = reviewed.select(ROW_NO, F.posexplode(items(column)).alias("position", "name"))
-    return new_members(listed, ["name"], known, order=[ROW_NO, "position"])
+    reviewed = first_appearances(reviews, "app_id").join(entries, "app_id")
+    listed = reviewed.select(ROW_NO, F.posexplode(items(column)).alias(POSITION, "name"))
+    return Members(first_per_key(listed, ["name"], ROW_NO, POSITION), ["name"])
+
+
+def needing_an_entry(reviews: DataFrame, entries: DataFrame) -> dict[str, Members]:
+    """The four dimensions that only reviews of games with an entry add to, by table name."""
+    lists = {f"dim_{kind}": list_items(reviews, entries, column) for kind, column in LIST_COLUMNS.items()}
+    return {**lists, "dim_acquisition": acquisitions(reviews, entries)}
 
 
-def builders(reviews: DataFrame, entries: DataFrame) -> dict[str, Callable[..., DataFrame]]:
-    """For each dimension table, its function with all arguments bound except ``known``."""
+def all_members(reviews: DataFrame, entries: DataFrame) -> dict[str, Members]:
+    """All eight dimensions by table name."""
     return {
-        "dim_language": partial(languages, reviews),
-        "dim_date": partial(dates, reviews),
-        "dim_author": partial(authors, reviews),
-        "dim_game": partial(games, reviews, entries),
-        "dim_acquisition": partial(acquisitions, reviews, entries),
-        **{f"dim_{kind}": partial(list_items, reviews, entries, column) for kind, column in LIST_COLUMNS.items()},
+        "dim_language": languages(reviews),
+        "dim_date": dates(reviews),
+        "dim_author": authors(reviews),
+        "dim_game": games(reviews, entries),
+        **needing_an_entry(reviews, entries),
     }
+
+
+def _values_of(reviews: DataFrame, column: str, key: str) -> Members:
+    return Members(first_appearances(reviews, column).withColumnRenamed(column, key), [key])

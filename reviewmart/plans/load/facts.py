@@ -15,6 +15,18 @@ from reviewmart.plans.load.dimensions import ACQUISITION_FLAGS, LIST_COLUMNS
 from reviewmart.schemas import ROW_NO, WAREHOUSE_TABLES
 from reviewmart.sources.scratch import materialize
 
+REVIEW_FACT_INPUTS = (
+    ROW_NO,
+    "steam_id",
+    "app_id",
+    "language",
+    "timestamp_created",
+    "votes_helpful",
+    "votes_funny",
+    "updated",
+    "recommended",
+)
+
 _AUTHOR_MEASURES = (
     "playtime_forever",
     "playtime_last_two_weeks",

@@ -9,7 +9,7 @@ from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import CATALOG_FIELDS, REVIEW_FIELDS, Fields
 from reviewmart.session import concurrently
 from reviewmart.sources.csv_files import read_records
-from reviewmart.sources.csv_records import CsvExport
+from reviewmart.sources.csv_records import CsvExport, accepted, refused
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.store import TableStore
 
@@ -24,8 +24,8 @@ def stage_export(export: CsvExport, staging: TableStore, table: str) -> DataFram
 
     Returns the staged rows. The caller commits the store.
     """
-    outputs = {table: export.typed_rows(), f"{table}_refused": export.refused_records()}
-    return staging.replace_all(outputs)[table]
+    judged = materialize(export.judged_records(numbered=True))
+    return staging.replace_all({table: accepted(judged), f"{table}_refused": refused(judged)})[table]
 
 
 def load_from_csv(

@@ -1,20 +1,21 @@
 """The load and each of its tables, run on a data folder. Stored results go to scratch space."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmart.operators.keys import Members, assign_ids
 from reviewmart.plans.inputs import CSV_ARCHIVES, Inputs
 from reviewmart.plans.load import cleaning, dimensions
 from reviewmart.plans.load.build import build_warehouse
-from reviewmart.plans.load.facts import playtime_facts, review_facts
+from reviewmart.plans.load.facts import REVIEW_FACT_INPUTS, playtime_facts, review_facts
 from reviewmart.plans.load.ingest import load_from_csv, stage_export
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import WAREHOUSE_TABLES
 from reviewmart.session import concurrently
 from reviewmart.sources.csv_files import restore_files
-from reviewmart.sources.scratch import materialize, scratch_path
+from reviewmart.sources.scratch import materialize, materialize_all, scratch_path
 from reviewmart.sources.store import TableStore
 
 FACT_KEYS = (
@@ -84,72 +85,71 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language dimension."""
-    return dimensions.languages(_appearances(Inputs(spark, data_dir)))
+    return assign_ids(dimensions.languages(_appearances(Inputs(spark, data_dir))))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with one member per second in which a review was written."""
-    return dimensions.dates(_appearances(Inputs(spark, data_dir)))
+    return assign_ids(dimensions.dates(_appearances(Inputs(spark, data_dir))))
 
 
 def dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author dimension."""
-    return dimensions.authors(_appearances(Inputs(spark, data_dir)))
+    return assign_ids(dimensions.authors(_appearances(Inputs(spark, data_dir))))
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game dimension: every reviewed game, whether or not the catalog knows it."""
     data = Inputs(spark, data_dir)
-    return dimensions.games(_appearances(data), data.entries)
+    return assign_ids(dimensions.games(_appearances(data), data.entries))
 
 
 def dim_developer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The developer dimension: every developer listed for a reviewed game."""
     data = Inputs(spark, data_dir)
-    return dimensions.list_items(_appearances(data), data.entries, "developers")
+    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "developers"))
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension: every category item listed for a reviewed game."""
     data = Inputs(spark, data_dir)
-    return dimensions.list_items(_appearances(data), data.entries, "categories")
+    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "categories"))
 
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre dimension: every genre item listed for a reviewed game."""
     data = Inputs(spark, data_dir)
-    return dimensions.list_items(_appearances(data), data.entries, "genres")
+    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "genres"))
 
 
 def dim_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acquisition dimension: the combinations of purchase, free-copy and early-access flags."""
     data = Inputs(spark, data_dir)
-    return dimensions.acquisitions(_appearances(data), data.entries)
+    return assign_ids(dimensions.acquisitions(_appearances(data), data.entries))
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review fact, built with only the four dimensions that it needs."""
-    reviews = materialize(cleaning.with_measures(Inputs(spark, data_dir).reviews).drop("review_text_digest"))
+    reviews = materialize(cleaning.with_measures(Inputs(spark, data_dir).reviews).selectExpr(*REVIEW_FACT_INPUTS))
     needed = {
-        "dim_language": partial(dimensions.languages, reviews),
-        "dim_date": partial(dimensions.dates, reviews),
-        "dim_author": partial(dimensions.authors, reviews),
-        "dim_game": partial(dimensions.game_ids, reviews),
+        "dim_language": dimensions.languages(reviews),
+        "dim_date": dimensions.dates(reviews),
+        "dim_author": dimensions.authors(reviews),
+        "dim_game": dimensions.unnamed_games(reviews),
     }
-    return review_facts(reviews, _build_all(spark, needed))
+    return review_facts(reviews, _numbered(needed))
 
 
 def fact_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playtime fact, built with only the six dimensions that it needs."""
     data = Inputs(spark, data_dir)
-    inputs = {
-        "reviews": lambda: cleaning.with_measures(data.reviews).drop("review_text_digest"),
-        "entries": lambda: data.entries,
+    reviews, entries = materialize_all(cleaning.with_measures(data.reviews).drop("review_text_digest"), data.entries)
+    needed = {
+        "dim_author": dimensions.authors(reviews),
+        "dim_game": dimensions.unnamed_games(reviews),
+        **dimensions.needing_an_entry(reviews, entries),
     }
-    reviews, entries = _build_all(spark, inputs).values()
-    needed = dimensions.builders(reviews, entries)
-    del needed["dim_language"], needed["dim_date"]
-    return playtime_facts(reviews, entries, _build_all(spark, needed))
+    return playtime_facts(reviews, entries, _numbered(needed))
 
 
 def _ingest(data: Inputs, archive: str, table: str) -> DataFrame:
@@ -164,5 +164,5 @@ def _appearances(data: Inputs) -> DataFrame:
     return cleaning.with_measures(data.complete_reviews)
 
 
-def _build_all(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    return concurrently(spark, {name: lambda build=build: materialize(build()) for name, build in builders.items()})
+def _numbered(members: Mapping[str, Members]) -> dict[str, DataFrame]:
+    return dict(zip(members, materialize_all(*map(assign_ids, members.values()))))

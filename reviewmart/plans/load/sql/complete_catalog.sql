@@ -1 +1 @@
-SELECT * FROM game_catalog WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(price)
+SELECT * FROM game_catalog WHERE COLUMNS(*) IS NOT NULL AND price::TEXT NOT LIKE '%nan'

@@ -14,6 +14,7 @@ from reviewmart.plans.load.ingest import open_csv_export
 from reviewmart.plans.load.queries import restored_csv_folder, scratch_warehouse
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import ROW_NO
+from reviewmart.sources.csv_records import accepted
 
 
 def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and byte offset behind each ``row_no`` of the review CSV files."""
-    records = Inputs(spark, data_dir).csv_export("review_csv").numbered_records()
-    return records.selectExpr(ROW_NO, "file AS file_no", "byte_offset")
+    records = Inputs(spark, data_dir).csv_export("review_csv").data_records(numbered=True)
+    return records.where("places IS NOT NULL").selectExpr(ROW_NO, "file AS file_no", "byte_offset")
 
 
 def normalized_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(data: Inputs, archive: str) -> DataFrame:
-    return open_csv_export(data.spark, restored_csv_folder(data, archive), CSV_ARCHIVES[archive]).typed_rows()
+    export = open_csv_export(data.spark, restored_csv_folder(data, archive), CSV_ARCHIVES[archive])
+    return accepted(export.judged_records(numbered=True))
 
 
 def _measures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

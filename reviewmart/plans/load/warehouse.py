@@ -54,37 +54,44 @@ class Warehouse(TableStore):
         )
 
     def key_audit(self) -> DataFrame:
-        """Per table with rows or mentions: its ``ids``, the ``repeated_ids``, and the ``dangling_keys`` aimed at it.
+        """Per table that has or is meant to have rows: ``row_count``, ``repeated_ids`` and ``missing_ids``.
 
-        Ids and foreign keys of all tables are counted in one aggregation, which needs no join and
-        shrinks a popular key to one row per task.
+        An id is missing if a foreign key points to it in vain. Ids and foreign keys of all tables meet
+        in one aggregation as bitmaps of 64 neighbouring ids, which needs no join and little shuffle.
         """
 
         def mentions(table: str, rows: DataFrame) -> DataFrame:
-            roles = [(table, id_column(table), 1, 0)]
-            roles += [(target, column, 0, 1) for column, target in FOREIGN_KEYS.get(table, {}).items()]
-            values = ", ".join(f"'{target}', {column}, {defines}, {uses}" for target, column, defines, uses in roles)
-            return rows.selectExpr(f"stack({len(roles)}, {values}) AS (table_name, id, defines, uses)")
-
-        per_id = (
+            roles = [(table, id_column(table), "true")]
+            roles += [(target, column, "false") for column, target in FOREIGN_KEYS.get(table, {}).items()]
+            values = ", ".join(f"{names.index(target)}, {column}, {is_id}" for target, column, is_id in roles)
+            return rows.selectExpr(f"stack({len(roles)}, {values}) AS (target, id, is_id)")
+
+        names = list(WAREHOUSE_TABLES)
+        bit = "shiftleft(1L, coalesce(int(id & 63), 0))"
+        bitmaps = (
             union_all(mentions(table, rows) for table, rows in self.star().items())
-            .groupBy("table_name", "id")
-            .agg(F.sum("defines").alias("defines"), F.sum("uses").alias("uses"))
+            .groupBy("target", F.shiftright("id", 6))
+            .agg(
+                F.expr("count_if(is_id) AS row_count"),
+                F.expr(f"bit_or(IF(is_id, {bit}, 0)) AS present"),
+                F.expr(f"bit_or(IF(is_id, 0, {bit})) AS wanted"),
+            )
         )
-        return per_id.groupBy("table_name").agg(
-            F.expr("count_if(defines > 0) AS ids"),
-            F.expr("count_if(defines > 1) AS repeated_ids"),
-            F.expr("sum(IF(defines = 0, uses, 0)) AS dangling_keys"),
+        audit = bitmaps.groupBy("target").agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(row_count - bit_count(present)) AS repeated_ids"),
+            F.expr("sum(bit_count(wanted & ~present)) AS missing_ids"),
         )
+        return audit.withColumn("target", F.lit(names)[F.col("target")]).withColumnRenamed("target", "table_name")
 
     def check_keys(self) -> dict[str, int]:
         """Raise :class:`IntegrityError` unless ids are unique and foreign keys resolve; return the rows per table."""
         audit = {row.table_name: row for row in self.key_audit().collect()}
         faults = [
-            f"{table} has {row.repeated_ids} repeated ids and {row.dangling_keys} dangling keys"
+            f"{table} has {row.repeated_ids} repeated and {row.missing_ids} missing ids"
             for table, row in sorted(audit.items())
-            if row.repeated_ids or row.dangling_keys
+            if row.repeated_ids or row.missing_ids
         ]
         if faults:
             raise IntegrityError("; ".join(faults))
-        return {table: audit[table].ids if table in audit else 0 for table in WAREHOUSE_TABLES}
+        return {table: audit[table].row_count if table in audit else 0 for table in WAREHOUSE_TABLES}

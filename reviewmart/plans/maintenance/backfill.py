@@ -11,9 +11,6 @@ from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import ROW_NO
 from reviewmart.sources.scratch import materialize
 
-# The dimensions that only reviews of known games add to.
-_SKIPPED_DIMENSIONS = ("dim_developer", "dim_category", "dim_genre", "dim_acquisition")
-
 
 def backfill_late_games(changes: DataFrame, location: str) -> DataFrame:
     """Take in the games of ``changes`` that the warehouse has no entry for; return the playtime facts added.
@@ -31,8 +28,7 @@ def backfill_late_games(changes: DataFrame, location: str) -> DataFrame:
     names = late.selectExpr("app_id AS steam_id", "name AS late_name")
     games = warehouse.read("dim_game").join(names, "steam_id", "left")
     warehouse.replace("dim_game", games.selectExpr("id", "steam_id", "coalesce(late_name, name) AS name"))
-    builders = dimensions.builders(reviews, late)
-    extend_dimensions(warehouse, {table: builders[table] for table in _SKIPPED_DIMENSIONS})
+    extend_dimensions(warehouse, dimensions.needing_an_entry(reviews, late))
 
     added = warehouse.append("fact_playtime", playtime_facts(reviews, late, warehouse.star()))
     warehouse.commit()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reviewmart.operators.joins import with_true_size
+from reviewmart.operators.keys import assign_ids
 from reviewmart.plans.load import dimensions
 from reviewmart.plans.load.cleaning import complete_reviews
 from reviewmart.schemas import ROW_NO
@@ -22,8 +22,7 @@ def stage_delivery(delivery: DataFrame, location: str) -> TableStore:
 def register_authors(raw_reviews: DataFrame, location: str) -> TableStore:
     """Give the next free ids to the authors of complete reviews that the stored ``dim_author`` lacks."""
     store = TableStore(raw_reviews.sparkSession, location)
-    known = store.read_if_written("dim_author")
     mentions = complete_reviews(raw_reviews).selectExpr(ROW_NO, "author_steamid AS steam_id")
-    store.append("dim_author", dimensions.authors(mentions if known is None else with_true_size(mentions), known))
+    store.append("dim_author", assign_ids(dimensions.authors(mentions), store.read_if_written("dim_author")))
     store.commit()
     return store

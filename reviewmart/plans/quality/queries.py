@@ -11,6 +11,7 @@ from reviewmart.plans.inputs import CSV_ARCHIVES, Inputs
 from reviewmart.plans.quality import audits
 from reviewmart.schemas import ROW_NO
 from reviewmart.session import concurrently
+from reviewmart.sources.csv_records import refused
 from reviewmart.sources.scratch import scratch_path
 from reviewmart.sources.store import TableStore
 
@@ -29,11 +30,11 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
 
     def refused_in(archive: str) -> DataFrame:
-        return data.csv_export(archive).refused_records().withColumnRenamed("file", "file_no")
+        return refused(data.csv_export(archive).judged_records()).withColumnRenamed("file", "file_no")
 
-    refused = concurrently(spark, {archive: partial(refused_in, archive) for archive in CSV_ARCHIVES})
+    found = concurrently(spark, {archive: partial(refused_in, archive) for archive in CSV_ARCHIVES})
     quarantine = TableStore(spark, scratch_path(spark, "quarantine"))
-    stored = quarantine.replace("refused_record", _by_source(refused))
+    stored = quarantine.replace("refused_record", _by_source(found))
     quarantine.commit()
     return stored
 

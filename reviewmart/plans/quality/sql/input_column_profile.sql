@@ -5,7 +5,7 @@ WITH review_values AS (
     FROM game_reviews
 ), catalog_values AS (
     SELECT row_no, appid::TEXT AS appid, name, developers, categories, genres,
-           if(isnan(price), NULL, price + 0.0)::TEXT AS price, about_the_game
+           nullif(regexp_replace(price::TEXT, '^-(0\.0|nan)$', '\1'), 'nan') AS price, about_the_game
     FROM game_catalog
 ), cells AS (
     SELECT 'game_reviews' AS source, *

@@ -1,7 +1,9 @@
 """Starting a Spark session and submitting work to it."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_settings_lock = threading.Lock()
+
 
 def start_session(app_name: str = "reviewmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
@@ -20,6 +24,23 @@ def start_session(app_name: str = "reviewmart", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block, one thread at a time, and then put them back."""
+    with _settings_lock:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs together, so that small ones use the cores that large ones leave idle.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.csv_fields import header_names, split_record, typed_value, unless_null_spelling
 from reviewmart.operators.joins import lookup
-from reviewmart.operators.ordered import number_rows
+from reviewmart.operators.ordered import with_preceding
 from reviewmart.schemas import ROW_NO, Fields, quoted
 from reviewmart.sources.scratch import materialize
 
@@ -35,11 +35,13 @@ class CsvExport:
 
     def __init__(self, records: DataFrame, fields: Fields):
         self.records = records
-        self.fields = fields
+        self._expected = list(fields)
+        # An export's index column often has an empty header, which no table column can have.
+        self.fields = {name or "unnamed": kind for name, kind in fields.items()}
 
     def header_check(self) -> DataFrame:
         """Per file: its ``column_names``, those ``missing``, ``unexpected`` or ``repeated``, and if it is ``usable``."""
-        names, expected = F.col("column_names"), F.lit(list(self.fields))
+        names, expected = F.col("column_names"), F.lit(self._expected)
         again = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
         faults = {
             "missing": F.array_except(expected, names),
@@ -57,60 +59,69 @@ class CsvExport:
     @cached_property
     def files(self) -> DataFrame:
         """The stored :meth:`header_check`, with the ``places`` of the expected fields in each usable file."""
-        places = F.transform(F.lit(list(self.fields)), lambda name: F.array_position("column_names", name).cast("int"))
+        places = F.transform(F.lit(self._expected), lambda name: F.array_position("column_names", name).cast("int"))
         return materialize(self.header_check().withColumn("places", F.when(F.col("usable"), places)))
 
-    def judged_records(self) -> DataFrame:
-        """Every data record with its typed fields and the ``reason`` to refuse it, if any.
+    def data_records(self, numbered: bool = False) -> DataFrame:
+        """All records but the headers, each with its file's ``places``, which are null if it is unusable.
 
-        The reason is the first that applies of ``header``, ``field_count`` and ``bad_value``; for the
-        last, ``bad_column`` names the leftmost field that is unfit for its type.
+        If ``numbered``, ``row_no`` counts the records of usable files from 0, across the files.
         """
-        return self._judge(self._data_records())
-
-    def refused_records(self) -> DataFrame:
-        """The data records that cannot be loaded, unchanged, with their place and the reason."""
-        return self.judged_records().where("reason IS NOT NULL").select(*REFUSAL_COLUMNS)
-
-    def numbered_records(self) -> DataFrame:
-        """The data records of usable files, with a ``row_no`` that counts them from 0 across the files."""
-        return number_rows(
-            self._data_records().where("places IS NOT NULL"),
-            ROW_NO,
+        layouts = self.files.select("file", "header_offset", "places")
+        placed = lookup(self.records, layouts, ["file"], spread_by="byte_offset", stored=True)
+        records = placed.where("byte_offset > header_offset").drop("header_offset")
+        if not numbered:
+            return records
+        return with_preceding(
+            records,
             order=["byte_offset"],
             blocks=[F.col("file"), F.shiftright("byte_offset", _STRETCH_BITS)],
+            sums={ROW_NO: F.expr("int(places IS NOT NULL)")},
         )
 
-    def typed_rows(self) -> DataFrame:
-        """The loadable records as typed rows. A refused record of a usable file leaves a gap in ``row_no``."""
-        loadable = self._judge(self.numbered_records()).where("reason IS NULL")
-        return loadable.selectExpr(ROW_NO, *map(quoted, self.fields))
+    def judged_records(self, numbered: bool = False) -> DataFrame:
+        """Every data record with its typed fields, or else with its ``raw_text`` and the ``reason`` to refuse it.
 
-    def _data_records(self) -> DataFrame:
-        layouts = self.files.select("file", "header_offset", "places")
-        placed = lookup(self.records, layouts, ["file"], spread_by="byte_offset", stored=True)
-        return placed.where("byte_offset > header_offset").drop("header_offset")
-
-    def _judge(self, records: DataFrame) -> DataFrame:
-        """Each ``inline`` ends a step, or a later filter would repeat the step for every field it tests."""
-        kept = [name for name in records.columns if name != "places"]
-        fields = [(index, quoted(name), kind) for index, (name, kind) in enumerate(self.fields.items())]
-        in_file_order = ", ".join(unless_null_spelling(f"field_{index}") for index, _, _ in fields)
-        unfit_places = ", ".join(
-            f"IF(text_{index} IS NOT NULL AND {name} IS NULL, places[{index}], NULL)" for index, name, _ in fields
-        )
-        typed = (
-            records.select("*", F.inline(F.array(split_record("raw_text", len(fields)))))
-            .selectExpr(*kept, "places", "misshapen", f"array({in_file_order}) AS texts")
-            .selectExpr("*", *(f"element_at(texts, places[{index}]) AS text_{index}" for index, _, _ in fields))
-            .selectExpr("*", *(f"{typed_value(f'text_{index}', kind)} AS {name}" for index, name, kind in fields))
-            .withColumn("first_unfit", F.expr(f"IF(misshapen IS NULL, least(NULL, {unfit_places}), NULL)"))
+        The reason is the first that applies of ``header``, ``field_count`` and ``bad_value``; for the
+        last, ``bad_column`` names the leftmost field that is unfit for its type.
+        """
+        names = [quoted(name) for name in self.fields]
+        unfit_places = "filter(places, (place, index) -> is_null[index] AND texts[index] IS NOT NULL)"
+        reason = """CASE WHEN places IS NULL THEN 'header'
+                         WHEN misshapen IS NOT NULL THEN 'field_count'
+                         WHEN first_unfit IS NOT NULL THEN 'bad_value' END"""
+        bad_column = F.get(F.lit(self._expected), F.expr("int(array_position(places, first_unfit)) - 1"))
+        judged = (
+            self._with_values(self.data_records(numbered))
+            .withColumn("is_null", F.expr(f"array({', '.join(f'{name} IS NULL' for name in names)})"))
+            # Exploding a single value stops a later filter here; further down it would repeat the parse per field.
+            .withColumn("first_unfit", F.expr(f"explode(array(IF(misshapen IS NULL, array_min({unfit_places}), NULL)))"))
+            .withColumns({"reason": F.expr(reason), "bad_column": bad_column})
+            .withColumn("raw_text", F.expr("IF(reason IS NULL, NULL, raw_text)"))
         )
-        reason = F.expr(
-            """CASE WHEN places IS NULL THEN 'header'
-                    WHEN misshapen IS NOT NULL THEN 'field_count'
-                    WHEN first_unfit IS NOT NULL THEN 'bad_value' END"""
+        return judged.selectExpr(*REFUSAL_COLUMNS, *([ROW_NO] if numbered else []), *names)
+
+    def _with_values(self, records: DataFrame) -> DataFrame:
+        """Add the fields' ``texts`` in the expected order, and each field as a typed column."""
+        in_file_order = ", ".join(f"split.field_{index}" for index in range(len(self.fields)))
+        texts = f"transform(places, place -> {unless_null_spelling('element_at(found, place)')})"
+        values = [
+            f"{typed_value(f'texts[{index}]', kind)} AS {quoted(name)}"
+            for index, (name, kind) in enumerate(self.fields.items())
+        ]
+        return (
+            records.withColumn("split", split_record("raw_text", len(self.fields)))
+            .selectExpr("*", "split.misshapen", f"array({in_file_order}) AS found")
+            .selectExpr("*", f"{texts} AS texts")
+            .selectExpr("*", *values)
         )
-        bad_column = F.get(F.lit(list(self.fields)), F.expr("CAST(array_position(places, first_unfit) AS INT) - 1"))
-        verdict = F.struct(reason.alias("reason"), bad_column.alias("bad_column"), *(name for _, name, _ in fields))
-        return typed.select(*kept, F.inline(F.array(verdict)))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The typed rows among judged records. A refused record of a usable file leaves a gap in ``row_no``."""
+    return judged.where("reason IS NULL").drop(*REFUSAL_COLUMNS)
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The judged records that cannot be loaded, unchanged, with their place and the reason."""
+    return judged.where("reason IS NOT NULL").select(*REFUSAL_COLUMNS)

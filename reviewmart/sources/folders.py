@@ -21,6 +21,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._make_path(self._path, name))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reviewmart.session import concurrently
 from reviewmart.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +45,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent DataFrames at the same time."""
+    jobs = {str(place): partial(materialize, rows) for place, rows in enumerate(frames)}
+    return list(concurrently(frames[0].sparkSession, jobs).values())
+
+
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning the named aggregates over all the stored rows.
 

@@ -108,6 +108,16 @@ class TableStore:
         self._commits.publish_text(f"{self.version + 1:012d}.json", json.dumps(state, indent=1))
         self.version += 1
 
+    def compact(self, small_bytes: int = 128 * 1024 * 1024) -> None:
+        """Gather each unpartitioned table's small appends, such as a stream leaves, into one write, and commit."""
+        for table, entry in list(self._tables.items()):
+            paths = dict(zip(entry["folders"], self.folders(table)))
+            small = [name for name in paths if "/" not in name and Folder(self.spark, paths[name]).size() < small_bytes]
+            if len(small) > 1:
+                entry["folders"] = [name for name in paths if name not in small]
+                self.append(table, self._read(table, [paths[name] for name in small]).hint("rebalance"))
+        self.commit()
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove once nobody reads them."""
         unused = []

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewmart.plans.load.cleaning import complete_reviews, digest_texts, with_fingerprint
 from reviewmart.schemas import ROW_NO, Fields, ddl
+from reviewmart.session import temporary_settings
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.store import TableStore
 
@@ -86,15 +87,6 @@ def start(
     settings = dict(_STATE_SETTINGS)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with temporary_settings(spark, settings):
         return (job.trigger(processingTime=every) if every else job.trigger(availableNow=True)).start()
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

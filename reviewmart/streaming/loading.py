@@ -12,7 +12,7 @@ from reviewmart.plans.load.build import append_reviews
 from reviewmart.plans.load.ingest import open_csv_export
 from reviewmart.schemas import REVIEW_FIELDS
 from reviewmart.session import concurrently
-from reviewmart.sources.csv_records import REFUSAL_COLUMNS, CsvExport
+from reviewmart.sources.csv_records import CsvExport, refused
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.store import TableStore
 from reviewmart.streaming.feeds import each_batch, into_store
@@ -56,11 +56,17 @@ def take_in_csv_files(
     return into_store(landed.select("path"), location, update)
 
 
+def read_ledger(store: TableStore) -> DataFrame:
+    """One row per file taken in so far: whether its header was usable, and what became of its records."""
+    counts = dict.fromkeys(["data_records", *RECORD_FATES, "last_created"], "bigint")
+    store.declare(LEDGER, {"file": "string", "usable": "boolean", **counts})
+    return store.read(LEDGER)
+
+
 def _stage(store: TableStore, export: CsvExport) -> None:
     complete = " AND ".join(has_value(name, kind) for name, kind in export.fields.items())
     fate = F.expr(f"CASE WHEN reason IS NOT NULL THEN 'refused' WHEN {complete} THEN 'loaded' ELSE 'incomplete' END")
-    refused_text = F.expr("IF(reason IS NULL, NULL, raw_text)")
-    records = materialize(export.judged_records().withColumns({"fate": fate, "raw_text": refused_text}))
+    records = materialize(export.judged_records().withColumn("fate", fate))
     tallies = records.groupBy("file").agg(
         *(F.expr(f"count_if(fate = '{fate}') AS {fate}") for fate in RECORD_FATES),
         F.expr("max(timestamp_created) FILTER (WHERE fate = 'loaded') AS last_created"),
@@ -68,7 +74,7 @@ def _stage(store: TableStore, export: CsvExport) -> None:
     files = export.files.select("file", "usable", "data_records")
     outputs = {
         STAGED: records.where("fate = 'loaded'").select("file", "byte_offset", *export.fields),
-        REFUSED: records.where("fate = 'refused'").select(*REFUSAL_COLUMNS),
+        REFUSED: refused(records),
         LEDGER: files.join(tallies, "file", "left").fillna(0, list(RECORD_FATES)),
     }
     concurrently(store.spark, {table: partial(store.append, table, rows) for table, rows in outputs.items()})

@@ -26,7 +26,7 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, location = restored_csv_folder(Inputs(spark, data_dir), "review_csv"), scratch_path(spark, "intake")
     files_per_batch = max(1, -(-len(Folder(spark, landing).names()) // DELIVERIES))
     start(spark, loading.take_in_csv_files(spark, landing, location, files_per_batch)).awaitTermination()
-    volumes = TableStore(spark, location).read(loading.LEDGER)
+    volumes = loading.read_ledger(TableStore(spark, location))
     return volumes.groupBy(archived_file_no("file").alias("file_no")).agg(
         F.bool_and("usable").alias("usable"),
         *(F.sum(count).alias(count) for count in ("data_records", *loading.RECORD_FATES)),
