@@ -137,6 +137,7 @@ def compact(spark: SparkSession, store: str) -> None:
     """Gather the small writes of a store, and print the folders that are no longer in use."""
     tables = TableStore(spark, store)
     tables.compact()
+    tables.commit()
     for folder in tables.superseded_folders():
         print(folder)
 

@@ -6,11 +6,13 @@ of a smaller graph. Here many nodes move at once. So that neighbours do not just
 only joins a community larger than itself, and a sweep that gains nothing is retried with fewer nodes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.components import compose, relabel
-from reviewmart.operators.joins import HotKeys, lookup
+from reviewmart.operators.joins import lookup, repeated_join
 from reviewmart.operators.unions import union_all
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
@@ -40,28 +42,29 @@ def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
         graph.groupBy("source").agg(F.sum("weight").alias("degree")), weight=F.coalesce(F.sum("degree"), F.lit(1.0))
     )
     links = materialize(lookup(graph.where("source != target"), degrees, ["source"], spread_by="target", stored=True))
-    hubs = HotKeys(links, ["target"], spread_by="source")
-
     state = best = degrees.selectExpr("source AS node", "degree", "source AS label")
     best_gain, share = -1.0, _MOVING_SHARE
-    for sweep in range(_MAX_SWEEPS):
-        options, measured = materialize_measuring(
-            _best_moves(state, links, hubs, whole["weight"], by_weight=sweep == 0),
-            gain=F.expr("coalesce(sum(own_gain), 0)") / whole["weight"],
-            within_reach=F.expr("coalesce(sum(best_gain - own_gain), 0)") / whole["weight"],
-        )
-        if measured["gain"] > best_gain:
-            best, best_gain, moves = state, measured["gain"], options
-            if measured["within_reach"] < MIN_GAIN:
-                break
-        else:
-            share /= 2
-        is_moving = f"pmod(xxhash64('sweep {sweep}', node), 1000) < {1000 * share}"
-        state = moves.selectExpr("node", "degree", f"IF({is_moving}, best_label, own_label) AS label")
+    with repeated_join(links, ["target"], spread_by="source") as join_links:
+        for sweep in range(_MAX_SWEEPS):
+            options, measured = materialize_measuring(
+                _best_moves(state, join_links, whole["weight"], by_weight=sweep == 0),
+                gain=F.expr("coalesce(sum(own_gain), 0)") / whole["weight"],
+                within_reach=F.expr("coalesce(sum(best_gain - own_gain), 0)") / whole["weight"],
+            )
+            if measured["gain"] > best_gain:
+                best, best_gain, moves = state, measured["gain"], options
+                if measured["within_reach"] < MIN_GAIN:
+                    break
+            else:
+                share /= 2
+            is_moving = f"pmod(xxhash64('sweep {sweep}', node), 1000) < {1000 * share}"
+            state = moves.selectExpr("node", "degree", f"IF({is_moving}, best_label, own_label) AS label")
     return best.select("node", "label"), best_gain
 
 
-def _best_moves(state: DataFrame, links: DataFrame, hubs: HotKeys, total_weight: float, by_weight: bool) -> DataFrame:
+def _best_moves(
+    state: DataFrame, join_links: Callable[[DataFrame], DataFrame], total_weight: float, by_weight: bool
+) -> DataFrame:
     """For each node, what its own community gives it over standing alone, and what the best one would.
 
     With ``by_weight`` a node prefers its heaviest link among those that gain, which lets large
@@ -69,7 +72,7 @@ def _best_moves(state: DataFrame, links: DataFrame, hubs: HotKeys, total_weight:
     """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = lookup(state, volumes, ["label"], spread_by="node", stored=True)
-    offered = hubs.join(links, placed.selectExpr("node AS target", "label", "volume"))
+    offered = join_links(placed.selectExpr("node AS target", "label", "volume"))
     choices = (
         union_all([offered.withColumnRenamed("source", "node"), placed])
         .groupBy("node", "degree", "label")

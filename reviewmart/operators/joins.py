@@ -1,6 +1,7 @@
 """Joins from many rows to a table of keys, safe when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,35 +33,35 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-class HotKeys:
-    """The most common keys of stored rows, and joins that spread the rows of those keys over all tasks.
+class _Salting:
+    """Spreads the rows of the most common keys over all tasks of a join, and replicates only those keys.
 
     As many keys are taken as there are shuffle partitions, so no other key can fill more than an
-    average partition. Only these keys are replicated on the other side of a join.
-
-    :param spread_by: a column that varies among the rows of one key.
+    average partition.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str):
-        self._on, self._spread_by = list(on), spread_by
+        self._spread_by = spread_by
         self._salts = min(shuffle_partitions(rows), MAX_SALTS)
-        self._is_hot = None if fits_broadcast(rows) else self._find(rows)
+        self._is_hot = None if fits_broadcast(rows) else _common_key_test(rows, on, self._salts)
+        self.on = [*on, "_salt"] if self._is_hot else list(on)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        salt = f"IF({self._is_hot}, pmod(hash({self._spread_by}), {self._salts}), 0)"
+        return rows.withColumn("_salt", F.expr(salt)) if self._is_hot else rows
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        every_salt = f"explode(sequence(0, IF({self._is_hot}, {self._salts - 1}, 0)))"
+        return table.withColumn("_salt", F.expr(every_salt)) if self._is_hot else table
 
-    def _find(self, rows: DataFrame) -> str | None:
-        kinds = dict(rows.dtypes)
-        key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in self._on)})"
-        sizes = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-        common = sizes.where("count > 1").orderBy(F.desc("count")).take(self._salts)
-        return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The same result as ``rows.join(table, on, how)`` for an inner, left, semi or anti join."""
-        if self._is_hot is None:
-            return rows.join(table, self._on, how)
-        salt = F.expr(f"IF({self._is_hot}, pmod(hash({self._spread_by}), {self._salts}), 0)")
-        every_salt = F.expr(f"explode(sequence(0, IF({self._is_hot}, {self._salts - 1}, 0)))")
-        salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*self._on, "_salt"], how)
-        return salted.drop("_salt")
+def _common_key_test(rows: DataFrame, on: Sequence[str], count: int) -> str | None:
+    """A SQL condition that holds for the ``count`` most common keys of a sample, or None if none repeats."""
+    kinds = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in on)})"
+    sizes = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    common = sizes.where("count > 1").orderBy(F.desc("count")).take(count)
+    return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
 
 
 def lookup(
@@ -80,8 +81,8 @@ def lookup_all(
 ) -> DataFrame:
     """Join ``rows`` to each table on the given columns of ``rows``; the result is that of plain joins.
 
-    A table within the broadcast threshold is left for Spark to broadcast. A larger one is joined
-    through a shuffle in which the :class:`HotKeys` are salted.
+    A table within the session's broadcast threshold is broadcast. A larger one is joined through
+    a shuffle in which the most common keys are salted.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param spread_by: a column that varies among the rows of one key.
@@ -92,10 +93,33 @@ def lookup_all(
         rows = materialize(rows)
     joined = rows
     for (table, on), fits in zip(tables, small):
-        joined = joined.join(table, list(on), how) if fits else HotKeys(rows, on, spread_by).join(joined, table, how)
+        if fits:
+            joined = joined.join(F.broadcast(table), list(on), how)
+        else:
+            salting = _Salting(rows, on, spread_by)
+            joined = salting.spread(joined).join(salting.replicate(table), salting.on, how).drop("_salt")
     return joined
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, on: Sequence[str], spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins the same stored ``rows`` to one table after another, as an iteration does.
+
+    Rows too large to broadcast are salted, shuffled and sorted once, and cached in that form until
+    the block ends. A partition that is lost with its executor is rebuilt from the stored rows.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(table, list(on))
+        return
+    salting = _Salting(rows, on, spread_by)
+    arranged = salting.spread(rows).repartition(shuffle_partitions(rows), *salting.on).sortWithinPartitions(*salting.on)
+    arranged.persist()
+    try:
+        yield lambda table: arranged.join(salting.replicate(table), salting.on).drop("_salt")
+    finally:
+        arranged.unpersist()
+
+
 def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key is not in a much larger ``history``.
 

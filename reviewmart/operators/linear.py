@@ -1,12 +1,14 @@
 """Large sparse linear systems, solved by iteration. A vector is a DataFrame of ``node`` and ``value``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import HotKeys
+from reviewmart.operators.joins import repeated_join
 from reviewmart.sources.scratch import materialize_measuring
 
 _REMEMBERED_PASSES = 8
@@ -16,38 +18,48 @@ class NotConverged(RuntimeError):
     """An iteration did not settle within the allowed number of passes."""
 
 
+@dataclass(frozen=True)
 class AffineMap:
     """Gives each node its constant plus the weighted values of the nodes that link to it.
 
-    :param links: stored rows of ``source``, ``target`` and ``weight``.
-    :param constants: a stored vector over all nodes of the result.
+    ``links`` are stored rows of ``source``, ``target`` and ``weight``; ``constants`` is a stored
+    vector over all nodes of the result.
     """
 
-    def __init__(self, links: DataFrame, constants: DataFrame):
-        self._links, self.constants = links, constants
-        self._hubs = HotKeys(links, ["source"], spread_by="target")
+    links: DataFrame
+    constants: DataFrame
 
-    def __call__(self, vector: DataFrame) -> DataFrame:
-        passed = self._hubs.join(self._links, vector.withColumnRenamed("node", "source"))
-        terms = passed.selectExpr("target AS node", "weight * value AS value").unionByName(self.constants)
-        return terms.groupBy("node").agg(F.sum("value").alias("value"))
 
+def fixed_point(maps: Sequence[AffineMap], sweeps: int, tolerance: float = 1e-9, max_passes: int = 100) -> DataFrame:
+    """The vector that a sweep through ``maps`` leaves unchanged. A sweep must shrink differences.
 
-def fixed_point(maps: Sequence[AffineMap], tolerance: float = 1e-9, max_passes: int = 100) -> DataFrame:
-    """The vector that applying ``maps`` one after the other leaves unchanged. Together they must contract.
+    One pass makes several ``sweeps`` in a single Spark plan and stores the result.
+    """
+    with ExitStack() as stack:
+        joins = [stack.enter_context(repeated_join(step.links, ["source"], spread_by="target")) for step in maps]
+
+        def one_pass(vector: DataFrame) -> DataFrame:
+            for step, join in [*zip(maps, joins)] * sweeps:
+                passed = join(vector.toDF("source", "value")).selectExpr("target AS node", "weight * value AS value")
+                vector = passed.unionByName(step.constants).groupBy("node").agg(F.expr("sum(value) AS value"))
+            return vector
+
+        return _accelerate(one_pass, maps[-1].constants, tolerance, max_passes)
+
+
+def _accelerate(
+    one_pass: Callable[[DataFrame], DataFrame], start: DataFrame, tolerance: float, max_passes: int
+) -> DataFrame:
+    """Start each pass from the mix of recent results whose residuals cancel best.
 
-    One pass applies all the maps in a single Spark plan and stores the result. The next pass starts
-    from the mix of recent results whose residuals cancel best (Anderson, "Iterative procedures for
-    nonlinear integral equations", 1965), which takes few passes even where plain iteration crawls.
-    Only the inner products of the residuals leave the executors.
+    See Anderson, "Iterative procedures for nonlinear integral equations" (1965). This takes few passes
+    even where plain iteration crawls, and only the inner products of the residuals leave the executors.
     """
-    history = maps[-1].constants
+    history = start
     kept: list[int] = []
     products: dict[tuple[int, int], float] = {}
     for latest in range(max_passes):
-        image = history.select("node", "value")
-        for apply in maps:
-            image = apply(image)
+        image = one_pass(history.select("node", "value"))
         kept = [*kept, latest][-_REMEMBERED_PASSES:]
         extended = history.join(image.withColumnRenamed("value", f"image_{latest}"), "node").selectExpr(
             "node",

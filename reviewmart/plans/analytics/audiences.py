@@ -8,7 +8,7 @@ from reviewmart.operators.cooccurrence import top_partners
 from reviewmart.operators.joins import lookup, lookup_all, with_true_size
 from reviewmart.operators.linear import AffineMap, fixed_point
 from reviewmart.operators.ordered import with_preceding
-from reviewmart.sources.scratch import materialize, materialize_measuring
+from reviewmart.sources.scratch import materialize, materialize_all, materialize_measuring
 
 
 def co_reviewed_games(reviews: DataFrame, places: int = 10, least_shared: int = 2) -> DataFrame:
@@ -55,10 +55,10 @@ def game_flow_rank(reviews: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("came").alias("arrivals"), F.sum("left").alias("departures"))
     )
-    leaving = lookup(moves, games.selectExpr("node AS source", "departures"), ["source"], spread_by="target", stored=True)
+    departures = games.selectExpr("node AS source", "departures")
+    leaving = lookup(moves, departures, ["source"], spread_by="target", stored=True)
     links = materialize(leaving.selectExpr("source", "target", f"{damping}D * weight / departures AS weight"))
-    follow_links = AffineMap(links, games.selectExpr("node", "1D AS value"))
-    scores = fixed_point([follow_links] * 6)
+    scores = fixed_point([AffineMap(links, games.selectExpr("node", "1D AS value"))], sweeps=6)
     score = F.col("value") / scores.agg(F.sum("value")).scalar()
     return games.join(scores, "node").select(F.col("node").alias("app_id"), "arrivals", score.alias("score"))
 
@@ -75,9 +75,8 @@ def adjusted_game_scores(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
         reviews.groupBy("app_id", "author_steamid").agg(*counts), mean=F.sum("recommended") / F.sum("reviews")
     )
     mean = overall["mean"] or 0.0
-
-    def totals_by(side: str) -> DataFrame:
-        return materialize(cells.groupBy(side).agg(F.sum("reviews").alias("total"), F.sum("recommended").alias("liked")))
+    sums = [F.sum("reviews").alias("total"), F.sum("recommended").alias("liked")]
+    games, authors = materialize_all(cells.groupBy("app_id").agg(*sums), cells.groupBy("author_steamid").agg(*sums))
 
     def refit(side: str, totals: DataFrame, other: str) -> AffineMap:
         shrunk = f"(total + {penalty}D)"
@@ -86,9 +85,8 @@ def adjusted_game_scores(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
         constants = totals.selectExpr(f"{side} AS node", f"(liked - total * {mean}D) / {shrunk} AS value")
         return AffineMap(materialize(links), constants)
 
-    games = totals_by("app_id")
-    refit_authors = refit("author_steamid", totals_by("author_steamid"), "app_id")
-    effects = fixed_point([refit_authors, refit("app_id", games, "author_steamid")] * 2)
+    both_sides = [refit("author_steamid", authors, "app_id"), refit("app_id", games, "author_steamid")]
+    effects = fixed_point(both_sides, sweeps=2)
     return games.join(effects.withColumnRenamed("node", "app_id"), "app_id").selectExpr(
         "app_id", "total AS reviews", "liked / total AS raw_share", f"{mean}D + value AS adjusted_share"
     )

@@ -19,7 +19,7 @@ def frequent_tag_sets(entries: DataFrame, least_games: int = 2, least_percent: i
     tagged = entries.select(F.concat(prefixed("genres", "genre:"), prefixed("categories", "category:")).alias("items"))
     baskets, measured = materialize_measuring(tagged, games=F.count("*"))
     needed = max(least_games, -(-measured["games"] * least_percent // 100))
-    # The miner takes a share and rounds the count up again; half a game keeps that clear of rounding errors.
+    # The miner takes a share and turns it back into a count; half a game less keeps that exact.
     support = min(1.0, (needed - 0.5) / max(measured["games"], 1))
     found = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(entries)).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).selectExpr(
@@ -31,8 +31,8 @@ def developer_networks(entries: DataFrame) -> DataFrame:
     """Each developer with the network of those linked to it through shared games, named by its first member."""
     teams = entries.select(named_items("developers").alias("team"))
     # Linking a team to one of its members connects it as well as linking all pairs would.
-    credits = teams.selectExpr("array_min(team) AS source", "explode(team) AS target")
-    links = materialize(credits.groupBy("source", "target").agg(F.count("*").alias("games")))
+    stars = teams.selectExpr("array_min(team) AS source", "explode(team) AS target")
+    links = materialize(stars.groupBy("source", "target").agg(F.count("*").alias("games")))
     members = connected_components(links.drop("games"))
     # Each game has exactly one link from that member to itself.
     anchored = links.where("source = target").selectExpr("source AS node", "games")

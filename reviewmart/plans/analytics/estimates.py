@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import lead_tags
 from reviewmart.functions.times import utc_year
-from reviewmart.operators.joins import lookup, shuffle_partitions, with_true_size
+from reviewmart.operators.joins import lookup, lookup_all, shuffle_partitions, with_true_size
 from reviewmart.operators.ordered import number_rows
+from reviewmart.schemas import ROW_NO
 from reviewmart.sources.scratch import materialize
 from reviewmart.sources.store import TableStore
 
@@ -38,8 +39,8 @@ def distinct_authors(sketches: DataFrame) -> DataFrame:
 
 def playtime_quantiles(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     """The median and upper tail of playtime per subgenre, with the exact number of reviews."""
-    tagged = _by_subgenre(reviews.selectExpr("app_id", "author_steamid", "author_playtime_forever AS playtime"), entries)
-    quantiles = F.percentile_approx("playtime", list(PLAYTIME_QUANTILES.values()), _QUANTILE_ACCURACY)
+    tagged = _by_subgenre(reviews.select(ROW_NO, "app_id", "author_playtime_forever"), entries)
+    quantiles = F.percentile_approx("author_playtime_forever", list(PLAYTIME_QUANTILES.values()), _QUANTILE_ACCURACY)
     summary = tagged.groupBy("subgenre").agg(F.count("*").alias("reviews"), quantiles.alias("quantiles"))
     return summary.selectExpr(
         "subgenre", "reviews", *(f"quantiles[{index}] AS {name}" for index, name in enumerate(PLAYTIME_QUANTILES))
@@ -60,17 +61,18 @@ def genre_audience_overlap(reviews: DataFrame, entries: DataFrame) -> DataFrame:
 
     Authors are never paired. Subgenres are numbered, and each meets those numbered before it.
     """
-    tagged = _by_subgenre(reviews.select("app_id", "author_steamid"), entries)
+    tagged = _by_subgenre(reviews.select(ROW_NO, "app_id", "author_steamid"), entries)
     sketches = materialize(
         tagged.groupBy("subgenre").agg(F.theta_sketch_agg("author_steamid", _SKETCH_BITS).alias("sketch"))
     )
     by_hash = F.pmod(F.hash("subgenre"), shuffle_partitions(reviews))
     numbered = materialize(number_rows(sketches, "number", order=["subgenre"], blocks=[by_hash]))
-    later = numbered.where("number > 0").withColumn("number", F.expr("explode(sequence(0, number - 1))"))
-    pairs = later.join(numbered.selectExpr("number", "subgenre AS other", "sketch AS other_sketch"), "number")
+    meetings = numbered.where("number > 0").selectExpr("number", "explode(sequence(0, number - 1)) AS other_number")
+    sides = [(numbered, ["number"]), (numbered.toDF(*(f"other_{name}" for name in numbered.columns)), ["other_number"])]
+    pairs = lookup_all(meetings.repartition(shuffle_partitions(reviews)), sides, spread_by="number + other_number")
     estimated = pairs.select(
-        F.least("subgenre", "other").alias("subgenre_a"),
-        F.greatest("subgenre", "other").alias("subgenre_b"),
+        F.least("subgenre", "other_subgenre").alias("subgenre_a"),
+        F.greatest("subgenre", "other_subgenre").alias("subgenre_b"),
         F.theta_sketch_estimate(F.theta_union("sketch", "other_sketch", _SKETCH_BITS)).alias("either_authors"),
         F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch")).alias("shared_authors"),
     )
@@ -80,4 +82,4 @@ def genre_audience_overlap(reviews: DataFrame, entries: DataFrame) -> DataFrame:
 def _by_subgenre(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     """Each review of a game with an entry, once for each of the game's distinct subgenres."""
     subgenres = with_true_size(entries.select("app_id", lead_tags("genres").alias("subgenres")))
-    return lookup(reviews, subgenres, ["app_id"], spread_by="author_steamid").withColumn("subgenre", F.explode("subgenres"))
+    return lookup(reviews, subgenres, ["app_id"], spread_by=ROW_NO).withColumn("subgenre", F.explode("subgenres"))

@@ -1,6 +1,6 @@
 """Scorecards and comparisons per game and per developer. ``reviews`` are clean reviews throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import first_item, named_items
@@ -43,11 +43,11 @@ def game_scorecard(reviews: DataFrame, entries: DataFrame) -> DataFrame:
 
 def developer_scorecard(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     """Games, reviews, audience and playtime per developer, crediting everyone on a game's list."""
-    credits = entries.select("app_id", named_items("developers").alias("credited"), first_item("developers").alias("lead"))
+    teams = entries.select("app_id", named_items("developers").alias("team"), first_item("developers").alias("lead"))
     audience = reviews.groupBy("app_id", "author_steamid").agg(*map(F.expr, _TOTALS))
-    credited = lookup(audience, with_true_size(credits), ["app_id"], spread_by="author_steamid")
+    credited = lookup(audience, with_true_size(teams), ["app_id"], spread_by="author_steamid")
     return (
-        credited.withColumn("developer", F.explode("credited"))
+        credited.withColumn("developer", F.explode("team"))
         .groupBy("developer")
         .agg(
             F.expr("count(DISTINCT app_id) AS games"),
@@ -80,6 +80,27 @@ def early_access_shift(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("app_id").agg(*columns).where("early_reviews > 0 AND released_reviews > 0")
 
 
+def language_gaps(reviews: DataFrame, least_reviews: int = 10) -> DataFrame:
+    """Each game's approval in one language against all its others, which shows where a translation fails.
+
+    ``z_score`` is the gap in standard errors of a two-proportion test, and null if all verdicts agree.
+    Both sides need ``least_reviews``.
+    """
+    per_language = reviews.groupBy("app_id", "language").agg(*map(F.expr, _TOTALS))
+    whole_game = Window.partitionBy("app_id")
+    compared = (
+        per_language.withColumns({f"all_{name}": F.sum(name).over(whole_game) for name in ("reviews", "recommended")})
+        .selectExpr("*", "all_reviews - reviews AS other_reviews", "all_recommended / all_reviews AS pooled")
+        .where(f"least(reviews, other_reviews) >= {least_reviews}")
+        .withColumn("share", F.expr("recommended / reviews"))
+        .withColumn("other_share", F.expr("(all_recommended - recommended) / other_reviews"))
+    )
+    z_score = "try_divide(share - other_share, sqrt(pooled * (1 - pooled) * (1 / reviews + 1 / other_reviews)))"
+    return compared.selectExpr(
+        "app_id", "language", "reviews", "other_reviews", "share", "other_share", f"{z_score} AS z_score"
+    )
+
+
 def top_helpful_reviews(reviews: DataFrame, places: int = 3) -> DataFrame:
     """The positive and the negative reviews of each game with most helpful votes, with their whole text."""
     columns = [ROW_NO, "author_steamid", "votes_helpful", "review_text"]

@@ -31,6 +31,11 @@ def early_access_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.early_access_shift(Inputs(spark, data_dir).reviews)
 
 
+def game_language_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's approval in one language against its approval in all others."""
+    return games.language_gaps(Inputs(spark, data_dir).reviews)
+
+
 def top_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most helpful positive and negative reviews of each game."""
     return games.top_helpful_reviews(clean_reviews(Inputs(spark, data_dir).raw_reviews, keep_text=True))

@@ -35,6 +35,12 @@ def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest_games(training_likes)
 
 
+def suggestion_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out likes the first one to ten suggestions contain, to watch the model's quality."""
+    training_likes, held_out = suggestions.split_likes(Inputs(spark, data_dir).complete_reviews)
+    return suggestions.hit_rates(suggestions.suggest_games(training_likes), held_out)
+
+
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors in five segments by activity, approval, playtime and library size."""
     return segments.author_segments(Inputs(spark, data_dir).reviews)

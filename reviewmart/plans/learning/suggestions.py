@@ -24,7 +24,7 @@ _CHART_PAGE = 16
 def split_likes(reviews: DataFrame, least_likes: int = 3) -> tuple[DataFrame, DataFrame]:
     """The games that each author recommends, as training likes and as held-out likes.
 
-    The latest like of every author with ``least_likes`` is held out, to judge the suggestions by.
+    The latest like of every author with ``least_likes`` is held out, to measure the suggestions against.
     """
     pair = ["author_steamid", "app_id"]
     likes = materialize(reviews.where("recommended").groupBy(*pair).agg(F.min("timestamp_created").alias("second")))
@@ -64,6 +64,15 @@ def suggest_games(likes: DataFrame, places: int = 10) -> DataFrame:
     return best.selectExpr("basket AS author_steamid", "place", "item AS app_id", "score")
 
 
+def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> DataFrame:
+    """For each list length up to ``places``, how many of the held-out likes the suggestions contain."""
+    found = held_out.join(suggested, ["author_steamid", "app_id"], "left")
+    within = ", ".join(f"count_if(place <= {place + 1})" for place in range(places))
+    counts = found.selectExpr("count(*) AS held_out_likes", f"array({within}) AS hits").where("held_out_likes > 0")
+    lengths = counts.select("held_out_likes", F.posexplode("hits").alias("position", "hits"))
+    return lengths.selectExpr("position + 1 AS places", "held_out_likes", "hits", "hits / held_out_likes AS hit_rate")
+
+
 def _neighbour_lists(fans: DataFrame, games: DataFrame) -> DataFrame:
     sides = [(games, ["item"]), (games.toDF("partner", "partner_fans"), ["partner"])]
     pairs = lookup_all(top_partners(fans, NEIGHBOURS, min_shared=2), sides, spread_by="item")

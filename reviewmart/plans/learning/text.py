@@ -15,14 +15,16 @@ _SLOTS = 2**18
 # The variance of the normal prior on each term's weight.
 _WEIGHT_VARIANCE = 0.2
 
-_WORD_OR_SYMBOL = r"[\p{L}\p{M}\p{N}]+|\p{So}"
-_UNSPACED_PAIR = r"(?=([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{2}))"
+_WORD_OR_SYMBOL = r"[a-z\p{L}\p{M}\p{N}]++|\p{So}"
+# Thai, Japanese kana and Chinese characters.
+_UNSPACED_PAIR = r"(?=([\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]{2}))"
 
 
 def terms(text: str) -> Column:
     """A whole text's lower-cased words and emoji, and its character pairs in scripts written without spaces."""
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_SYMBOL), 0)
-    return F.concat(words, F.regexp_extract_all(text, F.lit(_UNSPACED_PAIR), 1))
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), F.col(text)).otherwise("")
+    return F.concat(words, F.regexp_extract_all(beyond_ascii, F.lit(_UNSPACED_PAIR), 1))
 
 
 def predict_verdict_from_text(reviews: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:

@@ -59,7 +59,9 @@ def clean_reviews(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     its digest goes through the shuffle.
     """
     reviews = complete_reviews(raw)
-    if not keep_text:
+    if keep_text:
+        require_columns(reviews, REVIEW_FIELDS, "the reviews")
+    else:
         reviews = digest_texts(reviews, keeping=["language"])
     return drop_repeats(reviews, ignoring=["received_at"])
 

@@ -41,7 +41,7 @@ def game_versions(entries: DataFrame, changes: DataFrame) -> DataFrame:
     compared = with_preceding(states, **along_time, maxima={"previous": state})
     starts = materialize(compared.where(~attributes.eqNullSafe(F.col("previous.attributes"))).drop("previous"))
     versions = with_preceding(starts, **along_time, sums={"earlier_versions": F.lit(1)}).selectExpr(
-        "app_id AS appid", "CAST(earlier_versions + 1 AS INT) AS version_no", *GAME_ATTRIBUTES, "changed_at AS valid_from"
+        "app_id AS appid", "int(earlier_versions + 1) AS version_no", *GAME_ATTRIBUTES, "changed_at AS valid_from"
     )
     ends = versions.selectExpr("appid", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return versions.join(ends, ["appid", "version_no"], "left")

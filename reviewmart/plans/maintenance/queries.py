@@ -38,7 +38,8 @@ def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     data, location = Inputs(spark, data_dir), scratch_path(spark, "staging")
     staging.stage_delivery(data.raw_reviews, location)
     rows = staging.stage_delivery(data.review_feed, location).read(staging.STAGED_REVIEWS)
-    return rows.select(ROW_NO, "received_at", "app_id", "author_steamid", "language", "timestamp_created", "recommended")
+    values = ["app_id", "author_steamid", "language", "timestamp_created", "recommended"]
+    return rows.select(ROW_NO, "received_at", *values)
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

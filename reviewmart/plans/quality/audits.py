@@ -1,8 +1,9 @@
-"""Audits of the typed exports: where rows are lost, and which surviving rows deserve a second look."""
+"""Audits of the typed inputs: where rows are lost, and which surviving rows deserve a second look."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmart.functions.times import SECONDS_PER_DAY, second_from
 from reviewmart.operators.cleaning import drop_repeats, first_per_key, is_complete
 from reviewmart.operators.joins import lookup, with_true_size
 from reviewmart.plans.load import cleaning
@@ -12,7 +13,9 @@ from reviewmart.sources.scratch import materialize
 # Values that pass cleaning but distort the playtime shares or the edited flag.
 PLAUSIBILITY_RULES = {
     "no_playtime": "author_playtime_forever = 0",
-    "negative_playtime": "least(author_playtime_forever, author_playtime_last_two_weeks, author_playtime_at_review) < 0",
+    "negative_playtime": (
+        "least(author_playtime_forever, author_playtime_last_two_weeks, author_playtime_at_review) < 0"
+    ),
     "at_review_over_total": "author_playtime_at_review > author_playtime_forever",
     "recent_over_total": "author_playtime_last_two_weeks > author_playtime_forever",
     "edited_before_created": "timestamp_updated < timestamp_created",
@@ -95,3 +98,30 @@ def implausible_reviews(raw_reviews: DataFrame) -> DataFrame:
     suspects = cleaning.conform_reviews(raw_reviews).where(" OR ".join(PLAUSIBILITY_RULES.values()))
     broken = F.array(*(F.when(F.expr(test), rule) for rule, test in PLAUSIBILITY_RULES.items()))
     return cleaning.clean_reviews(suspects).select(ROW_NO, F.explode(F.array_compact(broken)).alias("rule"), "app_id")
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per day of arrival: the rows delivered, how many of them were of no use, and how late the others were.
+
+    A review counts as ``fresh`` on the day of its first delivery and as ``repeated`` at every other.
+    """
+    rows = cleaning.conform_reviews(feed)
+    rows = cleaning.digest_texts(rows.withColumn("_complete", is_complete(rows)), keeping=[])
+    content = [quoted(name) for name in rows.columns if name not in cleaning.DELIVERY_COLUMNS]
+    daily_copies = rows.groupBy(F.col("received_at").cast("date").alias("day"), *content).agg(
+        F.count("*").alias("_copies"), F.min(ROW_NO).alias(ROW_NO), F.min_by("received_at", ROW_NO).alias("received_at")
+    )
+    is_first = F.col(ROW_NO) == F.min(ROW_NO).over(Window.partitionBy(*content))
+    delay = F.when(F.col("_complete") & is_first, second_from("received_at") - F.col("timestamp_created"))
+    return (
+        daily_copies.withColumn("_delay", delay)
+        .groupBy("day")
+        .agg(
+            F.expr("sum(_copies) AS delivered"),
+            F.expr("sum(IF(_complete, 0, _copies)) AS incomplete"),
+            F.expr("sum(IF(_complete, _copies, 0)) - count(_delay) AS repeated"),
+            F.expr("count(_delay) AS fresh"),
+            F.expr(f"count_if(_delay > {SECONDS_PER_DAY}) AS over_a_day_late"),
+            F.expr("max(_delay) AS longest_delay_seconds"),
+        )
+    )

@@ -69,5 +69,10 @@ def implausible_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.implausible_reviews(Inputs(spark, data_dir).raw_reviews)
 
 
+def review_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, the feed's incomplete, repeated, fresh and late rows."""
+    return audits.feed_health(Inputs(spark, data_dir).review_feed)
+
+
 def _by_source(results: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(source).alias("source"), "*") for source, rows in results.items())

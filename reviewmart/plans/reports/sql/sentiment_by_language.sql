@@ -1,5 +1,5 @@
 -- uses: clean_reviews
--- Going through text rounds the shortest decimal form of the double, not its binary value.
+-- Through text, rounding applies to the shortest decimal form of the double and not to its binary value.
 SELECT language,
        round((count(*) FILTER (recommended) / count(*) * 100)::TEXT::DECIMAL(38, 30), 2)::DOUBLE
            AS positive_percentage,

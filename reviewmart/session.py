@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,8 +45,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs together, so that small ones use the cores that large ones leave idle.
 
-    The caller's job group and tags apply to all of them. A failure is raised once all have ended.
+    The caller's job group, tags and scratch scope apply to all of them. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
     return {name: future.result() for name, future in futures.items()}

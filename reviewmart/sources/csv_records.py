@@ -40,7 +40,7 @@ class CsvExport:
         self.fields = {name or "unnamed": kind for name, kind in fields.items()}
 
     def header_check(self) -> DataFrame:
-        """Per file: its ``column_names``, those ``missing``, ``unexpected`` or ``repeated``, and if it is ``usable``."""
+        """Per file: ``column_names``, those ``missing``, ``unexpected`` or ``repeated``, and if it is ``usable``."""
         names, expected = F.col("column_names"), F.lit(self._expected)
         again = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
         faults = {
@@ -86,7 +86,7 @@ class CsvExport:
         last, ``bad_column`` names the leftmost field that is unfit for its type.
         """
         names = [quoted(name) for name in self.fields]
-        unfit_places = "filter(places, (place, index) -> is_null[index] AND texts[index] IS NOT NULL)"
+        leftmost_unfit = "array_min(filter(places, (place, index) -> is_null[index] AND texts[index] IS NOT NULL))"
         reason = """CASE WHEN places IS NULL THEN 'header'
                          WHEN misshapen IS NOT NULL THEN 'field_count'
                          WHEN first_unfit IS NOT NULL THEN 'bad_value' END"""
@@ -95,7 +95,7 @@ class CsvExport:
             self._with_values(self.data_records(numbered))
             .withColumn("is_null", F.expr(f"array({', '.join(f'{name} IS NULL' for name in names)})"))
             # Exploding a single value stops a later filter here; further down it would repeat the parse per field.
-            .withColumn("first_unfit", F.expr(f"explode(array(IF(misshapen IS NULL, array_min({unfit_places}), NULL)))"))
+            .withColumn("first_unfit", F.expr(f"explode(array(IF(misshapen IS NULL, {leftmost_unfit}, NULL)))"))
             .withColumns({"reason": F.expr(reason), "bad_column": bad_column})
             .withColumn("raw_text", F.expr("IF(reason IS NULL, NULL, raw_text)"))
         )

@@ -21,6 +21,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._make_path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The bytes of all files inside."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -45,9 +50,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a new name that is removed when the application ends; return its URI."""
-        made = self._fs.makeQualified(self._make_path(self._path, f"{prefix}-{uuid.uuid4().hex}"))
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A folder with a new, random name inside ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/reviewmart-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+        self.uri: str = self._fs.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewmart.session import concurrently
-from reviewmart.sources.folders import Folder
+from reviewmart.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +29,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder that this application made and that goes away with it."""
+    """An unused path that lasts until the current :func:`scratch_scope` ends, or else the application."""
+    return f"{(_scope.get() or _application_folder(spark)).uri}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, as a stream must after each batch."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _roots:
-        _roots[owner] = Folder(spark, parent).make_temporary("reviewmart")
-    return f"{_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, parent)
+    return _application_folders[owner]
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

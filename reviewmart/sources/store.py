@@ -29,8 +29,8 @@ class TableStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self._commits = Folder(spark, f"{self.location}/_commits")
-        published = self._commits.names()
-        state = json.loads(self._commits.read_text(published[-1])) if published else {}
+        newest = self._commits.last_name("[0-9]*.json")
+        state = json.loads(self._commits.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self._tables: dict[str, dict] = state.get("tables", {})
         self._last_batch: int = state.get("last_batch", -1)
@@ -109,14 +109,13 @@ class TableStore:
         self.version += 1
 
     def compact(self, small_bytes: int = 128 * 1024 * 1024) -> None:
-        """Gather each unpartitioned table's small appends, such as a stream leaves, into one write, and commit."""
+        """Gather each unpartitioned table's small appends, such as a stream leaves, into one write."""
         for table, entry in list(self._tables.items()):
             paths = dict(zip(entry["folders"], self.folders(table)))
             small = [name for name in paths if "/" not in name and Folder(self.spark, paths[name]).size() < small_bytes]
             if len(small) > 1:
                 entry["folders"] = [name for name in paths if name not in small]
                 self.append(table, self._read(table, [paths[name] for name in small]).hint("rebalance"))
-        self.commit()
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove once nobody reads them."""

@@ -13,9 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reviewmart.plans.load.cleaning import complete_reviews, digest_texts, with_fingerprint
 from reviewmart.schemas import ROW_NO, Fields, ddl
 from reviewmart.session import temporary_settings
-from reviewmart.sources.scratch import materialize
+from reviewmart.sources.scratch import materialize, scratch_scope
 from reviewmart.sources.store import TableStore
 
+BATCHES_PER_COMPACTION = 25
+
 # State that is never evicted belongs on the executors' disks rather than in their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,9 +57,23 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def each_batch(stream: DataFrame, location: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands over each batch and keeps the stream's checkpoint with the tables at ``location``."""
+    """A writer that hands each batch, as stored rows, to a job on the store at ``location``.
+
+    The rows are read back in the caller's session, since the stream's own runs without adaptive
+    execution. The checkpoint lies with the store, and the store's small writes are gathered now and then.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            process(materialize(batch, spark), batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            store = TableStore(spark, location)
+            store.compact()
+            store.commit()
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{location}/_checkpoint")
-    return writer.foreachBatch(process)
+    return writer.foreachBatch(handle)
 
 
 def into_store(stream: DataFrame, location: str, update: Callable[[TableStore, DataFrame], None]) -> DataStreamWriter:
@@ -66,10 +82,8 @@ def into_store(stream: DataFrame, location: str, update: Callable[[TableStore, D
     The batch's number is committed together with the tables, so one that is repeated is recognised.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is computed, since that is what brings the stream's state up to date.
-        rows = materialize(batch, stream.sparkSession)
-        store = TableStore(stream.sparkSession, location)
+    def process(rows: DataFrame, batch_id: int) -> None:
+        store = TableStore(rows.sparkSession, location)
         if not store.has_batch(batch_id):
             update(store, rows)
             store.commit(batch_id)

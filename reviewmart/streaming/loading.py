@@ -33,7 +33,7 @@ def load_feed(feed: DataFrame, location: str) -> DataStreamWriter:
     The stream needs no state: the warehouse recognises the reviews that it holds, whether they come
     again in a later batch, in a repeated one, or were part of the export it was built from.
     """
-    return each_batch(feed, location, lambda batch, _: append_reviews(materialize(batch, feed.sparkSession), location))
+    return each_batch(feed, location, lambda reviews, _: append_reviews(reviews, location))
 
 
 def take_in_csv_files(

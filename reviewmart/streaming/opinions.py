@@ -48,8 +48,9 @@ def _newer_versions(arrived: DataFrame, versions: DataFrame | None) -> DataFrame
     if versions is not None:
         relevant = versions.join(arrived.select(*REVIEW_KEY).distinct(), list(REVIEW_KEY), "left_semi")
         stored = latest_versions(relevant.select(*_VERSION_COLUMNS)).select(*REVIEW_KEY, version.alias("stored"))
-        replaced = F.expr("IF(stored IS NULL OR previous.timestamp_updated > stored.timestamp_updated, previous, stored)")
-        rows = lookup(rows, with_true_size(stored), REVIEW_KEY, "left", spread_by=ROW_NO).withColumn("previous", replaced)
+        newer = "IF(stored IS NULL OR previous.timestamp_updated > stored.timestamp_updated, previous, stored)"
+        rows = lookup(rows, with_true_size(stored), REVIEW_KEY, "left", spread_by=ROW_NO)
+        rows = rows.withColumn("previous", F.expr(newer))
     return rows.where("previous IS NULL OR timestamp_updated > previous.timestamp_updated").selectExpr(
         *_VERSION_COLUMNS,
         "previous.timestamp_updated AS previous_updated",

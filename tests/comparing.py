@@ -58,7 +58,7 @@ def assert_matches_plain_sql(frame, data_dir, statement: str) -> None:
 
 def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 

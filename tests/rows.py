@@ -112,7 +112,8 @@ def csv_record(fields, quote_all: bool = False) -> str:
 
 def csv_records(names, rows, header=None, quote_all: bool = False) -> list[str]:
     """A header, by default the names themselves, and one record per row with the named columns."""
-    return [csv_record(fields, quote_all) for fields in [header or names, *([row[name] for name in names] for row in rows)]]
+    values = [[row[name] for name in names] for row in rows]
+    return [csv_record(fields, quote_all) for fields in [header or names, *values]]
 
 
 def archived(file_no: int, records: list[str]) -> list[dict]:

@@ -36,7 +36,8 @@ def test_games_without_a_way_out_pass_their_score_to_all(spark):
 @pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
 def test_adjusted_scores_solve_the_normal_equations(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    app_ids, authors, verdicts = zip(*plain_rows(data_dir, "clean_reviews", "SELECT app_id, steam_id, recommended FROM result"))
+    reviews = plain_rows(data_dir, "clean_reviews", "SELECT app_id, steam_id, recommended FROM result")
+    app_ids, authors, verdicts = zip(*reviews)
     games, game_of = np.unique(app_ids, return_inverse=True)
     author_of = np.unique(authors, return_inverse=True)[1] + len(games)
     liked = np.array(verdicts, dtype=float)
@@ -61,6 +62,8 @@ def test_communities_recover_planted_tastes_despite_an_author_of_everything(spar
     ]
     audience = Counter(app_id for _, app_id in pairs)
     expected = [
-        (app_id, audience[app_id], max(taste, key=audience.get), len(taste)) for taste in [[7], *tastes] for app_id in taste
+        (app_id, audience[app_id], max(taste, key=audience.get), len(taste))
+        for taste in [[7], *tastes]
+        for app_id in taste
     ]
     assert rows_of(audiences.audience_communities(frame(spark, "game_reviews", rows))) == expected

@@ -19,6 +19,7 @@ def inputs(request, spark, awkward_data):
         data = Inputs(spark, awkward_data)
         return data.reviews, data.entries
     reviews = spark.range(200_000, numPartitions=8).selectExpr(
+        "id AS row_no",
         "bigint(pow(50000, pmod(xxhash64(id), 100000) / 100000)) AS app_id",
         "pmod(xxhash64(id, 'author'), 120000) AS author_steamid",
         "IF(id % 4 = 0, 1500000000L, 1600000000L) AS timestamp_created",
@@ -32,7 +33,8 @@ def inputs(request, spark, awkward_data):
 def facts(inputs):
     """Game, year, author, playtime and subgenres of every review."""
     reviews, entries = inputs
-    subgenres = {row.app_id: {tag.lstrip(" ") for tag in row.genres.split(";")[0].split(",")} for row in entries.collect()}
+    first_items = {row.app_id: row.genres.split(";")[0] for row in entries.collect()}
+    subgenres = {game: {tag.lstrip(" ") for tag in item.split(",")} for game, item in first_items.items()}
     rows = reviews.select("app_id", "timestamp_created", "author_steamid", "author_playtime_forever").collect()
     return [(game, moment(time).year, author, minutes, subgenres.get(game, ())) for game, time, author, minutes in rows]
 

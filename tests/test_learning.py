@@ -15,16 +15,23 @@ from reviewmart.sources.scratch import materialize
 from tests.comparing import assert_same_rows, plain_rows, rows_of
 from tests.rows import DAY, NEW_YEAR_2020, frame, review
 
-LATER_ROWS = "SELECT row_no FROM result WHERE year(timestamp_created) >= 2020 ORDER BY row_no"
+
+def later_rows(data_dir: str, columns: str = "row_no") -> list[tuple]:
+    query = f"SELECT {columns} FROM result WHERE year(timestamp_created) >= 2020 ORDER BY row_no"
+    return plain_rows(data_dir, "clean_reviews", query)
 
 
 @pytest.mark.parametrize(
     ("query", "least_area"),
-    [(queries.predict_recommendation, 0.67), (queries.predict_helpful_review, 0.70), (queries.review_text_sentiment, 0.85)],
+    [
+        (queries.predict_recommendation, 0.67),
+        (queries.predict_helpful_review, 0.70),
+        (queries.review_text_sentiment, 0.85),
+    ],
 )
 def test_classifiers_rank_later_reviews_well(spark, sample_data, query, least_area):
     row_numbers, truth, probability = map(np.array, zip(*rows_of(query(spark, sample_data))))
-    assert [(row_no,) for row_no in row_numbers] == plain_rows(sample_data, "clean_reviews", LATER_ROWS)
+    assert [(row_no,) for row_no in row_numbers] == later_rows(sample_data)
     assert ((probability >= 0) & (probability <= 1)).all()
     assert (probability[truth][:, None] > probability[~truth]).mean() >= least_area
 
@@ -32,7 +39,7 @@ def test_classifiers_rank_later_reviews_well(spark, sample_data, query, least_ar
 def test_post_review_play_beats_the_best_constant(spark, sample_data):
     scored = rows_of(queries.predict_post_review_play(spark, sample_data))
     played = "row_no, ln(1 + greatest(author_playtime_forever - author_playtime_at_review, 0))"
-    assert_same_rows([row[:2] for row in scored], plain_rows(sample_data, "clean_reviews", LATER_ROWS.replace("row_no", played, 1)))
+    assert_same_rows([row[:2] for row in scored], later_rows(sample_data, played))
     _, actual, predicted = map(np.array, zip(*scored))
     assert np.sqrt(np.mean((actual - predicted) ** 2)) <= 0.85 * actual.std()
 
@@ -52,10 +59,12 @@ def test_post_review_play_beats_the_best_constant(spark, sample_data):
 def test_outcomes_of_later_reviews_do_not_reach_the_model(spark, awkward_data, model, hidden):
     clean = clean_reviews(Inputs(spark, awkward_data).raw_reviews, keep_text=True)
     reviews = materialize(clean.withColumn("text_length", F.length("review_text")))
-    altered = {name: F.expr(f"IF(timestamp_created < {NEW_YEAR_2020}, {name}, {other})") for name, other in hidden.items()}
-    scores, altered_scores = ([row[::2] for row in model(rows).collect()] for rows in (reviews, reviews.withColumns(altered)))
+    altered = reviews.withColumns(
+        {name: F.expr(f"IF(timestamp_created < {NEW_YEAR_2020}, {name}, {other})") for name, other in hidden.items()}
+    )
+    scores, altered_scores = ([row[::2] for row in model(rows).collect()] for rows in (reviews, altered))
     assert_same_rows(scores, altered_scores)
-    assert len(scores) == len(plain_rows(awkward_data, "clean_reviews", LATER_ROWS))
+    assert len(scores) == len(later_rows(awkward_data))
     assert all(math.isfinite(score) for _, score in scores)
 
 
@@ -72,7 +81,8 @@ def test_terms_cover_every_script_to_the_end_of_the_text(spark):
 
 
 def test_suggestions_find_more_held_out_likes_than_popularity(spark, sample_data):
-    in_time = "SELECT author_steamid, app_id FROM result WHERE recommended GROUP BY ALL ORDER BY min(timestamp_created), 2"
+    in_time = """SELECT author_steamid, app_id FROM result WHERE recommended
+                 GROUP BY ALL ORDER BY min(timestamp_created), app_id"""
     likes, suggested = defaultdict(list), defaultdict(list)
     for author, app_id in plain_rows(sample_data, "complete_reviews", in_time):
         likes[author].append(app_id)
@@ -87,6 +97,10 @@ def test_suggestions_find_more_held_out_likes_than_popularity(spark, sample_data
     by_popularity = sum(game in [g for g in chart if g not in likes[author]][:10] for author, game in held_out.items())
     assert sum(game in suggested[author] for author, game in held_out.items()) > 1.3 * by_popularity
 
+    hits = [sum(game in suggested[author][:places] for author, game in held_out.items()) for places in range(1, 11)]
+    expected = [(places, len(held_out), found, found / len(held_out)) for places, found in enumerate(hits, start=1)]
+    assert_same_rows(queries.suggestion_hit_rates(spark, sample_data).collect(), expected)
+
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 def test_suggestions_equal_scoring_every_game_for_every_author(spark):
@@ -97,12 +111,14 @@ def test_suggestions_equal_scoring_every_game_for_every_author(spark):
 
     def pulls(game: int) -> dict[int, float]:
         shared = sorted((-len(fans[game] & fans[other]), other) for other in fans if other != game)
-        return {other: -count / (len(fans[game]) + 20) for count, other in shared[: suggestions.NEIGHBOURS] if count < -1}
+        nearest = shared[: suggestions.NEIGHBOURS]
+        return {other: -negated / (len(fans[game]) + 20) for negated, other in nearest if -negated >= 2}
 
     pull = {game: pulls(game) for game in fans}
     expected = []
     for author, liked in likes.items():
-        scores = [len(fans[game]) / total + sum(pull[own].get(game, 0) for own in liked) for game in fans.keys() - liked]
+        others = fans.keys() - liked
+        scores = [len(fans[game]) / total + sum(pull[own].get(game, 0) for own in liked) for game in others]
         expected += [(author, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:10], start=1)]
     rows = spark.createDataFrame([(a, g) for a in likes for g in likes[a]], "author_steamid bigint, app_id bigint")
     assert_same_rows(suggestions.suggest_games(rows).drop("app_id").collect(), expected)
@@ -112,8 +128,10 @@ def test_suggestions_equal_scoring_every_game_for_every_author(spark):
 def test_segments_are_tight_and_keep_the_unscaled_features(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = rows_of(queries.author_segments(spark, data_dir))
-    features = """SELECT steam_id, ln(1 + count(*)), avg(recommended::INT), ln(1 + greatest(avg(author_playtime_forever), 0)),
-                  ln(1 + greatest(max(author_num_games_owned), 0)) FROM result GROUP BY steam_id"""
+    features = """SELECT steam_id, ln(1 + count(*)), avg(recommended::INT),
+                         ln(1 + greatest(avg(author_playtime_forever), 0)),
+                         ln(1 + greatest(max(author_num_games_owned), 0))
+                  FROM result GROUP BY steam_id"""
     assert_same_rows([row[:5] for row in rows], plain_rows(data_dir, "clean_reviews", features))
 
     points, segment = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])

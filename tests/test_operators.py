@@ -127,9 +127,9 @@ def test_fixed_point_of_a_system_where_plain_iteration_crawls(stored):
     links = stored([(1, 2, 0.9999), (2, 1, 0.9999), (1, 3, -0.5)], "source int, target int, weight double")
     system = AffineMap(links, stored([(1, 1.0), (2, 0.0), (3, 2.0)], "node int, value double"))
     first = 1 / (1 - 0.9999**2)
-    assert_same_rows(fixed_point([system] * 2).collect(), [(1, first), (2, 0.9999 * first), (3, 2 - first / 2)], 1e-5)
+    assert_same_rows(fixed_point([system], 2).collect(), [(1, first), (2, 0.9999 * first), (3, 2 - first / 2)], 1e-5)
     with pytest.raises(NotConverged):
-        fixed_point([system], max_passes=1)
+        fixed_point([system], 1, max_passes=1)
 
 
 def test_a_sample_depends_on_the_seed_alone_and_favours_no_rows(spark):

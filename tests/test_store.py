@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reviewmart.operators.merging import add_totals
 from reviewmart.schemas import SchemaError
 from reviewmart.session import concurrently
-from reviewmart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from reviewmart.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_all, scratch_scope, shared_folder
 from reviewmart.sources.store import TableStore
 from tests.comparing import rows_of
 
@@ -68,6 +69,7 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, reopen):
         store.commit()
     small_writes = store.folders("t")
     store.compact()
+    store.commit()
     reopen().append("t", spark.range(1))
     assert len(reopen().folders("t")) == 1
     assert rows_of(reopen().read("t")) == [(0,), (1,), (2,)]
@@ -84,6 +86,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize_all(spark.range(1), spark.range(2))
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

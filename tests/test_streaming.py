@@ -11,10 +11,21 @@ from reviewmart.plans.load.build import build_warehouse
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import REVIEW_FIELDS
 from reviewmart.sources.store import TableStore
-from reviewmart.streaming import loading, opinions, responses, sittings, totals
+from reviewmart.streaming import feeds, loading, opinions, responses, sittings, totals
 from reviewmart.streaming.feeds import read_feed, start
 from tests.comparing import rows_of
-from tests.rows import DAY, NEW_YEAR_2020, TABLE_FIELDS, arrow_table, csv_records, frame, game, moment, review, write_csv
+from tests.rows import (
+    DAY,
+    NEW_YEAR_2020,
+    TABLE_FIELDS,
+    arrow_table,
+    csv_records,
+    frame,
+    game,
+    moment,
+    review,
+    write_csv,
+)
 
 
 class Landing:
@@ -139,7 +150,8 @@ def test_the_feed_extends_a_warehouse_built_from_an_export(spark, feed, location
     assert rows_of(facts, "review_id", "author_id", "developer_id") == [(1, 1, 1), (12, 2, 1)]
 
 
-def test_each_csv_file_is_taken_in_once(spark, tmp_path, location, catch_up, catch_up_with_a_stop):
+def test_each_csv_file_is_taken_in_once(spark, tmp_path, location, monkeypatch, catch_up, catch_up_with_a_stop):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
     folder, names = tmp_path / "csv", list(REVIEW_FIELDS)
     write_csv(folder / "a.csv", [*csv_records(names, [review(0), review(1), review(2, language=None)]), "too,short"])
     catch_up(loading.take_in_csv_files(spark, str(folder), location))
@@ -152,3 +164,4 @@ def test_each_csv_file_is_taken_in_once(spark, tmp_path, location, catch_up, cat
         (False, 1, 1, 0, 0, None),
     ]
     assert (store.read(loading.STAGED).count(), store.read(loading.REFUSED).count()) == (3, 2)
+    assert len(store.folders(loading.STAGED)) == 1
