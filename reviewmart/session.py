@@ -19,8 +19,12 @@ def start_session(app_name: str = "reviewmart", settings: Mapping[str, str] | No
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Recording the Python call site of every column expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A load compiles hundreds of small classes, many alike, and a stream needs them again for every batch.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -23,9 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On small inputs, generating and optimising code takes longer than running it.
+        # On small inputs, optimising compiled code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-        "spark.sql.codegen.cache.maxEntries": "10000",
     }
     session = start_session("reviewmart-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
