@@ -17,6 +17,7 @@ from reviewmart.plans.reports.publish import publish_extract, publish_reports
 from reviewmart.registry import QUERIES
 from reviewmart.schemas import CATALOG_FEED_FIELDS, CATALOG_FIELDS, REVIEW_FEED_FIELDS, REVIEW_FIELDS, Fields
 from reviewmart.session import start_session
+from reviewmart.sources.csv_files import restore_files
 from reviewmart.sources.store import TableStore
 from reviewmart.streaming import loading, opinions, responses, sittings, totals
 from reviewmart.streaming.feeds import read_feed, start
@@ -40,6 +41,11 @@ def load_csv(
     _show(load_from_csv(spark, reviews, catalog, warehouse, *fields).row_counts())
 
 
+def unpack(spark: SparkSession, archive: str, output: str) -> None:
+    """Write the CSV files that a Parquet archive holds record by record into a new folder."""
+    restore_files(spark.read.parquet(archive).withColumnRenamed("file_no", "file"), output)
+
+
 def build(spark: SparkSession, reviews: str, catalog: str, warehouse: str) -> None:
     """Load the warehouse from typed Parquet exports."""
     _show(build_warehouse(spark.read.parquet(reviews), spark.read.parquet(catalog), warehouse).row_counts())
@@ -153,6 +159,7 @@ def query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
 
 COMMANDS = (
     load_csv,
+    unpack,
     build,
     append,
     backfill,

@@ -33,6 +33,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of a key. It casts to the types in ``rows``, so both sides of a join hash alike."""
+    kinds = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in on)})"
+
+
 class _Salting:
     """Spreads the rows of the most common keys over all tasks of a join, and replicates only those keys.
 
@@ -57,11 +63,10 @@ class _Salting:
 
 def _common_key_test(rows: DataFrame, on: Sequence[str], count: int) -> str | None:
     """A SQL condition that holds for the ``count`` most common keys of a sample, or None if none repeats."""
-    kinds = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in on)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    hashed = key_hash(rows, on)
+    sizes = rows.selectExpr(f"{hashed} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     common = sizes.where("count > 1").orderBy(F.desc("count")).take(count)
-    return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
+    return f"{hashed} IN ({', '.join(f'{row.key}L' for row in common)})" if common else None
 
 
 def lookup(
@@ -118,15 +123,3 @@ def repeated_join(rows: DataFrame, on: Sequence[str], spread_by: str) -> Iterato
         yield lambda table: arranged.join(salting.replicate(table), salting.on).drop("_salt")
     finally:
         arranged.unpersist()
-
-
-def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key is not in a much larger ``history``.
-
-    An anti join alone would shuffle all of the history. Narrowing it to the keys of ``rows`` first
-    lets Spark broadcast those when they are few, and then the history is only scanned.
-    """
-    seen = history.select(*on)
-    if not fits_broadcast(seen):
-        seen = seen.join(rows.select(*on), list(on), "left_semi")
-    return rows.join(seen, list(on), "left_anti")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import unseen
+from reviewmart.operators.membership import unseen
 from reviewmart.operators.ordered import integer_blocks, number_rows
 from reviewmart.schemas import ROW_NO
 

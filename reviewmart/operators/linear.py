@@ -69,18 +69,22 @@ def _accelerate(
         )
         inner = {f"with_{index}": F.expr(f"coalesce(sum(residual_{latest} * residual_{index}), 0)") for index in kept}
         stored, measured = materialize_measuring(extended, size=F.expr(f"sum(pow(image_{latest}, 2))"), **inner)
-        if measured[f"with_{latest}"] <= tolerance**2 * max(measured["size"] or 0.0, 1.0):
+        allowed = tolerance**2 * max(measured["size"] or 0.0, 1.0)
+        if measured[f"with_{latest}"] <= allowed:
             return stored.selectExpr("node", f"image_{latest} AS value")
         products.update({(index, latest): measured[f"with_{index}"] for index in kept})
-        weights = _mixing_weights(np.array([[products[min(a, b), max(a, b)] for a in kept] for b in kept]))
+        weights, left_over = _best_mix(np.array([[products[min(a, b), max(a, b)] for a in kept] for b in kept]))
         mix = " + ".join(f"{weight!r}D * image_{index}" for weight, index in zip(weights, kept))
         history = stored.withColumn("value", F.expr(mix))
+        # The maps are affine, so the residual of the mix is known without another pass.
+        if left_over <= allowed:
+            return history.select("node", "value")
     raise NotConverged(f"no fixed point within {max_passes} passes")
 
 
-def _mixing_weights(inner_products: np.ndarray) -> list[float]:
-    """The weights, adding up to 1, under which residuals with these inner products have the least norm."""
+def _best_mix(inner_products: np.ndarray) -> tuple[list[float], float]:
+    """The weights, adding up to 1, that give the residuals the least squared norm, and a bound on that norm."""
     scale = 1 / np.sqrt(np.diag(inner_products))
     conditioned = inner_products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
     weights = scale * np.linalg.solve(conditioned, scale)
-    return (weights / weights.sum()).tolist()
+    return (weights / weights.sum()).tolist(), abs(1 / weights.sum())

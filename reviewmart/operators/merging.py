@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.membership import matching, not_matching
+from reviewmart.schemas import quoted
 from reviewmart.sources.scratch import materialize, materialize_measuring
 from reviewmart.sources.store import TableStore
 
@@ -34,10 +36,8 @@ def merge(
     else:
         changes, found = materialize_measuring(changes, partitions=F.collect_set(partition_by))
         stored = stored.where(F.col(partition_by).isin(found["partitions"]))
-    changed_keys = changes.select(*keys)
-    affected = stored.join(changed_keys, list(keys), "left_semi")
-    others = stored.join(changed_keys, list(keys), "left_anti")
-    merged = others.unionByName(resolve(affected, changes)).selectExpr(*stored.columns)
+    resolved = resolve(matching(stored, changes, keys), changes)
+    merged = not_matching(stored, changes, keys).unionByName(resolved).selectExpr(*map(quoted, stored.columns))
     if partition_by is None:
         store.replace(table, merged)
     else:

@@ -10,8 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reviewmart.operators.joins import unseen
+from reviewmart.operators.joins import fits_broadcast
 from reviewmart.operators.keys import Members, assign_ids
+from reviewmart.operators.membership import matching, unseen
 from reviewmart.plans.load import dimensions
 from reviewmart.plans.load.cleaning import catalog_entries, clean_reviews, with_fingerprint, with_measures
 from reviewmart.plans.load.facts import playtime_facts, review_facts
@@ -65,7 +66,7 @@ def append_reviews(raw_reviews: DataFrame, location: str) -> Warehouse:
     if loaded is not None:
         delivery = unseen(materialize(delivery), loaded, ["fingerprint"])
     reviews = warehouse.append(LOADED_REVIEWS, delivery)
-    if loaded is not None and not loaded.join(reviews, ROW_NO, "left_semi").isEmpty():
+    if loaded is not None and not matching(loaded.select(ROW_NO), reviews, [ROW_NO]).isEmpty():
         raise IntegrityError("the delivery gives new reviews a row_no that is already in use")
     _extend_star(warehouse, reviews)
     warehouse.commit()
@@ -73,11 +74,19 @@ def append_reviews(raw_reviews: DataFrame, location: str) -> Warehouse:
 
 
 def extend_dimensions(warehouse: Warehouse, members: Mapping[str, Members]) -> dict[str, DataFrame]:
-    """Append to each named dimension the members that it lacks; return those dimensions whole."""
+    """Append to each named dimension the members that it lacks.
+
+    Returns the dimensions for looking up ``members``: a large one is cut down to them, so that a small
+    delivery's facts need not be joined with all of it.
+    """
 
     def extend(table: str) -> DataFrame:
-        warehouse.append(table, assign_ids(members[table], warehouse.read_if_written(table)))
-        return warehouse.read(table)
+        known = warehouse.read_if_written(table)
+        added = warehouse.append(table, assign_ids(members[table], known))
+        if known is None:
+            return added
+        whole = warehouse.read(table)
+        return whole if fits_broadcast(whole) else materialize(matching(whole, members[table].rows, members[table].key))
 
     return concurrently(warehouse.spark, {table: partial(extend, table) for table in members})
 

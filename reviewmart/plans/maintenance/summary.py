@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.times import month_number, month_start, utc_year
-from reviewmart.operators.joins import unseen
+from reviewmart.operators.membership import unseen
 from reviewmart.operators.merging import add_totals
 from reviewmart.plans.load.cleaning import clean_reviews, with_fingerprint
 from reviewmart.sources.scratch import materialize

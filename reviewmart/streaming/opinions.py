@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart.operators.joins import lookup, with_true_size
+from reviewmart.operators.membership import matching
 from reviewmart.operators.ordered import integer_blocks, with_preceding
 from reviewmart.plans.load.cleaning import complete_reviews
 from reviewmart.plans.maintenance.current import REVIEW_KEY, latest_versions
@@ -46,8 +47,8 @@ def _newer_versions(arrived: DataFrame, versions: DataFrame | None) -> DataFrame
         arrived, within=REVIEW_KEY, order=[ROW_NO], blocks=integer_blocks(ROW_NO), maxima={"previous": version}
     )
     if versions is not None:
-        relevant = versions.join(arrived.select(*REVIEW_KEY).distinct(), list(REVIEW_KEY), "left_semi")
-        stored = latest_versions(relevant.select(*_VERSION_COLUMNS)).select(*REVIEW_KEY, version.alias("stored"))
+        relevant = matching(versions.select(*_VERSION_COLUMNS), arrived.select(*REVIEW_KEY).distinct(), REVIEW_KEY)
+        stored = latest_versions(relevant).select(*REVIEW_KEY, version.alias("stored"))
         newer = "IF(stored IS NULL OR previous.timestamp_updated > stored.timestamp_updated, previous, stored)"
         rows = lookup(rows, with_true_size(stored), REVIEW_KEY, "left", spread_by=ROW_NO)
         rows = rows.withColumn("previous", F.expr(newer))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reviewmart.functions.digests import row_digest
 from reviewmart.functions.times import SECONDS_PER_DAY, second_from
 from reviewmart.operators.joins import lookup
+from reviewmart.operators.membership import matching
 from reviewmart.operators.merging import add_totals
 from reviewmart.operators.timelines import totals_after
 from reviewmart.operators.unions import union_all
@@ -76,4 +77,4 @@ def _near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows of a game that lie in the same week as one of its arrived rows, or in one beside it."""
     week = f"floor(second / {RESPONSE_SECONDS})"
     weeks = arrived.selectExpr("appid", f"explode(sequence({week} - 1, {week} + 1)) AS week").distinct()
-    return stored.withColumn("week", F.expr(week)).join(weeks, ["appid", "week"], "left_semi").drop("week")
+    return matching(stored.withColumn("week", F.expr(week)), weeks, ["appid", "week"]).drop("week")

@@ -1,7 +1,7 @@
 """Grouping each author's arriving reviews into sittings, to spot bulk reviewing.
 
 Time is cut into slots as long as the greatest gap within a sitting, so the reviews of one slot always
-belong together. The stream keeps totals per author and slot, which merge in any order: a late review
+belong together. Each batch appends totals per author and slot, which merge in any order: a late review
 that bridges two sittings just fills its slot. Sittings are then runs of neighbouring slots.
 """
 
@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reviewmart.functions.times import utc_timestamp, utc_year
-from reviewmart.operators.merging import merge
+from reviewmart.functions.times import utc_timestamp
 from reviewmart.sources.store import TableStore
 from reviewmart.streaming.feeds import fingerprinted_reviews, first_arrivals, into_store
 
@@ -18,15 +17,12 @@ AUTHOR_SLOTS = "author_slots"
 
 GAP_SECONDS = 1800
 
-_KEYS = ("year", "author_steamid", "slot")
-
 
 def track_sittings(feed: DataFrame, location: str) -> DataStreamWriter:
-    """Keep the first and last second and the number of reviews per author and slot."""
+    """Record the first and last second and the number of reviews per author and slot."""
 
     def update(store: TableStore, reviews: DataFrame) -> None:
-        singles = reviews.withColumn("year", utc_year("timestamp_created")).selectExpr(
-            "year",
+        singles = reviews.selectExpr(
             "author_steamid",
             f"timestamp_created DIV {GAP_SECONDS} AS slot",
             "timestamp_created AS first_second",
@@ -34,8 +30,7 @@ def track_sittings(feed: DataFrame, location: str) -> DataStreamWriter:
             "1 AS reviews",
             "int(NOT recommended) AS negative_reviews",
         )
-        slots = _combine(singles, *_KEYS)
-        merge(store, AUTHOR_SLOTS, slots, _KEYS, lambda old, new: _combine(old.unionByName(new), *_KEYS), "year")
+        store.append(AUTHOR_SLOTS, _combine(singles, "author_steamid", "slot"))
 
     columns = ["author_steamid", "timestamp_created", "recommended"]
     return into_store(first_arrivals(fingerprinted_reviews(feed), columns), location, update)
@@ -46,7 +41,7 @@ def author_sittings(store: TableStore) -> DataFrame:
     in_time = Window.partitionBy("author_steamid").orderBy("slot")
     after_pause = F.col("first_second") - F.lag("last_second").over(in_time) > GAP_SECONDS
     numbered = (
-        store.read(AUTHOR_SLOTS)
+        _combine(store.read(AUTHOR_SLOTS), "author_steamid", "slot")
         .withColumn("after_pause", after_pause)
         .withColumn("sitting", F.count_if("after_pause").over(in_time))
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewmart.operators import membership
 from reviewmart.operators.cleaning import normalize_columns
 from reviewmart.operators.communities import modularity_communities
 from reviewmart.operators.components import connected_components
@@ -82,6 +83,17 @@ def test_salted_lookups_equal_plain_joins(stored, draw, how):
     assert rows_of(lookup(rows, table, ["key"], how, spread_by="n")) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize("filter_words", [2, 2**20], ids=["crowded filter", "roomy filter"])
+def test_membership_is_exact_whatever_the_filter_lets_pass(stored, monkeypatch, filter_words):
+    monkeypatch.setattr(membership, "_FILTER_WORDS", filter_words)
+    history = stored([(key, -key) for key in range(300)], "key bigint, value int")
+    delivery = stored([(key,) for key in range(0, 400, 4)], "key int")
+    assert rows_of(membership.matching(history, delivery, ["key"])) == [(key, -key) for key in range(0, 300, 4)]
+    assert rows_of(membership.not_matching(history, delivery, ["key"])) == [(n, -n) for n in range(300) if n % 4]
+    assert rows_of(membership.unseen(delivery, history, ["key"])) == [(key,) for key in range(300, 400, 4)]
+
+
 def test_percentiles_equal_numpy(stored, draw):
     groups = {1: [draw.lognormvariate(3, 3) * draw.choice([1, 1, -1, 0]) for _ in range(501)], 2: [4.0], 3: [1.0, 2.0]}
     rows = stored([(key, value) for key, values in groups.items() for value in values], "key int, value double")
