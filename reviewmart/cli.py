@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.operators.cleaning import normalize_name
 from reviewmart.plans.load.build import append_reviews, build_warehouse, ensure_warehouse
-from reviewmart.plans.load.ingest import load_from_csv
+from reviewmart.plans.load.ingest import load_from_csv, refusal_counts
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.plans.maintenance import current, summary
 from reviewmart.plans.maintenance.backfill import backfill_late_games
@@ -38,7 +38,9 @@ def load_csv(
 ) -> None:
     """Load the warehouse from two folders of CSV files. Give a header for files with other than the usual columns."""
     fields = _declared(review_header, REVIEW_FIELDS), _declared(catalog_header, CATALOG_FIELDS)
-    _show(load_from_csv(spark, reviews, catalog, warehouse, *fields).row_counts())
+    loaded = load_from_csv(spark, reviews, catalog, warehouse, *fields)
+    _show(loaded.row_counts())
+    _show(refusal_counts(loaded))
 
 
 def unpack(spark: SparkSession, archive: str, output: str) -> None:

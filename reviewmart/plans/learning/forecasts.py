@@ -19,15 +19,23 @@ _BACKTESTS = 3
 
 
 def forecast_reviews(reviews: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """Each game's ``expected_reviews`` in each of the months after the latest one that has any review."""
+    """Each game's ``expected_reviews`` in each of the months after the latest one that has any review.
+
+    That month is taken to be complete. ``usual_deviation`` is how far the game's months stray from
+    its level, under the same weights, and at least what chance alone would give.
+    """
     history, last_month = _history(reviews)
     best = _backtest(history, last_month, months_ahead).orderBy("mean_absolute_error", "retention").first()
     retention = RETENTIONS[len(RETENTIONS) // 2] if best is None else best.retention
     current = history.withColumns({"origin": F.lit(last_month), "retention": F.lit(retention)})
-    levels = current.groupBy("app_id", "origin", "retention").agg(_level().alias("expected_reviews"))
+    level = _smoothed("reviews")
+    variance = F.greatest(_smoothed("pow(reviews, 2)") - level * level, level)
+    levels = current.groupBy("app_id", "origin", "retention").agg(
+        level.alias("expected_reviews"), F.sqrt(variance).alias("usual_deviation")
+    )
     steps = levels.withColumn("months_ahead", F.expr(f"explode(sequence(1, {months_ahead}))"))
     month = month_start(F.col("origin") + F.col("months_ahead"))
-    return steps.select("app_id", month.alias("month"), "months_ahead", "expected_reviews")
+    return steps.select("app_id", month.alias("month"), "months_ahead", "expected_reviews", "usual_deviation")
 
 
 def backtest_forecasts(reviews: DataFrame, months_ahead: int = 3) -> DataFrame:
@@ -40,9 +48,9 @@ def _history(reviews: DataFrame) -> tuple[DataFrame, int]:
     return history, measured["last"] or 0
 
 
-def _level() -> Column:
-    """Aggregate over a game's months: its level as known at the end of the month ``origin``."""
-    weighted = "sum(reviews * pow(retention, origin - month_no)) FILTER (WHERE month_no <= origin)"
+def _smoothed(amount: str) -> Column:
+    """Aggregate over a game's months: the weighted mean of ``amount`` as known at the end of the month ``origin``."""
+    weighted = f"sum({amount} * pow(retention, origin - month_no)) FILTER (WHERE month_no <= origin)"
     weights = "(1 - pow(retention, origin - min(month_no) + 1)) / (1 - retention)"
     return F.expr(f"try_divide({weighted}, {weights})")
 
@@ -54,7 +62,7 @@ def _backtest(history: DataFrame, last_month: int, months_ahead: int) -> DataFra
     )
     actuals = [F.expr(f"sum(IF(month_no = origin + {step + 1}, reviews, 0))") for step in range(months_ahead)]
     forecasts = trials.groupBy("app_id", "origin", "retention").agg(
-        _level().alias("level"), F.array(*actuals).alias("actuals")
+        _smoothed("reviews").alias("level"), F.array(*actuals).alias("actuals")
     )
     errors = forecasts.where("level IS NOT NULL").selectExpr("retention", "level", "explode(actuals) AS actual")
     return errors.groupBy("retention").agg(

@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewmart.operators.unions import union_all
 from reviewmart.plans.load.build import build_warehouse
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import CATALOG_FIELDS, REVIEW_FIELDS, Fields
@@ -41,7 +43,7 @@ def load_from_csv(
     Files whose header does not name exactly the declared fields are refused. Their records, and all
     others that cannot be typed, are kept beside the staged rows in the store ``<location>/staging``.
     """
-    staging = TableStore(spark, f"{location}/staging")
+    staging = _staging_store(spark, location)
 
     def stage(table: str, folder: str, fields: Fields) -> DataFrame:
         return stage_export(open_csv_export(spark, folder, fields), staging, table)
@@ -50,3 +52,16 @@ def load_from_csv(
     staged = concurrently(spark, {table: partial(stage, table, *export) for table, export in exports.items()})
     staging.commit()
     return build_warehouse(staged["reviews"], staged["catalog"], location)
+
+
+def refusal_counts(warehouse: Warehouse) -> DataFrame:
+    """How many records the latest :func:`load_from_csv` set aside, by export, reason and column."""
+    staging = _staging_store(warehouse.spark, warehouse.location)
+    records = union_all(
+        staging.read(f"{export}_refused").withColumn("export", F.lit(export)) for export in ("reviews", "catalog")
+    )
+    return records.groupBy("export", "reason", "bad_column").agg(F.count("*").alias("refused_records"))
+
+
+def _staging_store(spark: SparkSession, location: str) -> TableStore:
+    return TableStore(spark, f"{location}/staging")

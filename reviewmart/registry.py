@@ -1,4 +1,4 @@
-"""All queries that run on a data folder, by name."""
+"""All queries by name: the public functions of ``(spark, data_dir)`` in the query modules."""
 
 import inspect
 from collections.abc import Callable
@@ -16,11 +16,15 @@ from reviewmart.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+
+def _is_query(name: str, value: object) -> bool:
+    is_public_function = inspect.isfunction(value) and not name.startswith("_")
+    return is_public_function and list(inspect.signature(value).parameters) == ["spark", "data_dir"]
+
+
 QUERIES: dict[str, Query] = {
-    name: function
+    name: value
     for module in (load, steps, reports, maintenance, quality, analytics, learning, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    for name, value in vars(module).items()
+    if _is_query(name, value)
 }

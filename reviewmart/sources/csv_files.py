@@ -21,7 +21,7 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     Quoting must follow RFC 4180. Then a line with an odd number of quotes either opens a record of
     several lines or closes it, and counting such lines tells which record a line belongs to. Blank
-    lines between records are skipped.
+    lines between records are skipped, and a quote that is never closed does not swallow the lines after it.
     """
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
     lines = files.selectExpr(
@@ -37,8 +37,9 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         blocks=[F.col("split_start")],
         order=["place_in_split"],
         sums={"byte_offset": F.octet_length("raw_text") + 1, "odd_lines": F.col("is_odd")},
+        totals={"all_odd_lines": F.col("is_odd")},
     )
-    is_piece = F.expr("is_odd = 1 OR odd_lines % 2 = 1")
+    is_piece = F.expr("(is_odd = 1 OR odd_lines % 2 = 1) AND odd_lines DIV 2 < all_odd_lines DIV 2")
     single_lines = placed.where(~is_piece & ~F.col("raw_text").isin("", "\r"))
     pieces_in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "raw_text")))
     joined_lines = (

@@ -98,7 +98,9 @@ class TableStore:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already committed, as happens when it is repeated after a restart."""
-        return batch_id <= self._last_batch
+        if batch_id < self._last_batch:
+            raise RuntimeError(f"{self.location} is at batch {self._last_batch}, ahead of the stream's checkpoint")
+        return batch_id == self._last_batch
 
     def commit(self, batch_id: int | None = None) -> None:
         """Publish all writes at once. Fails if another writer has committed in the meantime."""

@@ -18,7 +18,7 @@ from reviewmart.sources.store import TableStore
 
 BATCHES_PER_COMPACTION = 25
 
-# State that is never evicted belongs on the executors' disks rather than in their heaps.
+# Unless the session says otherwise: state that is never evicted belongs on disk rather than in the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -98,7 +98,7 @@ def start(
 
     ``state_partitions`` defaults to the session's shuffle partitions and is fixed at the first start.
     """
-    settings = dict(_STATE_SETTINGS)
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A query copies the session's settings as it starts, so they can be put back at once.

@@ -100,7 +100,9 @@ def _csv_files(draw: random.Random, rows: list[dict], fields) -> list[dict]:
     shuffled = draw.sample(names, len(names))
     titles = [name.replace("author_", "author.").replace("_", " ").title() for name in shuffled]
     spellings = ["2.5", "9" * 21, "+7.0", "-0", "1e3", "1,5", " 1", "TRUE", "yes", "NULL", "n/a", ".5", "7\n", "1.00"]
-    retyped = [rows[0] | {name: draw.choice(spellings) for name in draw.sample(names, 2)} for _ in range(40)]
+    # As a fractional time, the longest of these would be a valid number far beyond any calendar.
+    others = [name for name in names if name != "author_last_played"]
+    retyped = [rows[0] | {name: draw.choice(spellings) for name in draw.sample(others, 2)} for _ in range(40)]
     misshapen = [csv_record(["1", "2"]), csv_record([*(rows[0][name] for name in names), ""]), ","]
     files = {
         -3: csv_records(shuffled, rows[0::3] + retyped, header=titles),

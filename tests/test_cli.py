@@ -21,7 +21,8 @@ def test_load_files_with_an_index_column_and_other_extras(spark, tmp_path, capsy
 
     main(["load-csv", *inputs, f"--warehouse={warehouse}", f"--review-header={','.join(names)}"])
 
-    assert "|fact_review|2|" in capsys.readouterr().out.replace(" ", "")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|fact_review|2|" in printed and "|reviews|field_count|NULL|1|" in printed
     assert rows_of(TableStore(spark, f"{warehouse}/staging").read("reviews_refused"), "reason") == [("field_count",)]
     main(["sql", f"--store={warehouse}", "--statement=SELECT name FROM dim_game"])
     assert "Alpha" in capsys.readouterr().out

@@ -57,6 +57,13 @@ def test_byte_order_mark_blank_lines_and_a_missing_last_line_end(spark, tmp_path
     assert rows_of(accepted(judged)) == [(0, "1", "2", "3"), (1, "4", "5", "6")]
 
 
+def test_a_quote_that_is_never_closed_costs_one_record(spark, tmp_path):
+    write_csv(tmp_path / "rows.csv", ["a,b,c", '1,"2\n2",3', '4,"cut short', "7,8,9"])
+    judged = open_csv_export(spark, str(tmp_path), TEXT_FIELDS).judged_records(numbered=True)
+    assert rows_of(accepted(judged)) == [(0, "1", "2\n2", "3"), (2, "7", "8", "9")]
+    assert rows_of(refused(judged), "reason", "raw_text") == [("field_count", '4,"cut short')]
+
+
 def test_restored_volumes_hold_the_archive_in_order(spark, tmp_path):
     rows = random_rows(400)
     parts = {-20: rows[:5], -3: rows[5:300], 9: [], 10: rows[300:]}

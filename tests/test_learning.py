@@ -147,10 +147,11 @@ def test_a_steady_game_is_forecast_to_stay_steady_and_a_silent_one_to_fade(spark
     written = [(1, second) for second in months * 4] + [(2, months[0])] * 8
     rows = [review(row_no, app_id=game, timestamp_created=second) for row_no, (game, second) in enumerate(written)]
     found = rows_of(forecasts.forecast_reviews(frame(spark, "game_reviews", rows)))
-    assert [(game, str(month), ahead) for game, month, ahead, _ in found] == [
+    assert [(game, str(month), ahead) for game, month, ahead, *_ in found] == [
         (game, f"2021-0{ahead}-01", ahead) for game in (1, 2) for ahead in (1, 2, 3)
     ]
     assert [row[3] for row in found] == pytest.approx([4] * 3 + [0] * 3, abs=0.01)
+    assert [row[4] for row in found] == pytest.approx([2] * 3 + [0] * 3, abs=0.01)
 
 
 def test_forecasts_beat_repeating_the_last_month_on_held_out_months(spark, sample_data):

@@ -77,6 +77,13 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, reopen):
     assert all(Path(folder).exists() for folder in small_writes)
 
 
+def test_only_the_latest_batch_may_come_again(reopen):
+    reopen().commit(batch_id=4)
+    assert reopen().has_batch(4) and not reopen().has_batch(5)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        reopen().has_batch(0)
+
+
 def test_reading_an_absent_table_names_it(reopen):
     with pytest.raises(LookupError, match="no table ghost"):
         reopen().read("ghost")
