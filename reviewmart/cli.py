@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.operators.cleaning import normalize_name
 from reviewmart.plans.load.build import append_reviews, build_warehouse, ensure_warehouse
+from reviewmart.plans.load.cleaning import catalog_entries
 from reviewmart.plans.load.ingest import load_from_csv, refusal_counts
 from reviewmart.plans.load.warehouse import Warehouse
-from reviewmart.plans.maintenance import current, summary
+from reviewmart.plans.maintenance import current, history, summary
 from reviewmart.plans.maintenance.backfill import backfill_late_games
 from reviewmart.plans.reports.publish import publish_extract, publish_reports
 from reviewmart.registry import QUERIES
@@ -24,12 +25,11 @@ from reviewmart.streaming.feeds import read_feed, start
 
 SHOWN_ROWS = 100
 
-# The streaming jobs that need nothing but the review feed.
+# The streaming jobs that need nothing but the review feed, each with the function that reads its result.
 COUNTING_JOBS = {
-    "language": totals.count_by_language,
-    "day-written": totals.count_by_day_written,
-    "day-received": totals.count_by_day_received,
-    "sitting": sittings.track_sittings,
+    "language": (totals.count_by_language, totals.language_sentiment),
+    "day": (totals.count_by_day_written, totals.daily_game_reviews),
+    "sitting": (sittings.track_sittings, sittings.author_sittings),
 }
 
 
@@ -104,6 +104,12 @@ def current_games(spark: SparkSession, catalog: str, store: str) -> None:
     _print_folders(job(spark.read.parquet(catalog), store))
 
 
+def game_history(spark: SparkSession, catalog: str, changes: str, store: str) -> None:
+    """Store every version of each game, from the catalog export and all changes so far."""
+    entries = catalog_entries(spark.read.parquet(catalog))
+    _print_folders(history.store_game_history(entries, spark.read.parquet(changes), store))
+
+
 def monthly_summary(spark: SparkSession, reviews: str, store: str) -> None:
     """Start the summary per game and month from an export, or add a delivery to it."""
     job = summary.refresh_summary if summary.MONTHLY_TOTALS in TableStore(spark, store) else summary.build_summary
@@ -123,8 +129,18 @@ def stream_warehouse(spark: SparkSession, feed: str, warehouse: str, catalog: st
 
 
 def stream_counts(spark: SparkSession, by: str, feed: str, store: str, every: str = "") -> None:
-    """Keep counts of the arriving reviews."""
-    start(spark, COUNTING_JOBS[by](read_feed(spark, feed, REVIEW_FEED_FIELDS), store), every).awaitTermination()
+    """Keep counts of the arriving reviews, and show them once caught up."""
+    job, result = COUNTING_JOBS[by]
+    start(spark, job(read_feed(spark, feed, REVIEW_FEED_FIELDS), store), every).awaitTermination()
+    _show(result(TableStore(spark, store)))
+
+
+def stream_trending(spark: SparkSession, feed: str, catalog: str, store: str, every: str = "") -> None:
+    """Keep counts per game and day of arrival, and show the latest weeks' leaders once caught up."""
+    job = totals.count_by_day_received(read_feed(spark, feed, REVIEW_FEED_FIELDS), store)
+    start(spark, job, every).awaitTermination()
+    leaders = totals.trending_games(TableStore(spark, store), catalog_entries(spark.read.parquet(catalog)))
+    _show(leaders.orderBy(leaders.window_start.desc(), "place"))
 
 
 def stream_opinions(spark: SparkSession, feed: str, store: str, reviews: str = "", every: str = "") -> None:
@@ -172,10 +188,12 @@ COMMANDS = (
     sql,
     current_reviews,
     current_games,
+    game_history,
     monthly_summary,
     stream_csv,
     stream_warehouse,
     stream_counts,
+    stream_trending,
     stream_opinions,
     stream_responses,
     compact,

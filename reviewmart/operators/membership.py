@@ -15,12 +15,19 @@ from reviewmart.operators.joins import fits_broadcast, key_hash
 _FILTER_WORDS = 2**20
 
 
+def narrowed(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Without any shuffle, the rows of ``history`` whose key is in ``delivery``, and perhaps some others."""
+    keys = delivery.select(*on)
+    if fits_broadcast(keys):
+        return history.join(F.broadcast(keys), list(on), "left_semi")
+    return _with_filter_verdict(history, keys).where("_passes").drop("_passes")
+
+
 def matching(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``history`` whose key is in ``delivery``, which has each key once."""
     keys = delivery.select(*on)
-    if _needs_filter(history, keys):
-        history = _with_filter_verdict(history, keys).where("_passes").drop("_passes")
-    return history.join(keys, list(on), "left_semi")
+    candidates = narrowed(history, keys, on) if _needs_filter(history, keys) else history
+    return candidates.join(keys, list(on), "left_semi")
 
 
 def not_matching(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -30,13 +30,14 @@ def terms(text: str) -> Column:
 def predict_verdict_from_text(reviews: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the texts written before ``cutoff``; the ``probability`` that each later one recommends."""
     label = f"IF(timestamp_created < {cutoff}, double(recommended), NULL) AS label"
-    rows, labels = materialize_measuring(
-        reviews.select(ROW_NO, "recommended", F.expr(label), terms("review_text").alias("terms")),
+    rows = reviews.select(ROW_NO, "recommended", F.expr(label), terms("review_text").alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS, binary=True)
+    examples, labels = materialize_measuring(
+        hashing.transform(rows).drop("terms"),
         count=F.count("label"),
         mean=F.coalesce(F.avg("label"), F.lit(0.5)),
         varies=F.min("label") < F.max("label"),
     )
-    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS, binary=True).transform(rows)
     later, probability = examples.where("label IS NULL"), F.lit(labels["mean"])
     if labels["varies"]:
         # Without standardisation the penalty weighs on rare terms, whose counts say little.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewmart.functions.times import SECONDS_PER_DAY, second_from
 from reviewmart.operators.cleaning import drop_repeats, first_per_key, is_complete
 from reviewmart.operators.joins import lookup, with_true_size
+from reviewmart.operators.membership import narrowed
 from reviewmart.plans.load import cleaning
 from reviewmart.schemas import ROW_NO, quoted
 from reviewmart.sources.scratch import materialize
@@ -53,7 +54,7 @@ def _row_fates(raw: DataFrame, game: str, label: str) -> DataFrame:
     return copies.groupBy(F.col(game).alias("game")).agg(F.expr(f"struct({counts}) AS {label}"))
 
 
-def catalog_conflicts(raw_catalog: DataFrame, reviews: DataFrame) -> DataFrame:
+def catalog_conflicts(raw_catalog: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """The clean catalog rows that lose to an earlier row of their game, how they differ, and the reviews affected."""
     complete = cleaning.complete_catalog(raw_catalog)
     compared = [name for name in complete.columns if name not in (ROW_NO, "appid")]
@@ -62,6 +63,7 @@ def catalog_conflicts(raw_catalog: DataFrame, reviews: DataFrame) -> DataFrame:
 
     contested = rows.groupBy("appid").count().where("count > 1")
     entries = first_per_key(rows, ["appid"], ROW_NO).join(contested, "appid", "left_semi")
+    reviews = _reviews_of_at_least(raw_reviews, contested.selectExpr("appid AS app_id"))
     counts = reviews.groupBy(F.col("app_id").alias("appid")).agg(F.count("*").alias("reviews"))
     winners = entries.select("appid", F.struct("*").alias("entry")).join(counts, "appid", "left")
     rivals = lookup(rows, with_true_size(winners), ["appid"], spread_by=ROW_NO, stored=True)
@@ -79,18 +81,23 @@ def unmatched_games(raw_reviews: DataFrame, raw_catalog: DataFrame) -> DataFrame
     """The reviewed games that load as ``Unknown``, because their catalog rows are ``absent`` or ``incomplete``."""
     catalog = cleaning.conform_catalog(raw_catalog)
     listed = catalog.groupBy(F.col("appid").alias("app_id")).agg(F.bool_or(is_complete(catalog)).alias("usable"))
-    usable = with_true_size(listed.where("usable").select("app_id"))
-    # Matched reviews, nearly all there are, leave before the shuffle that drops repeats.
-    complete = cleaning.digest_texts(cleaning.complete_reviews(raw_reviews), keeping=["language"])
-    orphans = drop_repeats(lookup(complete, usable, ["app_id"], "left_anti", spread_by=ROW_NO, stored=True))
-    per_game = orphans.groupBy("app_id").agg(
+    reviewed = cleaning.conform_reviews(raw_reviews).select("app_id").distinct()
+    reasons = materialize(
+        reviewed.join(listed, "app_id", "left")
+        .where("usable IS NOT TRUE")
+        .selectExpr("app_id", "IF(usable IS NULL, 'absent', 'incomplete') AS reason")
+    )
+    per_game = _reviews_of_at_least(raw_reviews, reasons).groupBy("app_id").agg(
         F.count("*").alias("reviews"),
         F.count_distinct("author_steamid").alias("authors"),
         F.min(ROW_NO).alias("first_row_no"),
     )
-    return per_game.join(listed, "app_id", "left").selectExpr(
-        "app_id", "IF(usable IS NULL, 'absent', 'incomplete') AS reason", "reviews", "authors", "first_row_no"
-    )
+    return reasons.join(per_game, "app_id")
+
+
+def _reviews_of_at_least(raw_reviews: DataFrame, games: DataFrame) -> DataFrame:
+    """The clean reviews of the given games. Nearly all others leave before the shuffle that drops repeats."""
+    return cleaning.clean_reviews(narrowed(cleaning.conform_reviews(raw_reviews), games, ["app_id"]))
 
 
 def implausible_reviews(raw_reviews: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows that the first-match rule passes over, and the reviews that this affects."""
     data = Inputs(spark, data_dir)
-    return audits.catalog_conflicts(data.raw_catalog, data.reviews)
+    return audits.catalog_conflicts(data.raw_catalog, data.raw_reviews)
 
 
 def unmatched_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,9 +88,8 @@ class WarehouseTotals(Totals):
         return play.join(verdicts, "game_id").join(games, "game_id").withColumnRenamed("game_id", "id")
 
     def reviews_by_year(self) -> DataFrame:
-        dates = self._dimension("date", "year")
-        dated = lookup(self._table("fact_review"), dates, ["date_id"], spread_by="review_id", stored=True)
-        return dated.groupBy("year").agg(F.count("*").alias("reviews"))
+        per_member = self._table("fact_review").groupBy("date_id").agg(F.count("*").alias("reviews"))
+        return per_member.join(self._dimension("date", "year"), "date_id").groupBy("year").agg(*_sums("reviews"))
 
     def verdicts_by_month(self, game: str | None = None) -> DataFrame:
         games = self._dimension("game", "name")
