@@ -14,7 +14,7 @@ MAX_SALTS = 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``: exact for files, and generous for what derives from them."""
+    """Spark's estimate of the size of ``rows``: their files' size, scaled by the columns that are kept."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.ordered import with_preceding
 
-# A group's values are sorted in bands about 0.4% wide, which suits measures with a long tail.
-_BANDS_PER_E_FOLD = 256
+# A group's values are sorted in bands about 0.01% wide, which suits measures with a long tail.
+_BANDS_PER_E_FOLD = 8192
 
 
 def ranked_values(rows: DataFrame, group: str, value: str, *aggregates: Column) -> DataFrame:

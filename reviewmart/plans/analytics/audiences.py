@@ -69,26 +69,38 @@ def adjusted_game_scores(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
     A verdict is modelled as the overall mean plus an effect of the game and one of the author, fitted
     by least squares with a ridge ``penalty``. At the minimum each effect is the sum of what the other
     side leaves unexplained in its reviews, divided by their number plus the penalty.
+
+    Effects are solved for times the root of that divisor. Both sides then share one set of weights,
+    and a game with very many reviews is solved as much more precisely as it matters.
     """
     counts = [F.count("*").alias("reviews"), F.count_if("recommended").alias("recommended")]
     cells, overall = materialize_measuring(
         reviews.groupBy("app_id", "author_steamid").agg(*counts), mean=F.sum("recommended") / F.sum("reviews")
     )
     mean = overall["mean"] or 0.0
-    sums = [F.sum("reviews").alias("total"), F.sum("recommended").alias("liked")]
-    games, authors = materialize_all(cells.groupBy("app_id").agg(*sums), cells.groupBy("author_steamid").agg(*sums))
+
+    def totals_by(side: str) -> DataFrame:
+        return (
+            cells.groupBy(F.col(side).alias("node"))
+            .agg(F.sum("reviews").alias("reviews"), F.sum("recommended").alias("recommended"))
+            .withColumn("scale", F.sqrt(F.col("reviews") + penalty))
+        )
+
+    games, authors = materialize_all(totals_by("app_id"), totals_by("author_steamid"))
+    scales = [
+        (games.selectExpr("node AS app_id", "scale AS game_scale"), ["app_id"]),
+        (authors.selectExpr("node AS author_steamid", "scale AS author_scale"), ["author_steamid"]),
+    ]
+    scaled = lookup_all(cells, scales, spread_by="app_id ^ author_steamid", stored=True)
+    links = materialize(scaled.selectExpr("app_id", "author_steamid", "-reviews / game_scale / author_scale AS weight"))
 
     def refit(side: str, totals: DataFrame, other: str) -> AffineMap:
-        shrunk = f"(total + {penalty}D)"
-        sized = lookup(cells, totals.select(side, "total"), [side], spread_by=other, stored=True)
-        links = sized.selectExpr(f"{other} AS source", f"{side} AS target", f"-reviews / {shrunk} AS weight")
-        constants = totals.selectExpr(f"{side} AS node", f"(liked - total * {mean}D) / {shrunk} AS value")
-        return AffineMap(materialize(links), constants)
+        constants = totals.selectExpr("node", f"(recommended - reviews * {mean}D) / scale AS value")
+        return AffineMap(links.selectExpr(f"{other} AS source", f"{side} AS target", "weight"), constants)
 
     both_sides = [refit("author_steamid", authors, "app_id"), refit("app_id", games, "author_steamid")]
-    effects = fixed_point(both_sides, sweeps=2)
-    return games.join(effects.withColumnRenamed("node", "app_id"), "app_id").selectExpr(
-        "app_id", "total AS reviews", "liked / total AS raw_share", f"{mean}D + value AS adjusted_share"
+    return games.join(fixed_point(both_sides, sweeps=2), "node").selectExpr(
+        "node AS app_id", "reviews", "recommended / reviews AS raw_share", f"{mean}D + value / scale AS adjusted_share"
     )
 
 

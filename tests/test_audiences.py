@@ -51,6 +51,16 @@ def test_adjusted_scores_solve_the_normal_equations(spark, request, data):
     assert_same_rows(queries.adjusted_game_scores(spark, data_dir).collect(), expected, tolerance=1e-8)
 
 
+def test_a_game_and_its_only_author_share_their_effect_however_many_reviews_they_have(spark):
+    rows = spark.range(300_000).selectExpr("id % 3 = 0 AS recommended", "sign(id % 3) AS pair")
+    reviews = rows.selectExpr("recommended", "bigint(pair) AS app_id", "bigint(pair) AS author_steamid")
+    expected = [
+        (app_id, count, share, 1 / 3 + (share - 1 / 3) * count / (2 * count + 5))
+        for app_id, count, share in [(0, 100_000, 1.0), (1, 200_000, 0.0)]
+    ]
+    assert_same_rows(audiences.adjusted_game_scores(reviews).collect(), expected, tolerance=1e-7)
+
+
 def test_communities_recover_planted_tastes_despite_an_author_of_everything(spark):
     draw = random.Random(3)
     tastes = [list(range(start, start + 12)) for start in (100, 200, 300)]
