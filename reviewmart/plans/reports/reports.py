@@ -68,14 +68,15 @@ def reviews_by_acquisition(totals: Totals, paired: bool = True) -> DataFrame:
     """Per game with a catalog entry, reviews of purchased copies against reviews of free ones.
 
     The report counts every pairing of a game's playtime facts with its review facts. That is each
-    plain count times the game's reviews, so no pair is formed. ``paired=False`` gives the plain counts.
+    plain count times the game's reviews, so no pair is formed; a product beyond 64 bits is null.
+    ``paired=False`` gives the plain counts.
     """
     factor = "reviews" if paired else "1"
     return totals.matched_games().selectExpr(
         "id AS id_game",
         "name AS game_name",
-        f"purchased * {factor} AS steam_purchase_reviews",
-        f"free * {factor} AS received_free_reviews",
+        f"try_multiply(purchased, {factor}) AS steam_purchase_reviews",
+        f"try_multiply(free, {factor}) AS received_free_reviews",
     )
 
 

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # On small inputs, optimising compiled code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "1m",
     }
     session = start_session("reviewmart-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

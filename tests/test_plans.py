@@ -10,6 +10,7 @@ from reviewmart.operators.keys import Members, assign_ids
 from reviewmart.operators.quantiles import ranked_values
 from reviewmart.registry import QUERIES
 from reviewmart.session import temporary_settings
+from tests.comparing import rows_of
 
 # The queries that are a single plan over the review export, without any stored step.
 SINGLE_PLANS = [
@@ -88,3 +89,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, fullest_
 def test_ids_are_not_assigned_in_one_task(spark, fullest_partition):
     members = Members(spark.range(2_000_000).selectExpr("id AS row_no", "id AS key"), ["key"])
     assert fullest_partition(lambda: assign_ids(members).where("id > 0")) < 0.2
+
+
+@pytest.mark.parametrize("name", ["dim_author", "review_origins"])
+def test_numbers_are_the_same_when_lost_shuffle_outputs_are_computed_again(spark, sample_data, name):
+    result = QUERIES[name](spark, sample_data)
+    before = rows_of(result)
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
