@@ -23,8 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On small inputs, optimising compiled code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # The suite runs thousands of tiny stages, which need much compiled code and little memory each.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
     }
     session = start_session("reviewmart-tests", settings)
