@@ -11,7 +11,8 @@ from reviewmart.llm.mixing import Mix, cycled_schedules, mix, word_count
 from reviewmart.llm.neighbours import is_finite_vector, top_k
 from reviewmart.llm.substring_dedup import remove_repeated_passages
 from reviewmart.llm.token_counts import count_tokens, word_pieces_of
-from reviewmart.llm.toxicity import ToxicityModel
+from reviewmart.llm.toxic_terms import learn_terms
+from reviewmart.llm.toxicity import score_toxicity
 from reviewmart.llm.training import is_held_out
 from reviewmart.llm.warc import WebArchive
 from reviewmart.operators.joins import lookup
@@ -52,13 +53,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, with terms learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = ToxicityModel.fit(docs, training_rows(read_table(spark, data_dir, "labels")))
-    return model.score(docs).select(
+    terms = learn_terms(docs, training_rows(read_table(spark, data_dir, "labels")))
+    return score_toxicity(docs, terms).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        F.size("clauses").alias("n_clauses"),
+        F.size("attacks").alias("n_attacks"),
     )
 
 

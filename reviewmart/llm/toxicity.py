@@ -1,100 +1,68 @@
-"""Toxicity scores from a weighted finite-state grammar, with terms of abuse learned from labelled documents.
+"""Toxicity scores from a weighted finite-state grammar of clauses.
 
-A document scores what its most abusive clause scores, so "you idiot" counts, while "you are not an idiot" and
-"he called me an idiot" hardly do. See :mod:`reviewmart.llm.toxicity_grammar` for how a clause is read.
+"You idiot" counts, while "you are not an idiot" and "he called me an idiot" hardly do. See
+:mod:`reviewmart.llm.toxicity_grammar` for how a clause is read, and :mod:`reviewmart.llm.toxic_terms` for adding
+terms of abuse from labelled documents.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache
+from typing import NamedTuple
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tasks import store_and_release, with_computed_columns
+from reviewmart.llm.tasks import with_computed_columns
+from reviewmart.llm.toxic_terms import ANY_ENDING, WORD, terms_of
 from reviewmart.llm.toxicity_grammar import ATTACKS, Grammar, Tag
-from reviewmart.llm.training import balanced_sample, class_sizes
 
-# A term is a word, or a stem of one of these lengths followed by ANY_ENDING.
-STEM_LENGTHS = (4, 5, 6)
-ANY_ENDING = "*"
-
-_WORD = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
-_TOKEN = regex.compile(rf'{_WORD}|[,"“”„«»]')
+_TOKEN = regex.compile(rf'{WORD}|[,"“”„«»]')
 _CLAUSE_AHEAD, _CLAUSE_BEHIND = (regex.compile(rf"{direction}[^.!?;\n]*") for direction in ("", "(?r)"))
-_SCHEMA = "score double, clauses array<struct<kind string, score double, clause string>>"
-# The labelled documents that a term must account for. A document counts half for each term that it has already.
-_LEAST_GAIN = 2.0
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A grammar, and for each learned term the chance that it is abusive. It works without any terms, too."""
-
-    terms: Mapping[str, float] = field(default_factory=dict)
-    grammar: Grammar = field(default_factory=Grammar)
-
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        *,
-        sample_per_class: int = 10_000,
-        most_terms: int = 5000,
-        least_precision: float = 0.75,
-    ) -> "ToxicityModel":
-        """Learn terms from the ``text`` of documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
-
-        Null labels and ids are passed over, and a document that is labelled both ways counts as toxic.
-
-        :param sample_per_class: the most documents of each class that are learned from.
-        :param most_terms: the most terms that are weighed against each other, and so the most that are learned.
-        :param least_precision: the share of toxic documents among those that have a term.
-        """
-        known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        known = store_and_release(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")))
-        sizes = class_sizes(known)
-        chosen = F.broadcast(balanced_sample(known, sizes, "doc_id", sample_per_class))
-        text = F.lower(F.translate(F.make_valid_utf8("text"), "’", "'"))
-        examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").distinct()
-        words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
-        examples = store_and_release(examples.select("label", F.xxhash64("text").alias("example"), words.alias("words")))
-        sampled = class_sizes(examples)
-        if len(sampled) < 2:
-            return cls()
-        return cls(_covering_terms(_candidate_terms(examples, sizes, sampled, most_terms, least_precision)))
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add the ``score`` of each whole ``text``, from 0 to 1, and the ``clauses`` that the grammar matched.
-
-        Each clause has its ``kind``, insult or threat, its own ``score`` and its words in lower case. A text that
-        is null, empty or without a match scores 0. Repeated rows score alike. There is no shuffle.
-        """
-        scorer = docs.sparkSession.sparkContext.broadcast(ClauseScorer(self))
-
-        def score_batch(texts: pa.Array) -> tuple[list, list]:
-            matches = list(scorer.value.matches(texts.fill_null("").to_pylist()))
-            return [max((score for _, score, _ in clauses), default=0.0) for clauses in matches], matches
-
-        return with_computed_columns(docs, F.make_valid_utf8("text"), score_batch, _SCHEMA)
+_SCHEMA = "score double, attacks array<struct<score double, kind string, word string, context string>>"
+_CONTEXT_TOKENS = 8
+
+
+class Attack(NamedTuple):
+    """An insult or a threat, with the word that carries it and the words around that in its clause."""
+
+    score: float
+    kind: str
+    word: str
+    context: str
+
+
+def score_toxicity(docs: DataFrame, terms: Mapping[str, float] | None = None, grammar: Grammar | None = None) -> DataFrame:
+    """Add the ``attacks`` that the grammar finds in each whole ``text``, and a ``score`` from 0 to 1.
+
+    Each different word of attack counts once, in the clause where it scores highest. The text's score is the
+    chance that at least one of them is meant. A text that is null, empty or without an attack scores 0. Repeated
+    rows score alike. There is no shuffle.
+
+    :param terms: further terms of abuse, each with what it scores when it is aimed at nobody in particular.
+    """
+    scorer = docs.sparkSession.sparkContext.broadcast(ClauseScorer(terms or {}, grammar or Grammar()))
+
+    def score_batch(texts: pa.Array) -> tuple[list, list]:
+        found = list(scorer.value.attacks(texts.fill_null("").to_pylist()))
+        return [1.0 - math.prod(1 - attack.score for attack in attacks) for attacks in found], found
+
+    return with_computed_columns(docs, F.make_valid_utf8("text"), score_batch, _SCHEMA)
 
 
 class ClauseScorer:
-    """A compiled model. Only a clause with a word of abuse or violence has a path, so only those are parsed."""
+    """A compiled grammar. Only a clause with a word of abuse or violence has a path, so only those are parsed."""
 
-    def __init__(self, model: ToxicityModel):
-        self._transducer = model.grammar.compile()
+    def __init__(self, terms: Mapping[str, float], grammar: Grammar):
+        self._transducer = grammar.compile()
         self._readings = defaultdict(dict)
-        for term, chance in model.terms.items():
-            self._readings[term][Tag.ABUSE] = -math.log(chance)
-        for tag, words in model.grammar.cues.items():
+        for term, chance in terms.items():
+            self._readings[term][Tag.ABUSE] = max(math.log(grammar.insult * grammar.unaimed_insult / chance), 0.0)
+        for tag, words in grammar.cues.items():
             for word in words.split():
                 self._readings[word][tag] = 0.0
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -103,17 +71,18 @@ class ClauseScorer:
                 self._triggers.add_word(term.removesuffix(ANY_ENDING))
         self._triggers.make_automaton()
 
-    def matches(self, texts: list[str]) -> Iterator[list[tuple[str, float, str]]]:
-        """For each text, the kind, score and words of its different clauses that hold an attack."""
-        read = lru_cache(maxsize=None)(self._read)
+    def attacks(self, texts: list[str]) -> Iterator[list[Attack]]:
+        """For each text, the strongest attack with each word, strongest first."""
+        read = cache(self._read)
         for text in texts:
-            found = []
+            strongest: dict[str, Attack] = {}
             for clause in dict.fromkeys(self._suspect_clauses(text.lower().replace("’", "'"))):
-                cost, tags = self._transducer.shortest_path([read(token) for token in _TOKEN.findall(clause)])
-                if cost < math.inf:
-                    attack = next(tag for tag in tags if tag in ATTACKS)
-                    found.append((attack.name.lower(), math.exp(-cost), clause))
-            yield found
+                tokens = _TOKEN.findall(clause)
+                for (place, kind), cost in self._transducer.least_costs(list(map(read, tokens)), ATTACKS).items():
+                    context = " ".join(tokens[max(place - _CONTEXT_TOKENS, 0) : place + _CONTEXT_TOKENS + 1])
+                    attack = Attack(math.exp(-cost), kind.name.lower(), tokens[place], context)
+                    strongest[attack.word] = max(attack, strongest.get(attack.word, attack))
+            yield sorted(strongest.values(), reverse=True)
 
     def _suspect_clauses(self, text: str) -> Iterator[str]:
         end = 0
@@ -121,64 +90,11 @@ class ClauseScorer:
             start = last + 1 - length
             if start >= end and not text[start - 1 : start].isalnum():
                 end = _CLAUSE_AHEAD.match(text, start).end()
-                yield text[_CLAUSE_BEHIND.match(text, 0, start).start() : end].strip()
+                yield text[_CLAUSE_BEHIND.match(text, 0, start).start() : end]
 
     def _read(self, token: str) -> dict[Tag, float]:
         """The classes that a token may belong to, with their costs. The most specific term decides each."""
         readings = {}
-        for term in [*(token[:length] + ANY_ENDING for length in STEM_LENGTHS if length <= len(token)), token]:
+        for term in terms_of(token):
             readings.update(self._readings.get(term, ()))
         return readings or {Tag.WORD: 0.0}
-
-
-def _candidate_terms(examples: DataFrame, sizes: dict, sampled: dict, most: int, least_precision: float) -> pa.Table:
-    """The terms that are too often in toxic examples for chance: ``term``, ``precision`` and those ``examples``."""
-    stems = [
-        f"transform(filter(words, word -> length(word) >= {length}), word -> left(word, {length}) || '{ANY_ENDING}')"
-        for length in STEM_LENGTHS
-    ]
-    terms = examples.selectExpr("label", "example", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term")
-    counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("found"))
-    toxic, clean, found = F.col("toxic"), F.col("found") - F.col("toxic"), F.col("found")
-    # The classes were sampled at different rates, which the precision undoes.
-    clean_weight = (sizes[0] / sampled[0]) / (sizes[1] / sampled[1])
-    precision = (toxic + sizes[1] / sum(sizes.values())) / (toxic + clean * clean_weight + 1)
-    share = sampled[1] / sum(sampled.values())
-    log_likelihood_ratio = sum(
-        F.when(count > 0, count * F.log(count / found / expected)).otherwise(0.0)
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    rated = counts.select("term", precision.alias("precision"), log_likelihood_ratio.alias("evidence"))
-    telling = (F.col("precision") >= least_precision) & (F.col("evidence") >= math.log(sum(sampled.values())))
-    best = F.broadcast(store_and_release(rated.where(telling).orderBy(F.desc("evidence"), "term").limit(most)))
-    occurrences = terms.where("label = 1").join(best, "term").groupBy("term", "precision")
-    return occurrences.agg(F.collect_list("example").alias("examples")).toArrow()
-
-
-def _covering_terms(candidates: pa.Table) -> dict[str, float]:
-    """Choose terms greedily until the toxic examples are accounted for.
-
-    This leaves out words that merely keep company with abuse, like the other words of a much-copied toxic page.
-    """
-    terms, precisions = candidates["term"].to_pylist(), candidates["precision"].to_pylist()
-    lists = candidates["examples"].combine_chunks()
-    term_of = lists.value_parent_indices().to_numpy()
-    examples, example_of = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    unexplained, chosen = np.ones(len(examples)), {}
-    # Of terms that gain as much, the first in this order is taken: whole words, then longer stems.
-    open_terms = sorted(range(len(terms)), key=lambda at: (terms[at].endswith(ANY_ENDING), -len(terms[at]), terms[at]))
-    while open_terms:
-        gains = np.bincount(term_of, unexplained[example_of], len(terms))
-        best = open_terms[gains[open_terms].argmax()]
-        if gains[best] < _LEAST_GAIN:
-            break
-        chosen[terms[best]] = precisions[best]
-        unexplained[example_of[term_of == best]] /= 2
-        open_terms = [at for at in open_terms if not _overlap(terms[at], terms[best])]
-    return chosen
-
-
-def _overlap(term: str, other: str) -> bool:
-    """Whether some word matches both terms."""
-    pairs = ((term, other), (other, term))
-    return term == other or any(stem.endswith(ANY_ENDING) and longer.startswith(stem[:-1]) for stem, longer in pairs)

@@ -4,7 +4,7 @@ Every arc reads one symbol and writes one, so composition needs no epsilon filte
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 
@@ -54,26 +54,29 @@ class Transducer:
 
         return Transducer(self._alphabet, (0, 0), arcs, lambda pair: self._final[pair[0]] + following._final[pair[1]])
 
-    def shortest_path(self, lattice: Sequence[Mapping[Hashable, float]]) -> tuple[float, list]:
-        """The least cost and its output, for an input that offers weighted symbols at each place.
+    def least_costs(self, lattice: Sequence[Mapping[Hashable, float]], marks: Container) -> dict[tuple, float]:
+        """For each place and mark, the cost of the shortest accepting path that writes the mark at that place.
 
-        The cost is infinite if no path accepts the input.
+        The input offers weighted symbols at each place. One pass forward and one back serve all places.
         """
-        # By state: the least cost so far, and the output as a linked list from its end.
-        best = {0: (0.0, None)}
+        reached, steps = {0: 0.0}, []
         for readings in lattice:
-            reached = {}
-            for state, (cost, written) in best.items():
+            before, reached, taken = reached, {}, []
+            for state, cost_before in before.items():
                 for symbol, reading_cost in readings.items():
                     for output, target, arc_cost in self._arcs[state][symbol]:
-                        total = cost + reading_cost + arc_cost
-                        if target not in reached or total < reached[target][0]:
-                            reached[target] = (total, (output, written))
-            best = reached
-        endings = [(cost + self._final[state], written) for state, (cost, written) in best.items()]
-        cost, written = min(endings, key=lambda ending: ending[0], default=(math.inf, None))
-        outputs = []
-        while written:
-            output, written = written
-            outputs.append(output)
-        return cost, outputs[::-1]
+                        cost = reading_cost + arc_cost
+                        taken.append((state, cost_before, output, target, cost))
+                        if cost_before + cost < reached.get(target, math.inf):
+                            reached[target] = cost_before + cost
+            steps.append(taken)
+        remaining, found = {state: self._final[state] for state in reached}, {}
+        for place in reversed(range(len(steps))):
+            after, remaining = remaining, {}
+            for state, cost_before, output, target, cost in steps[place]:
+                cost += after.get(target, math.inf)
+                if cost < remaining.get(state, math.inf):
+                    remaining[state] = cost
+                if output in marks and cost_before + cost < found.get((place, output), math.inf):
+                    found[place, output] = cost_before + cost
+        return found
