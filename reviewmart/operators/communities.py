@@ -13,30 +13,31 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.components import compose, relabel
 from reviewmart.operators.joins import lookup, repeated_join
+from reviewmart.operators.linear import NotConverged
 from reviewmart.operators.unions import union_all
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
-# The search ends when all single moves together would add less modularity than this.
-MIN_GAIN = 0.002
-
 _MOVING_SHARE = 0.85
-_MAX_SWEEPS = 30
 
 
-def modularity_communities(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected ``source``, ``target``, ``weight`` edges with its community's ``label``."""
+def modularity_communities(edges: DataFrame, least_gain: float = 0.002, max_sweeps: int = 1000) -> DataFrame:
+    """Each ``node`` of the undirected ``source``, ``target``, ``weight`` edges with its community's ``label``.
+
+    The search ends when the moves that are left would add less modularity than ``least_gain``. It raises
+    :class:`NotConverged` if one level of it takes more than ``max_sweeps``.
+    """
     graph = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "double(weight) AS weight")
     merges: list[DataFrame] = []
     while True:
         graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        labels, gain = _move_nodes(graph)
+        labels, gain = _move_nodes(graph, least_gain, max_sweeps)
         merges.append(labels)
-        if gain < MIN_GAIN:
+        if gain < least_gain:
             return compose(merges)
         graph = relabel(graph, labels)
 
 
-def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
+def _move_nodes(graph: DataFrame, least_gain: float, max_sweeps: int) -> tuple[DataFrame, float]:
     """The best labels found from one community per node, and the modularity that they gain."""
     degrees, whole = materialize_measuring(
         graph.groupBy("source").agg(F.sum("weight").alias("degree")), weight=F.coalesce(F.sum("degree"), F.lit(1.0))
@@ -45,21 +46,21 @@ def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
     state = best = degrees.selectExpr("source AS node", "degree", "source AS label")
     best_gain, share = -1.0, _MOVING_SHARE
     with repeated_join(links, ["target"], spread_by="source") as join_links:
-        for sweep in range(_MAX_SWEEPS):
+        for sweep in range(max_sweeps):
             options, measured = materialize_measuring(
                 _best_moves(state, join_links, whole["weight"], by_weight=sweep == 0),
                 gain=F.expr("coalesce(sum(own_gain), 0)") / whole["weight"],
                 within_reach=F.expr("coalesce(sum(best_gain - own_gain), 0)") / whole["weight"],
             )
             if measured["gain"] > best_gain:
-                best, best_gain, moves = state, measured["gain"], options
-                if measured["within_reach"] < MIN_GAIN:
-                    break
+                best, best_gain, moves, within_reach = state, measured["gain"], options, measured["within_reach"]
             else:
                 share /= 2
+            if within_reach * share < least_gain:
+                return best.select("node", "label"), best_gain
             is_moving = f"pmod(xxhash64('sweep {sweep}', node), 1000) < {1000 * share}"
             state = moves.selectExpr("node", "degree", f"IF({is_moving}, best_label, own_label) AS label")
-    return best.select("node", "label"), best_gain
+    raise NotConverged(f"nodes still move between communities after {max_sweeps} sweeps")
 
 
 def _best_moves(

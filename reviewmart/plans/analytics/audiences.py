@@ -104,16 +104,19 @@ def adjusted_game_scores(reviews: DataFrame, penalty: float = 5.0) -> DataFrame:
     )
 
 
-def audience_communities(reviews: DataFrame) -> DataFrame:
+def audience_communities(reviews: DataFrame, least_gain: float = 0.002) -> DataFrame:
     """Each game with its ``community`` of games that share authors, named by the member with most authors.
 
-    An author ties each of their games to the one they reviewed next. That takes as many links as
-    reviews, where tying all pairs would let a few prolific authors outweigh everyone else.
+    Authors and games are clustered together, with one edge for each author and game they reviewed. So all games
+    of an author are tied to each other, and yet there are no more edges than reviews.
     """
-    moves = game_moves(reviews)
-    labels = modularity_communities(moves.where("source IS NOT NULL")).withColumnRenamed("node", "app_id")
-    audiences = moves.groupBy(F.col("target").alias("app_id")).agg(F.sum("weight").alias("authors"))
-    games = materialize(audiences.join(labels, "app_id", "left").withColumn("label", F.coalesce("label", "app_id")))
+    # Games become the even nodes and authors the odd ones.
+    nodes = {"source": "2BD * app_id", "target": "2BD * author_steamid + 1"}
+    ends = [f"CAST({node} AS DECIMAL(20, 0)) AS {end}" for end, node in nodes.items()]
+    pairs = materialize(reviews.select("app_id", "author_steamid").distinct())
+    labels = modularity_communities(pairs.selectExpr(*ends, "1 AS weight"), least_gain)
+    labelled = labels.where("node % 2 = 0").selectExpr("node DIV 2 AS app_id", "label")
+    games = materialize(pairs.groupBy("app_id").agg(F.count("*").alias("authors")).join(labelled, "app_id"))
     communities = games.groupBy("label").agg(
         F.min_by("app_id", F.struct(-F.col("authors"), "app_id")).alias("community"),
         F.count("*").alias("community_games"),

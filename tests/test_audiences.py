@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -77,3 +77,27 @@ def test_communities_recover_planted_tastes_despite_an_author_of_everything(spar
         for app_id in taste
     ]
     assert rows_of(audiences.audience_communities(frame(spark, "game_reviews", rows))) == expected
+
+
+def test_communities_join_games_that_are_never_reviewed_one_after_the_other(spark):
+    draw = random.Random(4)
+    tastes, rows = [list(range(start, start + 6)) for start in (100, 200, 300)], []
+    for author in range(150):
+        in_turn = zip(draw.sample(tastes[author % 3], 5), draw.sample(range(1000, 1040), 5))
+        for second, app_id in enumerate(sum(in_turn, ())[:-1], start=1):
+            rows.append(review(len(rows), author_steamid=author, app_id=app_id, timestamp_created=second))
+    community = dict(rows_of(audiences.audience_communities(frame(spark, "game_reviews", rows)), "app_id", "community"))
+    found = [{community[app_id] for app_id in taste} for taste in tastes]
+    assert [len(labels) for labels in found] == [1, 1, 1] and len(set.union(*found)) == 3
+
+
+def test_communities_of_the_sample_hold_every_game_and_keep_authors_at_home(spark, sample_data):
+    pairs = plain_rows(sample_data, "complete_reviews", "SELECT DISTINCT author_steamid, app_id FROM result")
+    found = queries.game_audience_communities(spark, sample_data).collect()
+    assert sorted(row[:2] for row in found) == sorted(Counter(app_id for _, app_id in pairs).items())
+    community, visited = {row.app_id: row.community for row in found}, defaultdict(list)
+    for author, app_id in pairs:
+        visited[author].append(community[app_id])
+    at_home = [a == b for labels in visited.values() if len(labels) <= 10 for a, b in combinations(labels, 2)]
+    by_chance = sum((size / len(pairs)) ** 2 for size in Counter(community[app_id] for _, app_id in pairs).values())
+    assert np.mean(at_home) > 2 * by_chance
