@@ -6,30 +6,41 @@ is one aggregate over the months that have reviews. Most games have too few revi
 or a rate of their own; one rate is chosen for all, by how well it forecast the recent past.
 """
 
+from bisect import bisect_left
+from calendar import monthrange
+from datetime import date, timedelta
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.functions.times import month_start
-from reviewmart.plans.analytics.trends import monthly_verdicts
-from reviewmart.sources.scratch import materialize_measuring
+from reviewmart.functions.times import day_number, month_start
+from reviewmart.sources.scratch import materialize
 
 # 0 repeats the last month; values near 1 approach the mean of all months.
 RETENTIONS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.99)
 _BACKTESTS = 3
 
+_EPOCH = date(1970, 1, 1)
+# The pace of reviews is measured over this many days, and a silence of this many mean gaps ends an export.
+_PACE_DAYS = 90
+_SILENT_GAPS = 5
+
 
-def forecast_reviews(reviews: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """Each game's ``expected_reviews`` in each of the months after the latest one that has any review.
+def forecast_reviews(reviews: DataFrame, months_ahead: int = 3, as_of: date | None = None) -> DataFrame:
+    """Each game's ``expected_reviews`` in each of the months after the last complete one.
 
-    That month is taken to be complete. ``usual_deviation`` is how far the game's months stray from
-    its level, under the same weights, and at least what chance alone would give.
+    Only reviews written before the day ``as_of`` count; by default that is where :func:`end_of_export` finds the
+    data to end. A month that has begun counts with the last complete one, for the part of it that has passed.
+    ``usual_deviation`` is how far the game's complete months stray from their level, under the same weights, and at
+    least what chance alone would give.
     """
-    history, last_month = _history(reviews)
+    history, last_month, exposure = _history(reviews, as_of)
     best = _backtest(history, last_month, months_ahead).orderBy("mean_absolute_error", "retention").first()
     retention = RETENTIONS[len(RETENTIONS) // 2] if best is None else best.retention
     current = history.withColumns({"origin": F.lit(last_month), "retention": F.lit(retention)})
-    level = _smoothed("reviews")
-    variance = F.greatest(_smoothed("pow(reviews, 2)") - level * level, level)
+    level = _smoothed("reviews", exposure)
+    variance = F.greatest(_smoothed("pow(reviews, 2)") - _smoothed("reviews") ** 2, level)
     levels = current.groupBy("app_id", "origin", "retention").agg(
         level.alias("expected_reviews"), F.sqrt(variance).alias("usual_deviation")
     )
@@ -38,21 +49,46 @@ def forecast_reviews(reviews: DataFrame, months_ahead: int = 3) -> DataFrame:
     return steps.select("app_id", month.alias("month"), "months_ahead", "expected_reviews", "usual_deviation")
 
 
-def backtest_forecasts(reviews: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """For each ``retention``, the error per game and month of forecasts made from earlier cut-offs."""
-    return _backtest(*_history(reviews), months_ahead)
+def backtest_forecasts(reviews: DataFrame, months_ahead: int = 3, as_of: date | None = None) -> DataFrame:
+    """For each ``retention``, the error per game and complete month of forecasts made from earlier cut-offs."""
+    history, last_month, _ = _history(reviews, as_of)
+    return _backtest(history, last_month, months_ahead)
+
+
+def end_of_export(reviews_per_day: dict[int, int]) -> date:
+    """The first day that an export does not cover, by a rule that stray rows from the future cannot move.
+
+    The latest hundredth of the reviews is not trusted by itself. From just before them, the export runs on until
+    a silence that is long for its pace. If no more than such a silence is left of the month, that is complete.
+    """
+    days = sorted(reviews_per_day, reverse=True)
+    if not days:
+        return _EPOCH
+    from_end = list(accumulate(reviews_per_day[day] for day in days))
+    last = days[min(bisect_left(from_end, from_end[-1] // 100 + 2), len(days) - 1)]
+    pause = _SILENT_GAPS * _PACE_DAYS // sum(reviews_per_day.get(last - back, 0) for back in range(_PACE_DAYS))
+    for day in reversed(days):
+        if last < day <= last + pause + 1:
+            last = day
+    return max(_EPOCH + timedelta(last + 1), (_EPOCH + timedelta(last + pause + 1)).replace(day=1))
 
 
-def _history(reviews: DataFrame) -> tuple[DataFrame, int]:
-    history, measured = materialize_measuring(monthly_verdicts(reviews).drop("recommended"), last=F.max("month_no"))
-    return history, measured["last"] or 0
+def _history(reviews: DataFrame, as_of: date | None) -> tuple[DataFrame, int, float]:
+    """Reviews per game and month before ``as_of``, the last complete month, and the part passed of the next."""
+    daily = materialize(reviews.groupBy("app_id", day_number("timestamp_created").alias("day")).count())
+    as_of = as_of or end_of_export(dict(daily.groupBy("day").sum("count").collect()))
+    known = daily.where(F.col("day") < (as_of - _EPOCH).days).withColumn("date", F.date_from_unix_date("day"))
+    months = known.groupBy("app_id", F.expr("(year(date) - 1970) * 12 + month(date) - 1 AS month_no"))
+    exposure = (as_of.day - 1) / monthrange(as_of.year, as_of.month)[1]
+    return months.agg(F.sum("count").alias("reviews")), (as_of.year - 1970) * 12 + as_of.month - 2, exposure
 
 
-def _smoothed(amount: str) -> Column:
-    """Aggregate over a game's months: the weighted mean of ``amount`` as known at the end of the month ``origin``."""
-    weighted = f"sum({amount} * pow(retention, origin - month_no)) FILTER (WHERE month_no <= origin)"
-    weights = "(1 - pow(retention, origin - min(month_no) + 1)) / (1 - retention)"
-    return F.expr(f"try_divide({weighted}, {weights})")
+def _smoothed(amount: str, exposure: float = 0.0) -> Column:
+    """Aggregate over a game's months: the weighted mean of ``amount``, ``exposure`` months after ``origin`` ends."""
+    weight = "pow(retention, greatest(origin - month_no, 0))"
+    weighted = f"sum({amount} * {weight}) FILTER (WHERE month_no < origin + 1 + {exposure}D)"
+    weights = f"(1 - pow(retention, origin - min(month_no) + 1)) / (1 - retention) + {exposure}D"
+    return F.expr(f"{weighted} / greatest({weights}, 1)")
 
 
 def _backtest(history: DataFrame, last_month: int, months_ahead: int) -> DataFrame:

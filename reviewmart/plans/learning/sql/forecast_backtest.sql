@@ -1,4 +1,4 @@
--- uses: clean_reviews
+-- uses: clean_reviews, last_complete_month
 WITH counts AS (
     SELECT app_id, year(timestamp_created) * 12 + month(timestamp_created) AS month_no, count(*) AS reviews
     FROM clean_reviews
@@ -6,7 +6,7 @@ WITH counts AS (
 ), series AS (
     SELECT app_id, month_no, coalesce(reviews, 0) AS reviews
     FROM (
-        SELECT app_id, unnest(generate_series(min(month_no), (SELECT max(month_no) FROM counts))) AS month_no
+        SELECT app_id, unnest(generate_series(min(month_no), (FROM last_complete_month))) AS month_no
         FROM counts
         GROUP BY app_id
     ) LEFT JOIN counts USING (app_id, month_no)
@@ -14,7 +14,7 @@ WITH counts AS (
     SELECT app_id, origin, retention, weighted_avg(reviews, pow(retention, origin - month_no)) AS level
     FROM (
         SELECT *, unnest([0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.99])::DOUBLE AS retention
-        FROM (SELECT *, (SELECT max(month_no) FROM counts) - unnest([3, 6, 9]) AS origin FROM series)
+        FROM (SELECT *, (FROM last_complete_month) - unnest([3, 6, 9]) AS origin FROM series)
     )
     WHERE month_no <= origin
     GROUP BY app_id, origin, retention

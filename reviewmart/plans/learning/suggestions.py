@@ -1,23 +1,18 @@
-"""Suggesting games from who liked what, by item-based collaborative filtering.
+"""Suggesting games from who liked what.
 
-See Deshpande and Karypis, "Item-based top-N recommendation algorithms" (2004). The model is each
-game's list of neighbours, the games that its fans like most often. Every game has a score for every
-author: its share of all likes, plus the pull of each liked game that has it as a neighbour.
+Authors are sorted into groups by taste. Every game has a score in every group: the chance that a like from that
+group goes to it. An author gets their group's chart of all games, less those that they like already.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.cooccurrence import top_partners
-from reviewmart.operators.joins import lookup, lookup_all
-from reviewmart.operators.ordered import number_rows
+from reviewmart.operators.joins import lookup
+from reviewmart.operators.ordered import number_rows, with_preceding
 from reviewmart.operators.ranking import top_per_group
-from reviewmart.operators.unions import union_all
+from reviewmart.plans.learning.tastes import PRIOR_LIKES, taste_groups
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
-NEIGHBOURS = 20
-# A game's pull is damped as if it had this many more fans who liked nothing else.
-_PRIOR_FANS = 20
 _CHART_PAGE = 16
 
 
@@ -35,33 +30,25 @@ def split_likes(reviews: DataFrame, least_likes: int = 3) -> tuple[DataFrame, Da
     return likes.join(held_out, pair, "left_anti").select(*pair), held_out
 
 
-def suggest_games(likes: DataFrame, places: int = 10) -> DataFrame:
+def suggest_games(likes: DataFrame, places: int = 10, groups: int = 32, passes: int = 5) -> DataFrame:
     """For each author, the best-scoring games that someone likes and they do not.
 
-    A game that is no neighbour of an author's likes scores by popularity alone. So the best games
-    are among the neighbours and the top of the chart, and no author is compared with every game.
+    :param groups: the number of tastes to tell apart.
+    :param passes: how often authors and groups are fitted to each other.
     """
     fans, measured = materialize_measuring(
-        likes.selectExpr("author_steamid AS basket", "app_id AS item"), likes=F.count("*")
+        likes.selectExpr("author_steamid AS author", "app_id AS game"), likes=F.count("*")
     )
-    games = materialize(fans.groupBy("item").agg(F.count("*").alias("fans")))
-    pulled = lookup(fans, _neighbour_lists(fans, games), ["item"], spread_by="basket", stored=True)
+    shares = fans.groupBy("game").agg((F.count("*") / max(measured["likes"], 1)).alias("share"))
+    by_popularity = [-F.col("share"), F.shiftright("game", 20)]
+    games = materialize(number_rows(shares, "position", order=["game"], blocks=by_popularity))
+    authors, counts, totals = taste_groups(fans, games, groups, passes)
     # An author's own likes may fill the top of the chart, so it is read that much further.
-    depths = fans.groupBy("basket").agg(F.expr(f"(count(*) + {places} - 1) DIV {_CHART_PAGE} AS last_page"))
-    wanted = depths.selectExpr("basket", "explode(sequence(0, last_page)) AS page")
-    charted = lookup(wanted, _chart_pages(games), ["page"], spread_by="basket")
-
-    offers = [rows.select("basket", F.inline("offers")) for rows in (pulled, charted)]
-    scored = (
-        union_all([*offers, fans.withColumn("is_liked", F.lit(True))])
-        .groupBy("basket", "item")
-        .agg(
-            F.count("is_liked").alias("liked"),
-            F.expr(f"coalesce(sum(pull), 0) + max(fans) / {max(measured['likes'], 1)} AS score"),
-        )
-    )
-    best = top_per_group(scored.where("liked = 0"), ["basket"], [F.desc("score"), "item"], places)
-    return best.selectExpr("basket AS author_steamid", "place", "item AS app_id", "score")
+    wanted = authors.withColumn("page", F.expr(f"explode(sequence(0, (likes + {places} - 1) DIV {_CHART_PAGE}))"))
+    charted = lookup(wanted, _chart_pages(counts, totals), ["taste", "page"], spread_by="author", stored=True)
+    offers = charted.select("author", F.inline("offers")).join(fans, ["author", "game"], "left_anti")
+    best = top_per_group(offers, ["author"], [F.desc("score"), "game"], places)
+    return best.selectExpr("author AS author_steamid", "place", "game AS app_id", "score")
 
 
 def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> DataFrame:
@@ -73,15 +60,16 @@ def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> Da
     return lengths.selectExpr("position + 1 AS places", "held_out_likes", "hits", "hits / held_out_likes AS hit_rate")
 
 
-def _neighbour_lists(fans: DataFrame, games: DataFrame) -> DataFrame:
-    sides = [(games, ["item"]), (games.toDF("partner", "partner_fans"), ["partner"])]
-    pairs = lookup_all(top_partners(fans, NEIGHBOURS, min_shared=2), sides, spread_by="item")
-    offer = f"struct(partner AS item, partner_fans AS fans, shared / (fans + {_PRIOR_FANS}) AS pull)"
-    return materialize(pairs.groupBy("item").agg(F.expr(f"collect_list({offer}) AS offers")))
-
-
-def _chart_pages(games: DataFrame) -> DataFrame:
-    """All games by falling number of fans, ties to the lower id, in numbered pages."""
-    chart = number_rows(games, "position", order=["item"], blocks=[-F.col("fans"), F.shiftright("item", 20)])
-    pages = chart.groupBy(F.expr(f"position DIV {_CHART_PAGE} AS page"))
-    return materialize(pages.agg(F.expr("collect_list(struct(item, fans)) AS offers")))
+def _chart_pages(counts: DataFrame, totals: list[float]) -> DataFrame:
+    """For each ``taste``, all games by falling score, ties to the lower id, in numbered pages."""
+    score = F.expr(f"count + {PRIOR_LIKES} * share") / (F.lit(totals)[F.col("taste")] + PRIOR_LIKES)
+    scored = counts.select("game", "share", F.posexplode("counts").alias("taste", "count"))
+    chart = with_preceding(
+        scored.select("taste", "game", score.alias("score")),
+        within=["taste"],
+        order=["game"],
+        blocks=[F.expr("floor(-ln(score) * 256)"), -F.col("score"), F.shiftright("game", 20)],
+        sums={"position": F.lit(1)},
+    )
+    pages = chart.groupBy("taste", F.expr(f"position DIV {_CHART_PAGE} AS page"))
+    return materialize(pages.agg(F.expr("collect_list(struct(game, score)) AS offers")))

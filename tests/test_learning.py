@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -106,22 +107,21 @@ def test_suggestions_find_more_held_out_likes_than_popularity(spark, sample_data
 def test_suggestions_equal_scoring_every_game_for_every_author(spark):
     draw = random.Random(5)
     likes = {author: set(draw.sample(range(70), size)) for author, size in enumerate([70, 66, 40] + [1, 2, 5] * 20)}
-    fans = {game: {author for author in likes if game in likes[author]} for game in range(70)}
-    total = sum(map(len, likes.values()))
-
-    def pulls(game: int) -> dict[int, float]:
-        shared = sorted((-len(fans[game] & fans[other]), other) for other in fans if other != game)
-        nearest = shared[: suggestions.NEIGHBOURS]
-        return {other: -negated / (len(fans[game]) + 20) for negated, other in nearest if -negated >= 2}
-
-    pull = {game: pulls(game) for game in fans}
+    liked = np.array([[game in own for game in range(70)] for own in likes.values()], dtype=float)
+    count, share = liked.sum(axis=1, keepdims=True), liked.sum(axis=0)[:, None] / liked.sum()
+    odds = liked @ np.eye(4)[np.argsort(np.argsort(-share[:, 0], kind="stable")) % 4]
+    for _ in range(3):
+        taste = odds.argmax(axis=1)
+        own = odds / odds.sum(axis=1, keepdims=True) * np.minimum(1, 10 / count) * (count > 1)
+        smoothed, totals = liked.T @ own + 100 * share, (count * own).sum(axis=0)
+        logs = (liked[:, :, None] * np.log(np.abs(smoothed - own[:, None]) / (totals + 100))).sum(axis=1)
+        odds = np.exp(logs - logs.max(axis=1, keepdims=True)) * (totals + 1)
     expected = []
-    for author, liked in likes.items():
-        others = fans.keys() - liked
-        scores = [len(fans[game]) / total + sum(pull[own].get(game, 0) for own in liked) for game in others]
-        expected += [(author, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:10], start=1)]
+    for author, scores in enumerate((smoothed / (totals + 100)).T[taste]):
+        best = sorted(scores[liked[author] == 0], reverse=True)[:10]
+        expected += [(author, place, score) for place, score in enumerate(best, start=1)]
     rows = spark.createDataFrame([(a, g) for a in likes for g in likes[a]], "author_steamid bigint, app_id bigint")
-    assert_same_rows(suggestions.suggest_games(rows).drop("app_id").collect(), expected)
+    assert_same_rows(suggestions.suggest_games(rows, groups=4, passes=2).drop("app_id").collect(), expected)
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
@@ -154,6 +154,23 @@ def test_a_steady_game_is_forecast_to_stay_steady_and_a_silent_one_to_fade(spark
     assert [row[4] for row in found] == pytest.approx([2] * 3 + [0] * 3, abs=0.01)
 
 
+def test_stray_rows_and_an_unfinished_month_hardly_move_the_forecast(spark, sample_data):
+    reviews = materialize(Inputs(spark, sample_data).reviews.select("app_id", "timestamp_created"))
+
+    def first_month(rows, **options) -> tuple[str, float]:
+        month, total = rows_of(forecasts.forecast_reviews(rows, **options).groupBy("month").sum("expected_reviews"))[0]
+        return str(month), total
+
+    month, total = first_month(reviews)
+    assert month == "2021-02-01"
+    for day in (397, 731):
+        stray = spark.sql(f"SELECT 1L, {NEW_YEAR_2020 + day * DAY}L")
+        assert first_month(reviews.union(stray)) == (month, pytest.approx(total, rel=0.02))
+    cut_short = first_month(reviews.where(F.col("timestamp_created") < NEW_YEAR_2020 + 381 * DAY))
+    assert cut_short == ("2021-01-01", pytest.approx(total, rel=0.05))
+    assert first_month(reviews, as_of=date(2021, 1, 16)) == (cut_short[0], pytest.approx(cut_short[1]))
+
+
 def test_forecasts_beat_repeating_the_last_month_on_held_out_months(spark, sample_data):
     november_2020 = NEW_YEAR_2020 + 305 * DAY
     known = Inputs(spark, sample_data).reviews.where(F.col("timestamp_created") < november_2020)
