@@ -14,7 +14,7 @@ from reviewmart.plans.load.ingest import load_from_csv, refusal_counts
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.plans.maintenance import current, history, summary
 from reviewmart.plans.maintenance.backfill import backfill_late_games
-from reviewmart.plans.reports.publish import publish_extract, publish_reports
+from reviewmart.plans.reports.publish import EXTRACT, REPORTS, publish_extract, publish_reports
 from reviewmart.registry import QUERIES
 from reviewmart.schemas import CATALOG_FEED_FIELDS, CATALOG_FIELDS, REVIEW_FEED_FIELDS, REVIEW_FIELDS, Fields
 from reviewmart.session import start_session
@@ -32,13 +32,30 @@ COUNTING_JOBS = {
     "sitting": (sittings.track_sittings, sittings.author_sittings),
 }
 
+MERGED_TABLES = (
+    current.CURRENT_REVIEWS,
+    current.CURRENT_GAMES,
+    summary.MONTHLY_TOTALS,
+    totals.LANGUAGE_VERDICTS,
+    totals.DAILY_REVIEWS,
+    totals.DAILY_ARRIVALS,
+    opinions.VERSIONS,
+    responses.RESPONSES,
+)
+
 
 def load_csv(
-    spark: SparkSession, reviews: str, catalog: str, warehouse: str, review_header: str = "", catalog_header: str = ""
+    spark: SparkSession,
+    reviews: str,
+    catalog: str,
+    warehouse: str,
+    review_header: str = "",
+    catalog_header: str = "",
+    like_first_file: bool = False,
 ) -> None:
-    """Load the warehouse from two folders of CSV files. Give a header for files with other than the usual columns."""
+    """Load the warehouse from two folders of CSV files. For unusual columns, give a header or --like-first-file."""
     fields = _declared(review_header, REVIEW_FIELDS), _declared(catalog_header, CATALOG_FIELDS)
-    loaded = load_from_csv(spark, reviews, catalog, warehouse, *fields)
+    loaded = load_from_csv(spark, reviews, catalog, warehouse, *fields, like_first_file)
     _show(loaded.row_counts())
     _show(refusal_counts(loaded))
 
@@ -63,14 +80,21 @@ def backfill(spark: SparkSession, changes: str, warehouse: str) -> None:
     print(f"{backfill_late_games(spark.read.parquet(changes), warehouse).count()} playtime facts added")
 
 
-def reports(spark: SparkSession, warehouse: str, output: str, game: str, year: int) -> None:
-    """Publish the eleven reports and print their folders."""
-    _print_folders(publish_reports(Warehouse(spark, warehouse), output, game, year))
+def reports(spark: SparkSession, warehouse: str, output: str, game: str, year: int, wide_counts: bool = False) -> None:
+    """Publish the eleven reports and print their folders. --wide-counts allows paired counts beyond 64 bits."""
+    for name in publish_reports(Warehouse(spark, warehouse), output, game, year, wide_counts):
+        print(f"{output}/{REPORTS}/{name}")
 
 
 def extract(spark: SparkSession, warehouse: str, output: str) -> None:
-    """Publish the warehouse as one flat table and print its folder for each year."""
-    _print_folders(publish_extract(Warehouse(spark, warehouse), output))
+    """Publish the warehouse as one flat table with a folder per year, and print where it is."""
+    publish_extract(Warehouse(spark, warehouse), output)
+    print(f"{output}/{EXTRACT}")
+
+
+def name_tables(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Point views in a database of Spark's catalog at the warehouse's tables. Run it again after each load."""
+    Warehouse(spark, warehouse).name_in_catalog(database)
 
 
 def preview(spark: SparkSession, warehouse: str, seed: int = 42) -> None:
@@ -85,23 +109,26 @@ def audit(spark: SparkSession, warehouse: str) -> None:
 
 def sql(spark: SparkSession, store: str, statement: str) -> None:
     """Run Spark SQL on the tables of a warehouse or any other store."""
-    tables = TableStore(spark, store)
+    tables = Warehouse(spark, store)
     tables.register_views(tables.tables())
+    for merged in MERGED_TABLES:
+        if merged.is_in(tables):
+            merged.read(tables).createOrReplaceTempView(merged.name)
     _show(spark.sql(statement))
 
 
 def current_reviews(spark: SparkSession, reviews: str, store: str) -> None:
     """Start the table of current reviews from an export, or merge a delivery into it."""
-    started = current.CURRENT_REVIEWS in TableStore(spark, store)
+    started = current.CURRENT_REVIEWS.is_in(TableStore(spark, store))
     job = current.upsert_reviews if started else current.store_current_reviews
-    _print_folders(job(spark.read.parquet(reviews), store))
+    job(spark.read.parquet(reviews), store)
 
 
 def current_games(spark: SparkSession, catalog: str, store: str) -> None:
     """Start the table of current games from an export, or merge catalog changes into it."""
-    started = current.CURRENT_GAMES in TableStore(spark, store)
+    started = current.CURRENT_GAMES.is_in(TableStore(spark, store))
     job = current.upsert_games if started else current.store_current_games
-    _print_folders(job(spark.read.parquet(catalog), store))
+    job(spark.read.parquet(catalog), store)
 
 
 def game_history(spark: SparkSession, catalog: str, changes: str, store: str) -> None:
@@ -112,7 +139,7 @@ def game_history(spark: SparkSession, catalog: str, changes: str, store: str) ->
 
 def monthly_summary(spark: SparkSession, reviews: str, store: str) -> None:
     """Start the summary per game and month from an export, or add a delivery to it."""
-    job = summary.refresh_summary if summary.MONTHLY_TOTALS in TableStore(spark, store) else summary.build_summary
+    job = summary.refresh_summary if summary.MONTHLY_TOTALS.is_in(TableStore(spark, store)) else summary.build_summary
     _show(summary.read_summary(job(spark.read.parquet(reviews), store)))
 
 
@@ -219,6 +246,9 @@ def _parser() -> argparse.ArgumentParser:
         options.description = command.__doc__
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+            if parameter.annotation is bool:
+                options.add_argument(f"--{name.replace('_', '-')}", action="store_true")
+                continue
             options.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=parameter.annotation,

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+# The end of the year 9999.
+LAST_SECOND = 253_402_300_799
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

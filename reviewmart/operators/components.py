@@ -14,21 +14,28 @@ from reviewmart.operators.joins import fits_broadcast, lookup, lookup_all
 from reviewmart.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tree_depth: int = 0) -> DataFrame:
     """Each ``node`` of stored, undirected ``source``, ``target`` edges with the ``label`` of its component.
 
     The label is one of the component's nodes. A node without neighbours is given as an edge to itself.
+
+    :param tree_depth: for how many passes at the start a source simply takes the name of a target. Trees of that
+        depth whose edges point to the root are then done with, where chance would only halve a hub's spokes each time.
     """
     graph = edges
     merges: list[DataFrame] = []
     while not merges or not graph.isEmpty():
-        ends = "source, source, source, target, target, source, target, target"
-        neighbours = graph.selectExpr(f"stack(4, {ends}) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(f"pass {len(merges)}"), "neighbour"))
-        merges.append(materialize(neighbours.groupBy("node").agg(lowest.alias("label"))))
-        between = relabel(graph, merges[-1]).where("source != target")
-        undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        graph = materialize(undirected.distinct())
+        ends = "source, target, 0, source, source, 2, target, target, 1, target, source, 2"
+        neighbours = graph.selectExpr(f"stack(4, {ends}) AS (node, neighbour, preference)")
+        if len(merges) < tree_depth:
+            label = F.coalesce(*(F.expr(f"min(neighbour) FILTER (WHERE preference = {rank})") for rank in (0, 1)))
+        else:
+            label = F.min_by("neighbour", F.xxhash64(F.lit(f"pass {len(merges)}"), "neighbour"))
+        merges.append(materialize(neighbours.groupBy("node").agg(label.alias("label"))))
+        between = relabel(graph, merges[-1]).where("source != target").select("source", "target")
+        if len(merges) >= tree_depth:
+            between = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        graph = materialize(between.distinct())
     return compose(merges)
 
 

@@ -1,10 +1,13 @@
 """For each item, the items that share most baskets with it. The result is exact for baskets of any size.
 
-A basket of n items links n^2 pairs, so the largest baskets are treated apart:
+A basket of n items links n^2 pairs, so the work is first cut down in ways that lose nothing:
 
-* The few giants that would cause most of the pairs are never expanded. Each item carries one bit
-  per giant that holds it, and the giants that two items share are counted from those bits.
-* All other baskets are cut into tiles, so that no task handles more than a fixed part of one.
+* Items in too few baskets to qualify are dropped, and equal baskets are expanded once, with a weight.
+* The giants that would cause most of the pairs are not expanded one by one. Each item carries one bit per giant
+  that holds it, and two masks are compared once, however many giants and items they stand for.
+
+What remains is quadratic in the size of an ordinary basket, and in the number of different masks. It is cut
+into tiles, so that no task handles more than a fixed part of either.
 
 Inputs are stored rows of distinct ``basket`` and ``item``, both ``bigint``.
 """
@@ -17,11 +20,13 @@ from reviewmart.operators.ranking import top_per_group
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
 TILE_ITEMS = 512
-_MAX_GIANTS = 63
+_MAX_GIANTS = 1024
 
 
 def top_partners(contents: DataFrame, places: int, min_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``item``, ``partner``, ``shared`` baskets and ``place``: by falling count, ties to the lower partner."""
+    eligible = contents.groupBy("item").count().where(f"count >= {min_shared}").select("item")
+    contents = materialize(lookup(contents, with_true_size(eligible), ["item"], spread_by="basket", stored=True))
     oversized, total_pairs = _oversized_baskets(contents, tile_items)
     giants = _giants(oversized, total_pairs)
     if giants:
@@ -50,67 +55,97 @@ def _giants(oversized: DataFrame, total_pairs: float) -> list[int]:
     return giants
 
 
-def _pair_counts(contents: DataFrame, oversized: DataFrame, tile_items: int) -> DataFrame:
-    """``item`` < ``partner`` and the number of baskets they ``shared``. A cell pairs two tiles of one basket."""
+def _pairs(contents: DataFrame, oversized: DataFrame, tile_items: int) -> DataFrame:
+    """Each two items ``a`` and ``b`` that ``weight`` equal baskets hold. A cell pairs two tiles of one basket."""
     cells = (
         lookup(contents, oversized, ["basket"], "left", spread_by="item", stored=True)
         .selectExpr("basket", "item", f"CAST(coalesce(ceil(size / {tile_items}), 1) AS INT) AS tiles")
         .selectExpr("basket", "item", "pmod(hash(item), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr("basket", "item", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
-        # A fixed number of partitions, since cells are small to shuffle but costly to expand.
-        .repartition(shuffle_partitions(contents), "basket", "low", "high")
         .groupBy("basket", "low", "high")
         .agg(
-            F.expr("collect_list(IF(tile = low, item, NULL)) AS lefts"),
-            F.expr("collect_list(IF(tile = high, item, NULL)) AS rights"),
+            F.expr("sort_array(collect_list(IF(tile = low, item, NULL))) AS lefts"),
+            F.expr("sort_array(collect_list(IF(tile = low, NULL, item))) AS rights"),
         )
+        .where("size(lefts) + size(rights) > 1")
+        .groupBy(F.expr("low = high AS same_tile"), "lefts", "rights")
+        .agg(F.count("*").alias("weight"))
+        # A fixed number of partitions, since cells are small to shuffle but costly to expand.
+        .repartition(shuffle_partitions(contents))
     )
-    pairs = (
-        cells.selectExpr("low = high AS same_tile", "rights", "explode(lefts) AS a")
-        .selectExpr("same_tile", "a", "explode(rights) AS b")
+    return (
+        cells.selectExpr("same_tile", "weight", "IF(same_tile, lefts, rights) AS others", "explode(lefts) AS a")
+        .selectExpr("same_tile", "weight", "a", "explode(others) AS b")
         .where("a < b OR NOT same_tile")
     )
-    ordered = pairs.selectExpr("least(a, b) AS item", "greatest(a, b) AS partner")
-    return ordered.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+
+
+def _pair_counts(contents: DataFrame, oversized: DataFrame, tile_items: int) -> DataFrame:
+    """``item`` < ``partner`` and the number of baskets they ``shared``."""
+    ends = [F.least("a", "b").alias("item"), F.greatest("a", "b").alias("partner")]
+    return _pairs(contents, oversized, tile_items).groupBy(*ends).agg(F.sum("weight").alias("shared"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
 
 
+def _common_bits(mask: str, other: str, words: int) -> str:
+    return f"bigint({' + '.join(f'bit_count({mask}[{word}] & {other}[{word}])' for word in range(words))})"
+
+
 def _candidates_with_giants(
     contents: DataFrame, oversized: DataFrame, giants: list[int], places: int, min_shared: int, tile_items: int
 ) -> DataFrame:
     """Pairs that meet in an ordinary basket, with their full counts, and the best that meet only in giants."""
-    bit = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket")).cast("int") - 1
-    marked = contents.withColumn("bit", bit)
-    masks = materialize(marked.where("bit >= 0").groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
-    pairs = _pair_counts(marked.where("bit < 0").drop("bit"), oversized, tile_items)
+    words = -(-len(giants) // 64)
+    bits = contents.sparkSession.sql(f"SELECT posexplode(array({', '.join(f'{n}L' for n in giants)})) AS (bit, basket)")
+    marked = contents.join(F.broadcast(bits), "basket", "left")
+    mask = ", ".join(f"bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(words))
+    masks = materialize(marked.where("bit IS NOT NULL").groupBy("item").agg(F.expr(f"array({mask}) AS mask")))
+    pairs = _pair_counts(marked.where("bit IS NULL").drop("bit"), oversized, tile_items)
     sides = [(masks, ["item"]), (masks.toDF("partner", "partner_mask"), ["partner"])]
     masked = lookup_all(pairs, sides, "left", spread_by="item ^ partner")
-    counted = masked.selectExpr("item", "partner", "shared + coalesce(bit_count(mask & partner_mask), 0) AS shared")
+    giants_shared = f"coalesce({_common_bits('mask', 'partner_mask', words)}, 0)"
+    counted = masked.selectExpr("item", "partner", f"shared + {giants_shared} AS shared")
     candidates = _both_ways(counted.where(f"shared >= {min_shared}"))
     if len(giants) < min_shared:
         return candidates
-    in_giants = _best_within_giants(masks.where(f"bit_count(mask) >= {min_shared}"), places, min_shared, tile_items)
+    promising = masks.where(f"{_common_bits('mask', 'mask', words)} >= {min_shared}")
+    in_giants = _best_within_giants(promising, words, places, min_shared, tile_items)
     return candidates.unionByName(in_giants).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 
-def _best_within_giants(masks: DataFrame, places: int, min_shared: int, tile_items: int) -> DataFrame:
+def _best_within_giants(masks: DataFrame, words: int, places: int, min_shared: int, tile_items: int) -> DataFrame:
     """Each item's best partners by giants alone.
 
-    Items with equal masks are interchangeable but for their ids, so masks are paired instead of
-    items, and only the lowest ids of a mask can win a place. One more is kept for the item itself.
+    Items with equal masks are interchangeable but for their ids, so they form a kind, named by the lowest. Kinds
+    are paired instead of items, and only the lowest ids of the best kinds can win a place. One more place is kept
+    for the item itself.
     """
-    bits = masks.select("mask").distinct().selectExpr(f"explode(sequence(0, {_MAX_GIANTS - 1})) AS bit", "mask")
-    contents = materialize(bits.where("getbit(mask, bit) = 1").selectExpr("bigint(bit) AS basket", "mask AS item"))
-    different = _both_ways(_pair_counts(contents, _oversized_baskets(contents, tile_items)[0], tile_items))
-    same = contents.groupBy("item").agg(F.col("item").alias("partner"), F.count("*").alias("shared"))
-    mask_pairs = different.unionByName(same).where(f"shared >= {min_shared}").toDF("mask", "partner_mask", "shared")
-
-    lowest = top_per_group(masks, ["mask"], ["item"], places + 1)
-    leaders = materialize(lowest.selectExpr("mask AS partner_mask", "item AS partner"))
-    offers = lookup(mask_pairs, leaders, ["partner_mask"], spread_by="mask")
-    best = materialize(top_per_group(offers, ["mask"], [F.desc("shared"), "partner"], places + 1))
-    partners = lookup(masks, best, ["mask"], spread_by="item", stored=True)
+    kinds = materialize(masks.groupBy("mask").agg(F.min("item").alias("kind")))
+    members = materialize(lookup(masks, kinds, ["mask"], spread_by="item", stored=True).select("kind", "item"))
+    alike = kinds.selectExpr("kind", "kind", _common_bits("mask", "mask", words))
+    pairs = _both_ways(_kind_pairs(kinds, words, min_shared, tile_items)).union(alike).toDF("kind", "other", "shared")
+    nearest = top_per_group(pairs, ["kind"], [F.desc("shared"), "other"], places + 1)
+
+    lowest = top_per_group(members, ["kind"], ["item"], places + 1).selectExpr("kind AS other", "item AS partner")
+    offers = lookup(nearest, materialize(lowest), ["other"], spread_by="kind")
+    best = materialize(top_per_group(offers, ["kind"], [F.desc("shared"), "partner"], places + 1))
+    partners = lookup(members, best, ["kind"], spread_by="item", stored=True)
     return partners.where("item != partner").select("item", "partner", "shared")
+
+
+def _kind_pairs(kinds: DataFrame, words: int, min_shared: int, tile_items: int) -> DataFrame:
+    """The kinds that share enough giants. Each two meet once, or through the giants they share if that is less work."""
+    items = kinds.selectExpr("struct(kind, mask) AS item")
+    per_giant = items.selectExpr("item", f"explode(sequence(0, {64 * words - 1})) AS basket")
+    per_giant = per_giant.where("getbit(item.mask[int(basket DIV 64)], basket % 64) = 1")
+    oversized, pairs_per_giant = _oversized_baskets(per_giant, tile_items)
+    meet_once = kinds.count() ** 2 <= pairs_per_giant
+    contents = items.withColumn("basket", F.lit(0)) if meet_once else per_giant
+    met = _pairs(contents, _oversized_baskets(contents, tile_items)[0] if meet_once else oversized, tile_items)
+    ends = ["least(a.kind, b.kind) AS item", "greatest(a.kind, b.kind) AS partner"]
+    shared = _common_bits("a.mask", "b.mask", words)
+    pairs = met.selectExpr(*ends, f"{shared} AS shared").where(f"shared >= {min_shared}")
+    return pairs if meet_once else pairs.distinct()

@@ -42,8 +42,8 @@ def key_hash(rows: DataFrame, on: Sequence[str]) -> str:
 class _Salting:
     """Spreads the rows of the most common keys over all tasks of a join, and replicates only those keys.
 
-    As many keys are taken as there are shuffle partitions, so no other key can fill more than an
-    average partition.
+    It takes n keys and n salts, where n is the number of shuffle partitions or ``MAX_SALTS`` if that is
+    less. As far as the sample tells, no other key then has more than one n-th of the rows.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str):

@@ -1,16 +1,17 @@
 """Dense surrogate keys in order of first appearance.
 
-Ids do not depend on how the rows are partitioned, and no task sees all the members of a dimension.
+Ids do not depend on how the rows are partitioned. Members are numbered in blocks that follow the spread of
+``row_no``, so one task numbers them all only if their row numbers are few enough to broadcast.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.membership import unseen
-from reviewmart.operators.ordered import integer_blocks, number_rows
+from reviewmart.operators.ordered import number_rows, quantile_blocks
 from reviewmart.schemas import ROW_NO
 
 POSITION = "position"
@@ -33,13 +34,26 @@ def first_appearances(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.expr(f"min({ROW_NO}) AS {ROW_NO}"))
 
 
-def assign_ids(members: Members, known: DataFrame | None = None) -> DataFrame:
-    """The members that the dimension ``known`` lacks, with ids that continue from its highest or start at 1."""
-    rows, first_id = members.rows, F.lit(1)
-    columns = rows.columns
-    if known is not None:
-        rows = unseen(rows, known, members.key)
+def assign_ids(
+    members: Members,
+    known: DataFrame | None = None,
+    *,
+    blocks: Sequence[Column] | None = None,
+    last_id: int | None = None,
+) -> DataFrame:
+    """The members that the dimension ``known`` lacks, with ids that continue from its highest or start at 1.
+
+    :param blocks: the :func:`quantile_blocks` of the rows that the members were found in, if those are cheaper to read.
+    :param last_id: the highest id so far, if it is known without a scan or ``known`` is only part of the dimension.
+    """
+    rows, columns = members.rows, members.rows.columns
+    if blocks is None:
+        blocks = quantile_blocks(rows, ROW_NO)
+    if last_id is None and known is not None:
         first_id = known.selectExpr("coalesce(max(id), 0) + 1").scalar()
+    else:
+        first_id = F.lit((last_id or 0) + 1)
     order = [name for name in (ROW_NO, POSITION) if name in columns]
-    numbered = number_rows(rows, "_place", order=order, blocks=integer_blocks(ROW_NO))
+    newcomers = rows if known is None else unseen(rows, known, members.key)
+    numbered = number_rows(newcomers, "_place", order=order, blocks=blocks)
     return numbered.select((F.col("_place") + first_id).alias("id"), *(name for name in columns if name not in order))

@@ -1,43 +1,34 @@
-"""Semi and anti joins between a delivery and a far larger stored history, which is scanned but not shuffled.
+"""Semi and anti joins between a delivery and a far larger stored history, of which little is read.
 
-If the delivery's keys are too many to broadcast, a Bloom filter of them is broadcast instead, and only
-the stored rows that pass it go on to the exact join. The filter has a fixed size: it lets under 1% of
-the other rows pass for four million keys, and stops helping at about a hundred million.
+The history is stored in order of the first key column, an integer. The delivery's values in that column are
+covered by a few ranges, which reach the Parquet scan as a filter, so it skips all files, row groups and pages
+that lie between them. With another key, or a delivery scattered over the whole history, all keys are read.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reviewmart.operators.joins import fits_broadcast, key_hash
+from reviewmart.operators.joins import fits_broadcast
 
-_FILTER_WORDS = 2**20
+# Fewer ranges or cells only make the cover wider.
+MOST_RANGES = 64
+_CELL_BITS = 14
 
 
-def narrowed(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Without any shuffle, the rows of ``history`` whose key is in ``delivery``, and perhaps some others."""
-    keys = delivery.select(*on)
-    if fits_broadcast(keys):
-        return history.join(F.broadcast(keys), list(on), "left_semi")
-    return _with_filter_verdict(history, keys).where("_passes").drop("_passes")
+def near(history: DataFrame, delivery: DataFrame, name: str) -> DataFrame:
+    """Without a join, the rows of ``history`` whose value in one column is in ``delivery``, and some others."""
+    if not isinstance(history.schema[name].dataType, IntegralType) or fits_broadcast(history):
+        return history
+    ranges = [f"{name} >= {low}L AND {name} <= {high}L" for low, high in covering_ranges(delivery, name)]
+    return history.where(" OR ".join(ranges) or "false")
 
 
 def matching(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``history`` whose key is in ``delivery``, which has each key once."""
-    keys = delivery.select(*on)
-    candidates = narrowed(history, keys, on) if _needs_filter(history, keys) else history
-    return candidates.join(keys, list(on), "left_semi")
-
-
-def not_matching(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose key is not in ``delivery``, which has each key once."""
-    keys = delivery.select(*on)
-    if not _needs_filter(history, keys):
-        return history.join(keys, list(on), "left_anti")
-    tested = _with_filter_verdict(history, keys)
-    false_alarms = tested.where("_passes").join(keys, list(on), "left_anti")
-    return false_alarms.unionByName(tested.where("NOT _passes")).drop("_passes")
+    return near(history, delivery, on[0]).join(delivery.select(*on), list(on), "left_semi")
 
 
 def unseen(delivery: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,16 +37,14 @@ def unseen(delivery: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFr
     return delivery.join(seen if fits_broadcast(seen) else matching(seen, delivery, on), list(on), "left_anti")
 
 
-def _needs_filter(history: DataFrame, keys: DataFrame) -> bool:
-    return not (fits_broadcast(keys) or fits_broadcast(history))
-
-
-def _with_filter_verdict(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each key sets three bits in one 64-bit word, so the filter is a table of at most ``_FILTER_WORDS`` rows."""
-    hashed = key_hash(history, keys.columns)
-    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits"))
-    probed = history.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
-    passes = F.col("_set_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.withColumn("_passes", passes).drop("_word", "_set_bits")
+def covering_ranges(rows: DataFrame, name: str) -> list[tuple[int, int]]:
+    """At most :data:`MOST_RANGES` closed ranges that hold all values of a column and leave out its widest gaps."""
+    extremes = [F.min(name), F.max(name)]
+    low, high = rows.agg(*extremes).first()
+    if low is None:
+        return []
+    cell = F.shiftright(F.col(name).cast("bigint"), max((high - low).bit_length() - _CELL_BITS, 0))
+    cells = sorted(row[1:] for row in rows.where(F.col(name).isNotNull()).groupBy(cell).agg(*extremes).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = sorted(by_gap[: MOST_RANGES - 1])
+    return [(cells[first][0], cells[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(cells)])]

@@ -1,56 +1,81 @@
-"""Merging changes into a stored table that has one row per key."""
+"""Stored tables with one row per key, into which a delivery is merged at the cost of that delivery alone.
+
+A merge appends its rows to ``<name>_changes``, and readers combine those with ``<name>_base``. Once the changes
+have grown to a fair share of the base they are folded into it, so the rewriting stays in proportion to what was
+delivered. The caller commits the store.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.membership import matching, not_matching
+from reviewmart.operators.joins import fits_broadcast
+from reviewmart.operators.membership import matching
 from reviewmart.schemas import quoted
-from reviewmart.sources.scratch import materialize, materialize_measuring
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
 
+FOLD_SHARE = 0.5
+LEAST_FOLD_BYTES = 1 << 20
 
-def merge(
-    store: TableStore,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame, DataFrame], DataFrame],
-    partition_by: str | None = None,
-) -> None:
-    """Merge ``changes``, which have one row per key, into a table; a first merge creates it. The caller commits.
 
-    Only the stored rows whose key changes are regrouped. The others are copied, or with
-    ``partition_by`` not even read unless their partition changes.
+@dataclass(frozen=True)
+class MergedTable:
+    """The definition of such a table.
 
-    :param resolve: turns the affected stored rows and the changes into the new rows for those keys.
-    :param partition_by: a calendar period, or another column with few values, that follows from the keys.
+    :ivar keys: columns that are never null.
+    :ivar combine: the aggregate that gives another column its value from several rows of a key. It must not
+        matter in which order, or in how many steps, the rows are combined.
     """
-    if table not in store:
-        store.replace(table, changes, partition_by)
-        return
-    stored = store.read(table)
-    if partition_by is None:
-        changes = materialize(changes)
-    else:
-        changes, found = materialize_measuring(changes, partitions=F.collect_set(partition_by))
-        stored = stored.where(F.col(partition_by).isin(found["partitions"]))
-    resolved = resolve(matching(stored, changes, keys), changes)
-    merged = not_matching(stored, changes, keys).unionByName(resolved).selectExpr(*map(quoted, stored.columns))
-    if partition_by is None:
-        store.replace(table, merged)
-    else:
-        store.replace_partitions(table, merged, partition_by)
-
-
-def add_totals(
-    store: TableStore, table: str, totals: DataFrame, keys: Sequence[str], partition_by: str | None = None
-) -> None:
-    """Add ``totals`` to a stored table in which every column outside ``keys`` is a count or a sum."""
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
-
-    merge(store, table, totals, keys, add, partition_by)
+
+    name: str
+    keys: Sequence[str]
+    combine: Callable[[str], Column] = F.sum
+    layout: Layout = Layout()
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def is_in(self, store: TableStore) -> bool:
+        """Whether the table has been started."""
+        return self._base in store
+
+    def replace(self, store: TableStore, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        store.replace(self._base, rows, self.layout)
+        store.forget(self._changes)
+
+    def merge(self, store: TableStore, changes: DataFrame) -> None:
+        """Merge in ``changes``, one per key. The first merge starts the table."""
+        if not self.is_in(store):
+            self.replace(store, changes)
+            return
+        store.append(self._changes, changes.selectExpr(*map(quoted, store.read(self._base).columns)), self.layout)
+        if store.size(self._changes) > max(LEAST_FOLD_BYTES, FOLD_SHARE * store.size(self._base)):
+            self.replace(store, self.read(store))
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The current rows. While the changed keys are few enough to broadcast, no other row is shuffled."""
+        base, changes, keys = store.read(self._base), store.read_if_written(self._changes), list(self.keys)
+        if changes is None:
+            return base
+        if fits_broadcast(base) or not fits_broadcast(changes.select(keys)):
+            return self._combined(base.unionByName(changes))
+        changed = F.broadcast(changes.select(keys))
+        combined = self._combined(changes.unionByName(base.join(changed, keys, "left_semi")))
+        return combined.unionByName(base.join(changed, keys, "left_anti"))
+
+    def read_matching(self, store: TableStore, wanted: DataFrame) -> DataFrame:
+        """The current rows of some distinct keys. Little else is read if the layout sorts by the first key."""
+        base, changes = store.read(self._base), store.read_if_written(self._changes)
+        return self._combined(matching(base if changes is None else base.unionByName(changes), wanted, self.keys))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        values = [self.combine(name).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values).selectExpr(*map(quoted, rows.columns))

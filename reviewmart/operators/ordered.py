@@ -10,12 +10,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmart.operators.joins import fits_broadcast, shuffle_partitions
+
+_BLOCKS_PER_PARTITION = 4
+_MOST_BLOCKS = 2**15
+
 
 def integer_blocks(name: str) -> list[Column]:
     """Blocks for a 64-bit position, however sparse: 2^16 positions each, and 2^24 totals per window."""
     return [F.shiftright(name, 40), F.shiftright(name, 16)]
 
 
+def quantile_blocks(rows: DataFrame, name: str) -> list[Column]:
+    """Blocks of a position that hold about equal shares of ``rows``, however the positions are spread.
+
+    This reads the column once. Rows few enough to be broadcast need no blocks, and get none.
+    """
+    positions = rows.select(name)
+    if fits_broadcast(positions):
+        return []
+    count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_BLOCKS)
+    shares = ", ".join(f"{step / count}D" for step in range(1, count))
+    bounds = positions.selectExpr(f"percentile_approx({name}, array({shares}), {10 * count})").first()[0] or [0]
+    halvings = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
+    bound = f"get(array({', '.join(f'{bound}L' for bound in bounds)}), passed + leap - 1)"
+    bisection = f"aggregate(array({halvings}), 0, (passed, leap) -> IF({bound} < {name}, passed + leap, passed))"
+    return [F.expr(f"coalesce({bisection}, 0)")]
+
+
 def with_preceding(
     rows: DataFrame,
     *,
@@ -29,7 +51,8 @@ def with_preceding(
     """Give each row sums and maxima over the earlier rows of its group, itself excluded.
 
     :param order: columns that order the rows of a group.
-    :param blocks: expressions from coarse to fine that never decrease along ``order``.
+    :param blocks: expressions from coarse to fine that never decrease along ``order``. Without any, each
+        group goes through one task.
     :param within: the columns that make a group. Neither they nor the blocks may be null.
     :param sums: new columns and the values to add up; 0 for the first row.
     :param maxima: new columns and the values to take the greatest of; null for the first row.
@@ -51,13 +74,11 @@ def with_preceding(
         windowed = {name: agg.over(block if name in totals else earlier) for name, agg in aggregates.items()}
         inside = values.withColumns(windowed)
         if not levels:
-            return inside
+            return inside.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
         per_block = values.groupBy(*within, *levels).agg(*(agg.alias(name) for name, agg in aggregates.items()))
         before = accumulate(per_block, levels[:-1], levels[-1:]).withColumnsRenamed(carried)
         return inside.join(before, [*within, *levels]).withColumns(with_carry).drop(*carried.values())
 
-    if not blocks:
-        raise ValueError("without blocks, use a window function")
     names = [f"_block_{level}" for level in range(len(blocks))]
     blocked = rows.withColumns({**sums, **maxima, **totals, **dict(zip(names, blocks))})
     return accumulate(blocked, names, order).drop(*names)

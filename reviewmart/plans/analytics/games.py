@@ -46,16 +46,20 @@ def developer_scorecard(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     teams = entries.select("app_id", named_items("developers").alias("team"), first_item("developers").alias("lead"))
     audience = reviews.groupBy("app_id", "author_steamid").agg(*map(F.expr, _TOTALS))
     credited = lookup(audience, with_true_size(teams), ["app_id"], spread_by="author_steamid")
-    return (
+    # One row per developer and game, and one per developer and author, spare the distinct counts any expansion.
+    game_row, author_row = "true, app_id, developer = lead", "false, author_steamid, false"
+    members = (
         credited.withColumn("developer", F.explode("team"))
-        .groupBy("developer")
-        .agg(
-            F.expr("count(DISTINCT app_id) AS games"),
-            F.expr("count(DISTINCT IF(developer = lead, app_id, NULL)) AS lead_games"),
-            F.expr("sum(reviews) AS reviews"),
-            F.expr("count(DISTINCT author_steamid) AS authors"),
-            *map(F.expr, _RATIOS),
-        )
+        .selectExpr("*", f"stack(2, {game_row}, {author_row}) AS (is_game, id, leads)")
+        .groupBy("developer", "is_game", "id", "leads")
+        .agg(*(F.expr(f"sum(IF(is_game, {name}, 0)) AS {name}") for name in ("reviews", "recommended", "playtime")))
+    )
+    return members.groupBy("developer").agg(
+        F.expr("count_if(is_game) AS games"),
+        F.expr("count_if(leads) AS lead_games"),
+        F.expr("sum(reviews) AS reviews"),
+        F.expr("count_if(NOT is_game) AS authors"),
+        *map(F.expr, _RATIOS),
     )
 
 

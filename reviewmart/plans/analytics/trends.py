@@ -1,6 +1,6 @@
 """Reviews over time. Windows run on totals per day or month, so the calendar bounds them, not the data."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import lead_tags
@@ -8,14 +8,37 @@ from reviewmart.functions.times import day_number, month_number, month_start, ut
 
 
 def calendar_rollup(reviews: DataFrame) -> DataFrame:
-    """Reviews, and exact numbers of authors and games, by day, month, year and in all."""
-    date = utc_date("timestamp_created")
-    dated = reviews.withColumns({"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)})
-    totals = dated.rollup("year", "month", "day").agg(
-        F.count("*").alias("reviews"),
-        F.count_if("recommended").alias("recommended_reviews"),
-        F.count_distinct("author_steamid").alias("authors"),
-        F.count_distinct("app_id").alias("games"),
+    """Reviews, and exact numbers of authors and games, by day, month, year and in all.
+
+    An author or game counts on its first day within each period, so only totals per day are rolled up.
+    """
+    mentions = reviews.select(
+        utc_date("timestamp_created").alias("date"),
+        "recommended",
+        F.expr("stack(2, true, author_steamid, false, app_id) AS (is_author, member)"),
+    )
+    active = mentions.groupBy("is_author", "member", "date").agg(
+        F.count_if("is_author").alias("reviews"), F.expr("count_if(is_author AND recommended) AS recommended")
+    )
+    # In how many of the four levels, counted up from the day, the member is new on this date.
+    new_in = """CASE WHEN before IS NULL THEN 4 WHEN year(before) < year(date) THEN 3
+                     WHEN month(before) < month(date) THEN 2 ELSE 1 END AS new_in"""
+    daily = (
+        active.withColumn("before", F.lag("date").over(Window.partitionBy("is_author", "member").orderBy("date")))
+        .groupBy("date", "is_author", F.expr(new_in))
+        .agg(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in ("reviews", "recommended")))
+        .selectExpr("*", "year(date) AS year", "month(date) AS month", "day(date) AS day")
+    )
+
+    def counted(kind: str) -> Column:
+        per_level = [F.expr(f"sum(IF({kind} AND new_in > {level}, members, 0))") for level in range(4)]
+        return F.array(*per_level)[F.bit_count(F.grouping_id())]
+
+    totals = daily.rollup("year", "month", "day").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("recommended").alias("recommended_reviews"),
+        counted("is_author").alias("authors"),
+        counted("NOT is_author").alias("games"),
     )
     return totals.selectExpr(
         """CASE WHEN year IS NULL THEN 'all' WHEN month IS NULL THEN 'year' WHEN day IS NULL THEN 'month'

@@ -1,7 +1,8 @@
 """Loading reviews into the warehouse: the first load, and every delivery after it.
 
 Besides the star schema, a warehouse keeps the two tables that later loads need: the catalog entries,
-and the clean reviews without their text but with their fingerprints.
+and the clean reviews without their text but with their fingerprints. A repeat was written in the same second
+as its original, so a delivery is compared only with the stored reviews of its own seconds.
 """
 
 import logging
@@ -13,19 +14,17 @@ from pyspark.sql import DataFrame
 from reviewmart.operators.joins import fits_broadcast
 from reviewmart.operators.keys import Members, assign_ids
 from reviewmart.operators.membership import matching, unseen
+from reviewmart.operators.ordered import quantile_blocks
 from reviewmart.plans.load import dimensions
 from reviewmart.plans.load.cleaning import catalog_entries, clean_reviews, with_fingerprint, with_measures
-from reviewmart.plans.load.facts import playtime_facts, review_facts
-from reviewmart.plans.load.warehouse import IntegrityError, Warehouse
-from reviewmart.schemas import ROW_NO, WAREHOUSE_TABLES
+from reviewmart.plans.load.facts import playtime_facts, review_facts, with_author_ids
+from reviewmart.plans.load.warehouse import CATALOG_ENTRIES, LOADED_REVIEWS, IntegrityError, Warehouse
+from reviewmart.schemas import REVIEW_FIELDS, ROW_NO
 from reviewmart.session import concurrently
 from reviewmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-LOADED_REVIEWS = "loaded_review"
-CATALOG_ENTRIES = "catalog_entry"
-
 
 def build_warehouse(raw_reviews: DataFrame, raw_catalog: DataFrame, location: str) -> Warehouse:
     """Clean both exports and store the ten tables at ``location``, replacing any earlier load.
@@ -39,6 +38,7 @@ def build_warehouse(raw_reviews: DataFrame, raw_catalog: DataFrame, location: st
     staged = warehouse.replace_all({LOADED_REVIEWS: reviews, CATALOG_ENTRIES: entries})
     _extend_star(warehouse, staged[LOADED_REVIEWS])
     rows_loaded = warehouse.check_keys()
+    warehouse.counters.update({table: rows for table, rows in rows_loaded.items() if table.startswith("dim_")})
     warehouse.commit()
     logger.info("rows loaded into %s: %s", location, rows_loaded)
     return warehouse
@@ -49,8 +49,7 @@ def ensure_warehouse(raw_catalog: DataFrame, location: str) -> None:
     warehouse = Warehouse(raw_catalog.sparkSession, location)
     if CATALOG_ENTRIES not in warehouse:
         warehouse.replace(CATALOG_ENTRIES, catalog_entries(raw_catalog))
-        for table, fields in WAREHOUSE_TABLES.items():
-            warehouse.declare(table, fields)
+        warehouse.declare_star()
         warehouse.commit()
 
 
@@ -64,7 +63,7 @@ def append_reviews(raw_reviews: DataFrame, location: str) -> Warehouse:
     loaded = warehouse.read_if_written(LOADED_REVIEWS)
     delivery = _loadable(raw_reviews)
     if loaded is not None:
-        delivery = unseen(materialize(delivery), loaded, ["fingerprint"])
+        delivery = unseen(materialize(delivery), loaded, ["written_second", "fingerprint"])
     reviews = warehouse.append(LOADED_REVIEWS, delivery)
     if loaded is not None and not matching(loaded.select(ROW_NO), reviews, [ROW_NO]).isEmpty():
         raise IntegrityError("the delivery gives new reviews a row_no that is already in use")
@@ -73,32 +72,42 @@ def append_reviews(raw_reviews: DataFrame, location: str) -> Warehouse:
     return warehouse
 
 
-def extend_dimensions(warehouse: Warehouse, members: Mapping[str, Members]) -> dict[str, DataFrame]:
-    """Append to each named dimension the members that it lacks.
+def extend_dimensions(warehouse: Warehouse, members: Mapping[str, Members], reviews: DataFrame) -> dict[str, DataFrame]:
+    """Append to each named dimension the members that it lacks, which were found in the stored ``reviews``.
 
-    Returns the dimensions for looking up ``members``: a large one is cut down to them, so that a small
-    delivery's facts need not be joined with all of it.
+    Returns the dimensions for looking up ``members``. A large one is searched once and cut down to them, so
+    that a small delivery's facts need not be joined with all of it.
     """
+    blocks = quantile_blocks(reviews, ROW_NO)
 
     def extend(table: str) -> DataFrame:
-        known = warehouse.read_if_written(table)
-        added = warehouse.append(table, assign_ids(members[table], known))
-        if known is None:
-            return added
-        whole = warehouse.read(table)
-        return whole if fits_broadcast(whole) else materialize(matching(whole, members[table].rows, members[table].key))
+        if table not in warehouse or not warehouse.folders(table):
+            return warehouse.append(table, assign_ids(members[table], blocks=blocks))
+        known = warehouse.read_with_layout(table)
+        # Ids have no gaps, so the highest is the number of rows.
+        last_id = warehouse.counters[table] if table in warehouse.counters else known.count()
+        if not fits_broadcast(known):
+            known = materialize(matching(known, members[table].rows, members[table].key))
+        added = warehouse.append(table, assign_ids(members[table], known, blocks=blocks, last_id=last_id))
+        warehouse.counters[table] = last_id + added.count()
+        return known.unionByName(added)
 
     return concurrently(warehouse.spark, {table: partial(extend, table) for table in members})
 
 
 def _loadable(raw_reviews: DataFrame) -> DataFrame:
-    return with_measures(with_fingerprint(clean_reviews(raw_reviews))).drop("review_text_digest", "received_at")
+    """Clean reviews as they are kept. Further columns of an export live on only in the fingerprint."""
+    reviews = with_fingerprint(clean_reviews(raw_reviews))
+    declared = [name for name in REVIEW_FIELDS if name in reviews.columns]
+    return with_measures(reviews.selectExpr(ROW_NO, *declared, "fingerprint", "timestamp_created AS written_second"))
 
 
 def _extend_star(warehouse: Warehouse, reviews: DataFrame) -> None:
     """Append the members and facts that newly stored ``reviews`` bring."""
     entries = warehouse.read(CATALOG_ENTRIES)
-    extended = extend_dimensions(warehouse, dimensions.all_members(reviews, entries))
+    extended = extend_dimensions(warehouse, dimensions.all_members(reviews, entries), reviews)
+    if not fits_broadcast(extended["dim_author"]):
+        reviews = materialize(with_author_ids(reviews.drop("fingerprint", "written_second"), extended))
     facts = {
         "fact_review": lambda: warehouse.append("fact_review", review_facts(reviews, extended)),
         "fact_playtime": lambda: warehouse.append("fact_playtime", playtime_facts(reviews, entries, extended)),

@@ -1,7 +1,7 @@
 """The members of the eight dimensions, ready for :func:`~reviewmart.operators.keys.assign_ids`.
 
 ``reviews`` are shaped by :func:`~reviewmart.plans.load.cleaning.with_measures`. They are reduced to
-one row per game before they meet the catalog, so a popular game weighs no more than any other.
+:func:`game_mentions` before they meet the catalog, so a popular game weighs no more than any other.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import items
 from reviewmart.functions.measures import game_name
+from reviewmart.functions.times import second_from
 from reviewmart.operators.cleaning import first_per_key
 from reviewmart.operators.keys import POSITION, Members, first_appearances
 from reviewmart.schemas import ROW_NO
+from reviewmart.sources.scratch import materialize
 
 ACQUISITION_FLAGS = ("steam_purchase", "received_for_free", "early_access")
 
@@ -25,9 +27,10 @@ def languages(reviews: DataFrame) -> Members:
 
 
 def dates(reviews: DataFrame) -> Members:
-    """One member per creation time, to the second, with its calendar fields."""
+    """One member per creation time, with its calendar fields and, to search by, its epoch ``second``."""
     times = _values_of(reviews, "timestamp_created", "date").rows
-    return Members(times.selectExpr("*", "year(date) AS year", "month(date) AS month", "day(date) AS day"), ["date"])
+    dated = times.selectExpr("*", "year(date) AS year", "month(date) AS month", "day(date) AS day")
+    return Members(dated.withColumn("second", second_from("date")), ["second"])
 
 
 def authors(reviews: DataFrame) -> Members:
@@ -40,43 +43,47 @@ def unnamed_games(reviews: DataFrame) -> Members:
     return _values_of(reviews, "app_id", "steam_id")
 
 
-def games(reviews: DataFrame, entries: DataFrame) -> Members:
+def game_mentions(reviews: DataFrame, entries: DataFrame) -> DataFrame:
+    """The first review of each game under each combination of flags, beside the game's entry or else nulls."""
+    flagged = reviews.withColumnRenamed("written_during_early_access", "early_access")
+    return first_appearances(flagged, "app_id", *ACQUISITION_FLAGS).join(entries, "app_id", "left")
+
+
+def games(mentions: DataFrame) -> Members:
     """One member per reviewed game, named by its catalog entry or else ``Unknown``."""
-    named = first_appearances(reviews, "app_id").join(entries, "app_id", "left")
-    return Members(named.select(ROW_NO, F.col("app_id").alias("steam_id"), game_name().alias("name")), ["steam_id"])
+    named = mentions.select(ROW_NO, F.col("app_id").alias("steam_id"), game_name().alias("name"))
+    return Members(first_appearances(named, "steam_id", "name"), ["steam_id"])
 
 
-def acquisitions(reviews: DataFrame, entries: DataFrame) -> Members:
+def acquisitions(mentions: DataFrame) -> Members:
     """One member per combination of the acquisition flags among reviews of games with an entry."""
-    flagged = reviews.withColumnRenamed("written_during_early_access", "early_access")
-    matched = first_appearances(flagged, "app_id", *ACQUISITION_FLAGS).join(entries.select("app_id"), "app_id")
-    return Members(first_appearances(matched, *ACQUISITION_FLAGS), ACQUISITION_FLAGS)
+    return Members(first_appearances(mentions.where("name IS NOT NULL"), *ACQUISITION_FLAGS), ACQUISITION_FLAGS)
 
 
-def list_items(reviews: DataFrame, entries: DataFrame, column: str) -> Members:
+def list_items(mentions: DataFrame, column: str) -> Members:
     """One member per item in the list ``column`` of reviewed games: developers, categories or genres.
 
     Items appear in the order of their game's first review, and then of their place in its list.
     """
-    reviewed = first_appearances(reviews, "app_id").join(entries, "app_id")
-    listed = reviewed.select(ROW_NO, F.posexplode(items(column)).alias(POSITION, "name"))
+    listed = mentions.select(ROW_NO, F.posexplode(items(column)).alias(POSITION, "name"))
     return Members(first_per_key(listed, ["name"], ROW_NO, POSITION), ["name"])
 
 
-def needing_an_entry(reviews: DataFrame, entries: DataFrame) -> dict[str, Members]:
+def needing_an_entry(mentions: DataFrame) -> dict[str, Members]:
     """The four dimensions that only reviews of games with an entry add to, by table name."""
-    lists = {f"dim_{kind}": list_items(reviews, entries, column) for kind, column in LIST_COLUMNS.items()}
-    return {**lists, "dim_acquisition": acquisitions(reviews, entries)}
+    lists = {f"dim_{kind}": list_items(mentions, column) for kind, column in LIST_COLUMNS.items()}
+    return {**lists, "dim_acquisition": acquisitions(mentions)}
 
 
 def all_members(reviews: DataFrame, entries: DataFrame) -> dict[str, Members]:
     """All eight dimensions by table name."""
+    mentions = materialize(game_mentions(reviews, entries))
     return {
         "dim_language": languages(reviews),
         "dim_date": dates(reviews),
         "dim_author": authors(reviews),
-        "dim_game": games(reviews, entries),
-        **needing_an_entry(reviews, entries),
+        "dim_game": games(mentions),
+        **needing_an_entry(mentions),
     }
 
 

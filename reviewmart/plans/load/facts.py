@@ -1,7 +1,8 @@
 """The two facts: reviews with their natural keys replaced by the ids of the dimensions.
 
 ``reviews`` are stored rows shaped by :func:`~reviewmart.plans.load.cleaning.with_measures`, and
-``dimensions`` maps table names to dimensions that cover them.
+``dimensions`` maps table names to dimensions that cover them. Reviews that already have their ``author_id``
+keep it, so a load that builds both facts joins the authors once.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.lists import first_item
-from reviewmart.operators.joins import lookup_all
+from reviewmart.operators.joins import lookup, lookup_all
 from reviewmart.plans.load.dimensions import ACQUISITION_FLAGS, LIST_COLUMNS
 from reviewmart.schemas import ROW_NO, WAREHOUSE_TABLES
 from reviewmart.sources.scratch import materialize
@@ -43,16 +44,29 @@ def _key(dimension: DataFrame, foreign_key: str, **natural_key: str) -> tuple[Da
     return dimension.selectExpr(f"id AS {foreign_key}", *columns), list(natural_key)
 
 
+def with_author_ids(reviews: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the one key from a large dimension that both facts have."""
+    return lookup(reviews, *_author_key(reviews, dimensions)[0], spread_by=ROW_NO, stored=True)
+
+
+def _author_key(reviews: DataFrame, dimensions: Mapping[str, DataFrame]) -> list[tuple[DataFrame, list[str]]]:
+    return [] if "author_id" in reviews.columns else [_key(dimensions["dim_author"], "author_id", steam_id="steam_id")]
+
+
 def review_facts(reviews: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Votes and verdict of every review. Its id is ``row_no + 1``, so dropped rows leave gaps."""
+    """Votes and verdict of every review. Its id is ``row_no + 1``, so dropped rows leave gaps.
+
+    The ``year`` and ``month`` of writing follow the fact's own columns, to lay it out by.
+    """
     keys = [
         _key(dimensions["dim_language"], "language_id", language="name"),
         _key(dimensions["dim_game"], "game_id", app_id="steam_id"),
-        _key(dimensions["dim_author"], "author_id", steam_id="steam_id"),
+        *_author_key(reviews, dimensions),
         _key(dimensions["dim_date"], "date_id", timestamp_created="date"),
     ]
-    resolved = lookup_all(reviews, keys, spread_by=ROW_NO, stored=True)
-    return resolved.withColumn("review_id", F.col(ROW_NO) + 1).selectExpr(*WAREHOUSE_TABLES["fact_review"])
+    resolved = lookup_all(reviews, keys, spread_by=ROW_NO, stored=True).withColumn("review_id", F.col(ROW_NO) + 1)
+    calendar = ["year(timestamp_created) AS year", "month(timestamp_created) AS month"]
+    return resolved.selectExpr(*WAREHOUSE_TABLES["fact_review"], *calendar)
 
 
 def playtime_facts(reviews: DataFrame, entries: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,7 +76,7 @@ def playtime_facts(reviews: DataFrame, entries: DataFrame, dimensions: Mapping[s
     keys = [
         (materialize(_game_links(entries, dimensions)), ["app_id"]),
         _key(dimensions["dim_acquisition"], "method_of_acquisition_id", **flags),
-        _key(dimensions["dim_author"], "author_id", steam_id="steam_id"),
+        *_author_key(reviews, dimensions),
     ]
     resolved = lookup_all(reviews.withColumnsRenamed(renamed), keys, spread_by=ROW_NO, stored=True)
     return resolved.withColumn("author_playtime_id", F.col(ROW_NO) + 1).selectExpr(*WAREHOUSE_TABLES["fact_playtime"])

@@ -13,21 +13,23 @@ from reviewmart.session import concurrently
 from reviewmart.sources.csv_files import read_records
 from reviewmart.sources.csv_records import CsvExport, accepted, refused
 from reviewmart.sources.scratch import materialize
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
+
+_TIMES = ("timestamp_created", "author_last_played")
 
 
 def open_csv_export(spark: SparkSession, paths: str | list[str], fields: Fields) -> CsvExport:
     """The CSV files at or below ``paths``, in order of their paths, cut into records once."""
-    return CsvExport(materialize(read_records(spark, paths)), fields)
+    return CsvExport(materialize(read_records(spark, paths)), fields, _TIMES)
 
 
 def stage_export(export: CsvExport, staging: TableStore, table: str) -> DataFrame:
-    """Write an export's typed, numbered rows as ``table`` and what it refuses as ``<table>_refused``.
+    """Write an export's records as ``table`` in one pass, and return the typed, numbered rows. The caller commits.
 
-    Returns the staged rows. The caller commits the store.
+    Those rows go to the folder ``set_aside=false``, and the records that are refused to ``set_aside=true``.
     """
-    judged = materialize(export.judged_records(numbered=True))
-    return staging.replace_all({table: accepted(judged), f"{table}_refused": refused(judged)})[table]
+    judged = export.judged_records(numbered=True).withColumn("set_aside", F.col("reason").isNotNull())
+    return accepted(staging.replace(table, judged, Layout("set_aside")).where("NOT set_aside").drop("set_aside"))
 
 
 def load_from_csv(
@@ -37,16 +39,19 @@ def load_from_csv(
     location: str,
     review_fields: Fields = REVIEW_FIELDS,
     catalog_fields: Fields = CATALOG_FIELDS,
+    like_first_file: bool = False,
 ) -> Warehouse:
     """The whole load: read both sets of CSV files, clean them and store the star schema at ``location``.
 
     Files whose header does not name exactly the declared fields are refused. Their records, and all
     others that cannot be typed, are kept beside the staged rows in the store ``<location>/staging``.
+    With ``like_first_file``, the first file of each export declares the fields, whatever else it has.
     """
     staging = _staging_store(spark, location)
 
     def stage(table: str, folder: str, fields: Fields) -> DataFrame:
-        return stage_export(open_csv_export(spark, folder, fields), staging, table)
+        export = open_csv_export(spark, folder, fields)
+        return stage_export(export.like_first_file() if like_first_file else export, staging, table)
 
     exports = {"reviews": (reviews_folder, review_fields), "catalog": (catalog_folder, catalog_fields)}
     staged = concurrently(spark, {table: partial(stage, table, *export) for table, export in exports.items()})
@@ -58,7 +63,8 @@ def refusal_counts(warehouse: Warehouse) -> DataFrame:
     """How many records the latest :func:`load_from_csv` set aside, by export, reason and column."""
     staging = _staging_store(warehouse.spark, warehouse.location)
     records = union_all(
-        staging.read(f"{export}_refused").withColumn("export", F.lit(export)) for export in ("reviews", "catalog")
+        refused(staging.read(export).where("set_aside")).withColumn("export", F.lit(export))
+        for export in ("reviews", "catalog")
     )
     return records.groupBy("export", "reason", "bad_column").agg(F.count("*").alias("refused_records"))
 

@@ -1,18 +1,19 @@
 """The load and each of its tables, run on a data folder. Stored results go to scratch space."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.operators.keys import Members, assign_ids
+from reviewmart.operators.ordered import quantile_blocks
 from reviewmart.plans.inputs import CSV_ARCHIVES, Inputs
 from reviewmart.plans.load import cleaning, dimensions
 from reviewmart.plans.load.build import build_warehouse
 from reviewmart.plans.load.facts import REVIEW_FACT_INPUTS, playtime_facts, review_facts
 from reviewmart.plans.load.ingest import load_from_csv, stage_export
 from reviewmart.plans.load.warehouse import Warehouse
-from reviewmart.schemas import WAREHOUSE_TABLES
+from reviewmart.schemas import ROW_NO, WAREHOUSE_TABLES
 from reviewmart.session import concurrently
 from reviewmart.sources.csv_files import restore_files
 from reviewmart.sources.scratch import materialize, materialize_all, scratch_path
@@ -85,47 +86,42 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language dimension."""
-    return assign_ids(dimensions.languages(_appearances(Inputs(spark, data_dir))))
+    return _from_reviews(Inputs(spark, data_dir), dimensions.languages)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with one member per second in which a review was written."""
-    return assign_ids(dimensions.dates(_appearances(Inputs(spark, data_dir))))
+    return _from_reviews(Inputs(spark, data_dir), dimensions.dates).drop("second")
 
 
 def dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author dimension."""
-    return assign_ids(dimensions.authors(_appearances(Inputs(spark, data_dir))))
+    return _from_reviews(Inputs(spark, data_dir), dimensions.authors)
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game dimension: every reviewed game, whether or not the catalog knows it."""
-    data = Inputs(spark, data_dir)
-    return assign_ids(dimensions.games(_appearances(data), data.entries))
+    return _from_games(Inputs(spark, data_dir), dimensions.games)
 
 
 def dim_developer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The developer dimension: every developer listed for a reviewed game."""
-    data = Inputs(spark, data_dir)
-    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "developers"))
+    return _from_games(Inputs(spark, data_dir), partial(dimensions.list_items, column="developers"))
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension: every category item listed for a reviewed game."""
-    data = Inputs(spark, data_dir)
-    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "categories"))
+    return _from_games(Inputs(spark, data_dir), partial(dimensions.list_items, column="categories"))
 
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre dimension: every genre item listed for a reviewed game."""
-    data = Inputs(spark, data_dir)
-    return assign_ids(dimensions.list_items(_appearances(data), data.entries, "genres"))
+    return _from_games(Inputs(spark, data_dir), partial(dimensions.list_items, column="genres"))
 
 
 def dim_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acquisition dimension: the combinations of purchase, free-copy and early-access flags."""
-    data = Inputs(spark, data_dir)
-    return assign_ids(dimensions.acquisitions(_appearances(data), data.entries))
+    return _from_games(Inputs(spark, data_dir), dimensions.acquisitions)
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +133,7 @@ def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_author": dimensions.authors(reviews),
         "dim_game": dimensions.unnamed_games(reviews),
     }
-    return review_facts(reviews, _numbered(needed))
+    return review_facts(reviews, _numbered(needed, reviews)).select(*WAREHOUSE_TABLES["fact_review"])
 
 
 def fact_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +143,9 @@ def fact_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = {
         "dim_author": dimensions.authors(reviews),
         "dim_game": dimensions.unnamed_games(reviews),
-        **dimensions.needing_an_entry(reviews, entries),
+        **dimensions.needing_an_entry(materialize(dimensions.game_mentions(reviews, entries))),
     }
-    return playtime_facts(reviews, entries, _numbered(needed))
+    return playtime_facts(reviews, entries, _numbered(needed, reviews))
 
 
 def _ingest(data: Inputs, archive: str, table: str) -> DataFrame:
@@ -159,10 +155,16 @@ def _ingest(data: Inputs, archive: str, table: str) -> DataFrame:
     return rows
 
 
-def _appearances(data: Inputs) -> DataFrame:
+def _from_reviews(data: Inputs, members_of: Callable[[DataFrame], Members]) -> DataFrame:
     """A repeated review is never the first appearance of anything, so a lone dimension need not drop it."""
-    return cleaning.with_measures(data.complete_reviews)
+    members = members_of(cleaning.with_measures(data.complete_reviews))
+    return assign_ids(members, blocks=quantile_blocks(data.raw_reviews, ROW_NO))
+
+
+def _from_games(data: Inputs, members_of: Callable[[DataFrame], Members]) -> DataFrame:
+    return _from_reviews(data, lambda reviews: members_of(dimensions.game_mentions(reviews, data.entries)))
 
 
-def _numbered(members: Mapping[str, Members]) -> dict[str, DataFrame]:
-    return dict(zip(members, materialize_all(*map(assign_ids, members.values()))))
+def _numbered(members: Mapping[str, Members], reviews: DataFrame) -> dict[str, DataFrame]:
+    blocks = quantile_blocks(reviews, ROW_NO)
+    return dict(zip(members, materialize_all(*(assign_ids(found, blocks=blocks) for found in members.values()))))

@@ -6,8 +6,20 @@ from pyspark.sql import functions as F
 from reviewmart.operators.joins import lookup_all
 from reviewmart.operators.sampling import sample_rows
 from reviewmart.operators.unions import row_counts, union_all
-from reviewmart.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, id_column
-from reviewmart.sources.store import TableStore
+from reviewmart.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, id_column, quoted
+from reviewmart.sources.folders import Folder
+from reviewmart.sources.store import Layout, TableStore
+
+LOADED_REVIEWS = "loaded_review"
+CATALOG_ENTRIES = "catalog_entry"
+
+# The tables that grow with the reviews lie in the order in which reports and later loads search them.
+_LAYOUTS = {
+    "fact_review": Layout("year", ["game_id"]),
+    "dim_date": Layout(sort_by=["second"]),
+    "dim_author": Layout(sort_by=["steam_id"]),
+    LOADED_REVIEWS: Layout(sort_by=["written_second", "fingerprint"]),
+}
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -19,6 +31,36 @@ class IntegrityError(RuntimeError):
 class Warehouse(TableStore):
     """The two facts and eight dimensions at ``location``, each readable by its name."""
 
+    def read(self, table: str, since: int = 0) -> DataFrame:
+        """A table's rows, those of the star schema in their declared columns."""
+        rows = super().read(table, since)
+        return rows.selectExpr(*WAREHOUSE_TABLES[table]) if table in WAREHOUSE_TABLES else rows
+
+    def read_with_layout(self, table: str) -> DataFrame:
+        """:meth:`read` with the columns to search by: ``year`` and ``month`` of review facts, ``second`` of dates."""
+        return super().read(table)
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows to a table, in the warehouse's own layout where it has one."""
+        return super().append(table, rows, _LAYOUTS.get(table, layout))
+
+    def declare_star(self) -> None:
+        """Make the ten tables readable ahead of the first reviews."""
+        self.declare("fact_review", {**WAREHOUSE_TABLES["fact_review"], "year": "int", "month": "int"})
+        for table, fields in WAREHOUSE_TABLES.items():
+            self.declare(table, fields)
+
+    def name_in_catalog(self, database: str) -> None:
+        """Point lasting views ``<database>.<table>`` at the ten tables as they are now, for any session to read."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for table, fields in WAREHOUSE_TABLES.items():
+            if folders := [folder.removeprefix(f"{self.location}/{table}/") for folder in self.folders(table)]:
+                files = f"{Folder(self.spark, self.location).uri}/{table}/{{{','.join(folders)}}}"
+                rows = f"{', '.join(fields)} FROM parquet.{quoted(files)}"
+            else:
+                rows = f"{', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in fields.items())} LIMIT 0"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{table} AS SELECT {rows}")
+
     def star(self) -> dict[str, DataFrame]:
         """The ten tables by name."""
         return {table: self.read(table) for table in WAREHOUSE_TABLES}

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from reviewmart.operators.joins import lookup
 from reviewmart.plans.load import dimensions
-from reviewmart.plans.load.build import CATALOG_ENTRIES, LOADED_REVIEWS, extend_dimensions
+from reviewmart.plans.load.build import extend_dimensions
 from reviewmart.plans.load.cleaning import catalog_entries
 from reviewmart.plans.load.facts import playtime_facts
-from reviewmart.plans.load.warehouse import Warehouse
+from reviewmart.plans.load.warehouse import CATALOG_ENTRIES, LOADED_REVIEWS, Warehouse
 from reviewmart.schemas import ROW_NO
 from reviewmart.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def backfill_late_games(changes: DataFrame, location: str) -> DataFrame:
     names = late.selectExpr("app_id AS steam_id", "name AS late_name")
     games = warehouse.read("dim_game").join(names, "steam_id", "left")
     warehouse.replace("dim_game", games.selectExpr("id", "steam_id", "coalesce(late_name, name) AS name"))
-    extend_dimensions(warehouse, dimensions.needing_an_entry(reviews, late))
+    mentions = materialize(dimensions.game_mentions(reviews, late))
+    extend_dimensions(warehouse, dimensions.needing_an_entry(mentions), reviews)
 
     added = warehouse.append("fact_playtime", playtime_facts(reviews, late, warehouse.star()))
     warehouse.commit()

@@ -5,23 +5,36 @@
 the rows alone, merging a delivery again changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.cleaning import first_per_key, last_per_key
-from reviewmart.operators.merging import merge
+from reviewmart.operators.merging import MergedTable
 from reviewmart.plans.load.cleaning import complete_catalog, complete_reviews
 from reviewmart.schemas import ROW_NO
 from reviewmart.sources.store import TableStore
 
-CURRENT_REVIEWS = "current_review"
-CURRENT_GAMES = "current_game"
-
 REVIEW_KEY = ("author_steamid", "app_id")
 
 
+def _newest(precedence: str) -> Callable[[str], Column]:
+    """Each column of the row that ranks highest; a delivered row that beats the export's is an update."""
+
+    def combine(name: str) -> Column:
+        winning = F.max_by(name, F.expr(f"struct({precedence})"))
+        if name != "outcome":
+            return winning
+        return F.when((winning != "kept") & F.bool_or(F.col(name) != "inserted"), "updated").otherwise(winning)
+
+    return combine
+
+
+CURRENT_REVIEWS = MergedTable("current_review", REVIEW_KEY, _newest(f"timestamp_updated, outcome = 'kept', ~{ROW_NO}"))
+CURRENT_GAMES = MergedTable("current_game", ["appid"], _newest(f"changed_at, {ROW_NO}"))
+
+
 def latest_versions(reviews: DataFrame) -> DataFrame:
     """Per author and game the row that was edited last, ties to the lowest ``row_no``."""
     return last_per_key(reviews, REVIEW_KEY, "timestamp_updated", F.bitwise_not(ROW_NO))
@@ -34,9 +47,7 @@ def store_current_reviews(raw_reviews: DataFrame, location: str) -> TableStore:
 
 def upsert_reviews(delivery: DataFrame, location: str) -> TableStore:
     """Merge in delivered reviews. Edits may arrive out of order; on a tie the export's version stays."""
-    changes = latest_versions(complete_reviews(delivery).drop("received_at"))
-    precedence = ["timestamp_updated", F.col("outcome") == "kept", F.bitwise_not(ROW_NO)]
-    return _upsert(CURRENT_REVIEWS, changes, REVIEW_KEY, precedence, location)
+    return _upsert(CURRENT_REVIEWS, latest_versions(complete_reviews(delivery).drop("received_at")), location)
 
 
 def store_current_games(raw_catalog: DataFrame, location: str) -> TableStore:
@@ -47,28 +58,18 @@ def store_current_games(raw_catalog: DataFrame, location: str) -> TableStore:
 
 def upsert_games(changes: DataFrame, location: str) -> TableStore:
     """Merge in catalog changes. The one that took effect last wins, ties to the one that arrived last."""
-    precedence = ["changed_at", ROW_NO]
-    latest = last_per_key(complete_catalog(changes), ["appid"], *precedence)
-    return _upsert(CURRENT_GAMES, latest, ["appid"], precedence, location)
+    return _upsert(CURRENT_GAMES, last_per_key(complete_catalog(changes), ["appid"], "changed_at", ROW_NO), location)
 
 
-def _start(table: str, rows: DataFrame, location: str) -> TableStore:
+def _start(table: MergedTable, rows: DataFrame, location: str) -> TableStore:
     store = TableStore(rows.sparkSession, location)
-    store.replace(table, rows.withColumn("outcome", F.lit("kept")))
+    table.replace(store, rows.withColumn("outcome", F.lit("kept")))
     store.commit()
     return store
 
 
-def _upsert(
-    table: str, changes: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], location: str
-) -> TableStore:
-    def newest(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        earlier = stored.select(*keys, F.col("outcome").alias("earlier"))
-        outcome = F.expr("IF(earlier IN ('kept', 'updated'), 'updated', 'inserted')")
-        labelled = offered.join(earlier, list(keys), "left").withColumn("outcome", outcome).drop("earlier")
-        return last_per_key(stored.unionByName(labelled), keys, *precedence)
-
+def _upsert(table: MergedTable, changes: DataFrame, location: str) -> TableStore:
     store = TableStore(changes.sparkSession, location)
-    merge(store, table, changes.withColumn("outcome", F.lit("inserted")), keys, newest)
+    table.merge(store, changes.withColumn("outcome", F.lit("inserted")))
     store.commit()
     return store

@@ -46,7 +46,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each author's review of each game, once the feed's edits are merged in."""
     data, location = Inputs(spark, data_dir), scratch_path(spark, "current")
     current.store_current_reviews(data.raw_reviews, location)
-    rows = current.upsert_reviews(data.review_feed, location).read(current.CURRENT_REVIEWS)
+    rows = current.CURRENT_REVIEWS.read(current.upsert_reviews(data.review_feed, location))
     values = ["timestamp_updated", "recommended", "votes_helpful", "author_playtime_forever"]
     return rows.select(*current.REVIEW_KEY, ROW_NO, *values, "outcome")
 
@@ -55,7 +55,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each game, once the catalog feed is merged in."""
     data, location = Inputs(spark, data_dir), scratch_path(spark, "current")
     current.store_current_games(data.raw_catalog, location)
-    rows = current.upsert_games(data.catalog_feed, location).read(current.CURRENT_GAMES)
+    rows = current.CURRENT_GAMES.read(current.upsert_games(data.catalog_feed, location))
     return rows.select("appid", *GAME_ATTRIBUTES, "changed_at", "outcome")
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from reviewmart.operators.keys import assign_ids
+from reviewmart.operators.joins import with_true_size
+from reviewmart.operators.keys import Members, assign_ids
+from reviewmart.operators.ordered import quantile_blocks
 from reviewmart.plans.load import dimensions
 from reviewmart.plans.load.cleaning import complete_reviews
 from reviewmart.schemas import ROW_NO
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
 
 STAGED_REVIEWS = "reviews"
 
@@ -23,6 +25,8 @@ def register_authors(raw_reviews: DataFrame, location: str) -> TableStore:
     """Give the next free ids to the authors of complete reviews that the stored ``dim_author`` lacks."""
     store = TableStore(raw_reviews.sparkSession, location)
     mentions = complete_reviews(raw_reviews).selectExpr(ROW_NO, "author_steamid AS steam_id")
-    store.append("dim_author", assign_ids(dimensions.authors(mentions), store.read_if_written("dim_author")))
+    known, blocks = store.read_if_written("dim_author"), quantile_blocks(raw_reviews, ROW_NO)
+    authors = Members(with_true_size(dimensions.authors(mentions).rows), ["steam_id"])
+    store.append("dim_author", assign_ids(authors, known, blocks=blocks), Layout(sort_by=authors.key))
     store.commit()
     return store

@@ -7,41 +7,42 @@ it lie the fingerprints of the reviews it has counted; the two are committed tog
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.functions.times import month_number, month_start, utc_year
+from reviewmart.functions.times import month_number, month_start
 from reviewmart.operators.membership import unseen
-from reviewmart.operators.merging import add_totals
+from reviewmart.operators.merging import MergedTable
 from reviewmart.plans.load.cleaning import clean_reviews, with_fingerprint
 from reviewmart.sources.scratch import materialize
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
 
-MONTHLY_TOTALS = "monthly_total"
+MONTHLY_TOTALS = MergedTable("monthly_total", ["month", "app_id"])
 COUNTED_REVIEWS = "counted_review"
 
-_KEYS = ("year", "month", "app_id")
+# A repeat was written in the same second, so only the fingerprints of a delivery's own seconds are read.
+_IDENTITY = ("timestamp_created", "fingerprint")
 
 
 def build_summary(raw_reviews: DataFrame, location: str) -> TableStore:
     """Summarise an export, replacing any earlier summary."""
     store = TableStore(raw_reviews.sparkSession, location)
-    counted = store.replace(COUNTED_REVIEWS, _countable(raw_reviews))
-    store.replace(MONTHLY_TOTALS, _totals(counted, delivered=False), partition_by="year")
+    counted = store.replace(COUNTED_REVIEWS, _countable(raw_reviews), Layout(sort_by=_IDENTITY))
+    MONTHLY_TOTALS.replace(store, _totals(counted, delivered=False))
     store.commit()
     return store
 
 
 def refresh_summary(delivery: DataFrame, location: str) -> TableStore:
-    """Add the reviews of a delivery that were not counted before. Only the years they fall in are rewritten."""
+    """Add the reviews of a delivery that were not counted before. Only their own totals are written."""
     store = TableStore(delivery.sparkSession, location)
-    fresh = unseen(materialize(_countable(delivery)), store.read(COUNTED_REVIEWS), ["fingerprint"])
+    fresh = unseen(materialize(_countable(delivery)), store.read(COUNTED_REVIEWS), _IDENTITY)
     counted = store.append(COUNTED_REVIEWS, fresh)
-    add_totals(store, MONTHLY_TOTALS, _totals(counted, delivered=True), _KEYS, partition_by="year")
+    MONTHLY_TOTALS.merge(store, _totals(counted, delivered=True))
     store.commit()
     return store
 
 
 def read_summary(store: TableStore) -> DataFrame:
     """Reviews, verdicts, votes and mean playtime per game and month; ``added_reviews`` came after the export."""
-    return store.read(MONTHLY_TOTALS).selectExpr(
+    return MONTHLY_TOTALS.read(store).selectExpr(
         "app_id",
         "month",
         "reviews",
@@ -54,8 +55,7 @@ def read_summary(store: TableStore) -> DataFrame:
 
 def _countable(raw_reviews: DataFrame) -> DataFrame:
     return with_fingerprint(clean_reviews(raw_reviews)).select(
-        "fingerprint",
-        utc_year("timestamp_created").alias("year"),
+        *_IDENTITY,
         month_start(month_number("timestamp_created")).alias("month"),
         "app_id",
         "recommended",
@@ -65,7 +65,7 @@ def _countable(raw_reviews: DataFrame) -> DataFrame:
 
 
 def _totals(reviews: DataFrame, delivered: bool) -> DataFrame:
-    return reviews.groupBy(*_KEYS).agg(
+    return reviews.groupBy(*MONTHLY_TOTALS.keys).agg(
         F.count("*").alias("reviews"),
         F.count_if("recommended").alias("recommended_reviews"),
         F.count_if(F.lit(delivered)).alias("added_reviews"),

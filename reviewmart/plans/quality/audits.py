@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.times import SECONDS_PER_DAY, second_from
 from reviewmart.operators.cleaning import drop_repeats, first_per_key, is_complete
-from reviewmart.operators.joins import lookup, with_true_size
-from reviewmart.operators.membership import narrowed
+from reviewmart.operators.joins import fits_broadcast, lookup, with_true_size
 from reviewmart.plans.load import cleaning
 from reviewmart.schemas import ROW_NO, quoted
 from reviewmart.sources.scratch import materialize
@@ -96,8 +95,11 @@ def unmatched_games(raw_reviews: DataFrame, raw_catalog: DataFrame) -> DataFrame
 
 
 def _reviews_of_at_least(raw_reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """The clean reviews of the given games. Nearly all others leave before the shuffle that drops repeats."""
-    return cleaning.clean_reviews(narrowed(cleaning.conform_reviews(raw_reviews), games, ["app_id"]))
+    """The clean reviews of the given games. If those are few, others leave before the shuffle that drops repeats."""
+    reviews, games = cleaning.conform_reviews(raw_reviews), with_true_size(games.select("app_id"))
+    if fits_broadcast(games):
+        reviews = reviews.join(F.broadcast(games), "app_id", "left_semi")
+    return cleaning.clean_reviews(reviews)
 
 
 def implausible_reviews(raw_reviews: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Writing results from the stored warehouse to folders that a charting tool reads."""
+"""Writing results from the stored warehouse to folders that a charting tool reads.
+
+Each has a fixed address, at which any Parquet reader finds the latest run and nothing else.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -6,12 +11,15 @@ from reviewmart.plans.load.dimensions import ACQUISITION_FLAGS, LIST_COLUMNS
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.plans.reports import reports
 from reviewmart.plans.reports.totals import Totals, WarehouseTotals
-from reviewmart.sources.store import TableStore
+from reviewmart.session import concurrently
+from reviewmart.sources.publishing import publishing
+from reviewmart.sources.store import Layout
 
+REPORTS = "reports"
 EXTRACT = "review_extract"
 
 
-def report_suite(totals: Totals, game: str, year: int) -> dict[str, DataFrame]:
+def report_suite(totals: Totals, game: str, year: int, wide_counts: bool = False) -> dict[str, DataFrame]:
     """All reports under the names they are published by; the last two are about ``game`` in ``year``."""
     return {
         "q01_playtime_by_genre": reports.playtime_by_genre(totals),
@@ -19,7 +27,7 @@ def report_suite(totals: Totals, game: str, year: int) -> dict[str, DataFrame]:
         "q03_playtime_by_developer": reports.playtime_by_developer(totals),
         "q04_sentiment_by_language": reports.sentiment_by_language(totals),
         "q05_vote_summary": reports.vote_summary(totals),
-        "q06_reviews_by_acquisition": reports.reviews_by_acquisition(totals),
+        "q06_reviews_by_acquisition": reports.reviews_by_acquisition(totals, wide=wide_counts),
         "q07_top_post_review_play": reports.top_post_review_play(totals),
         "q08_reviews_per_year": reports.reviews_per_year(totals),
         "q09_top_game_per_year": reports.top_game_per_year(totals),
@@ -28,12 +36,15 @@ def report_suite(totals: Totals, game: str, year: int) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(warehouse: Warehouse, destination: str, game: str, year: int) -> TableStore:
-    """Write each report to a folder of its own. Together they replace the results of an earlier run."""
-    results = TableStore(warehouse.spark, destination)
-    results.replace_all(report_suite(WarehouseTotals(warehouse), game, year))
-    results.commit()
-    return results
+def publish_reports(
+    warehouse: Warehouse, destination: str, game: str, year: int, wide_counts: bool = False
+) -> dict[str, DataFrame]:
+    """Write each report to ``<destination>/reports/<name>`` and read it back. Together they replace an earlier run."""
+    spark, suite = warehouse.spark, report_suite(WarehouseTotals(warehouse), game, year, wide_counts)
+    with publishing(spark, destination, REPORTS) as folder:
+        concurrently(spark, {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in suite.items()})
+    published = f"{destination}/{REPORTS}"
+    return {name: spark.read.schema(rows.schema).parquet(f"{published}/{name}") for name, rows in suite.items()}
 
 
 def flat_reviews(warehouse: Warehouse) -> DataFrame:
@@ -66,9 +77,9 @@ def flat_reviews(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def publish_extract(warehouse: Warehouse, destination: str) -> TableStore:
-    """Write :func:`flat_reviews` in one folder per year, replacing an earlier extract."""
-    results = TableStore(warehouse.spark, destination)
-    results.replace(EXTRACT, flat_reviews(warehouse), partition_by="year")
-    results.commit()
-    return results
+def publish_extract(warehouse: Warehouse, destination: str) -> DataFrame:
+    """Write :func:`flat_reviews` by year to ``<destination>/review_extract``, replacing it, and read it back."""
+    rows = flat_reviews(warehouse)
+    with publishing(warehouse.spark, destination, EXTRACT) as folder:
+        Layout("year", ["created"]).write(rows, folder)
+    return warehouse.spark.read.schema(rows.schema).parquet(f"{destination}/{EXTRACT}").select(rows.columns)

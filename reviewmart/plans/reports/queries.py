@@ -6,7 +6,7 @@ from reviewmart.operators.unions import row_counts
 from reviewmart.plans.inputs import Inputs
 from reviewmart.plans.load.queries import scratch_warehouse
 from reviewmart.plans.reports import reports
-from reviewmart.plans.reports.publish import EXTRACT, publish_extract, publish_reports
+from reviewmart.plans.reports.publish import publish_extract, publish_reports
 from reviewmart.plans.reports.totals import ExportTotals
 from reviewmart.sources.scratch import scratch_path
 
@@ -73,13 +73,13 @@ def report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, publish all eleven reports from it and count the rows read back from each."""
     warehouse = scratch_warehouse(Inputs(spark, data_dir))
     results = publish_reports(warehouse, scratch_path(spark, "reports"), FEATURED_GAME, FEATURED_YEAR)
-    return row_counts({report: results.read(report) for report in results.tables()}, "report")
+    return row_counts(results, "report")
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and publish it as one flat table with a folder per year."""
     warehouse = scratch_warehouse(Inputs(spark, data_dir))
-    return publish_extract(warehouse, scratch_path(spark, "extract")).read(EXTRACT)
+    return publish_extract(warehouse, scratch_path(spark, "extract"))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> ExportTotals:

@@ -64,19 +64,26 @@ def vote_summary(totals: Totals) -> DataFrame:
     )
 
 
-def reviews_by_acquisition(totals: Totals, paired: bool = True) -> DataFrame:
+def reviews_by_acquisition(totals: Totals, paired: bool = True, wide: bool = False) -> DataFrame:
     """Per game with a catalog entry, reviews of purchased copies against reviews of free ones.
 
     The report counts every pairing of a game's playtime facts with its review facts. That is each
-    plain count times the game's reviews, so no pair is formed; a product beyond 64 bits is null.
-    ``paired=False`` gives the plain counts.
+    plain count times the game's reviews, so no pair is formed. ``paired=False`` gives the plain counts.
+
+    From about three billion reviews of one game a product no longer fits a ``bigint``, and the report
+    fails. With ``wide`` the counts are ``decimal(38,0)``, which holds any.
     """
-    factor = "reviews" if paired else "1"
-    return totals.matched_games().selectExpr(
-        "id AS id_game",
-        "name AS game_name",
-        f"try_multiply(purchased, {factor}) AS steam_purchase_reviews",
-        f"try_multiply(free, {factor}) AS received_free_reviews",
+
+    def pairings(count: str) -> Column:
+        exact = F.expr(f"CAST(CAST({count} AS DECIMAL(19, 0)) * {'reviews' if paired else 1} AS DECIMAL(38, 0))")
+        too_large = F.raise_error(F.lit("a paired count does not fit a bigint; ask for wide counts"))
+        return exact if wide else F.coalesce(exact.try_cast("bigint"), too_large)
+
+    return totals.matched_games().select(
+        F.col("id").alias("id_game"),
+        F.col("name").alias("game_name"),
+        pairings("purchased").alias("steam_purchase_reviews"),
+        pairings("free").alias("received_free_reviews"),
     )
 
 
@@ -98,19 +105,19 @@ def reviews_per_year(totals: Totals) -> DataFrame:
 
 def top_game_per_year(totals: Totals) -> DataFrame:
     """The most reviewed game name of each year, with ties. Games of one name count together, ``Unknown`` too."""
-    yearly = totals.verdicts_by_month().groupBy("year", "name").agg(F.sum("reviews").alias("total_reviews"))
+    yearly = totals.reviews_by_game_and_year().selectExpr("year", "name", "reviews AS total_reviews")
     return top_per_group(yearly, ["year"], [F.desc("total_reviews")], 1, with_ties=True).drop("place")
 
 
 def game_monthly_reviews(totals: Totals, game: str, year: int) -> DataFrame:
     """Reviews per month for one game name and year; months without any are absent."""
-    months = totals.verdicts_by_month(game).where(F.col("year") == year)
+    months = totals.game_verdicts_by_month(game, year)
     return months.selectExpr("name", "year AS year_review", "month AS month_review", "reviews AS total_reviews")
 
 
 def game_recommendation(totals: Totals, game: str, year: int) -> DataFrame:
     """Percent recommended and number of reviews for one game name and year; no row without reviews."""
-    months = totals.verdicts_by_month(game).where(F.col("year") == year)
+    months = totals.game_verdicts_by_month(game, year)
     whole_year = months.groupBy("name", "year").agg(
         F.sum("reviews").alias("reviews"), F.sum("recommended").alias("recommended")
     )

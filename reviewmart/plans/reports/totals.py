@@ -4,6 +4,7 @@ Both give the same numbers. The warehouse is the cheaper source once it is loade
 a single question without building eight dimensions first.
 """
 
+from calendar import timegm
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from reviewmart.functions.lists import first_item
 from reviewmart.functions.measures import game_name, is_free_copy, is_purchased, post_review_share
 from reviewmart.functions.times import utc_date, utc_year
-from reviewmart.operators.joins import lookup, lookup_all, with_true_size
-from reviewmart.operators.ordered import integer_blocks, number_rows
+from reviewmart.operators.joins import lookup, with_true_size
+from reviewmart.operators.membership import near
+from reviewmart.operators.ordered import number_rows, quantile_blocks
 from reviewmart.plans.inputs import Inputs
 from reviewmart.plans.load.cleaning import clean_reviews
 from reviewmart.plans.load.dimensions import LIST_COLUMNS
@@ -40,8 +42,11 @@ class Totals(Protocol):
     def reviews_by_year(self) -> DataFrame:
         """``year`` and ``reviews``."""
 
-    def verdicts_by_month(self, game: str | None = None) -> DataFrame:
-        """``name``, ``year``, ``month``, ``reviews`` and ``recommended``, for all game names or just one."""
+    def reviews_by_game_and_year(self) -> DataFrame:
+        """``name``, ``year`` and ``reviews``."""
+
+    def game_verdicts_by_month(self, game: str, year: int) -> DataFrame:
+        """``name``, ``year``, ``month``, ``reviews`` and ``recommended`` for one game name and year."""
 
 
 def _verdicts() -> list[Column]:
@@ -56,7 +61,7 @@ class WarehouseTotals(Totals):
     """Totals from the stored facts, which are aggregated by key before they meet a dimension where that pays."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.read
+        self._table = warehouse.read_with_layout
 
     def _dimension(self, kind: str, *columns: str) -> DataFrame:
         return self._table(f"dim_{kind}").selectExpr(f"id AS {kind}_id", *columns)
@@ -88,16 +93,17 @@ class WarehouseTotals(Totals):
         return play.join(verdicts, "game_id").join(games, "game_id").withColumnRenamed("game_id", "id")
 
     def reviews_by_year(self) -> DataFrame:
-        per_member = self._table("fact_review").groupBy("date_id").agg(F.count("*").alias("reviews"))
-        return per_member.join(self._dimension("date", "year"), "date_id").groupBy("year").agg(*_sums("reviews"))
+        return self._table("fact_review").groupBy("year").agg(F.count("*").alias("reviews"))
 
-    def verdicts_by_month(self, game: str | None = None) -> DataFrame:
-        games = self._dimension("game", "name")
-        if game is not None:
-            games = with_true_size(games.where(F.col("name") == game))
-        keys = [(games, ["game_id"]), (self._dimension("date", "year", "month"), ["date_id"])]
-        described = lookup_all(self._table("fact_review"), keys, spread_by="review_id", stored=True)
-        return described.groupBy("name", "year", "month").agg(*_verdicts())
+    def reviews_by_game_and_year(self) -> DataFrame:
+        per_game = self._table("fact_review").groupBy("game_id", "year").agg(F.count("*").alias("reviews"))
+        return per_game.join(self._dimension("game", "name"), "game_id").groupBy("name", "year").agg(*_sums("reviews"))
+
+    def game_verdicts_by_month(self, game: str, year: int) -> DataFrame:
+        games = self._dimension("game", "name").where(F.col("name") == game)
+        facts = near(self._table("fact_review").where(F.col("year") == year), games, "game_id")
+        named = facts.groupBy("game_id", "year", "month").agg(*_verdicts()).join(games, "game_id")
+        return named.groupBy("name", "year", "month").agg(*_sums("reviews", "recommended"))
 
 
 class ExportTotals(Totals):
@@ -126,27 +132,31 @@ class ExportTotals(Totals):
             F.avg(post_review_share()).alias("played_after"),
         )
         # Games without an entry take up an id too, so they are numbered before they are left out.
-        numbered = number_rows(materialize(per_game), "place", order=[ROW_NO], blocks=integer_blocks(ROW_NO))
+        blocks = quantile_blocks(self._data.raw_reviews, ROW_NO)
+        numbered = number_rows(materialize(per_game) if blocks else per_game, "place", order=[ROW_NO], blocks=blocks)
         return numbered.withColumn("id", F.col("place") + 1).join(self._data.entries, "app_id")
 
     def reviews_by_year(self) -> DataFrame:
         years = self._data.reviews.groupBy(utc_year("timestamp_created").alias("year"))
         return years.agg(F.count("*").alias("reviews"))
 
-    def verdicts_by_month(self, game: str | None = None) -> DataFrame:
+    def reviews_by_game_and_year(self) -> DataFrame:
+        per_game = self._data.reviews.groupBy("app_id", utc_year("timestamp_created").alias("year")).count()
+        named = per_game.join(self._data.entries, "app_id", "left")
+        return named.groupBy(game_name().alias("name"), "year").agg(F.sum("count").alias("reviews"))
+
+    def game_verdicts_by_month(self, game: str, year: int) -> DataFrame:
         day = utc_date("timestamp_created")
         calendar = [F.year(day).alias("year"), F.month(day).alias("month")]
-        if game is not None:
-            return self._reviews_of(game).groupBy(F.lit(game).alias("name"), *calendar).agg(*_verdicts())
-        per_game = self._data.reviews.groupBy("app_id", *calendar).agg(*_verdicts())
-        named = per_game.join(self._data.entries, "app_id", "left")
-        return named.groupBy(game_name().alias("name"), "year", "month").agg(*_sums("reviews", "recommended"))
+        return self._reviews_of(game, year).groupBy(F.lit(game).alias("name"), *calendar).agg(*_verdicts())
 
-    def _reviews_of(self, game: str) -> DataFrame:
-        """Other games are left out before repeats are dropped, so their reviews are never shuffled."""
+    def _reviews_of(self, game: str, year: int) -> DataFrame:
+        """The scan leaves out other years, and other games go before repeats are dropped, so neither is shuffled."""
+        start, end = (timegm((new_year, 1, 1, 0, 0, 0)) for new_year in (year, year + 1))
+        in_year = self._data.complete_reviews.where(f"timestamp_created >= {start} AND timestamp_created < {end}")
         if game == UNKNOWN_GAME:
             listed, how = F.col("name") != game, "left_anti"
         else:
             listed, how = F.col("name") == game, "left_semi"
         ids = with_true_size(self._data.entries.where(listed).select("app_id"))
-        return clean_reviews(lookup(self._data.complete_reviews, ids, ["app_id"], how, spread_by=ROW_NO, stored=True))
+        return clean_reviews(lookup(in_year, ids, ["app_id"], how, spread_by=ROW_NO, stored=True))

@@ -2,15 +2,16 @@
 
 Spark's CSV reader cannot split a file whose quoted fields hold line breaks, and it tells neither
 where a record began nor how it was written. So files are read as lines, which split anywhere, and
-the lines of each record are put together again.
+the lines of each record are put together again. A first scan only sums up each split; with those
+sums, the text goes through a single shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewmart.operators.ordered import with_preceding
+from reviewmart.operators.joins import lookup, with_true_size
 from reviewmart.sources.csv_records import file_headers
 
 VOLUME_BYTES = 128 * 1024 * 1024
@@ -19,6 +20,8 @@ VOLUME_BYTES = 128 * 1024 * 1024
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The records of the UTF-8 CSV files at or below ``paths``: ``file``, ``byte_offset``, ``raw_text``.
 
+    The split in which a record begins is its ``block``, and ``place`` numbers the records of a block from 0.
+
     Quoting must follow RFC 4180. Then a line with an odd number of quotes either opens a record of
     several lines or closes it, and counting such lines tells which record a line belongs to. Blank
     lines between records are skipped, and a quote that is never closed does not swallow the lines after it.
@@ -26,29 +29,65 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
     lines = files.selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place_in_split",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
         "value AS raw_text",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS is_odd""",
-    )
-    placed = with_preceding(
-        lines,
-        within=["file"],
-        blocks=[F.col("split_start")],
-        order=["place_in_split"],
-        sums={"byte_offset": F.octet_length("raw_text") + 1, "odd_lines": F.col("is_odd")},
-        totals={"all_odd_lines": F.col("is_odd")},
+        "octet_length(value) + 1 AS bytes",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
     )
-    is_piece = F.expr("(is_odd = 1 OR odd_lines % 2 = 1) AND odd_lines DIV 2 < all_odd_lines DIV 2")
-    single_lines = placed.where(~is_piece & ~F.col("raw_text").isin("", "\r"))
+    homed = lookup(lines, with_true_size(_splits(lines)), ["file", "split"], "left", spread_by="line", stored=True)
+    block = """CASE WHEN (line BETWEEN first_line AND last_line) IS NOT TRUE
+                    THEN raise_error('the files or their splits changed while they were read')
+                    WHEN line <= continues_through THEN opening_split ELSE split END"""
+    in_block = Window.partitionBy("file", "block").orderBy("split", "line")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_bytes = F.sum(F.expr("IF(split = block, bytes, 0)")).over(whole_block)
+    offset = F.min("split_end").over(whole_block) - own_bytes + _sum_before("bytes", in_block)
     pieces_in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "raw_text")))
-    joined_lines = (
-        placed.where(is_piece)
-        .groupBy("file", F.expr("odd_lines DIV 2"))
+    return (
+        homed.withColumn("block", F.expr(block))
+        .withColumns({"byte_offset": offset, "continues": _begins_inside_quotes(in_block)})
+        .where(r"continues OR raw_text NOT IN ('', '\r')")
+        .withColumn("place", F.count_if(~F.col("continues")).over(in_block) - 1)
+        .groupBy("file", "block", "place")
         .agg(F.min("byte_offset").alias("byte_offset"), F.array_join(pieces_in_order.raw_text, "\n").alias("raw_text"))
     )
-    columns = ["file", "byte_offset", "raw_text"]
-    return single_lines.select(*columns).unionByName(joined_lines.select(*columns))
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split, where it ends, and through which line it continues a record from an earlier one."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    sums = lines.groupBy("file", "split").agg(
+        F.sum("bytes").alias("bytes"),
+        F.sum("odd").alias("odd"),
+        F.min("line").alias("first_line"),
+        F.max("line").alias("last_line"),
+        F.expr("coalesce(min(line) FILTER (WHERE odd = 1), max(line)) AS closing_line"),
+    )
+    return sums.select(
+        "file",
+        "split",
+        "first_line",
+        "last_line",
+        F.sum("bytes").over(in_file).alias("split_end"),
+        F.when(_begins_inside_quotes(in_file), F.col("closing_line")).alias("continues_through"),
+        F.max(F.expr("IF(odd > 0, split, NULL)")).over(_earlier(in_file)).alias("opening_split"),
+    )
+
+
+def _begins_inside_quotes(in_order: WindowSpec) -> Column:
+    """Whether a quote is open before a line or split, and is closed in it or later."""
+    before = _sum_before("odd", in_order)
+    total = F.sum("odd").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (before % 2 == 1) & (before < total)
+
+
+def _sum_before(name: str, in_order: WindowSpec) -> Column:
+    return F.coalesce(F.sum(name).over(_earlier(in_order)), F.lit(0))
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def restore_files(records: DataFrame, folder: str, volume_bytes: int = VOLUME_BYTES) -> None:

@@ -1,16 +1,19 @@
 """Checking, typing and numbering the records of a set of CSV files.
 
 A record is a row of ``file``, ``byte_offset`` and ``raw_text``. ``file`` is a path or a number, and
-files are read in its order. Each file has its own header, so columns may come in any order.
+files are read in its order. Each file has its own header, so columns may come in any order. Records
+that come with a ``block`` of their file and their ``place`` in it are numbered without being shuffled.
 """
 
+from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.csv_fields import header_names, split_record, typed_value, unless_null_spelling
-from reviewmart.operators.joins import lookup
+from reviewmart.functions.times import LAST_SECOND
+from reviewmart.operators.joins import fits_broadcast, lookup, with_true_size
 from reviewmart.operators.ordered import with_preceding
 from reviewmart.schemas import ROW_NO, Fields, quoted
 from reviewmart.sources.scratch import materialize
@@ -31,14 +34,24 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 
 class CsvExport:
-    """The records of one export, together with the fields that each of its files must have."""
+    """The records of one export, together with the fields that each of its files must have.
 
-    def __init__(self, records: DataFrame, fields: Fields):
+    :param times: fields of epoch seconds, which are unfit if they lie beyond any calendar.
+    """
+
+    def __init__(self, records: DataFrame, fields: Fields, times: Collection[str] = ()):
         self.records = records
+        self._times = times
         self._expected = list(fields)
         # An export's index column often has an empty header, which no table column can have.
         self.fields = {name or "unnamed": kind for name, kind in fields.items()}
 
+    def like_first_file(self) -> "CsvExport":
+        """The same records, held to the columns that the first file names. Those not declared are text."""
+        first = self.header_check().orderBy("file").first()
+        names = first.column_names if first else self._expected
+        return CsvExport(self.records, {name: self.fields.get(name, "string") for name in names}, self._times)
+
     def header_check(self) -> DataFrame:
         """Per file: ``column_names``, those ``missing``, ``unexpected`` or ``repeated``, and if it is ``usable``."""
         names, expected = F.col("column_names"), F.lit(self._expected)
@@ -68,16 +81,29 @@ class CsvExport:
         If ``numbered``, ``row_no`` counts the records of usable files from 0, across the files.
         """
         layouts = self.files.select("file", "header_offset", "places")
-        placed = lookup(self.records, layouts, ["file"], spread_by="byte_offset", stored=True)
-        records = placed.where("byte_offset > header_offset").drop("header_offset")
-        if not numbered:
-            return records
-        return with_preceding(
-            records,
-            order=["byte_offset"],
-            blocks=[F.col("file"), F.shiftright("byte_offset", _STRETCH_BITS)],
-            sums={ROW_NO: F.expr("int(places IS NOT NULL)")},
-        )
+        if numbered:
+            records = self._numbered(layouts)
+        else:
+            records = lookup(self.records, layouts, ["file"], spread_by="byte_offset", stored=True)
+        return records.where("byte_offset > header_offset")
+
+    def _numbered(self, layouts: DataFrame) -> DataFrame:
+        """The records with their file's layout and their ``row_no``, from one small table with a row per block."""
+        records, block = self.records, ["file", "block"]
+        if "block" not in records.columns:
+            records = records.withColumn("block", F.shiftright("byte_offset", _STRETCH_BITS))
+        sizes = records.groupBy(*block).agg(F.count("*").alias("records"), F.min("byte_offset").alias("start"))
+        starts = with_preceding(
+            sizes.join(layouts, "file"),
+            order=block,
+            blocks=[] if fits_broadcast(sizes) else [F.col("file")],
+            sums={"rows_before": F.expr("IF(places IS NULL, 0, records - int(start = header_offset))")},
+        ).selectExpr(*block, "header_offset", "places", "rows_before - int(start = header_offset) AS first_row")
+        placed = lookup(records, with_true_size(starts), block, spread_by="byte_offset", stored=True)
+        if "place" not in placed.columns:
+            in_block = Window.partitionBy(*block).orderBy("byte_offset")
+            placed = placed.withColumn("place", F.row_number().over(in_block) - 1)
+        return placed.withColumn(ROW_NO, F.col("first_row") + F.col("place"))
 
     def judged_records(self, numbered: bool = False) -> DataFrame:
         """Every data record with its typed fields, or else with its ``raw_text`` and the ``reason`` to refuse it.
@@ -105,10 +131,12 @@ class CsvExport:
         """Add the fields' ``texts`` in the expected order, and each field as a typed column."""
         in_file_order = ", ".join(f"split.field_{index}" for index in range(len(self.fields)))
         texts = f"transform(places, place -> {unless_null_spelling('element_at(found, place)')})"
-        values = [
-            f"{typed_value(f'texts[{index}]', kind)} AS {quoted(name)}"
-            for index, (name, kind) in enumerate(self.fields.items())
-        ]
+        values = []
+        for index, (name, kind) in enumerate(self.fields.items()):
+            value = typed_value(f"texts[{index}]", kind)
+            if name in self._times:
+                value = f"IF(abs(try_cast(texts[{index}] AS DOUBLE)) <= {LAST_SECOND}, {value}, NULL)"
+            values.append(f"{value} AS {quoted(name)}")
         return (
             records.withColumn("split", split_record("raw_text", len(self.fields)))
             .selectExpr("*", "split.misshapen", f"array({in_file_order}) AS found")

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,15 @@ class Folder:
         self._path = self._make_path(uri)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @cached_property
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or something in it, exists."""
+        return self._fs.exists(self._make_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the visible files and folders inside; none if the folder is absent."""
         if not self._fs.exists(self._path):
@@ -30,6 +40,16 @@ class Folder:
         """The bytes of all files inside."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files at any depth, hidden ones included, without fetching their names."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
+    def move_to(self, uri: str) -> None:
+        """Give the folder another path on its file system. Fails if that is taken."""
+        target = self._make_path(uri)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(uri)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._make_path(self._path, name))
@@ -58,7 +78,6 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/reviewmart-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-        self.uri: str = self._fs.makeQualified(self._path).toString()
 
     def remove(self) -> None:
         """Remove the folder now."""

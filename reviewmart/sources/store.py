@@ -8,22 +8,48 @@ simply be run again. Nothing is overwritten or deleted. A store has one writer a
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmart.operators.joins import fits_broadcast
 from reviewmart.schemas import Fields, SchemaError, ddl, quoted
 from reviewmart.session import concurrently
 from reviewmart.sources.folders import Folder
 
+# Compaction moves rows to a later write, so there they carry the version that first wrote them.
+_FIRST_VERSION = "coalesce(_version, bigint(left(write, 12)))"
+
 
 def _write_prefix(version: int) -> str:
     return f"write={version:012d}-"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How rows are spread over files, so that a filter on these columns reads few of them."""
+
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder. They are shuffled only if they are to be sorted and are not few."""
+        folders = [self.partition_by] if self.partition_by else []
+        if self.sort_by:
+            if not fits_broadcast(rows):
+                # Rebalancing gathers a small partition into one file and still splits a large one.
+                rows = rows.hint("rebalance", *folders) if folders else rows.repartitionByRange(*self.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+        rows.write.partitionBy(*folders).parquet(path)
+
+
 class TableStore:
-    """The tables at ``location`` as last committed, plus whatever this object has written since."""
+    """The tables at ``location`` as last committed, plus whatever this object has written since.
+
+    :ivar counters: numbers that a job wants committed together with the tables.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -33,6 +59,7 @@ class TableStore:
         state = json.loads(self._commits.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self._tables: dict[str, dict] = state.get("tables", {})
+        self.counters: dict[str, int] = state.get("counters", {})
         self._last_batch: int = state.get("last_batch", -1)
 
     def __contains__(self, table: str) -> bool:
@@ -51,14 +78,18 @@ class TableStore:
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """A table's rows, or those written after version ``since``. Columns added later are null in earlier rows."""
-        return self._read(table, self.folders(table, since))
+        return self._read(table, self.folders(table, since), since)
 
     def read_if_written(self, table: str) -> DataFrame | None:
         """A table's rows, or None before its first write."""
         return self.read(table) if table in self and self.folders(table) else None
 
+    def size(self, table: str) -> int:
+        """The bytes of a table's files."""
+        return sum(Folder(self.spark, folder).size() for folder in self.folders(table))
+
     def register_views(self, tables: Iterable[str]) -> None:
-        """Let ``spark.sql`` and ``spark.table`` find tables by name, as they are now."""
+        """Let ``spark.sql`` and ``spark.table`` find tables by name in this session, as they are now."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table)
 
@@ -66,35 +97,36 @@ class TableStore:
         """Make a table readable, without rows, ahead of its first write."""
         self._tables.setdefault(table, {"fields": dict(fields), "folders": []})
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table, matching columns by name, and return those rows as stored."""
-        entry = self._tables.get(table, {"fields": {}, "folders": []})
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows to a table, matching columns by name, and return those rows as stored.
+
+        A table keeps the layout of its first write.
+        """
+        entry = {"fields": {}, "folders": [], "layout": asdict(layout), **self._tables.get(table, {})}
         fields = dict(entry["fields"])
         for name, kind in rows.dtypes:
             if fields.setdefault(name, kind) != kind:
                 raise SchemaError(f"{table}.{name} is stored as {fields[name]}, not {kind}")
-        written = self._write(table, rows, partition_by)
-        self._tables[table] = {"fields": fields, "folders": entry["folders"] + written}
+        written = self._write(table, rows, Layout(**entry["layout"]))
+        self._tables[table] = {**entry, "fields": fields, "folders": entry["folders"] + written}
         return self._read(table, self.folders(table)[len(entry["folders"]) :])
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from the table."""
-        self._tables.pop(table, None)
-        return self.append(table, rows, partition_by)
+        self.forget(table)
+        return self.append(table, rows, layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` several tables, writing them at the same time."""
         return concurrently(self.spark, {table: partial(self.replace, table, rows) for table, rows in tables.items()})
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that occur in ``rows``; the files of all others stay in use."""
-        self.append(table, rows, partition_by)
-        newest = {folder.partition("/")[2]: folder for folder in self._tables[table]["folders"]}
-        self._tables[table]["folders"] = list(newest.values())
+    def forget(self, table: str) -> None:
+        """Leave a table, if there is one of that name, out of the next commit."""
+        self._tables.pop(table, None)
 
     def start_over(self) -> None:
-        """Leave all earlier tables out of the next commit."""
-        self._tables = {}
+        """Leave all earlier tables and counters out of the next commit."""
+        self._tables, self.counters = {}, {}
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already committed, as happens when it is repeated after a restart."""
@@ -106,18 +138,25 @@ class TableStore:
         """Publish all writes at once. Fails if another writer has committed in the meantime."""
         if batch_id is not None:
             self._last_batch = batch_id
-        state = {"version": self.version + 1, "last_batch": self._last_batch, "tables": self._tables}
+        state = {
+            "version": self.version + 1,
+            "last_batch": self._last_batch,
+            "counters": self.counters,
+            "tables": self._tables,
+        }
         self._commits.publish_text(f"{self.version + 1:012d}.json", json.dumps(state, indent=1))
         self.version += 1
 
     def compact(self, small_bytes: int = 128 * 1024 * 1024) -> None:
-        """Gather each unpartitioned table's small appends, such as a stream leaves, into one write."""
-        for table, entry in list(self._tables.items()):
+        """Gather each table's small appends, such as a stream leaves, into one write."""
+        for table, entry in self._tables.items():
             paths = dict(zip(entry["folders"], self.folders(table)))
-            small = [name for name in paths if "/" not in name and Folder(self.spark, paths[name]).size() < small_bytes]
-            if len(small) > 1:
-                entry["folders"] = [name for name in paths if name not in small]
-                self.append(table, self._read(table, [paths[name] for name in small]).hint("rebalance"))
+            small = {name: path for name, path in paths.items() if Folder(self.spark, path).size() < small_bytes}
+            if len({name.partition("/")[0] for name in small}) > 1:
+                rows = self._scan(table, list(small.values()))
+                rows = rows.selectExpr(*map(quoted, entry["fields"]), f"{_FIRST_VERSION} AS _version")
+                gathered = self._write(table, rows.hint("rebalance"), Layout(**entry["layout"]))
+                entry["folders"] = [name for name in paths if name not in small] + gathered
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove once nobody reads them."""
@@ -129,20 +168,22 @@ class TableStore:
             unused += [f"{self.location}/{table}/{name}" for name in finished if name not in used]
         return unused
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         folder = _write_prefix(self.version + 1) + uuid.uuid4().hex[:8]
         path = f"{self.location}/{table}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        # Rebalancing gathers a small partition into one file and still splits a large one.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
-
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        layout.write(rows, path)
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()] if layout.partition_by else [folder]
+
+    def _read(self, table: str, folders: list[str], since: int = 0) -> DataFrame:
         fields = self._tables[table]["fields"]
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in fields.items()]
             return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", f"{self.location}/{table}")
-        return reader.parquet(*folders).selectExpr(*map(quoted, fields))
+        rows = self._scan(table, folders)
+        if since:
+            rows = rows.where(f"_version IS NULL OR _version > {since}")
+        return rows.selectExpr(*map(quoted, fields))
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        schema = ddl({**self._tables[table]["fields"], "_version": "bigint", "write": "string"})
+        return self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}").parquet(*folders)

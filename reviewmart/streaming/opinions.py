@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart.operators.joins import lookup, with_true_size
-from reviewmart.operators.membership import matching
-from reviewmart.operators.ordered import integer_blocks, with_preceding
+from reviewmart.operators.merging import MergedTable
+from reviewmart.operators.ordered import quantile_blocks, with_preceding
 from reviewmart.plans.load.cleaning import complete_reviews
 from reviewmart.plans.maintenance.current import REVIEW_KEY, latest_versions
 from reviewmart.schemas import ROW_NO
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.scratch import materialize
+from reviewmart.sources.store import Layout, TableStore
 from reviewmart.streaming.feeds import into_store
 
-# Every version that was ever current; the current one of a review is the one edited last.
-VERSIONS = "review_versions"
+# The current version of each review. One is merged in only if it was edited later, so none tie.
+VERSIONS = MergedTable(
+    "review_versions", REVIEW_KEY, lambda name: F.max_by(name, "timestamp_updated"), Layout(sort_by=REVIEW_KEY)
+)
 OPINION_CHANGES = "opinion_changes"
 
 _VERSION_COLUMNS = (ROW_NO, *REVIEW_KEY, "recommended", "timestamp_updated")
@@ -23,8 +26,8 @@ _VERSION_COLUMNS = (ROW_NO, *REVIEW_KEY, "recommended", "timestamp_updated")
 def seed_versions(raw_reviews: DataFrame, location: str) -> None:
     """Take the current versions from an export, unless the stream already has its own."""
     store = TableStore(raw_reviews.sparkSession, location)
-    if VERSIONS not in store:
-        store.replace(VERSIONS, latest_versions(complete_reviews(raw_reviews).select(*_VERSION_COLUMNS)))
+    if not VERSIONS.is_in(store):
+        VERSIONS.replace(store, latest_versions(complete_reviews(raw_reviews).select(*_VERSION_COLUMNS)))
         store.commit()
 
 
@@ -32,23 +35,25 @@ def detect_opinion_changes(feed: DataFrame, location: str) -> DataStreamWriter:
     """Append an event for each arriving edit that is newer than the current version and has the other verdict."""
 
     def update(store: TableStore, arrived: DataFrame) -> None:
-        accepted = store.append(VERSIONS, _newer_versions(arrived.distinct(), store.read_if_written(VERSIONS)))
+        accepted = materialize(_newer_versions(arrived, store))
+        VERSIONS.merge(store, latest_versions(accepted.select(*_VERSION_COLUMNS)))
         reversals = accepted.where("recommended != previous_recommended")
         store.append(OPINION_CHANGES, reversals.select(*_VERSION_COLUMNS, "previous_updated"))
 
     return into_store(complete_reviews(feed).select(*_VERSION_COLUMNS), location, update)
 
 
-def _newer_versions(arrived: DataFrame, versions: DataFrame | None) -> DataFrame:
+def _newer_versions(arrived: DataFrame, store: TableStore) -> DataFrame:
     """The arrived rows that become current when taken in order, each with the version that it replaces."""
     # Of versions edited in the same second the first stays current, and a stored one is before all.
     version = F.struct("timestamp_updated", F.bitwise_not(ROW_NO), "recommended")
+    blocks = quantile_blocks(arrived, ROW_NO)
     rows = with_preceding(
-        arrived, within=REVIEW_KEY, order=[ROW_NO], blocks=integer_blocks(ROW_NO), maxima={"previous": version}
+        arrived.distinct(), within=REVIEW_KEY, order=[ROW_NO], blocks=blocks, maxima={"previous": version}
     )
-    if versions is not None:
-        relevant = matching(versions.select(*_VERSION_COLUMNS), arrived.select(*REVIEW_KEY).distinct(), REVIEW_KEY)
-        stored = latest_versions(relevant).select(*REVIEW_KEY, version.alias("stored"))
+    if VERSIONS.is_in(store):
+        current = VERSIONS.read_matching(store, arrived.select(*REVIEW_KEY).distinct())
+        stored = current.select(*REVIEW_KEY, version.alias("stored"))
         newer = "IF(stored IS NULL OR previous.timestamp_updated > stored.timestamp_updated, previous, stored)"
         rows = lookup(rows, with_true_size(stored), REVIEW_KEY, "left", spread_by=ROW_NO)
         rows = rows.withColumn("previous", F.expr(newer))

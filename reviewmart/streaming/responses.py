@@ -14,22 +14,25 @@ from reviewmart.functions.digests import row_digest
 from reviewmart.functions.times import SECONDS_PER_DAY, second_from
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.membership import matching
-from reviewmart.operators.merging import add_totals
+from reviewmart.operators.merging import MergedTable
 from reviewmart.operators.timelines import totals_after
 from reviewmart.operators.unions import union_all
 from reviewmart.plans.load.cleaning import complete_catalog
 from reviewmart.schemas import ROW_NO
 from reviewmart.sources.scratch import materialize
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
 from reviewmart.streaming.feeds import fingerprinted_reviews, first_arrivals, into_store
 
 REVIEW_COUNTS = "review_counts"
-RESPONSES = "change_responses"
+CHANGES = "catalog_changes"
+RESPONSES = MergedTable("change_responses", [ROW_NO, "appid", "changed_at"])
 
 RESPONSE_SECONDS = 7 * SECONDS_PER_DAY
 
 _COUNTS = ("reviews", "negative_reviews")
 _CHANGE = (ROW_NO, "appid", "changed_at", "second")
+_WEEK = f"floor(second / {RESPONSE_SECONDS})"
+_BY_WEEK = Layout(sort_by=["week", "appid", "second"])
 
 
 def track_responses(catalog_feed: DataFrame, review_feed: DataFrame, location: str) -> DataStreamWriter:
@@ -50,31 +53,30 @@ def track_responses(catalog_feed: DataFrame, review_feed: DataFrame, location: s
 
 def change_responses(store: TableStore) -> DataFrame:
     """Each catalog change so far with the reviews, and the negative ones, of the week after it."""
-    return store.read(RESPONSES).select(ROW_NO, "appid", "changed_at", *_COUNTS)
+    return RESPONSES.read(store)
 
 
 def _add_batch(store: TableStore, events: DataFrame) -> None:
     seconds = events.where("changed_at IS NULL").groupBy("appid", "second")
     counted = seconds.agg(F.count("*").alias("reviews"), F.count_if(~F.col("recommended")).alias("negative_reviews"))
-    new_counts = store.append(REVIEW_COUNTS, counted)
+    new_counts = store.append(REVIEW_COUNTS, counted.withColumn("week", F.expr(_WEEK)), _BY_WEEK)
     new_changes = events.where("changed_at IS NOT NULL").select(*_CHANGE)
 
     all_counts = _near(store.read(REVIEW_COUNTS), new_changes).groupBy("appid", "second").sum(*_COUNTS)
     changes = [new_changes.withColumn("is_new", F.lit(True))]
     counts = [all_counts.toDF("appid", "second", *_COUNTS).withColumn("is_new", F.lit(True))]
-    if RESPONSES in store:
-        changes.append(_near(store.read(RESPONSES).select(*_CHANGE), new_counts).withColumn("is_new", F.lit(False)))
+    if CHANGES in store:
+        changes.append(_near(store.read(CHANGES), new_counts).withColumn("is_new", F.lit(False)))
         counts.append(new_counts.withColumn("is_new", F.lit(False)))
 
     starts, term = materialize(union_all(changes)), ["appid", "is_new"]
     answers = totals_after(starts, union_all(counts), term, "second", _COUNTS, RESPONSE_SECONDS)
     added = lookup(starts, answers, [*term, "second"], spread_by=ROW_NO, stored=True).where("is_new OR reviews > 0")
-    dated = added.select(F.year("changed_at").alias("year"), *_CHANGE, *_COUNTS)
-    add_totals(store, RESPONSES, dated, ["year", *_CHANGE], partition_by="year")
+    RESPONSES.merge(store, added.select(*RESPONSES.keys, *_COUNTS))
+    store.append(CHANGES, new_changes.withColumn("week", F.expr(_WEEK)), _BY_WEEK)
 
 
 def _near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows of a game that lie in the same week as one of its arrived rows, or in one beside it."""
-    week = f"floor(second / {RESPONSE_SECONDS})"
-    weeks = arrived.selectExpr("appid", f"explode(sequence({week} - 1, {week} + 1)) AS week").distinct()
-    return matching(stored.withColumn("week", F.expr(week)), weeks, ["appid", "week"]).drop("week")
+    weeks = arrived.selectExpr("appid", f"explode(sequence({_WEEK} - 1, {_WEEK} + 1)) AS week").distinct()
+    return matching(stored, weeks, ["week", "appid"]).drop("week")

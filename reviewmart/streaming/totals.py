@@ -6,15 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmart.functions.measures import game_name
 from reviewmart.functions.times import utc_date, utc_timestamp
-from reviewmart.operators.merging import add_totals
+from reviewmart.operators.merging import MergedTable
 from reviewmart.operators.ranking import top_per_group
 from reviewmart.plans.reports.reports import sentiment_percentages
 from reviewmart.sources.store import TableStore
 from reviewmart.streaming.feeds import fingerprinted_reviews, first_arrivals, into_store
 
-LANGUAGE_VERDICTS = "language_verdicts"
-DAILY_REVIEWS = "daily_reviews"
-DAILY_ARRIVALS = "daily_arrivals"
+LANGUAGE_VERDICTS = MergedTable("language_verdicts", ["language"])
+DAILY_REVIEWS = MergedTable("daily_reviews", ["day", "app_id"])
+DAILY_ARRIVALS = MergedTable("daily_arrivals", ["day", "app_id"])
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -24,33 +24,27 @@ def count_by_language(feed: DataFrame, location: str) -> DataStreamWriter:
 
     def update(store: TableStore, reviews: DataFrame) -> None:
         counts = [F.count("*").alias("reviews"), F.count_if("recommended").alias("recommended")]
-        add_totals(store, LANGUAGE_VERDICTS, reviews.groupBy("language").agg(*counts), ["language"])
+        LANGUAGE_VERDICTS.merge(store, reviews.groupBy("language").agg(*counts))
 
     return into_store(first_arrivals(fingerprinted_reviews(feed), ["language", "recommended"]), location, update)
 
 
 def language_sentiment(store: TableStore) -> DataFrame:
     """The percent of positive and of negative reviews per language so far."""
-    return store.read(LANGUAGE_VERDICTS).select("language", "reviews", *sentiment_percentages())
+    return LANGUAGE_VERDICTS.read(store).select("language", "reviews", *sentiment_percentages())
 
 
 def count_by_day_written(feed: DataFrame, location: str) -> DataStreamWriter:
     """Keep counts per game and day of writing. A late review corrects its day, however long ago that was."""
-    keys = ["year", "day", "app_id"]
 
     def update(store: TableStore, reviews: DataFrame) -> None:
-        day = utc_date("timestamp_created")
         is_late = F.col("received_at") > utc_timestamp("timestamp_created") + F.expr(LATE_AFTER)
-        totals = (
-            reviews.withColumns({"year": F.year(day), "day": day})
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("reviews"),
-                F.count_if(~F.col("recommended")).alias("negative_reviews"),
-                F.count_if(is_late).alias("late_reviews"),
-            )
+        totals = reviews.groupBy(utc_date("timestamp_created").alias("day"), "app_id").agg(
+            F.count("*").alias("reviews"),
+            F.count_if(~F.col("recommended")).alias("negative_reviews"),
+            F.count_if(is_late).alias("late_reviews"),
         )
-        add_totals(store, DAILY_REVIEWS, totals, keys, partition_by="year")
+        DAILY_REVIEWS.merge(store, totals)
 
     columns = ["received_at", "app_id", "timestamp_created", "recommended"]
     return into_store(first_arrivals(fingerprinted_reviews(feed), columns), location, update)
@@ -58,17 +52,15 @@ def count_by_day_written(feed: DataFrame, location: str) -> DataStreamWriter:
 
 def daily_game_reviews(store: TableStore) -> DataFrame:
     """Reviews per game and day so far, with how many were negative and how many arrived late."""
-    return store.read(DAILY_REVIEWS).select("app_id", "day", "reviews", "negative_reviews", "late_reviews")
+    return DAILY_REVIEWS.read(store).select("app_id", "day", "reviews", "negative_reviews", "late_reviews")
 
 
 def count_by_day_received(feed: DataFrame, location: str) -> DataStreamWriter:
     """Keep counts per game and day of arrival, from which a window of any number of days follows."""
-    keys = ["month", "day", "app_id"]
 
     def update(store: TableStore, reviews: DataFrame) -> None:
-        day = F.col("received_at").cast("date")
-        days = reviews.withColumns({"month": F.trunc(day, "month"), "day": day}).groupBy(*keys)
-        add_totals(store, DAILY_ARRIVALS, days.agg(F.count("*").alias("reviews")), keys, partition_by="month")
+        days = reviews.groupBy(F.col("received_at").cast("date").alias("day"), "app_id")
+        DAILY_ARRIVALS.merge(store, days.agg(F.count("*").alias("reviews")))
 
     return into_store(first_arrivals(fingerprinted_reviews(feed), ["received_at", "app_id"]), location, update)
 
@@ -76,7 +68,7 @@ def count_by_day_received(feed: DataFrame, location: str) -> DataStreamWriter:
 def trending_games(store: TableStore, entries: DataFrame, days: int = 7, places: int = 5) -> DataFrame:
     """The games with most arrivals, ties included, in each window of ``days`` that starts at a UTC midnight."""
     window_start = F.expr(f"explode(transform(sequence(0, {days - 1}), back -> date_sub(day, back)))")
-    windows = store.read(DAILY_ARRIVALS).withColumn("window_start", window_start)
+    windows = DAILY_ARRIVALS.read(store).withColumn("window_start", window_start)
     totals = windows.groupBy("window_start", "app_id").agg(F.sum("reviews").alias("reviews"))
     leaders = top_per_group(totals, ["window_start"], [F.desc("reviews")], places, with_ties=True)
     named = leaders.join(entries, "app_id", "left")

@@ -11,7 +11,8 @@ from tests.rows import csv_records, game, review, write_csv
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_load_files_with_an_index_column_and_other_extras(spark, tmp_path, capsys):
+@pytest.mark.parametrize("option", ["--review-header={}", "--like-first-file"])
+def test_load_files_with_an_index_column_and_other_extras(spark, tmp_path, capsys, option):
     names = ["", "App Name", "review", *(name for name in REVIEW_FIELDS if name != "review_text")]
     rows = [review(0) | {"": index, "App Name": "Alpha", "review": text} for index, text in enumerate(["a", "a", ""])]
     write_csv(tmp_path / "reviews.csv", [*csv_records(names, rows), "cut short for the test"])
@@ -19,11 +20,12 @@ def test_load_files_with_an_index_column_and_other_extras(spark, tmp_path, capsy
     warehouse = f"{tmp_path}/warehouse"
     inputs = [f"--reviews={tmp_path}/reviews.csv", f"--catalog={tmp_path}/games.csv"]
 
-    main(["load-csv", *inputs, f"--warehouse={warehouse}", f"--review-header={','.join(names)}"])
+    main(["load-csv", *inputs, f"--warehouse={warehouse}", option.format(",".join(names))])
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|fact_review|2|" in printed and "|reviews|field_count|NULL|1|" in printed
-    assert rows_of(TableStore(spark, f"{warehouse}/staging").read("reviews_refused"), "reason") == [("field_count",)]
+    staged = TableStore(spark, f"{warehouse}/staging").read("reviews")
+    assert rows_of(staged.where("set_aside"), "reason") == [("field_count",)]
     main(["sql", f"--store={warehouse}", "--statement=SELECT name FROM dim_game"])
     assert "Alpha" in capsys.readouterr().out
 

@@ -64,6 +64,21 @@ def test_a_quote_that_is_never_closed_costs_one_record(spark, tmp_path):
     assert rows_of(refused(judged), "reason", "raw_text") == [("field_count", '4,"cut short')]
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_quote_that_is_never_closed_does_not_swallow_later_splits(spark, tmp_path):
+    write_csv(tmp_path / "rows.csv", ["a,b,c", '4,"cut short', *["7,8,9"] * 2000])
+    judged = open_csv_export(spark, str(tmp_path), TEXT_FIELDS).judged_records(numbered=True)
+    assert rows_of(accepted(judged), "row_no") == [(row_no,) for row_no in range(1, 2001)]
+
+
+def test_a_time_beyond_any_calendar_is_set_aside(spark, tmp_path):
+    fields = {"timestamp_created": "bigint", "author_last_played": "double"}
+    write_csv(tmp_path / "rows.csv", [",".join(fields), "1,2.5", f"{-(2**63)},1", "1,1e300"])
+    judged = open_csv_export(spark, str(tmp_path), fields).judged_records()
+    assert rows_of(accepted(judged)) == [(1, 2.5)]
+    assert rows_of(refused(judged), "bad_column") == [("author_last_played",), ("timestamp_created",)]
+
+
 def test_restored_volumes_hold_the_archive_in_order(spark, tmp_path):
     rows = random_rows(400)
     parts = {-20: rows[:5], -3: rows[5:300], 9: [], 10: rows[300:]}

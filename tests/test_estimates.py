@@ -7,16 +7,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmart.plans.analytics import estimates
+from reviewmart.plans.analytics import estimates, queries
 from reviewmart.plans.inputs import Inputs
 from tests.comparing import rows_of
 from tests.rows import moment
 
 
-@pytest.fixture(scope="module", params=["awkward", "many"])
-def inputs(request, spark, awkward_data):
-    if request.param == "awkward":
-        data = Inputs(spark, awkward_data)
+@pytest.fixture(scope="module", params=["awkward_data", "sample_data", None], ids=["awkward", "sample", "many"])
+def data_dir(request):
+    return request.param and request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def estimate(spark, data_dir):
+    """The rows of a query on the data folder, or of the job underneath it on the generated rows."""
+    return lambda query, job: query(spark, data_dir) if data_dir else job()
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, data_dir):
+    if data_dir:
+        data = Inputs(spark, data_dir)
         return data.reviews, data.entries
     reviews = spark.range(200_000, numPartitions=8).selectExpr(
         "id AS row_no",
@@ -39,24 +50,25 @@ def facts(inputs):
     return [(game, moment(time).year, author, minutes, subgenres.get(game, ())) for game, time, author, minutes in rows]
 
 
-def test_distinct_authors(inputs, facts, tmp_path):
+def test_distinct_authors(estimate, inputs, facts, tmp_path):
     exact = defaultdict(set)
     for game, year, author, _, _ in facts:
         for group in ((game, year), (game, None), (None, year), (None, None)):
             exact[group].add(author)
     sketches = estimates.store_author_sketches(inputs[0], str(tmp_path)).read(estimates.AUTHOR_SKETCHES)
-    found = {(game, year): authors for game, year, authors in estimates.distinct_authors(sketches).collect()}
+    rows = estimate(queries.approx_distinct_authors, lambda: estimates.distinct_authors(sketches))
+    found = {(game, year): authors for game, year, authors in rows.collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[group] - len(authors)) <= max(2, 0.05 * len(authors)) for group, authors in exact.items())
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
 
 
-def test_playtime_quantiles(inputs, facts):
+def test_playtime_quantiles(estimate, inputs, facts):
     playtimes = defaultdict(list)
     for *_, minutes, subgenres in facts:
         for subgenre in subgenres:
             playtimes[subgenre].append(minutes)
-    found = rows_of(estimates.playtime_quantiles(*inputs))
+    found = rows_of(estimate(queries.approx_playtime_quantiles, lambda: estimates.playtime_quantiles(*inputs)))
     assert [row[:2] for row in found] == sorted((subgenre, len(values)) for subgenre, values in playtimes.items())
     for subgenre, _, *quantiles in found:
         values = np.array(playtimes[subgenre])
@@ -65,12 +77,12 @@ def test_playtime_quantiles(inputs, facts):
             assert (values < value).mean() - 0.002 <= share <= (values <= value).mean() + 0.002
 
 
-def test_heavy_games(inputs, facts):
+def test_heavy_games(estimate, inputs, facts):
     years, games = defaultdict(int), defaultdict(int)
     for game, year, *_ in facts:
         years[year] += 1
         games[year, game] += 1
-    found = estimates.heavy_games(inputs[0]).collect()
+    found = estimate(queries.approx_heavy_games, lambda: estimates.heavy_games(inputs[0])).collect()
     assert {key for key, reviews in games.items() if 100 * reviews >= years[key[0]]} <= {row[:2] for row in found}
     for year, game, reviews, year_reviews in found:
         assert year_reviews == years[year]
@@ -78,12 +90,12 @@ def test_heavy_games(inputs, facts):
         assert abs(reviews - games[year, game]) <= 0.002 * year_reviews
 
 
-def test_genre_audience_overlap(inputs, facts):
+def test_genre_audience_overlap(estimate, inputs, facts):
     audience = defaultdict(set)
     for _, _, author, _, subgenres in facts:
         for subgenre in subgenres:
             audience[subgenre].add(author)
-    found = rows_of(estimates.genre_audience_overlap(*inputs))
+    found = rows_of(estimate(queries.approx_genre_audience_overlap, lambda: estimates.genre_audience_overlap(*inputs)))
     assert [row[:2] for row in found] == list(combinations(sorted(audience), 2))
     for first, second, either, shared in found:
         union, common = len(audience[first] | audience[second]), len(audience[first] & audience[second])

@@ -10,29 +10,34 @@ from tests.comparing import rows_of
 
 REVIEWS, CATALOG = ("raw_reviews", "review_feed"), ("raw_catalog", "catalog_feed")
 
+MERGED = {table.name: table for table in (current.CURRENT_REVIEWS, current.CURRENT_GAMES, summary.MONTHLY_TOTALS)}
 JOBS = {
-    current.CURRENT_REVIEWS: (current.store_current_reviews, current.upsert_reviews, REVIEWS),
-    current.CURRENT_GAMES: (current.store_current_games, current.upsert_games, CATALOG),
-    summary.MONTHLY_TOTALS: (summary.build_summary, summary.refresh_summary, REVIEWS),
+    "current_review": (current.store_current_reviews, current.upsert_reviews, REVIEWS),
+    "current_game": (current.store_current_games, current.upsert_games, CATALOG),
+    "monthly_total": (summary.build_summary, summary.refresh_summary, REVIEWS),
     "dim_author": (staging.register_authors, staging.register_authors, REVIEWS),
 }
 
 
+def contents(store: TableStore, table: str) -> list[tuple]:
+    return rows_of(MERGED[table].read(store) if table in MERGED else store.read(table))
+
+
 @pytest.mark.parametrize("table", JOBS)
 def test_parts_of_a_feed_with_a_stop_and_a_repeat_equal_the_whole(spark, awkward_data, tmp_path, stop_once, table):
     begin, apply, inputs = JOBS[table]
     export, feed = (getattr(Inputs(spark, awkward_data), name) for name in inputs)
     at_once, in_parts = f"{tmp_path}/at_once", f"{tmp_path}/in_parts"
     begin(export, at_once)
-    expected = rows_of(apply(feed, at_once).read(table))
-    earlier = rows_of(begin(export, in_parts).read(table))
+    expected = contents(apply(feed, at_once), table)
+    earlier = contents(begin(export, in_parts), table)
     first, second = cut_into_deliveries(feed, 2)
 
     stop_once("commit")
     with pytest.raises(InterruptedError):
         apply(first, in_parts)
-    assert rows_of(TableStore(spark, in_parts).read(table)) == earlier != expected
+    assert contents(TableStore(spark, in_parts), table) == earlier != expected
 
     for delivery in (first, second, feed):
         apply(delivery, in_parts)
-    assert rows_of(TableStore(spark, in_parts).read(table)) == expected
+    assert contents(TableStore(spark, in_parts), table) == expected

@@ -84,16 +84,23 @@ def test_salted_lookups_equal_plain_joins(stored, draw, how):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-@pytest.mark.parametrize("filter_words", [2, 2**20], ids=["crowded filter", "roomy filter"])
-def test_membership_is_exact_whatever_the_filter_lets_pass(stored, monkeypatch, filter_words):
-    monkeypatch.setattr(membership, "_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("most_ranges", [1, 7, 200])
+def test_membership_is_exact_whatever_the_ranges_let_pass(stored, monkeypatch, most_ranges):
+    monkeypatch.setattr(membership, "MOST_RANGES", most_ranges)
     history = stored([(key, -key) for key in range(300)], "key bigint, value int")
     delivery = stored([(key,) for key in range(0, 400, 4)], "key int")
     assert rows_of(membership.matching(history, delivery, ["key"])) == [(key, -key) for key in range(0, 300, 4)]
-    assert rows_of(membership.not_matching(history, delivery, ["key"])) == [(n, -n) for n in range(300) if n % 4]
+    assert membership.matching(history, delivery.where("key < 0"), ["key"]).isEmpty()
     assert rows_of(membership.unseen(delivery, history, ["key"])) == [(key,) for key in range(300, 400, 4)]
 
 
+def test_covering_ranges_leave_out_the_widest_gaps(stored, monkeypatch):
+    monkeypatch.setattr(membership, "MOST_RANGES", 3)
+    rows = stored([(position,) for position in [*POSITIONS, None]], "key bigint")
+    ends = [(-(2**63), -(2**63) + 79), (-40, 2**40 + 39), (2**63 - 80, 2**63 - 1)]
+    assert membership.covering_ranges(rows, "key") == ends
+
+
 def test_percentiles_equal_numpy(stored, draw):
     groups = {1: [draw.lognormvariate(3, 3) * draw.choice([1, 1, -1, 0]) for _ in range(501)], 2: [4.0], 3: [1.0, 2.0]}
     rows = stored([(key, value) for key, values in groups.items() for value in values], "key int, value double")
@@ -102,10 +109,13 @@ def test_percentiles_equal_numpy(stored, draw):
     assert_same_rows(exact_percentiles(rows, "key", "value", shares).collect(), expected)
 
 
-@pytest.mark.parametrize(("giants", "min_shared"), [(0, 2), (1, 1), (1, 2), (4, 2), (70, 3)])
-def test_top_partners_are_exact_whatever_the_basket_sizes(stored, draw, giants, min_shared):
+@pytest.mark.parametrize(
+    ("giants", "min_shared", "items"), [(0, 2, 60), (1, 1, 60), (1, 2, 60), (4, 2, 60), (70, 3, 60), (70, 2, 900)]
+)
+def test_top_partners_are_exact_whatever_the_basket_sizes(stored, draw, giants, min_shared, items):
     sizes = [*(draw.randint(30, 60) for _ in range(giants)), *(draw.randint(1, 6) for _ in range(80))]
-    baskets = [draw.sample(range(-5, 55), size) for size in sizes]
+    baskets = [draw.sample(range(-5, items - 5), size) for size in sizes]
+    baskets += baskets[-10:]
     contents = stored([(n, item) for n, items in enumerate(baskets) for item in items], "basket bigint, item bigint")
 
     partners = defaultdict(list)
@@ -131,7 +141,10 @@ def test_communities_of_a_ring_of_cliques(stored):
     cliques = [list(range(start, start + 7)) for start in range(0, 42, 7)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)]
     edges += [(clique[0], (clique[0] + 8) % 42) for clique in cliques]
-    labels = modularity_communities(stored([(*edge, 1) for edge in edges], "source int, target int, weight int"))
+    graph = stored([(*edge, 1) for edge in edges], "source int, target int, weight int")
+    with pytest.raises(NotConverged):
+        modularity_communities(graph, max_sweeps=1)
+    labels = modularity_communities(graph)
     assert sorted(sorted(nodes) for _, nodes in labels.groupBy("label").agg(F.collect_set("node")).collect()) == cliques
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.keys import Members, assign_ids
+from reviewmart.operators.ordered import quantile_blocks
 from reviewmart.operators.quantiles import ranked_values
 from reviewmart.registry import QUERIES
 from reviewmart.session import temporary_settings
@@ -73,6 +74,15 @@ def test_a_report_on_one_game_leaves_the_others_out_before_the_shuffle(final_pla
     assert plan.index("LeftSemi") > re.search(r"Exchange .*review_text_digest", plan).start()
 
 
+@pytest.mark.parametrize("name", ["game_monthly_reviews", "game_recommendation"])
+def test_a_report_on_one_year_asks_the_scan_for_that_year(spark, final_plan, name):
+    in_full = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+    with temporary_settings(spark, in_full):
+        pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", final_plan(name)))
+    assert "GreaterThanOrEqual(timestamp_created,1577836800)" in pushed
+    assert "LessThan(timestamp_created,1609459200)" in pushed
+
+
 def test_rankings_are_cut_in_each_task_before_the_shuffle(final_plan):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan("top_helpful_reviews"))
 
@@ -86,8 +96,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, fullest_
     assert fullest_partition(lambda: ranked_values(rows, "key", "value")) < 0.1
 
 
-def test_ids_are_not_assigned_in_one_task(spark, fullest_partition):
-    members = Members(spark.range(2_000_000).selectExpr("id AS row_no", "id AS key"), ["key"])
+@pytest.mark.parametrize("row_no", ["id", "shiftleft(1L, 50) + id * 100003", "id * id * id"])
+def test_ids_are_not_assigned_in_one_task_however_sparse_the_rows(spark, fullest_partition, row_no):
+    members = Members(spark.range(2_000_000).selectExpr(f"{row_no} AS row_no", "id AS key"), ["key"])
+    sizes = [size for _, size in members.rows.groupBy(*quantile_blocks(members.rows, "row_no")).count().collect()]
+    assert len(sizes) <= 32 and max(sizes) < 0.05 * sum(sizes)
     assert fullest_partition(lambda: assign_ids(members).where("id > 0")) < 0.2
 
 

@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from reviewmart.operators.merging import add_totals
+from reviewmart.operators import merging
+from reviewmart.operators.merging import MergedTable
 from reviewmart.schemas import SchemaError
 from reviewmart.session import concurrently
+from reviewmart.sources.publishing import publishing
 from reviewmart.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_all, scratch_scope, shared_folder
-from reviewmart.sources.store import TableStore
+from reviewmart.sources.store import Layout, TableStore
 from tests.comparing import rows_of
 
 
@@ -52,14 +54,43 @@ def test_appends_match_columns_by_name_and_refuse_another_type(spark, reopen):
         store.append("t", spark.sql("SELECT 'text' AS a"))
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, reopen):
-    store, schema = reopen(), "year int, key string, total bigint"
-    first = spark.createDataFrame([(2019, "a", 1), (2020, "a", 1), (2020, "b", 1)], schema)
-    add_totals(store, "t", first, ["year", "key"], partition_by="year")
-    before = store.folders("t")
-    add_totals(store, "t", spark.createDataFrame([(2020, "a", 5), (2021, "c", 2)], schema), ["year", "key"], "year")
-    assert rows_of(store.read("t")) == [(2019, "a", 1), (2020, "a", 6), (2020, "b", 1), (2021, "c", 2)]
-    assert [Path(folder).name for folder in store.folders("t") if folder in before] == ["year=2019"]
+def test_a_merge_rewrites_nothing_until_the_changes_are_worth_folding_in(spark, reopen, monkeypatch):
+    store, table, schema = reopen(), MergedTable("t", ["year", "key"]), "year int, key string, total bigint"
+    table.merge(store, spark.createDataFrame([(2019, "a", 1), (2020, "a", 1), (2020, "b", 1)], schema))
+    before, changes = store.folders("t_base"), spark.createDataFrame([(2020, "a", 5), (2021, "c", 2)], schema)
+    table.merge(store, changes)
+    assert rows_of(table.read(store)) == [(2019, "a", 1), (2020, "a", 6), (2020, "b", 1), (2021, "c", 2)]
+    assert store.folders("t_base") == before and store.read("t_changes").count() == 2
+
+    monkeypatch.setattr(merging, "LEAST_FOLD_BYTES", 0)
+    table.merge(store, changes)
+    assert store.tables() == ["t_base"]
+    assert rows_of(table.read(store)) == [(2019, "a", 1), (2020, "a", 11), (2020, "b", 1), (2021, "c", 4)]
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout("odd", ["id"])], ids=["plain", "partitioned"])
+def test_rows_keep_their_version_through_compactions(spark, reopen, layout):
+    store, versions = reopen(), []
+    for start in range(4):
+        versions.append(store.version)
+        store.append("t", spark.range(start, start + 1).selectExpr("id", "id % 2 AS odd"), layout)
+        store.commit()
+        store.compact()
+        store.commit()
+    assert len(store.folders("t")) <= 2
+    assert [store.read("t", since=version).count() for version in [*versions, store.version]] == [4, 3, 2, 1, 0]
+
+
+def test_a_failed_publication_changes_nothing_and_foreign_folders_are_left_alone(spark, tmp_path):
+    with publishing(spark, str(tmp_path), "result") as folder:
+        spark.range(1).write.parquet(folder)
+    with pytest.raises(InterruptedError), publishing(spark, str(tmp_path), "result") as folder:
+        spark.range(5).write.parquet(folder)
+        raise InterruptedError
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(FileExistsError), publishing(spark, str(tmp_path), "mine"):
+        pass
 
 
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, reopen):

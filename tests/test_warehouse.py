@@ -1,20 +1,27 @@
 """Building, extending and publishing the warehouse, also when a job stops midway or runs twice."""
 
-from pathlib import Path
+import json
+from datetime import datetime
+from types import SimpleNamespace
 
+import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from reviewmart.operators.sampling import sample_rows
 from reviewmart.plans.inputs import Inputs
-from reviewmart.plans.load.build import append_reviews, build_warehouse
+from reviewmart.plans.load.build import append_reviews, build_warehouse, ensure_warehouse
 from reviewmart.plans.load.cleaning import clean_reviews
 from reviewmart.plans.load.warehouse import IntegrityError, Warehouse
 from reviewmart.plans.maintenance.backfill import backfill_late_games
-from reviewmart.plans.reports.publish import EXTRACT, publish_extract, publish_reports
+from reviewmart.plans.reports.publish import EXTRACT, REPORTS, publish_extract, publish_reports
 from reviewmart.plans.reports.queries import FEATURED_GAME, FEATURED_YEAR
+from reviewmart.plans.reports.reports import reviews_by_acquisition
+from reviewmart.registry import QUERIES
 from reviewmart.schemas import WAREHOUSE_TABLES, SchemaError
+from reviewmart.session import temporary_settings
 from reviewmart.sources.deliveries import cut_into_deliveries
-from reviewmart.sources.store import TableStore
 from tests.comparing import assert_matches_plain_sql, rows_of
 from tests.rows import frame, game, review
 
@@ -69,7 +76,7 @@ def test_deliveries_add_up_to_one_load_despite_a_stop_and_a_repeat(spark, data,
     for delivery in (second, third, second):
         extended = append_reviews(delivery, str(tmp_path))
     assert contents(spark, tmp_path) == contents(spark, location)
-    assert all(extended.folders(table)[:1] == first_load.folders(table) for table in WAREHOUSE_TABLES)
+    assert all(set(extended.folders(table)) >= set(first_load.folders(table)) for table in WAREHOUSE_TABLES)
 
 
 def test_a_delivery_may_not_reuse_a_row_no(spark, location):
@@ -93,6 +100,33 @@ def test_tables_are_readable_by_name(spark, location):
     assert joined.count() == spark.table("fact_review").count() > 0
 
 
+def test_another_session_finds_the_tables_in_the_catalog(spark, location, tmp_path):
+    ensure_warehouse(frame(spark, "game_catalog", []), str(tmp_path))
+    for stored_at in (str(tmp_path), location):
+        Warehouse(spark, stored_at).name_in_catalog("mart")
+        named = {table: spark.newSession().table(f"mart.{table}") for table in WAREHOUSE_TABLES}
+        assert {table: dict(rows.dtypes) for table, rows in named.items()} == WAREHOUSE_TABLES
+        assert {table: rows_of(rows) for table, rows in named.items()} == contents(spark, stored_at)
+
+
+def test_the_preview_shows_ten_real_rows_of_each_table(spark, awkward_data, location):
+    preview = QUERIES["warehouse_preview"](spark, awkward_data).collect()
+    for table, rows in contents(spark, location).items():
+        drawn, by_id = [row for row in preview if row.table_name == table], {row[0]: row for row in rows}
+        assert sorted(row.draw_no for row in drawn) == list(range(1, min(10, len(rows)) + 1))
+        assert len({row.row_id for row in drawn}) == len(drawn) and {row.table_rows for row in drawn} == {len(rows)}
+        for row in drawn:
+            spelled = [f"{value:%FT%T.%f}" if isinstance(value, datetime) else value for value in by_id[row.row_id]]
+            assert json.loads(row.row_json) == dict(zip(WAREHOUSE_TABLES[table], spelled))
+
+
+def test_the_review_sample_shows_ten_raw_rows(spark, data, awkward_data):
+    drawn = QUERIES["review_sample"](spark, awkward_data)
+    assert rows_of(drawn, "draw_no") == [(draw_no,) for draw_no in range(1, 11)]
+    assert drawn.drop("draw_no").exceptAll(data.raw_reviews).isEmpty()
+    assert rows_of(drawn, "row_no") == rows_of(sample_rows(data.raw_reviews.select("row_no"), "row_no"), "row_no")
+
+
 def test_a_backfill_changes_no_id_and_happens_once(spark, tmp_path):
     reviews = [review(0, app_id=20, received_for_free=True), review(1, app_id=10), review(2, app_id=30)]
     catalog = frame(spark, "game_catalog", [game(0, 10, name="Unknown")])
@@ -115,21 +149,33 @@ def test_a_backfill_changes_no_id_and_happens_once(spark, tmp_path):
 def test_published_reports_match_plain_sql_and_replace_earlier_ones(spark, awkward_data, location, tmp_path):
     warehouse = Warehouse(spark, location)
     earlier = publish_reports(warehouse, str(tmp_path), "No Such Game", FEATURED_YEAR)
-    last_report = earlier.read(earlier.tables()[-1])
+    last_report = earlier[max(earlier)]
     assert last_report.isEmpty() and len(last_report.columns) == 4
 
     publish_reports(warehouse, str(tmp_path), FEATURED_GAME, FEATURED_YEAR)
 
-    results = TableStore(spark, str(tmp_path))
-    assert len(results.tables()) == 11
-    for report in results.tables():
-        assert_matches_plain_sql(spark.read.parquet(*results.folders(report)), awkward_data, report.partition("_")[2])
-
-
-def test_the_extract_has_a_folder_per_year_and_replaces_an_earlier_one(spark, location, tmp_path):
-    warehouse = Warehouse(spark, location)
-    publish_extract(warehouse, str(tmp_path))
-    results = publish_extract(warehouse, str(tmp_path))
-    years = rows_of(warehouse.read("dim_date").select("year").distinct())
-    assert [Path(folder).name for folder in results.folders(EXTRACT)] == [f"year={year}" for (year,) in years]
-    assert results.read(EXTRACT).count() == warehouse.read("fact_review").count()
+    folders = list((tmp_path / REPORTS).glob("q*"))
+    assert len(folders) == 11
+    for folder in folders:
+        assert_matches_plain_sql(spark.read.parquet(str(folder)), awkward_data, folder.name.partition("_")[2])
+
+
+def test_any_reader_finds_only_the_latest_extract_in_a_folder_per_year(spark, location, tmp_path):
+    reviews = frame(spark, "game_reviews", [review(0, timestamp_created=10**9)])
+    catalog = frame(spark, "game_catalog", [])
+    for warehouse in (build_warehouse(reviews, catalog, f"{tmp_path}/other"), Warehouse(spark, location)):
+        publish_extract(warehouse, str(tmp_path))
+        years = rows_of(warehouse.read("dim_date").select("year").distinct())
+        assert sorted(folder.name for folder in tmp_path.glob(f"{EXTRACT}/y*")) == [f"year={year}" for (year,) in years]
+        published = duckdb.sql(f"SELECT review_id FROM '{tmp_path}/{EXTRACT}/**/*.parquet' ORDER BY 1").fetchall()
+        assert published == rows_of(warehouse.read("fact_review"), "review_id")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_paired_counts_beyond_64_bits_fail_or_come_wide(spark, ansi):
+    games = spark.sql("SELECT 1L AS id, 'Huge' AS name, 4000000000 AS reviews, 3000000000 AS purchased, 1L AS free")
+    totals = SimpleNamespace(matched_games=lambda: games)
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert rows_of(reviews_by_acquisition(totals, wide=True)) == [(1, "Huge", 12 * 10**18, 4 * 10**9)]
+        with pytest.raises(SparkRuntimeException, match="does not fit a bigint"):
+            reviews_by_acquisition(totals).collect()
