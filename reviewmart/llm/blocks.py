@@ -7,7 +7,7 @@ With far more buckets than a block has questions, this comes down to a row per q
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from reviewmart.llm.spans import flatten, run_heads, split
-from reviewmart.llm.tasks import BATCH_ROWS, bounded_slices, map_batches, store_and_release
+from reviewmart.llm.tasks import BATCH_ROWS, bounded_slices, map_batches, plain_names, store_and_release
 from reviewmart.sources.scratch import materialize_measuring
 
+Visitor = Callable[[int, pa.Table, pa.Table], pa.Table]
+
 # These bound the memory of a task and affect no result.
 BLOCK_BYTES = 3 << 20
 KEYS_PER_BUCKET = 1 << 20
@@ -31,13 +33,15 @@ _STEPS_PER_DOUBLING = 6
 
 
 class Blocks:
-    """Rows with a ``text`` column, written once to the shared folder.
+    """Rows with ``doc_id`` and ``text``, written once to the shared folder.
 
     A ``block_id`` is a multiple of :data:`BATCH_ROWS`; adding a row's place in the block gives it a unique id.
     """
 
     def __init__(self, docs: DataFrame):
-        self.schema = docs.schema
+        self._names = docs.columns
+        docs = docs.toDF(*plain_names(docs, "doc_id", "text"))
+        self._fields = docs.schema.fields
         packed = map_batches(docs, partial(_pack, BLOCK_BYTES), "block_id long, text_bytes long, content binary")
         self._stored, totals = materialize_measuring(packed, text_bytes=F.sum("text_bytes"))
         self.text_bytes = totals["text_bytes"] or 0
@@ -64,9 +68,7 @@ class Blocks:
         schema = "block_id long, bucket long, reply binary, repeated long"
         return store_and_release(questions.groupBy("bucket").applyInArrow(_add_up, schema))
 
-    def visit(
-        self, mail: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
+    def visit(self, mail: DataFrame, function: Visitor, schema: StructType | str) -> DataFrame:
         """Call ``function`` with each block's id, its rows, and the rows of ``mail`` that have its ``block_id``."""
 
         def open_block(block: pa.Table, delivered: pa.Table) -> pa.Table:
@@ -74,13 +76,19 @@ class Blocks:
 
         return self._stored.groupBy("block_id").cogroup(mail.groupBy("block_id")).applyInArrow(open_block, schema)
 
+    def rewrite(self, mail: DataFrame, function: Visitor, added: Sequence[StructField] = ()) -> DataFrame:
+        """:meth:`visit` with a function that returns rows of the block, with any columns ``added`` at their end."""
+        rows = self.visit(mail, function, StructType([*self._fields, *added]))
+        return rows.toDF(*self._names, *(field.name for field in added))
+
     def without(self, row_ids: DataFrame) -> DataFrame:
         """The rows as they were given, less those with a ``row_id`` listed."""
 
         def drop(block_id: int, rows: pa.Table, listed: pa.Table) -> pa.Table:
             return rows.filter(~np.isin(block_id + np.arange(len(rows)), listed["row_id"].to_numpy()))
 
-        return self.visit(row_ids.selectExpr("row_id", f"row_id - row_id % {BATCH_ROWS} AS block_id"), drop, self.schema)
+        mail = row_ids.selectExpr("row_id", f"row_id - row_id % {BATCH_ROWS} AS block_id")
+        return self.rewrite(mail, drop)
 
 
 def frequencies_of(replies: pa.Table) -> np.ndarray:

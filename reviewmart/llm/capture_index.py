@@ -23,6 +23,7 @@ from reviewmart.llm.warc_records import url_key
 CAPTURE_SCHEMA = "url_key string, timestamp string, filename string, offset long, length long"
 BLOCK_LINES = 3000
 
+_SHARD_SCHEMA = "first string, last string, shard string"
 _LOCATION = ("filename", "offset", "length")
 # Keys are printable ASCII. In a line, a space follows the key; these sort after that space and after any key.
 _AFTER_KEY, _AFTER_PREFIX = "!", "\x7f"
@@ -32,7 +33,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     """Index stored captures. The captures of a very common key spread over as many shards as they fill."""
     order = ["url_key", "timestamp", "filename", "offset"]
     in_order = captures.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = map_records(in_order, partial(_write_shard, folder, block_lines), "first string, last string, shard string")
+    shards = map_records(in_order, partial(_write_shard, folder, block_lines), _SHARD_SCHEMA)
     shards.write.parquet(f"{folder}/shards")
 
 

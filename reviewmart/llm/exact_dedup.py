@@ -12,7 +12,7 @@ Of equal texts exactly one row stays: the smallest id, null ids last, then the f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tasks import store_and_release
+from reviewmart.llm.tasks import plain_names, store_and_release
 from reviewmart.operators.joins import lookup
 from reviewmart.session import temporary_settings
 from reviewmart.sources.folders import Folder
@@ -110,8 +110,9 @@ class Deduplicator:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that stay of any DataFrame, with all their columns. It is first written out for the stream to read."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "arrivals")
-    names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
-    docs.toDF(*names).withColumn("doc_id", F.col(names[docs.columns.index("doc_id")]).cast("long")).write.parquet(folder)
+    names = plain_names(docs, "text")
+    doc_id = F.col(names[docs.columns.index("doc_id")]).cast("long")
+    docs.toDF(*names).withColumn("doc_id", doc_id).write.parquet(folder)
     decisions = Deduplicator(spark, folder, scratch_path(spark, "state")).decisions()
     dropped = materialize(decisions.where("NOT kept").select("file", "row"))
     landed = spark.read.parquet(folder).select(*names, *_locator())

@@ -51,7 +51,7 @@ class NearDuplicates:
         self._linked = linked.join(classes, "label").select("row_id", "first", "members")
 
     def classes(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, the smallest id in its class as ``component_id``, and ``component_size``."""
+        """Per row: ``doc_id``, ``n_shingles``, its class's smallest id as ``component_id``, and ``component_size``."""
         return self._sets.join(self._linked, "row_id", "left").selectExpr(
             "doc_id",
             "size AS n_shingles",
@@ -118,10 +118,12 @@ class _PrefixJoin:
         summaries = store_and_release(indexed.groupBy("shingle", "other_label").agg(*extremes))
         pairs = (
             probing.join(summaries, "shingle")
-            .where("(label != other_label OR label < 0) AND least_size <= least(size, partner) AND size <= largest_partner")
+            .where("label != other_label OR label < 0")
+            .where("least_size <= least(size, partner) AND size <= largest_partner")
             .join(indexed, ["shingle", "other_label"])
             .where("other_size <= partner AND size <= other_partner")
-            .where("other_size < size OR other_size = size AND (other_group < group OR other_group = group AND members > 1)")
+            .where("other_size < size OR other_size = size AND other_group <= group")
+            .where("other_group != group OR members > 1")
         )
         return store_and_release(pairs.select("group", "other_group").distinct())
 
@@ -140,7 +142,7 @@ class _PrefixJoin:
                 F.count("*").alias("members"), F.min(candidate).alias("candidate")
             )
             postings = self._postings(store_and_release(groups)).where("partner >= size")
-            crowds = postings.groupBy("shingle").agg(F.sum("members").alias("crowd"), F.min("candidate").alias("leader"))
+            crowds = postings.groupBy("shingle").agg(F.expr("sum(members) AS crowd"), F.min("candidate").alias("best"))
             crowds = store_and_release(crowds.where(F.col("crowd") > CROWD))
             crowded, pairs = crowds.selectExpr("sum(crowd)", "sum(crowd / 2 * (crowd - 1))").first()
             if not crowded:
@@ -150,7 +152,7 @@ class _PrefixJoin:
                 if pairs <= CROWD * first_postings or fruitless == _MOST_FRUITLESS_PASSES:
                     return led
             first_postings, last_pairs = first_postings or crowded, pairs
-            leaders = postings.join(crowds, "shingle").groupBy("group").agg(F.min("leader")["row_id"].alias("target"))
+            leaders = postings.join(crowds, "shingle").groupBy("group").agg(F.min("best")["row_id"].alias("target"))
             trials = loose.selectExpr("group", "row_id AS source").join(store_and_release(leaders), "group")
             led = store_and_release(led.union(self._verified(trials)))
             loose = members.join(led.selectExpr("source AS row_id"), "row_id", "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.softmax import Ftrl, SparseRows, fit_temperature, log_softmax
 from reviewmart.llm.spans import run_heads
-from reviewmart.llm.tasks import bounded_slices, map_batches, store_and_release, with_computed_columns
+from reviewmart.llm.tasks import bounded_slices, map_batches, plain_names, store_and_release, with_computed_columns
 from reviewmart.llm.training import balanced_sample, class_sizes
 
 UNDETERMINED = "und"
@@ -91,10 +91,10 @@ class LanguageModel:
         return np.where(present, best, UNDETERMINED), chances.max(axis=1) * present
 
     def keep_identified(self, docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-        """The rows, unchanged, whose language is known with ``least_score``; all with a letter if nothing was learned."""
+        """The rows, unchanged, whose language has ``least_score``; all with a letter if nothing was learned."""
         if not self.languages:
             return docs.where(has_letter(F.col("text")))
-        names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
+        names = plain_names(docs, "text")
         judged = self.identify(docs.toDF(*names))
         accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
         return judged.where(accepted).select(*names).toDF(*docs.columns)
@@ -108,7 +108,8 @@ def has_letter(text: Column) -> Column:
 def _gram_counts(texts: pa.Array) -> SparseRows:
     """How often each feature occurs in each text. The padding gives every text some, and keeps texts apart."""
     gap = " " * (LONGEST_GRAM - 1)
-    padded = [f"{gap}{(text or b'').translate(_ONLY_LETTERS).decode(errors='replace').lower()} " for text in texts.tolist()]
+    letters = ((text or b"").translate(_ONLY_LETTERS).decode(errors="replace") for text in texts.tolist())
+    padded = [f"{gap}{text.lower()} " for text in letters]
     characters = np.frombuffer(("".join(padded) + gap).encode("utf-32-le"), np.uint32)
     # A batch has few enough rows for the row and the feature to share 32 bits, which sort fastest.
     row_keys = np.arange(len(padded), dtype=np.uint32) << FEATURE_BITS

@@ -153,5 +153,6 @@ def _with_positions(uses: DataFrame, knots: int, total_rates: Column) -> DataFra
     return (
         uses.withColumn("knot", F.expr(f"least(size(filter(demand, due -> due <= middle)) - 1, {knots - 2})"))
         .withColumn("share", F.coalesce(F.try_divide(2 * beyond, rate + root), F.lit(0.0)))
-        .select("doc", "key", "draw", "epoch", (_running_integral(total_rates, knots)[knot] + since_knot).alias("position"))
+        .withColumn("position", _running_integral(total_rates, knots)[knot] + since_knot)
+        .select("doc", "key", "draw", "epoch", "position")
     )

@@ -92,7 +92,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = uses.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
     docs, sources = (rows.withColumn("source", F.struct("source")) for rows in (docs, sources))
     planned = lookup(docs, sources, ["source"], spread_by="row_id", stored=True).join(uses, "row_id", "left")
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "first_position")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "first_position").fillna({"taken": 0})
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ FRAGMENTS_PER_SHARD = 60_000
 COMMON_ANCHOR = 30_000
 
 _ADDED = "n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
+_MESSAGE = "block_id long, bucket long, fragments long, content binary"
 _MOST_WINDOWS = 27
 _AT_ONCE = 60_000
 _NO_ID = np.iinfo(np.int64).max
@@ -51,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError("length must be from 8 to 1000 bytes")
     added = StructType.fromDDL(_ADDED)
     blocks = Blocks(docs.drop(*added.names))
-    counts = blocks.frequencies(lambda rows: _anchored_runs(*flatten(rows["text"]), length)[2], _windows(length) // 2 + 1)
+    bytes_per_anchor = _windows(length) // 2 + 1
+    counts = blocks.frequencies(lambda rows: _anchored_runs(*flatten(rows["text"]), length)[2], bytes_per_anchor)
     shards = max(1, math.ceil((counts.agg(F.sum("repeated")).first()[0] or 0) / FRAGMENTS_PER_SHARD))
     counts = counts.drop("repeated")
     fragments_of = partial(_Fragments, length=length, shards=shards, common=COMMON_ANCHOR)
@@ -64,11 +66,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         fragments = fragments_of(rows, mail.filter(~is_verdict))
         return _with_cuts(rows, fragments.covered_bytes(joined_replies(mail.filter(is_verdict)).view(np.uint32)))
 
-    questions = blocks.visit(counts, ask, "block_id long, bucket long, fragments long, content binary").groupBy("bucket")
+    questions = blocks.visit(counts, ask, _MESSAGE).groupBy("bucket")
     verdicts = questions.applyInArrow(lambda shard: _judge(shard, length), "block_id long, bucket long, reply binary")
     mail = store_and_release(verdicts).withColumn("is_verdict", F.lit(True))
     mail = mail.unionByName(counts.withColumn("is_verdict", F.lit(False)))
-    return blocks.visit(mail, cut, StructType([*blocks.schema, *added]))
+    return blocks.rewrite(mail, cut, added)
 
 
 class _Fragments:
@@ -166,7 +168,7 @@ def _judge(shard: pa.Table, length: int) -> pa.Table:
     for count, content in zip(shard["fragments"].to_pylist(), shard["content"].to_pylist()):
         content = decompress(content)
         parts.append((content[: 8 * count], content[8 * count : 10 * count], content[10 * count :]))
-    doc_ids, lengths, data = (np.frombuffer(b"".join(part), kind) for part, kind in zip(zip(*parts), ("i8", "u2", "u1")))
+    doc_ids, lengths, data = map(np.frombuffer, map(b"".join, zip(*parts)), (np.int64, np.uint16, np.uint8))
     encoded = split(data, offsets_of(lengths)).dictionary_encode()
     which, (text, offsets) = encoded.indices.to_numpy(), flatten(encoded.dictionary)
     owners, windows = _least_by_group(doc_ids, which, len(offsets) - 1), np.diff(offsets) - length + 1

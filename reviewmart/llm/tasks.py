@@ -37,6 +37,11 @@ def store_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def plain_names(rows: DataFrame, *needed: str) -> list[str]:
+    """Names by position for all columns but the needed ones, so that they can be carried along whatever they are."""
+    return [name if name in needed else f"column_{place}" for place, name in enumerate(rows.columns)]
+
+
 def bounded_slices(values: pa.Array, most_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut strings or lists into runs of at most ``most_bytes`` and :data:`BATCH_ROWS`. A longer one stands alone."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

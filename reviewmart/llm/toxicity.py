@@ -36,7 +36,9 @@ class Attack(NamedTuple):
     context: str
 
 
-def score_toxicity(docs: DataFrame, terms: Mapping[str, float] | None = None, grammar: Grammar | None = None) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, terms: Mapping[str, float] | None = None, grammar: Grammar | None = None
+) -> DataFrame:
     """Add the ``attacks`` that the grammar finds in each whole ``text``, and a ``score`` from 0 to 1.
 
     Each different word of attack counts once, in the clause where it scores highest. The text's score is the

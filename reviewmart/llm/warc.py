@@ -113,7 +113,8 @@ class _Writer:
             with files.create(name) as output:
                 output.write(self._file_description(name, date))
                 for page in chain([first], pages):
-                    place = {"filename": name, "offset": output.tell(), "length": output.write(self._record(page, date))}
+                    place = {"filename": name, "offset": output.tell()}
+                    place["length"] = output.write(self._record(page, date))
                     yield {"url_key": records.url_key(page["url"]), "timestamp": timestamp, **place}
                     if output.tell() >= self.file_bytes:
                         break
@@ -126,7 +127,8 @@ class _Writer:
             "WARC-Filename": name,
             "Content-Type": "application/warc-fields",
         }
-        return records.format_record(fields, b"software: reviewmart\r\nformat: WARC File Format 1.1\r\n", self.compression)
+        about = b"software: reviewmart\r\nformat: WARC File Format 1.1\r\n"
+        return records.format_record(fields, about, self.compression)
 
     def _record(self, page: dict, date: str) -> bytes:
         fields = {

@@ -55,7 +55,8 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 def http_head(payload_bytes: int) -> bytes:
     """The status line and headers of a successful response with a page of HTML."""
-    return _format_head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": payload_bytes})
+    fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": payload_bytes}
+    return _format_head("HTTP/1.1 200 OK", fields)
 
 
 def parse_message(message: bytes) -> tuple[str, dict[str, str], bytes]:

@@ -44,7 +44,8 @@ def test_state_lasts_across_batches_and_restarts_and_a_smaller_id_takes_over(lan
     assert reopen().catch_up().state().isEmpty()
     for number, rows in enumerate([ROWS[:14], ROWS[15:21]]):
         pq.write_table(arrow_docs(rows), landing / f"{number}.parquet")
-    assert reopen().catch_up(files_per_batch=1).state().where("keeper.id = 3").first().keeper.file.endswith("/1.parquet")
+    state = reopen().catch_up(files_per_batch=1).state()
+    assert state.where("keeper.id = 3").first().keeper.file.endswith("/1.parquet")
     pq.write_table(arrow_docs([ROWS[14], *ROWS[21:]]), landing / "2.parquet")
     assert_same_rows(rows_of(reopen().decisions(), *JUDGED), brute_force(ROWS))
 

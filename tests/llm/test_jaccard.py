@@ -43,7 +43,9 @@ def tangled_corpus(seed: int) -> list[tuple]:
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-@pytest.mark.parametrize(("width", "threshold", "crowd"), [(4, "0.85", 3), (5, "0.8", 10**6), (1, "0.5", 12), (3, "1", 12)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "crowd"), [(4, "0.85", 3), (5, "0.8", 10**6), (1, "0.5", 12), (3, "1", 12)]
+)
 def test_classes_equal_brute_force_with_and_without_leaders(spark, monkeypatch, width, threshold, crowd):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 9000)
@@ -57,7 +59,8 @@ def test_a_pair_exactly_at_the_threshold_links_and_the_end_of_a_long_text_counts
     def text(name: str, *spans: range) -> str:
         return " ".join(f"{name}{number}" for span in spans for number in span)
 
-    rows = [(1, text("a", range(100))), (2, text("a", range(85))), (3, text("b", range(100))), (4, text("b", range(84)))]
+    rows = [(1, text("a", range(100))), (2, text("a", range(85)))]
+    rows += [(3, text("b", range(100))), (4, text("b", range(84)))]
     rows += [(5, text("c", range(200_000))), (6, text("c", range(170_000), range(-1, 0)))]
     found = NearDuplicates(frame(spark, rows), words=1, threshold=0.85).classes()
     assert rows_of(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6)]

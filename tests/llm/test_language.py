@@ -36,7 +36,7 @@ def test_held_out_labels_never_reach_the_model(spark, sample_data, identified, t
 
 
 def test_odd_rows_and_a_long_text_whose_start_misleads(spark):
-    examples = [(f"{'abc cab ' * n}", "latin") for n in range(1, 9)] + [(f"{'где же ' * n}", "cyrillic") for n in range(1, 9)]
+    examples = [(text * n, lang) for text, lang in [("abc cab ", "latin"), ("где же ", "cyrillic")] for n in range(9)]
     model = LanguageModel.fit(frame(spark, [*examples * 2, (None, "x"), ("123", "y"), ("abc", None)], LABELLED))
     assert model.languages == ("cyrillic", "latin")
     texts = [*ODD_TEXTS, "ГДЕ", "abc cab " + "где же " * 200_000, "CAB!"]
@@ -67,6 +67,7 @@ def test_the_temperature_brings_confidence_down_to_accuracy(spark):
 
 
 def test_a_sample_is_bounded_per_class_and_keeps_a_small_class_whole(spark):
-    rows = spark.range(50_000).selectExpr("IF(id < 30, 'rare', 'common') AS label", "IF(id % 3 = 1 AND id > 30, 99, id) AS key")
+    columns = ["IF(id < 30, 'rare', 'common') AS label", "IF(id % 3 = 1 AND id > 30, 99, id) AS key"]
+    rows = spark.range(50_000).selectExpr(*columns)
     sampled = class_sizes(balanced_sample(rows, class_sizes(rows), "key", 500))
     assert sampled["rare"] == 30 and 400 < sampled["common"] <= 500

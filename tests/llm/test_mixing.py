@@ -19,7 +19,8 @@ def reshared(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict
     capped = {source: 0 for source in sizes if not weights.get(source)}
     while free := [source for source in sizes if source not in capped]:
         level = (budget * sum(sizes.values()) - sum(capped.values())) / sum(weights[source] for source in free)
-        over = {source: max_epochs * sizes[source] for source in free if level * weights[source] > max_epochs * sizes[source]}
+        supply = {source: max_epochs * sizes[source] for source in free}
+        over = {source: supply[source] for source in free if level * weights[source] > supply[source]}
         if not over:
             return capped | {source: level * weights[source] for source in free}
         capped |= over
@@ -73,7 +74,8 @@ def test_schedules_are_dealt_in_code_point_order_with_null_last(spark):
 @pytest.mark.parametrize("weights", [[[1.0]], [[1.0, -1.0]], [[1.0, None]], [None], [[1.0, 1.0], [1.0, 1.0]]])
 def test_faulty_schedules_are_refused(spark, weights):
     with pytest.raises(ValueError, match="schedule"):
-        mix(frame(spark, [], DOCS), frame(spark, [("a", knots) for knots in weights], SCHEDULES), budget=1, max_epochs=1)
+        schedules = frame(spark, [("a", knots) for knots in weights], SCHEDULES)
+        mix(frame(spark, [], DOCS), schedules, budget=1, max_epochs=1)
 
 
 def test_the_standard_mix_of_the_sample(spark, sample_data, sample_docs):

@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, frame
 UNIGRAM, BPE = 1, 2
 
 
-def model_file(scores: dict[str, float], algorithm: int, squeezes_spaces: bool = False, byte_fallback: bool = True) -> bytes:
+def model_file(scores: dict, algorithm: int, squeezes_spaces: bool = False, byte_fallback: bool = True) -> bytes:
     """A made-up vocabulary in the format of a model file."""
 
     def nested(number: int, content: bytes) -> bytes:
@@ -24,7 +24,7 @@ def model_file(scores: dict[str, float], algorithm: int, squeezes_spaces: bool =
 
     entries = [("<unk>", 0, Kind.UNKNOWN), *((f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256))]
     entries += [(text, score, Kind.NORMAL) for text, score in scores.items()]
-    listed = [nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in entries]
+    listed = [nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 21, s, 24, kind)) for text, s, kind in entries]
     trainer, normaliser = bytes([24, algorithm, 152, 2, byte_fallback]), bytes([32, squeezes_spaces])
     return b"".join([*listed, nested(2, trainer), nested(3, normaliser)])
 
@@ -44,9 +44,10 @@ def both_searches(request, monkeypatch):
 @pytest.mark.usefixtures("both_searches")
 def test_random_runs_of_pieces_encode_like_the_library(model_path):
     draw, library = random.Random(8), SentencePieceProcessor(model_file=model_path)
-    parts = [library.id_to_piece(at) for at in range(259, 32_000)] + [" ", "  ", " " * 13, "\n", "\U0001f9ff", "=="] * 900
+    parts = library.id_to_piece(list(range(259, 32_000))) + [" ", "  ", " " * 13, "\n", "\U0001f9ff", "=="] * 900
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(1500)]
-    assert_encodes_like_the_library(library.serialized_model_proto(), texts + [c * n for c in " a=" for n in range(300)])
+    texts += [character * count for character in " a=" for count in range(300)]
+    assert_encodes_like_the_library(library.serialized_model_proto(), texts)
 
 
 @pytest.mark.usefixtures("both_searches")
@@ -55,8 +56,9 @@ def test_random_runs_of_pieces_encode_like_the_library(model_path):
 def test_small_vocabularies_of_both_kinds_encode_like_the_library(algorithm, squeezes_spaces):
     draw = random.Random(algorithm)
     vocabulary = {*"abé▁", *("".join(draw.sample("abé▁", draw.randint(2, 4))) for _ in range(40))}
-    model = model_file({text: -draw.randrange(1, 4096) / 256 for text in sorted(vocabulary)}, algorithm, squeezes_spaces)
-    assert_encodes_like_the_library(model, ["".join(draw.choices("aabbé  ж", k=draw.randint(0, 9))) for _ in range(600)])
+    scores = {text: -draw.randrange(1, 4096) / 256 for text in sorted(vocabulary)}
+    texts = ["".join(draw.choices("aabbé  ж", k=draw.randint(0, 9))) for _ in range(600)]
+    assert_encodes_like_the_library(model_file(scores, algorithm, squeezes_spaces), texts)
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():

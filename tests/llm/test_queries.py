@@ -9,7 +9,12 @@ from reviewmart.plain_sql import plain_sql
 from tests.comparing import assert_same_rows
 
 TABLES = ("documents", "embeddings", "pages", "labels")
-STATED = [queries.nearest_embeddings, queries.near_duplicate_classes, queries.exact_duplicate_groups, queries.archived_pages]
+STATED = [
+    queries.nearest_embeddings,
+    queries.near_duplicate_classes,
+    queries.exact_duplicate_groups,
+    queries.archived_pages,
+]
 OTHERS = [
     queries.toxicity_scores,
     queries.mixed_documents,

@@ -26,7 +26,8 @@ def brute_force(rows, length: int) -> list[tuple]:
             if earliest[text[at : at + length]] < rank:
                 gone[at : at + length] = b"x" * length
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
-        results.append((doc_id, len(text), len(text) - len(kept), [run.span() for run in re.finditer(b"x+", gone)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", gone)]
+        results.append((doc_id, len(text), len(text) - len(kept), spans, kept))
     return results
 
 
@@ -56,13 +57,14 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, common_anch
     texts = [" ".join(edited(draw, original, draw.randint(0, 12))) for _ in range(40)]
     texts += [" ".join([*words(draw, 5), line[draw.randrange(9) :], *words(draw, 5)]) for _ in range(40)]
     texts += ["".join(draw.choices("ab", [30, 1], k=draw.randrange(300))) for _ in range(30)]
-    texts += [unique, unique[-length:], unique[100 : 99 + length], unique[500:520], unique[520 : 500 + length], *ODD_TEXTS]
+    texts += [unique, unique[-length:], unique[100 : 99 + length], unique[500:520], unique[520 : 500 + length]]
+    texts += ODD_TEXTS
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     rows += [*rows[:5], (None, texts[0]), (None, "only here " * 30), (None, "only here " * 30), (rows[0][0], line)]
 
     docs = frame(spark, rows).selectExpr("*", "'old' AS spans", "'other' AS content")
     found = remove_repeated_passages(docs, length).where("content = 'other'").drop("text", "content")
-    assert_same_rows([(*row[:3], list(map(tuple, row.spans)), row.kept) for row in found.collect()], brute_force(rows, length))
+    assert_same_rows(found.collect(), brute_force(rows, length))
 
 
 def test_the_sample(spark, sample_data, sample_docs):

@@ -29,7 +29,9 @@ def expected_counts(vocabulary, rows) -> list[tuple]:
 @pytest.mark.parametrize("seed", range(4))
 def test_vocabularies_full_of_dead_ends(spark, seed):
     draw = random.Random(seed)
-    vocabulary = {draw.choice(["", "##"]) + "".join(draw.choices("abé", k=draw.randint(1, 5))) for _ in range(40 * seed)}
+    vocabulary = {
+        draw.choice(["", "##"]) + "".join(draw.choices("abé", k=draw.randint(1, 5))) for _ in range(40 * seed)
+    }
     vocabulary |= {"a", "##a", "##b", "##é", ","} if seed % 2 else set()
     texts = ["".join(draw.choices("aaabbbéé ,", k=draw.randint(0, 40))) for _ in range(400)]
     rows = [*enumerate([*texts, *("".join(draw.choices("abé", k=300)) for _ in range(9)), *ODD_TEXTS])] * 2

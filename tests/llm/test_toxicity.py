@@ -64,7 +64,10 @@ def test_a_target_on_either_side_strengthens_an_insult(attacks):
 def test_composition_and_shortest_paths_equal_trying_every_path():
     draw = random.Random(2)
     tables = [
-        {key: [Arc(draw.choice("ab"), draw.randrange(3), draw.random()) for _ in range(2)] for key in product(range(3), "ab")}
+        {
+            key: [Arc(draw.choice("ab"), draw.randrange(3), draw.random()) for _ in range(2)]
+            for key in product(range(3), "ab")
+        }
         for _ in range(2)
     ]
 
@@ -94,7 +97,7 @@ def test_odd_rows_score_zero_and_the_end_of_a_long_text_counts(spark):
 def test_a_stem_is_learned_and_the_company_it_keeps_is_not(spark):
     draw = random.Random(4)
     copied = words(draw, 300, 10**6)
-    rows = [(at, " ".join(words(draw, 30, 200))) for at in range(300)] + [(at + 400, t) for at, t in enumerate(ODD_TEXTS)]
+    rows = [(at, " ".join(words(draw, 30, 200))) for at in range(300)] + list(enumerate(ODD_TEXTS, start=400))
     toxic = [(at, " ".join([*words(draw, 30, 200), f"grumk{chr(97 + at % 26)}"])) for at in range(300, 340)]
     toxic += [(at, " ".join([*copied, f"grumk{chr(97 + at % 26)}"])) for at in range(340, 360)]
     labels = [(at, 0) for at, _ in rows] + [(at, 1) for at, _ in toxic] + [(300, 0), (1, None), (None, 1), (999, 1)]
@@ -105,6 +108,7 @@ def test_a_stem_is_learned_and_the_company_it_keeps_is_not(spark):
 
 def test_held_out_documents_are_told_apart(spark, sample_data):
     labels = queries.read_table(spark, sample_data, "labels")
-    found = rows_of(queries.toxicity_scores(spark, sample_data).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+    held_out = queries.toxicity_scores(spark, sample_data).where("held_out")
+    found = rows_of(held_out.join(labels, "doc_id"), "toxic", "predicted")
     toxic, clean = ([predicted for label, predicted in found if label == wanted] for wanted in (1, 0))
     assert sum(toxic) >= 0.8 * len(toxic) > 0 and sum(clean) <= 0.02 * len(clean)

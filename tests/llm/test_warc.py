@@ -17,7 +17,7 @@ ROWS = [
     *((at, f"https://site{at % 7}.example.org/{at}", f"<p>{at}</p>" * 30) for at in range(200)),
     *((at, "http://busy.example.com/", f"visit {at}") for at in range(200, 300)),
     *((at, f"http://odd.example.net/{at}", text) for at, text in enumerate(ODD_TEXTS, start=300)),
-    *[(402, "http://a.example/2", COPIED), (401, None, COPIED), (None, "http://a.example/3", COPIED), (401, None, COPIED)],
+    *[(402, "http://a.example/2", COPIED), (None, "http://a.example/3", COPIED), *[(401, None, COPIED)] * 2],
     *[(411, "http://a.example/4", SHORT), (412, "http://a.example/4", SHORT)],
     (420, "http://a.example/two words\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\r\n" + "long " * 500_000),
 ]
