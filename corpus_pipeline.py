@@ -11,7 +11,7 @@ from reviewmart.llm.exact_dedup import drop_exact_copies
 from reviewmart.llm.jaccard import NearDuplicates
 from reviewmart.llm.language import LanguageModel
 from reviewmart.llm.queries import read_table, standard_mix, training_rows
-from reviewmart.llm.tasks import store_and_release
+from reviewmart.llm.tasks import plain_names, store_and_release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The standard mix in training order: each document up to twice, and none without words. Null is a source."""
-    names = [name if name in ("doc_id", "text", "source") else f"column_{at}" for at, name in enumerate(docs.columns)]
+    names = plain_names(docs, "doc_id", "text", "source")
     return standard_mix(docs.toDF(*names)).sequence.select(*names).toDF(*docs.columns)
 
 
