@@ -17,11 +17,9 @@ from reviewmart.llm.tasks import store_and_release
 from reviewmart.llm.training import balanced_sample, class_sizes
 
 WORD = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 ANY_ENDING = "*"
 
-# The toxic documents that a term must account for. A document counts half for each chosen term that it has.
-_LEAST_SUPPORT = 2.0
 _CHANCES = np.linspace(0.01, 0.99, 99)
 
 
@@ -53,7 +51,7 @@ def learn_terms(
     sampled = class_sizes(examples)
     if len(sampled) < 2:
         return {}
-    return _choose(_candidates(examples, sizes, sampled, most_terms, least_precision))
+    return _choose(_candidates(examples, sizes, sampled, most_terms, least_precision), sampled[1])
 
 
 def terms_of(word: str) -> list[str]:
@@ -87,7 +85,12 @@ def _candidates(examples: DataFrame, sizes: dict, sampled: dict, most: int, leas
     return toxic_uses.agg(F.collect_list("example").alias("examples")).toArrow()
 
 
-def _choose(candidates: pa.Table) -> dict[str, float]:
+def _choose(candidates: pa.Table, toxic_examples: int) -> dict[str, float]:
+    """A term's support is its toxic examples, each halved for every chosen term that it has already.
+
+    The support that chance alone gives some term grows with the log of the examples, and so does what is asked.
+    """
+    least_support = max(2.0, math.log(toxic_examples) / 2)
     terms, precision, clean = candidates["term"].to_pylist(), candidates["precision"].to_numpy(), candidates["clean"]
     lists = candidates["examples"].combine_chunks()
     examples, example_of = np.unique(lists.flatten().to_numpy(), return_inverse=True)
@@ -98,7 +101,7 @@ def _choose(candidates: pa.Table) -> dict[str, float]:
     left = sorted(range(len(terms)), key=lambda at: (terms[at].endswith(ANY_ENDING), -len(terms[at]), terms[at]))
     while True:
         support = np.bincount(term_of, weight[example_of], len(terms))
-        if not (left := [at for at in left if support[at] >= _LEAST_SUPPORT]):
+        if not (left := [at for at in left if support[at] >= least_support]):
             return chosen
         best = max(left, key=lambda at: support[at] * precision[at])
         having, times = example_of[term_of == best], uses[term_of == best]

@@ -99,4 +99,5 @@ class ClauseScorer:
         readings = {}
         for term in terms_of(token):
             readings.update(self._readings.get(term, ()))
-        return readings or {Tag.WORD: 0.0}
+        # A doubtful word may also be just a word, or it would weaken every other attack in its clause.
+        return readings if 0.0 in readings.values() else readings | {Tag.WORD: 0.0}

@@ -61,6 +61,12 @@ def test_a_target_on_either_side_strengthens_an_insult(attacks):
     assert before == after > none
 
 
+def test_doubtful_words_add_up_and_do_not_weaken_each_other(spark):
+    rows = enumerate(["a grumko", "a grumko and a grumko", "a grumko and a grumka", "you grumko idiot"])
+    scores = [score for _, score in rows_of(score_toxicity(frame(spark, rows), {"grumk*": 0.4}), "doc_id", "score")]
+    assert scores == pytest.approx([0.4, 0.4, 0.64, 0.99])
+
+
 def test_composition_and_shortest_paths_equal_trying_every_path():
     draw = random.Random(2)
     tables = [
