@@ -12,6 +12,7 @@ Only tables with one row per source, or per block of a source's queue, pass thro
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +97,16 @@ def cycled_schedules(docs: DataFrame, cycle: list[list[float]]) -> DataFrame:
     return materialize(docs.select("source").distinct().withColumn("weights", schedules[place % len(cycle)]))
 
 
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """A stored sequence in its order again, since Spark reads files by size. Rows from no file are left as they are."""
+    try:
+        file = rows.metadataColumn("_metadata")
+        task = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+        return rows.orderBy(task, file["file_name"], file["row_index"])
+    except AnalysisException:
+        return rows
+
+
 def _knot_count(schedules: DataFrame) -> int:
     found = schedules.selectExpr(
         "coalesce(min(size(weights)), 2) AS fewest",

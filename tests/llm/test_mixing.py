@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reviewmart.llm import queries
-from reviewmart.llm.mixing import cycled_schedules, mix
+from reviewmart.llm.mixing import cycled_schedules, in_written_order, mix
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import frame
 
@@ -65,6 +65,14 @@ def test_the_stream_follows_weights_that_change_over_time(spark):
     assert mix(docs, schedules, budget=1, max_epochs=4, seed=1).sequence.collect() != stream
 
 
+def test_a_stored_sequence_is_read_in_the_order_in_which_it_was_written(spark, tmp_path):
+    sequence = spark.range(0, 3000, numPartitions=3).where("id % 100 = 0 OR id > 1500").selectExpr("id AS _metadata")
+    sequence.write.parquet(f"{tmp_path}/sequence")
+    stored = spark.read.parquet(f"{tmp_path}/sequence")
+    assert in_written_order(stored).collect() == in_written_order(sequence).collect() == sequence.collect()
+    assert stored.collect() != sequence.collect()
+
+
 def test_schedules_are_dealt_in_code_point_order_with_null_last(spark):
     docs = frame(spark, [(0, "x", source) for source in ("b", None, "\U0001f3ae", "B", "Ａ", "b")], DOCS)
     dealt = [(None, [2, 2]), ("B", [1, 1]), ("b", [2, 2]), ("Ａ", [3, 3]), ("\U0001f3ae", [1, 1])]
