@@ -2,16 +2,22 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever those are called. An empty table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.llm import pieces
 from reviewmart.llm.exact_dedup import drop_exact_copies
 from reviewmart.llm.jaccard import NearDuplicates
 from reviewmart.llm.language import LanguageModel
+from reviewmart.llm.mixing import in_written_order
 from reviewmart.llm.queries import read_table, standard_mix, training_rows
 from reviewmart.llm.tasks import plain_names, store_and_release
+from reviewmart.session import start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether they decode to it. Null has null ids."""
-    return pieces.encode(docs).drop("text")
+    return pieces.encode(in_written_order(docs)).drop("text")
 
 
 STAGES = [
@@ -53,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's ``documents``. Between two stages the rows are written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = store_and_release(stage(spark, docs, sf_dir))
-    return docs
+    return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    data_folder, output_folder = sys.argv[1:]
+    run(start_session("corpus-pipeline"), data_folder).write.parquet(output_folder)
