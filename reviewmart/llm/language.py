@@ -47,6 +47,7 @@ class LanguageModel:
 
         Document frequencies are counted over all these rows. The weights are fitted on at most
         ``sample_per_language`` different texts of each language, less an eighth that sets the temperature.
+        If the texts are too few to spare any, they all set it.
         """
         labelled = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
         examples = labelled.select(F.col("lang").alias("label"), F.col("text").cast("binary"))
@@ -67,7 +68,8 @@ class LanguageModel:
         number = F.array_position(F.lit(list(sizes)), F.col("label")) - 1
         vectors = store_and_release(vectors.withColumns({"calibrates": calibrates, "label": number}).drop("text"))
         weights = learner.fit(vectors.where("NOT calibrates"), len(idf), len(sizes))
-        return cls(tuple(sizes), idf, weights, fit_temperature(vectors.where("calibrates"), weights))
+        spare = vectors.where("calibrates")
+        return cls(tuple(sizes), idf, weights, fit_temperature(vectors if spare.isEmpty() else spare, weights))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its probability as ``score``.

@@ -102,13 +102,11 @@ class Ftrl:
 
 
 def fit_temperature(examples: DataFrame, weights: np.ndarray) -> float:
-    """The divisor of the logits with the least log loss on stored examples that were not trained on; 1 without any.
+    """The divisor of the logits with the least log loss on some stored examples.
 
     Labels are smoothed by one made-up example per class, or a model without errors would be made infinitely sure.
     """
     count, n_classes = examples.count(), weights.shape[1]
-    if not count:
-        return 1.0
     targets = (np.eye(n_classes) * count + 1) / (count + n_classes)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

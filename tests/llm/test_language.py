@@ -47,6 +47,12 @@ def test_odd_rows_and_a_long_text_whose_start_misleads(spark):
         assert 0.5 <= score <= 1 if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
 
 
+def test_a_handful_of_documents_is_enough_to_keep_them(spark, sample_docs):
+    by_language = {doc["lang"]: doc["text"] for doc in sample_docs if len(doc["text"]) > 500}
+    docs = frame(spark, [(text, lang) for lang, text in by_language.items()], LABELLED)
+    assert LanguageModel.fit(docs).keep_identified(docs).count() == len(by_language) > 2
+
+
 def test_without_labels_nothing_is_identified_and_nothing_with_a_letter_is_rejected(spark):
     docs = frame(spark, [("words", None), ("123", None)], LABELLED)
     model = LanguageModel.fit(docs)
