@@ -17,7 +17,6 @@ from reviewmart.sources.scratch import materialize, materialize_measuring
 PRIOR_LIKES = 100
 # An author shapes the groups with at most the weight of this many likes. A single like says nothing about taste.
 _FULL_WEIGHT_LIKES = 10
-_WEIGHT = f"IF(likes > 1, least(1D, {_FULL_WEIGHT_LIKES} / likes), 0D)"
 
 
 def taste_groups(
@@ -27,28 +26,41 @@ def taste_groups(
 
     At the start, the games are dealt out to the groups in turn by their ``position`` in the overall chart.
     """
-
-    def sums(term: str) -> Column:
-        return F.expr(f"array({', '.join(f'coalesce(sum({term.format(group)}), 0D)' for group in range(groups))})")
-
     dealt = lookup(fans, games, ["game"], spread_by="author", stored=True).groupBy("author")
-    authors = dealt.agg(F.count("*").alias("likes"), sums(f"double(position % {groups} = {{}})").alias("odds"))
+    first_odds = _sum_per_group(f"double(position % {groups} = {{group}})", groups)
+    authors = _stored(dealt.agg(F.count("*").alias("likes"), first_odds.alias("odds")))
     with repeated_join(fans, ["author"], spread_by="game") as join_fans:
         for remaining in reversed(range(passes + 1)):
-            scaled = authors.withColumn("scale", F.expr(f"{_WEIGHT} / aggregate(odds, 0D, (a, b) -> a + b)"))
-            authors = materialize(scaled)
-            weighted = join_fans(authors.selectExpr("author", "transform(odds, odd -> odd * scale) AS own"))
-            counted = weighted.groupBy("game").agg(sums("own[{}]").alias("counts")).join(games, "game")
-            counts, measured = materialize_measuring(counted, totals=sums("counts[{}]"))
-            if not remaining:
-                break
-            offered = lookup(weighted, counts, ["game"], spread_by="author").groupBy("author")
-            fit = sums(f"ln(greatest(counts[{{0}}] - own[{{0}}], 0) + {PRIOR_LIKES} * share)")
-            logs = f"zip_with(fit, totals, (own, total) -> own - likes * ln(total + {PRIOR_LIKES}) + ln(total + 1))"
-            authors = (
-                offered.agg(F.count("*").alias("likes"), fit.alias("fit"), F.lit(measured["totals"]).alias("totals"))
-                .selectExpr("author", "likes", f"{logs} AS logs", "array_max(logs) AS best")
-                .selectExpr("author", "likes", "transform(logs, value -> exp(value - best)) AS odds")
-            )
+            likes = join_fans(authors.selectExpr("author", "transform(odds, odd -> odd * scale) AS own"))
+            counted = likes.groupBy("game").agg(_sum_per_group("own[{group}]", groups).alias("counts"))
+            totals = _sum_per_group("counts[{group}]", groups)
+            counts, measured = materialize_measuring(counted.join(games, "game"), totals=totals)
+            if remaining:
+                authors = _stored(_odds(likes, counts, measured["totals"]))
     placed = authors.selectExpr("author", "likes", "int(array_position(odds, array_max(odds))) - 1 AS taste")
     return placed, counts, measured["totals"]
+
+
+def _odds(likes: DataFrame, counts: DataFrame, totals: list[float]) -> DataFrame:
+    """Per author, how likely each group is to be theirs, as a multiple of the likeliest."""
+    log_count = f"ln(greatest(counts[{{group}}] - own[{{group}}], 0) + {PRIOR_LIKES} * share)"
+    log_odds = f"(fit, total) -> fit - likes * ln(total + {PRIOR_LIKES}) + ln(total + 1)"
+    return (
+        lookup(likes, counts, ["game"], spread_by="author")
+        .groupBy("author")
+        .agg(F.count("*").alias("likes"), _sum_per_group(log_count, len(totals)).alias("fits"))
+        .withColumn("totals", F.lit(totals))
+        .selectExpr("author", "likes", f"zip_with(fits, totals, {log_odds}) AS logs", "array_max(logs) AS best")
+        .selectExpr("author", "likes", "transform(logs, value -> exp(value - best)) AS odds")
+    )
+
+
+def _stored(authors: DataFrame) -> DataFrame:
+    """The authors with the ``scale`` that turns their odds into what each of their likes adds to each group."""
+    weight = f"IF(likes > 1, least(1D, {_FULL_WEIGHT_LIKES} / likes), 0D)"
+    return materialize(authors.withColumn("scale", F.expr(f"{weight} / aggregate(odds, 0D, (a, b) -> a + b)")))
+
+
+def _sum_per_group(term: str, groups: int) -> Column:
+    sums = (f"coalesce(sum({term.format(group=group)}), 0D)" for group in range(groups))
+    return F.expr(f"array({', '.join(sums)})")

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_settings_lock = threading.Lock()
+_settings_lock = threading.RLock()
 
 
 def start_session(app_name: str = "reviewmart", settings: Mapping[str, str] | None = None) -> SparkSession:

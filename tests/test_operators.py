@@ -130,10 +130,12 @@ def test_top_partners_are_exact_whatever_the_basket_sizes(stored, draw, giants,
     assert_same_rows(top_partners(contents, 4, min_shared, tile_items=8).collect(), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loner(stored, draw):
+@pytest.mark.parametrize("tree_depth", [0, 2])
+def test_components_of_a_long_chain_a_hub_and_a_loner(stored, draw, tree_depth):
     chain, spokes = draw.sample(range(300), 300), range(1001, 1200)
     edges = [*pairwise(chain), *((1000, spoke) for spoke in spokes), (5000, 5000)]
-    found = connected_components(stored(edges, "source int, target int")).groupBy("label").agg(F.collect_set("node"))
+    labels = connected_components(stored(edges, "source int, target int"), tree_depth)
+    found = labels.groupBy("label").agg(F.collect_set("node"))
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == [sorted(chain), [1000, *spokes], [5000]]
 
 
