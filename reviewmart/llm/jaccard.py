@@ -44,7 +44,8 @@ class NearDuplicates:
         exact = Fraction(threshold).limit_denominator(1_000_000)
         self._blocks = Blocks(docs)
         self._sets = shingle_sets(self._blocks, words, exact)
-        components = connected_components(_PrefixJoin(self._sets, exact).links()).toDF("row_id", "label")
+        # Most links lead from a copy to its first, and from that to a leader.
+        components = connected_components(_PrefixJoin(self._sets, exact).links(), tree_depth=2).toDF("row_id", "label")
         linked = store_and_release(components.join(self._sets.select("row_id", "doc_id"), "row_id"))
         first = F.expr("min(struct(doc_id IS NULL AS no_id, doc_id, row_id))").alias("first")
         classes = store_and_release(linked.groupBy("label").agg(first, F.count("*").alias("members")))
