@@ -18,7 +18,7 @@ from reviewmart.llm.spans import offsets_of
 from reviewmart.session import temporary_settings
 from reviewmart.sources.scratch import materialize
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 BATCH_ROWS = 1 << 14
 
 
@@ -62,12 +62,11 @@ def with_computed_columns(
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
-    def compute_in_slices(values: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(fields))]
-        for part in bounded_slices(values, most_bytes):
-            columns = [pa.array(column, field.type) for column, field in zip(compute(values[part]), fields)]
-            parts.append(pa.StructArray.from_arrays(columns, fields=fields))
-        return pa.concat_arrays(parts)
+    def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in bounded_slices(values, most_bytes):
+                columns = [pa.array(column, field.type) for column, field in zip(compute(values[part]), fields)]
+                yield pa.StructArray.from_arrays(columns, fields=fields)
 
     # Were the function marked deterministic, Spark would run it a second time for a filter on its result.
     function = F.arrow_udf(compute_in_slices, struct).asNondeterministic()
