@@ -38,9 +38,9 @@ class Blocks:
     A ``block_id`` is a multiple of :data:`BATCH_ROWS`; adding a row's place in the block gives it a unique id.
     """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, *also_read: str):
         self._names = docs.columns
-        docs = docs.toDF(*plain_names(docs, "doc_id", "text"))
+        docs = docs.toDF(*plain_names(docs, "doc_id", "text", *also_read))
         self._fields = docs.schema.fields
         packed = map_batches(docs, partial(_pack, BLOCK_BYTES), "block_id long, text_bytes long, content binary")
         self._stored, totals = materialize_measuring(packed, text_bytes=F.sum("text_bytes"))
@@ -81,15 +81,6 @@ class Blocks:
         rows = self.visit(mail, function, StructType([*self._fields, *added]))
         return rows.toDF(*self._names, *(field.name for field in added))
 
-    def without(self, row_ids: DataFrame) -> DataFrame:
-        """The rows as they were given, less those with a ``row_id`` listed."""
-
-        def drop(block_id: int, rows: pa.Table, listed: pa.Table) -> pa.Table:
-            return rows.filter(~np.isin(block_id + np.arange(len(rows)), listed["row_id"].to_numpy()))
-
-        mail = row_ids.selectExpr("row_id", f"row_id - row_id % {BATCH_ROWS} AS block_id")
-        return self.rewrite(mail, drop)
-
 
 def frequencies_of(replies: pa.Table) -> np.ndarray:
     """How often the corpus has each of a block's distinct keys, in order of the keys.

@@ -12,7 +12,8 @@ Of equal texts exactly one row stays: the smallest id, null ids last, then the f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tasks import plain_names, store_and_release
+from reviewmart.llm.filtering import keep_rows, row_key
+from reviewmart.llm.tasks import store_and_release, store_result_only
 from reviewmart.operators.joins import lookup
 from reviewmart.session import temporary_settings
 from reviewmart.sources.folders import Folder
@@ -108,15 +109,17 @@ class Deduplicator:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that stay of any DataFrame, with all their columns. It is first written out for the stream to read."""
-    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "arrivals")
-    names = plain_names(docs, "text")
-    doc_id = F.col(names[docs.columns.index("doc_id")]).cast("long")
-    docs.toDF(*names).withColumn("doc_id", doc_id).write.parquet(folder)
-    decisions = Deduplicator(spark, folder, scratch_path(spark, "state")).decisions()
-    dropped = materialize(decisions.where("NOT kept").select("file", "row"))
-    landed = spark.read.parquet(folder).select(*names, *_locator())
-    return landed.join(dropped, ["file", "row"], "left_anti").select(*names).toDF(*docs.columns)
+    """The rows that stay of any DataFrame, with all their columns. The stream reads a passing copy of its texts."""
+    spark = docs.sparkSession
+
+    def judge_copies() -> DataFrame:
+        folder = scratch_path(spark, "arrivals")
+        docs.select(F.col("doc_id").cast("long"), "text", row_key()).write.parquet(folder)
+        copies = Deduplicator(spark, folder, scratch_path(spark, "state")).decisions().where("group_size > 1")
+        keys = spark.read.parquet(folder).select("row_key", *_locator())
+        return keys.join(copies, ["file", "row"]).select("row_key", "kept")
+
+    return keep_rows(docs, store_result_only(spark, judge_copies))
 
 
 def _locator() -> list[Column]:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.blocks import Blocks
+from reviewmart.llm.filtering import keep_rows, row_key
 from reviewmart.llm.shingles import shingle_sets
-from reviewmart.llm.tasks import store_and_release
+from reviewmart.llm.tasks import store_and_release, store_result_only
 from reviewmart.operators.components import connected_components
 
 # A shingle that indexes more documents than this is crowded. It affects speed only.
@@ -42,27 +43,33 @@ class NearDuplicates:
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
         exact = Fraction(threshold).limit_denominator(1_000_000)
-        self._blocks = Blocks(docs)
-        self._sets = shingle_sets(self._blocks, words, exact)
-        # Most links lead from a copy to its first, and from that to a leader.
-        components = connected_components(_PrefixJoin(self._sets, exact).links(), tree_depth=2).toDF("row_id", "label")
-        linked = store_and_release(components.join(self._sets.select("row_id", "doc_id"), "row_id"))
-        first = F.expr("min(struct(doc_id IS NULL AS no_id, doc_id, row_id))").alias("first")
-        classes = store_and_release(linked.groupBy("label").agg(first, F.count("*").alias("members")))
-        self._linked = linked.join(classes, "label").select("row_id", "first", "members")
+        self._docs = docs
+        self._judged = store_result_only(docs.sparkSession, lambda: _judge(docs, words, exact))
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, its class's smallest id as ``component_id``, and ``component_size``."""
-        return self._sets.join(self._linked, "row_id", "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(first.doc_id, doc_id) AS component_id",
-            "coalesce(members, 1) AS component_size",
-        )
+        return self._judged.drop("row_key", "kept")
 
     def survivors(self) -> DataFrame:
-        """One unchanged row of each class: that with the smallest id, null ids last, and then the first as read."""
-        return self._blocks.without(self._linked.where("row_id != first.row_id"))
+        """One unchanged row of each class: one with the smallest id, null ids last."""
+        return keep_rows(self._docs, self._judged.where("component_size > 1"))
+
+
+def _judge(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    sets = shingle_sets(Blocks(docs.select("doc_id", "text", row_key()), "row_key"), words, threshold)
+    # Most links lead from a copy to its first, and from that to a leader.
+    components = connected_components(_PrefixJoin(sets, threshold).links(), tree_depth=2).toDF("row_id", "label")
+    linked = store_and_release(components.join(sets.select("row_id", "doc_id"), "row_id"))
+    first = F.expr("min(struct(doc_id IS NULL AS no_id, doc_id, row_id))").alias("first")
+    classes = store_and_release(linked.groupBy("label").agg(first, F.count("*").alias("members")))
+    return sets.join(linked.drop("doc_id").join(classes, "label"), "row_id", "left").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(first.doc_id, doc_id) AS component_id",
+        "coalesce(members, 1) AS component_size",
+        "row_key",
+        "coalesce(row_id = first.row_id, true) AS kept",
+    )
 
 
 class _PrefixJoin:

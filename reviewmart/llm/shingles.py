@@ -13,13 +13,14 @@ from reviewmart.llm.spans import IS_SPACE, ODD_MULTIPLIER, expand, flatten, hash
 from reviewmart.llm.tasks import store_and_release
 
 _SCHEMA = (
-    "row_id long, doc_id long, size long, n_shared long, fingerprint binary, prefix array<long>, suffix array<long>"
+    "row_id long, doc_id long, row_key binary, size long, n_shared long, "
+    "fingerprint binary, prefix array<long>, suffix array<long>"
 )
 _BYTES_PER_WORD = 6
 
 
 def shingle_sets(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
-    """One stored row per document with its ``row_id``, ``doc_id`` and the ``size`` of its set of shingles.
+    """One stored row per document with its ``row_id``, ``doc_id``, ``row_key`` and the ``size`` of its set of shingles.
 
     Shingles are 64-bit hashes, ordered by their frequency in the whole corpus. Two sets can reach the threshold
     only if they have a shingle in common among the first ``size - ceil(threshold * size) + 1`` of each. Shingles
@@ -84,6 +85,7 @@ def _ordered_sets(words: int, threshold: Fraction, block_id: int, rows: pa.Table
     columns = {
         "row_id": row_ids,
         "doc_id": rows["doc_id"].cast(pa.int64()),
+        "row_key": rows["row_key"],
         "size": size,
         "n_shared": n_shared,
         "fingerprint": pa.array(fingerprints, pa.binary()),

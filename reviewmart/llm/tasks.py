@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from reviewmart.llm.spans import offsets_of
 from reviewmart.session import temporary_settings
-from reviewmart.sources.scratch import materialize
+from reviewmart.sources.scratch import materialize, scratch_path, scratch_scope
 
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 1 << 14
@@ -37,6 +37,15 @@ def store_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and free all the scratch tables that it took to get them."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def plain_names(rows: DataFrame, *needed: str) -> list[str]:
     """Names by position for all columns but the needed ones, so that they can be carried along whatever they are."""
     return [name if name in needed else f"column_{place}" for place, name in enumerate(rows.columns)]

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from reviewmart.sources.scratch import materialize
+from reviewmart.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import frame
 
 # The extra columns have names that the operators use themselves.
@@ -46,6 +47,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, mode
     assert decoded == Counter(row[:2] for row in uses.elements())
 
 
+def test_deduplicating_stages_leave_no_copy_of_the_texts_behind(spark):
+    draw, scratch = random.Random(3), Path(shared_folder(spark))
+    rows = [(at, prose(draw, "en", 30_000)) for at in range(20)]
+    docs, before = frame(spark, rows), set(scratch.rglob("*.parquet"))
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert stage(spark, docs, "unused").count() == len(rows)
+    left_behind = sum(file.stat().st_size for file in set(scratch.rglob("*.parquet")) - before)
+    assert left_behind < 0.05 * sum(len(text) for _, text in rows)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
