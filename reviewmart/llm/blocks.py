@@ -1,35 +1,24 @@
-"""A corpus stored as compressed blocks of rows, for jobs that must ask about every shingle or substring.
+"""A corpus stored as compressed blocks of rows, for jobs that must ask about every shingle or substring."""
 
-A row per shingle, with the document that it came from, would be many times the size of the text. Here a block
-sends one packed message to each bucket instead, and the bucket replies in the order in which it was asked. The
-block works its questions out again when the replies come, so neither direction says where anything came from.
-With far more buckets than a block has questions, this comes down to a row per question.
-"""
-
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reviewmart.llm.spans import flatten, run_heads, split
-from reviewmart.llm.tasks import BATCH_ROWS, bounded_slices, map_batches, plain_names, store_and_release
+from reviewmart.llm.tasks import BATCH_ROWS, bounded_slices, map_batches, plain_names
 from reviewmart.sources.scratch import materialize_measuring
 
 Visitor = Callable[[int, pa.Table, pa.Table], pa.Table]
 
-# These bound the memory of a task and affect no result.
+# This bounds the memory of a task and affects no result.
 BLOCK_BYTES = 3 << 20
-KEYS_PER_BUCKET = 1 << 20
 
 _BLOCKS_PER_PARTITION = 1 << 22
-_STEPS_PER_DOUBLING = 6
 
 
 class Blocks:
@@ -46,27 +35,15 @@ class Blocks:
         self._stored, totals = materialize_measuring(packed, text_bytes=F.sum("text_bytes"))
         self.text_bytes = totals["text_bytes"] or 0
 
-    def frequencies(self, keys_of: Callable[[pa.Table], np.ndarray], bytes_per_key: int) -> DataFrame:
-        """Count 64-bit hashes over the whole corpus. The result is stored; see :func:`frequencies_of` to read it.
-
-        Each block counts its own keys first, so a bucket gets one entry per block for however common a key.
-
-        :param bytes_per_key: roughly how much text gives one key, to choose the number of buckets.
-        """
-        buckets = max(1, math.ceil(self.text_bytes / bytes_per_key / KEYS_PER_BUCKET))
+    def scan(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with each block's id and its rows."""
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block_id, content in zip(batch["block_id"], batch["content"]):
-                    keys, counts = np.unique(keys_of(_unpack(content)), return_counts=True)
-                    bucket, offsets = message_bounds(bucket_of(keys, buckets))
-                    parts = {"tags": split(keys.astype(np.uint32), offsets), "steps": split(_steps(counts), offsets)}
-                    parts = {name: part.cast(pa.binary()) for name, part in parts.items()}
-                    yield pa.record_batch({"block_id": pa.repeat(block_id, len(bucket)), "bucket": bucket, **parts})
+                    yield from function(block_id.as_py(), _unpack(content)).to_batches()
 
-        questions = map_batches(self._stored, ask, "block_id long, bucket long, tags binary, steps binary")
-        schema = "block_id long, bucket long, reply binary, repeated long"
-        return store_and_release(questions.groupBy("bucket").applyInArrow(_add_up, schema))
+        return map_batches(self._stored, open_blocks, schema)
 
     def visit(self, mail: DataFrame, function: Visitor, schema: StructType | str) -> DataFrame:
         """Call ``function`` with each block's id, its rows, and the rows of ``mail`` that have its ``block_id``."""
@@ -82,31 +59,6 @@ class Blocks:
         return rows.toDF(*self._names, *(field.name for field in added))
 
 
-def frequencies_of(replies: pa.Table) -> np.ndarray:
-    """How often the corpus has each of a block's distinct keys, in order of the keys.
-
-    A frequency travels as one byte on a log scale, and a key as its bucket and 32 more bits, so the number is
-    approximate. But it is the same in every block, and is 1 only for a key that truly occurs once.
-    """
-    return _counts(joined_replies(replies))
-
-
-def joined_replies(replies: pa.Table) -> np.ndarray:
-    """The bytes of all replies to one block, in the order of its questions."""
-    return flatten(replies.sort_by("bucket")["reply"])[0]
-
-
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket for each hash, by its upper half, so that sorted keys have sorted buckets."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def message_bounds(sorted_buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets, and the offsets between their items."""
-    firsts = np.flatnonzero(run_heads(sorted_buckets))
-    return sorted_buckets[firsts], np.append(firsts, len(sorted_buckets))
-
-
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION)
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -121,23 +73,3 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _unpack(content: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-
-
-def _add_up(questions: pa.Table) -> pa.Table:
-    steps, offsets = flatten(questions["steps"])
-    tags = flatten(questions["tags"])[0].view(np.uint32).astype(np.uint64)
-    # Sorting tag and place as one integer is several times faster than an indirect sort.
-    packed = np.sort(tags << np.uint64(32) | np.arange(len(tags), dtype=np.uint64))
-    order, key = packed.astype(np.uint32), np.cumsum(run_heads(packed >> np.uint64(32))) - 1
-    totals = np.empty_like(steps)
-    totals[order] = _steps(np.bincount(key, _counts(steps[order])))[key]
-    replies = questions.select(["block_id", "bucket"]).append_column("reply", split(totals, offsets).cast(pa.binary()))
-    return replies.append_column("repeated", [np.add.reduceat(totals > 0, offsets[:-1], dtype=np.int64)])
-
-
-def _steps(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(np.log2(counts) * _STEPS_PER_DOUBLING), 255).astype(np.uint8)
-
-
-def _counts(steps: np.ndarray) -> np.ndarray:
-    return np.rint(np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)).astype(np.int64)[steps]

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reviewmart.llm.blocks import Blocks, frequencies_of
+from reviewmart.llm.blocks import Blocks
+from reviewmart.llm.frequencies import count_keys, frequencies_of
 from reviewmart.llm.spans import IS_SPACE, ODD_MULTIPLIER, expand, flatten, hash_spans, offsets_of, run_heads
 from reviewmart.llm.tasks import store_and_release
 
@@ -28,7 +29,7 @@ def shingle_sets(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
     that reach as ``prefix``, and the rest as ``suffix``. A set with an empty prefix is like no other, and has
     no suffix or ``fingerprint`` either. Equal sets have equal fingerprints.
     """
-    counts = blocks.frequencies(lambda rows: _shingles(rows, words)[1], _BYTES_PER_WORD).drop("repeated")
+    counts = count_keys(blocks, lambda rows: _shingles(rows, words)[1], _BYTES_PER_WORD).drop("repeated")
     return store_and_release(blocks.visit(counts, partial(_ordered_sets, words, threshold), _SCHEMA))
 
 

@@ -13,7 +13,6 @@ suffixes are dealt into shards in such a way that equal windows meet:
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmart.llm.blocks import Blocks, bucket_of, frequencies_of, joined_replies, message_bounds
+from reviewmart.llm.blocks import Blocks
+from reviewmart.llm.exchange import Exchange, bucket_of, joined_replies
+from reviewmart.llm.frequencies import count_keys, frequencies_of
 from reviewmart.llm.spans import expand, flatten, gather, hash_spans, integers_at, offsets_of, run_heads, split
 from reviewmart.llm.suffix_sort import SuffixSorter
 from reviewmart.llm.tasks import store_and_release
@@ -53,30 +54,98 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     added = StructType.fromDDL(_ADDED)
     blocks = Blocks(docs.drop(*added.names))
     bytes_per_anchor = _windows(length) // 2 + 1
-    counts = blocks.frequencies(lambda rows: _anchored_runs(*flatten(rows["text"]), length)[2], bytes_per_anchor)
-    shards = max(1, math.ceil((counts.agg(F.sum("repeated")).first()[0] or 0) / FRAGMENTS_PER_SHARD))
-    counts = counts.drop("repeated")
-    fragments_of = partial(_Fragments, length=length, shards=shards, common=COMMON_ANCHOR)
+    counts = count_keys(blocks, lambda rows: _anchored_runs(*flatten(rows["text"]), length)[2], bytes_per_anchor)
+    sorting = _Sorting(math.ceil((counts.agg(F.sum("repeated")).first()[0] or 0) / FRAGMENTS_PER_SHARD), length)
+    counts, common = counts.drop("repeated"), COMMON_ANCHOR
 
     def ask(block_id: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
-        return fragments_of(rows, mail).messages(block_id)
+        return sorting.questions(_Fragments(rows, mail, length, sorting.buckets, common).parcel, block_id, 0)
 
     def cut(block_id: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
         is_verdict = mail["is_verdict"].to_numpy()
-        fragments = fragments_of(rows, mail.filter(~is_verdict))
-        return _with_cuts(rows, fragments.covered_bytes(joined_replies(mail.filter(is_verdict)).view(np.uint32)))
+        fragments = _Fragments(rows, mail.filter(~is_verdict), length, sorting.buckets, common)
+        return _with_cuts(rows, fragments.covered_bytes(sorting.verdicts(fragments.parcel, mail.filter(is_verdict))))
 
-    questions = blocks.visit(counts, ask, _MESSAGE).groupBy("bucket")
-    verdicts = questions.applyInArrow(lambda shard: _judge(shard, length), "block_id long, bucket long, reply binary")
-    mail = store_and_release(verdicts).withColumn("is_verdict", F.lit(True))
-    mail = mail.unionByName(counts.withColumn("is_verdict", F.lit(False)))
+    verdicts = store_and_release(sorting.replies_to(blocks.visit(counts, ask, _MESSAGE)))
+    mail = verdicts.withColumn("is_verdict", F.lit(True)).unionByName(counts.withColumn("is_verdict", F.lit(False)))
     return blocks.rewrite(mail, cut, added)
 
 
+class _Parcel:
+    """Fragments of which equal ones travel once, under the smallest of their ids.
+
+    A *verdict* on a fragment has a bit for each of its windows that a smaller id has too.
+    """
+
+    def __init__(self, different: pa.Array, which: np.ndarray, doc_ids: np.ndarray, shards: np.ndarray):
+        self.different, self._which, self._doc_ids = different, which, doc_ids
+        self.owners, self.shards = np.full(len(different), _NO_ID), np.empty(len(different), np.int64)
+        np.minimum.at(self.owners, which, doc_ids)
+        self.shards[which] = shards
+
+    @classmethod
+    def opened(cls, messages: pa.Table) -> "_Parcel":
+        """The fragments of all the given messages."""
+        decompress, parts = zstandard.ZstdDecompressor().decompress, []
+        for count, content in zip(messages["fragments"].to_pylist(), messages["content"].to_pylist()):
+            parts.append(np.split(np.frombuffer(decompress(content), np.uint8), [8 * count, 12 * count, 14 * count]))
+        doc_ids, shards, lengths, data = map(np.concatenate, zip(*parts))
+        encoded = split(data, offsets_of(lengths.view(np.uint16))).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), doc_ids.view(np.int64), shards.view(np.uint32))
+
+    def for_each(self, verdicts: np.ndarray, length: int) -> np.ndarray:
+        """From the verdicts on the different fragments, those on all. One that is not its own owner repeats whole."""
+        all_windows = (1 << np.diff(flatten(self.different)[1]) - length + 1) - 1
+        is_later = self._doc_ids > self.owners[self._which]
+        return np.where(is_later, all_windows[self._which], verdicts[self._which]).astype(np.uint32)
+
+
+class _Sorting(Exchange):
+    """Fragments go to their shards, which sort the suffixes and send back verdicts."""
+
+    def __init__(self, shards: int, length: int):
+        super().__init__(shards)
+        self._length = length
+
+    def questions(self, parcel: _Parcel, sender: int, route: int) -> pa.Table:
+        """Compressed messages with the fragments' ids, what is left of their way, their lengths and their bytes."""
+        order = self._sending_order(parcel)
+        onward, buckets = np.divmod(parcel.shards[order], self.fan_out)
+        messages, bounds = self.addressed(sender, route, buckets)
+        data, offsets = flatten(parcel.different.take(order))
+        fields = [parcel.owners[order], onward.astype(np.uint32), np.diff(offsets).astype(np.uint16)]
+        compress = zstandard.ZstdCompressor(level=1).compress
+        contents = [
+            compress(b"".join([*(field[first:last] for field in fields), data[offsets[first] : offsets[last]]]))
+            for first, last in zip(bounds, bounds[1:])
+        ]
+        messages = messages.append_column("fragments", [np.diff(bounds)])
+        return messages.append_column("content", pa.array(contents, pa.binary()))
+
+    def verdicts(self, parcel: _Parcel, replies: pa.Table) -> np.ndarray:
+        """The verdict on each fragment that went into a parcel, from the replies to its :meth:`questions`."""
+        verdicts = np.empty(len(parcel.different), np.uint32)
+        verdicts[self._sending_order(parcel)] = joined_replies(replies).view(np.uint32)
+        return parcel.for_each(verdicts, self._length)
+
+    def answer(self, asked: pa.Table) -> pa.Table:
+        parcel = _Parcel.opened(asked)
+        return _replies(asked, parcel.for_each(_judge(parcel, self._length), self._length))
+
+    def ask_on(self, asked: pa.Table, sender: int, route: int, buckets: int) -> pa.Table:
+        return self.questions(_Parcel.opened(asked), sender, route)
+
+    def pass_back(self, asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return _replies(asked, self.verdicts(_Parcel.opened(asked), replies))
+
+    def _sending_order(self, parcel: _Parcel) -> np.ndarray:
+        return np.argsort(parcel.shards % self.fan_out, kind="stable")
+
+
 class _Fragments:
-    """The fragments of a block that may repeat. Equal ones are sent once, under the smallest of their ids."""
+    """The fragments of a block that may repeat, given the ``counts`` of its anchors."""
 
-    def __init__(self, rows: pa.Table, counts: pa.Table, *, length: int, shards: int, common: int):
+    def __init__(self, rows: pa.Table, counts: pa.Table, length: int, shards: int, common: int):
         text, offsets = flatten(rows["text"])
         starts, windows, anchors = _anchored_runs(text, offsets, length)
         frequency = frequencies_of(counts)[np.unique(anchors, return_inverse=True)[1]]
@@ -84,48 +153,26 @@ class _Fragments:
         singly = frequency[run] > common
         self._text_bytes, self._length = len(text), length
         self._starts, self._windows = starts[run] + place, np.where(singly, 1, windows[run])
-        doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(_NO_ID).to_numpy()
-        self._doc_ids = doc_ids[np.searchsorted(offsets, self._starts, "right") - 1]
 
-        # For each fragment, its place among the different ones; and the hash that routes it.
-        self._sent_as, routes = np.empty(len(run), np.int64), anchors[run]
-        different = [pa.array([], pa.large_binary())]
+        different, which, routes = [pa.array([], pa.large_binary())], np.empty(len(run), np.int64), anchors[run]
         for first in range(0, len(run), _AT_ONCE):
             part = slice(first, first + _AT_ONCE)
             encoded = gather(text, self._starts[part], self._windows[part] + length - 1).dictionary_encode()
-            self._sent_as[part] = encoded.indices.to_numpy() + sum(map(len, different))
+            which[part] = encoded.indices.to_numpy() + sum(map(len, different))
             different.append(encoded.dictionary)
             single = first + np.flatnonzero(singly[part])
             routes[single] = hash_spans(text, self._starts[single], np.full(len(single), length))
-        self._sent = pa.concat_arrays(different)
-        self._owners = _least_by_group(self._doc_ids, self._sent_as, len(self._sent))
-        self._shards = np.empty(len(self._sent), np.int64)
-        self._shards[self._sent_as] = bucket_of(routes, shards)
-        self._order = np.argsort(self._shards, kind="stable")
-
-    def messages(self, block_id: int) -> pa.Table:
-        """One compressed message per shard: the fragments' ids, their lengths and their bytes."""
-        shards, bounds = message_bounds(self._shards[self._order])
-        data, offsets = flatten(self._sent.take(self._order))
-        owners, lengths = self._owners[self._order], np.diff(offsets).astype(np.uint16)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        contents = [
-            compress(b"".join([owners[first:last], lengths[first:last], data[offsets[first] : offsets[last]]]))
-            for first, last in zip(bounds, bounds[1:])
-        ]
-        columns = [np.full(len(shards), block_id), shards, np.diff(bounds), pa.array(contents, pa.binary())]
-        return pa.table(columns, ["block_id", "bucket", "fragments", "content"])
+        row = np.searchsorted(offsets, self._starts, "right") - 1
+        doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(_NO_ID).to_numpy()[row]
+        self.parcel = _Parcel(pa.concat_arrays(different), which, doc_ids, bucket_of(routes, shards))
 
     def covered_bytes(self, verdicts: np.ndarray) -> np.ndarray:
-        """Whether each byte of the block goes, given for each fragment as sent a bit per window that is a repeat."""
-        repeats = np.empty_like(verdicts)
-        repeats[self._order] = verdicts
-        repeats = repeats[self._sent_as]
-        whole = (self._doc_ids > self._owners[self._sent_as]) | (repeats == (1 << self._windows) - 1)
+        """Whether each byte of the block lies in a window that the verdict on its fragment marks."""
+        whole = verdicts == (1 << self._windows) - 1
         reach = np.zeros(self._text_bytes, np.int32)
         reach[self._starts[whole]] = self._starts[whole] + self._windows[whole] + self._length - 1
-        partly = np.flatnonzero(~whole & (repeats > 0))
-        fragment, window = np.nonzero(repeats[partly, None] >> np.arange(_MOST_WINDOWS, dtype=np.uint32) & 1)
+        partly = np.flatnonzero(~whole & (verdicts > 0))
+        fragment, window = np.nonzero(verdicts[partly, None] >> np.arange(_MOST_WINDOWS, dtype=np.uint32) & 1)
         starts = self._starts[partly[fragment]] + window
         reach[starts] = starts + self._length
         return np.maximum.accumulate(reach, out=reach) > np.arange(self._text_bytes, dtype=np.int32)
@@ -162,35 +209,23 @@ def _anchored_runs(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return starts, windows, np.concatenate(hashes)
 
 
-def _judge(shard: pa.Table, length: int) -> pa.Table:
-    """Reply to each message with a bit for every window that a smaller id has too."""
-    decompress, parts = zstandard.ZstdDecompressor().decompress, []
-    for count, content in zip(shard["fragments"].to_pylist(), shard["content"].to_pylist()):
-        content = decompress(content)
-        parts.append((content[: 8 * count], content[8 * count : 10 * count], content[10 * count :]))
-    doc_ids, lengths, data = map(np.frombuffer, map(b"".join, zip(*parts)), (np.int64, np.uint16, np.uint8))
-    encoded = split(data, offsets_of(lengths)).dictionary_encode()
-    which, (text, offsets) = encoded.indices.to_numpy(), flatten(encoded.dictionary)
-    owners, windows = _least_by_group(doc_ids, which, len(offsets) - 1), np.diff(offsets) - length + 1
-
+def _judge(parcel: _Parcel, length: int) -> np.ndarray:
+    """The verdicts on a shard's different fragments, from the runs of equal windows in their suffix array."""
+    text, offsets = flatten(parcel.different)
     fragment_at, window_at = expand(np.diff(offsets))
-    repeats = np.zeros(len(owners), np.int64)
-    sorter = SuffixSorter(text)
-    for suffixes in sorter.sorted_buckets(np.flatnonzero(window_at < windows.astype(np.int32)[fragment_at])):
+    windows = (np.diff(offsets) - length + 1).astype(np.int32)
+    verdicts, sorter = np.zeros(len(windows), np.int64), SuffixSorter(text)
+    for suffixes in sorter.sorted_buckets(np.flatnonzero(window_at < windows[fragment_at])):
         heads = np.append(True, ~sorter.share_prefix(suffixes[:-1], suffixes[1:], length))
-        owner = owners[fragment_at[suffixes]]
+        owner = parcel.owners[fragment_at[suffixes]]
         later = suffixes[owner > np.minimum.reduceat(owner, np.flatnonzero(heads))[np.cumsum(heads) - 1]]
-        np.add.at(repeats, fragment_at[later], np.int64(1) << window_at[later])
-
-    verdicts = np.where(doc_ids > owners[which], (1 << windows[which]) - 1, repeats[which]).astype(np.uint32)
-    replies = split(verdicts, offsets_of(shard["fragments"].to_numpy())).cast(pa.binary())
-    return shard.select(["block_id", "bucket"]).append_column("reply", replies)
+        np.add.at(verdicts, fragment_at[later], np.int64(1) << window_at[later])
+    return verdicts
 
 
-def _least_by_group(ids: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    least = np.full(count, _NO_ID)
-    np.minimum.at(least, groups, ids)
-    return least
+def _replies(asked: pa.Table, verdicts: np.ndarray) -> pa.Table:
+    replies = split(verdicts, offsets_of(asked["fragments"].to_numpy())).cast(pa.binary())
+    return asked.select(["block_id", "bucket"]).append_column("reply", replies)
 
 
 def _with_cuts(rows: pa.Table, covered: np.ndarray) -> pa.Table:

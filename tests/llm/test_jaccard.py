@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reviewmart.llm import blocks, jaccard
+from reviewmart.llm import blocks, frequencies, jaccard
 from reviewmart.llm.jaccard import NearDuplicates
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, words
@@ -49,7 +49,7 @@ def tangled_corpus(seed: int) -> list[tuple]:
 def test_classes_equal_brute_force_with_and_without_leaders(spark, monkeypatch, width, threshold, crowd):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 9000)
-    monkeypatch.setattr(blocks, "KEYS_PER_BUCKET", 3000)
+    monkeypatch.setattr(frequencies, "KEYS_PER_BUCKET", 3000)
     rows = tangled_corpus(width)
     found = NearDuplicates(frame(spark, rows), words=width, threshold=float(threshold)).classes()
     assert_same_rows(found.collect(), brute_force(rows, width, threshold))

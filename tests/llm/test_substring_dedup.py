@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from reviewmart.llm import blocks, queries, substring_dedup
+from reviewmart.llm import blocks, exchange, frequencies, queries, substring_dedup
 from reviewmart.llm.substring_dedup import remove_repeated_passages
 from reviewmart.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.comparing import assert_same_rows, rows_of
@@ -46,10 +46,13 @@ def test_buckets_make_up_the_suffix_array(text, bucket_size):
     assert [at for bucket in buckets for at in bucket] == sorted(range(len(text)), key=lambda at: text[at:])
 
 
-@pytest.mark.parametrize(("length", "common_anchor"), [(50, 10**6), (50, 4), (8, 20), (130, 20)])
-def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, common_anchor):
+@pytest.mark.parametrize(
+    ("length", "common_anchor", "fan_out"), [(50, 10**6, 99), (50, 4, 99), (50, 4, 2), (8, 20, 99), (130, 20, 99)]
+)
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, common_anchor, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
-    monkeypatch.setattr(blocks, "KEYS_PER_BUCKET", 4000)
+    monkeypatch.setattr(frequencies, "KEYS_PER_BUCKET", 4000)
     monkeypatch.setattr(substring_dedup, "FRAGMENTS_PER_SHARD", 3000)
     monkeypatch.setattr(substring_dedup, "COMMON_ANCHOR", common_anchor)
     draw = random.Random(length + common_anchor)
