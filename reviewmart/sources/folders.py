@@ -40,9 +40,9 @@ class Folder:
         """The bytes of all files inside."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        """The number of files at any depth, hidden ones included, without fetching their names."""
-        return self._fs.getContentSummary(self._path).getFileCount()
+    def entry_count(self) -> int:
+        """The number of files and folders inside, hidden ones included, without fetching their names."""
+        return len(self._fs.listStatus(self._path))
 
     def move_to(self, uri: str) -> None:
         """Give the folder another path on its file system. Fails if that is taken."""

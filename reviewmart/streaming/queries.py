@@ -24,7 +24,7 @@ from reviewmart.streaming.replay import DELIVERIES, replay
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the review CSV files as they land; the ledger of what became of each file's records."""
     landing, location = restored_csv_folder(Inputs(spark, data_dir), "review_csv"), scratch_path(spark, "intake")
-    files_per_batch = min(max(1, Folder(spark, landing).file_count() // DELIVERIES), loading.FILES_PER_BATCH)
+    files_per_batch = min(max(1, Folder(spark, landing).entry_count() // DELIVERIES), loading.FILES_PER_BATCH)
     start(spark, loading.take_in_csv_files(spark, landing, location, files_per_batch)).awaitTermination()
     volumes = loading.read_ledger(TableStore(spark, location))
     return volumes.groupBy(archived_file_no("file").alias("file_no")).agg(

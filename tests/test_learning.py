@@ -163,6 +163,9 @@ def test_stray_rows_and_an_unfinished_month_hardly_move_the_forecast(spark, samp
 
     month, total = first_month(reviews)
     assert month == "2021-02-01"
+    registered = queries.forecast_game_reviews(spark, sample_data).where("months_ahead = 1").collect()
+    assert sorted((row.app_id,) for row in registered) == rows_of(reviews.select("app_id").distinct())
+    assert sum(row.expected_reviews for row in registered) == pytest.approx(total)
     for day in (397, 731):
         stray = spark.sql(f"SELECT 1L, {NEW_YEAR_2020 + day * DAY}L")
         assert first_month(reviews.union(stray)) == (month, pytest.approx(total, rel=0.02))

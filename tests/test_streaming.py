@@ -11,7 +11,7 @@ from reviewmart.plans.load.build import build_warehouse
 from reviewmart.plans.load.warehouse import Warehouse
 from reviewmart.schemas import REVIEW_FIELDS
 from reviewmart.sources.store import TableStore
-from reviewmart.streaming import feeds, loading, opinions, responses, sittings, totals
+from reviewmart.streaming import feeds, loading, opinions, queries, responses, sittings, totals
 from reviewmart.streaming.feeds import read_feed, start
 from tests.comparing import rows_of
 from tests.rows import (
@@ -150,6 +150,15 @@ def test_the_feed_extends_a_warehouse_built_from_an_export(spark, feed, location
     assert rows_of(facts, "review_id", "author_id", "developer_id") == [(1, 1, 1), (12, 2, 1)]
 
 
+def test_catching_up_on_many_csv_files_keeps_each_batch_bounded(spark, awkward_data, monkeypatch):
+    batches = []
+    monkeypatch.setattr(loading, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(loading, "open_csv_export", lambda spark, paths, fields: paths)
+    monkeypatch.setattr(loading, "_stage", lambda store, paths: batches.append(len(paths)))
+    queries.stream_csv_intake(spark, awkward_data)
+    assert batches == [1] * 6
+
+
 def test_each_csv_file_is_taken_in_once(spark, tmp_path, location, monkeypatch, catch_up, catch_up_with_a_stop):
     monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
     folder, names = tmp_path / "csv", list(REVIEW_FIELDS)
