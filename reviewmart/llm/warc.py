@@ -17,7 +17,7 @@ from reviewmart.llm import warc_records as records
 from reviewmart.llm.capture_index import BLOCK_LINES, CAPTURE_SCHEMA, find_captures, write_index
 from reviewmart.llm.shared_files import SharedFiles, attempt_name
 from reviewmart.llm.tasks import map_records, store_and_release
-from reviewmart.operators.joins import lookup
+from reviewmart.operators.joins import lookup, shuffle_partitions
 from reviewmart.sources.folders import Folder
 from reviewmart.sources.scratch import materialize
 
@@ -78,9 +78,9 @@ class WebArchive:
         A revisit has a null ``payload``, but the ``payload_bytes`` and ``payload_digest`` of the full payload,
         and the page and URL that it ``refers_to``.
         """
-        nearby = captures.select("filename", "offset", "length").repartition(
-            "filename", F.shiftright("offset", _NEARBY_BITS)
-        )
+        # A fixed number of partitions, since a place is small to shuffle but its record may be large.
+        places, tasks = captures.select("filename", "offset", "length"), shuffle_partitions(captures)
+        nearby = places.repartition(tasks, "filename", F.shiftright("offset", _NEARBY_BITS))
         in_order = nearby.sortWithinPartitions("filename", "offset")
         found = map_records(in_order, partial(_read_records, f"{self._folder}/warc"), _RECORD_SCHEMA)
         damaged = F.raise_error(F.concat(F.lit("wrong payload digest in record "), "record_id"))
