@@ -21,9 +21,17 @@ from reviewmart.sources.scratch import materialize, scratch_path, scratch_scope
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 1 << 14
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 6_000_000
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it. A cluster needs ``--py-files``."""
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it; a cluster needs ``--py-files``.
+
+    Unless the session says otherwise, also shrink the batches that Spark sends them, of which both sides hold copies.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     root = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -67,7 +75,7 @@ def with_computed_columns(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str, most_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a batch of ``source``. Others stay in the JVM."""
-    share_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -88,7 +96,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    share_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
