@@ -21,8 +21,11 @@ from reviewmart.llm.tasks import with_computed_columns
 from reviewmart.llm.toxic_terms import ANY_ENDING, WORD, terms_of
 from reviewmart.llm.toxicity_grammar import ATTACKS, Grammar, Tag
 
-_TOKEN = regex.compile(rf'{WORD}|[,"“”„«»]')
-_CLAUSE_AHEAD, _CLAUSE_BEHIND = (regex.compile(rf"{direction}[^.!?;\n]*") for direction in ("", "(?r)"))
+_QUOTE_MARKS, _STOPS = '"“”„«»', ".!?;"
+_TOKEN = regex.compile(rf"{WORD}|[,{_QUOTE_MARKS}]")
+_CLAUSE_AHEAD, _CLAUSE_BEHIND = (regex.compile(rf"{direction}[^{_STOPS}\n]*") for direction in ("", "(?r)"))
+_QUOTATION = regex.compile(rf"[{_QUOTE_MARKS}](?:([^{_QUOTE_MARKS}\n]*+)[{_QUOTE_MARKS}])?")
+_REOPENED = str.maketrans({stop: f'{stop}"' for stop in _STOPS})
 _SCHEMA = "score double, attacks array<struct<score double, kind string, word string, context string>>"
 _CONTEXT_TOKENS = 8
 
@@ -78,7 +81,8 @@ class ClauseScorer:
         read = cache(self._read)
         for text in texts:
             strongest: dict[str, Attack] = {}
-            for clause in dict.fromkeys(self._suspect_clauses(text.lower().replace("’", "'"))):
+            plain = _quoted_by_clause(text.lower().replace("’", "'"))
+            for clause in dict.fromkeys(self._suspect_clauses(plain)):
                 tokens = _TOKEN.findall(clause)
                 for (place, kind), cost in self._transducer.least_costs(list(map(read, tokens)), ATTACKS).items():
                     context = " ".join(tokens[max(place - _CONTEXT_TOKENS, 0) : place + _CONTEXT_TOKENS + 1])
@@ -101,3 +105,8 @@ class ClauseScorer:
             readings.update(self._readings.get(term, ()))
         # A doubtful word may also be just a word, or it would weaken every other attack in its clause.
         return readings if 0.0 in readings.values() else readings | {Tag.WORD: 0.0}
+
+
+def _quoted_by_clause(text: str) -> str:
+    """Open a quotation anew in each of its clauses, which are read apart. A mark without a partner in its line goes."""
+    return _QUOTATION.sub(lambda found: f'"{found[1].translate(_REOPENED)}"' if found[1] else " ", text)

@@ -34,6 +34,9 @@ def attacks():
         ('He said "hello" to that idiot', "insult"),
         ("She said nothing. You idiot!", "insult"),
         ("You are not a moron but an imbecile", "insult"),
+        ('The sign reads "Keep out." You idiot', "insult"),
+        ('It is a 24" screen you moron', "insult"),
+        ('A 24" screen\nYou moron\nA 27" screen', "insult"),
     ],
 )
 def test_attacks_are_caught(attacks, text, kind):
@@ -47,6 +50,8 @@ def test_attacks_are_caught(attacks, text, kind):
         "I will never hurt you",
         "He called me an idiot",
         'The word "moron" is rude',
+        'The letter began: "Go away. You idiot! I will hurt you."',
+        "„Go. You idiot.“ and «Go. You moron.»",
         "This will kill the process",
         "Smoking can kill you",
         "An idiotypic antibody is no oxymoron",
