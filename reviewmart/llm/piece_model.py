@@ -11,7 +11,7 @@ SPACE_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Field numbers of the file's Protocol Buffers messages: the model, a piece, the trainer and the normaliser.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -39,10 +39,15 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE vocabulary with the rules by which text is normalised for it."""
+    """A unigram or BPE vocabulary with the rules by which text is normalised for it.
+
+    :ivar character_map: the compiled rules that rewrite characters; empty if there are none.
+    """
 
     pieces: tuple[Piece, ...]
     merges_pairs: bool
+    falls_back_on_bytes: bool
+    character_map: bytes
     adds_leading_space: bool
     squeezes_spaces: bool
 
@@ -50,14 +55,15 @@ class PieceModel:
     def parse(cls, content: bytes) -> "PieceModel":
         """Read a model file's bytes. Features that would be encoded wrongly raise ``ValueError``."""
         fields = list(_fields(content))
-        trainer, normaliser = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+        trainer, normaliser, denormaliser = (
+            dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        )
         pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECES)
         unsupported = {
             "an algorithm other than unigram or BPE": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "rules that rewrite decoded text": denormaliser.get(_CHARACTER_MAP),
             "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
@@ -65,6 +71,8 @@ class PieceModel:
         return cls(
             pieces,
             merges_pairs=trainer.get(_ALGORITHM) == _BPE,
+            falls_back_on_bytes=bool(trainer.get(_BYTE_FALLBACK)),
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
             adds_leading_space=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         )

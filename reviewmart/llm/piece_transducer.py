@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted transducer from bytes to piece ids, over the tropical semiring.
 
-The machine is the closure of a trie of pieces. Its input side is normalised, so that a space follows the
-arcs of the space mark, and a character without a piece takes a fallback arc that writes its bytes. Composing
-it with a text gives a lattice whose nodes are byte offsets, and the encoding is the shortest path.
+The machine is the model's normaliser followed by the closure of a trie of pieces. A space follows the arcs of
+the space mark, and a character without a piece takes a fallback arc that writes its bytes, or the unknown piece
+in a model without byte pieces. Composing it with a text gives a lattice whose nodes are byte offsets, and the
+encoding is the shortest path.
 
 In a unigram model an arc weighs minus its piece's score. A BPE model ranks merges instead, and no sum of
 scores reproduces that. But a sequence is the BPE encoding of its text exactly if each two neighbours are the
@@ -20,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reviewmart.llm.character_map import CharacterMap
 from reviewmart.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
-from reviewmart.llm.spans import expand, flatten, integers_at, split
+from reviewmart.llm.spans import expand, flatten, integers_at, offsets_of, run_heads, split
 from reviewmart.llm.trie import NONE, ROOT, ByteTrie
 
 # Segments up to this many bytes are searched side by side, longer ones alone. It affects speed only.
@@ -38,9 +40,15 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self._model = model
         self._surfaces = [_surface(piece) for piece in model.pieces]
+        openings = [_opening(piece, model) for piece in model.pieces]
+        # Every surface, and then every surface as it reads at the start of a text.
+        self._spellings = pa.array(self._surfaces + openings, pa.large_binary())
+        self._ends_start = np.array([bool(text) for text in (openings if model.squeezes_spaces else self._surfaces)])
         ids = {kind: [at for at, piece in enumerate(model.pieces) if piece.kind == kind] for kind in Kind}
         self._unknown = ids[Kind.UNKNOWN][0]
-        self._byte_ids = np.array(sorted(ids[Kind.BYTE], key=self._surfaces.__getitem__), np.int32)
+        byte_ids = sorted(ids[Kind.BYTE], key=self._surfaces.__getitem__)
+        self._byte_ids = np.array(byte_ids if model.falls_back_on_bytes else [self._unknown] * 256, np.int32)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._trie = ByteTrie({self._surfaces[at]: at for at in ids[Kind.NORMAL]})
         self._scores = {self._surfaces[at].decode(): model.pieces[at].score for at in ids[Kind.NORMAL]}
         # The label of a fallback arc, and the last piece of the start state.
@@ -56,39 +64,46 @@ class PieceTransducer:
         self._known_pairs = np.full(_PAIR_SLOTS, NONE, np.int64)
 
     def normalise(self, texts: pa.Array) -> pa.Array:
-        """The texts as :meth:`decode` gives them back: a space mark reads as a space. Null stays null."""
+        """The texts as the pieces spell them, with a space for each space mark. Null stays null."""
+        filled = pc.greater(pc.binary_length(texts), 0)
+        if self._character_map:
+            texts = self._character_map.apply(texts)
         if self._model.squeezes_spaces:
             texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, " +", " "), "^ ", "")
+        if self._model.adds_leading_space:
+            texts = pc.if_else(filled, pc.binary_replace_slice(texts, 0, 0, " "), texts)
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         return pc.replace_substring_regex(texts, " +$", "") if self._model.squeezes_spaces else texts
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of normalised texts."""
         data, offsets = flatten(texts)
-        if self._model.adds_leading_space:
-            filled = np.diff(offsets) > 0
-            data = np.insert(data, offsets[:-1][filled], ord(" "))
-            offsets[1:] += np.cumsum(filled)
         # Cut where all paths meet, and search each distinct segment once.
         is_cut = np.concatenate([[True], self._separable[integers_at(data, ">u2")]])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = split(data, cuts).dictionary_encode()
         paths = self._shortest_paths(*flatten(segments.dictionary)).take(segments.indices)
-        return pa.ListArray.from_arrays(
-            paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values, mask=texts.is_null()
-        )
+        bounds, ids = paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)], paths.values.to_numpy()
+        if not self._model.falls_back_on_bytes:
+            bounds, ids = self._merge_unknown(bounds, ids)
+        return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids spell. A null id, or one outside the vocabulary, is the unknown piece."""
         pieces = ids.flatten().fill_null(NONE).to_numpy()
         pieces = np.where((pieces >= 0) & (pieces < len(self._surfaces)), pieces, self._unknown)
-        data, piece_offsets = flatten(pa.array(self._surfaces, pa.large_binary()).take(pieces))
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-        texts = split(data, piece_offsets[np.concatenate([[0], ends])])
-        if self._model.adds_leading_space:
-            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return pc.if_else(ids.is_valid(), texts, None).cast(pa.binary())
+        bounds, begun = offsets_of(ids.value_lengths().fill_null(0).to_numpy()), offsets_of(self._ends_start[pieces])
+        row, place = expand(np.minimum(np.searchsorted(begun, begun[bounds[:-1]], "right"), bounds[1:]) - bounds[:-1])
+        pieces[bounds[row] + place] += len(self._surfaces)
+        data, piece_offsets = flatten(self._spellings.take(pieces))
+        return pc.if_else(ids.is_valid(), split(data, piece_offsets[bounds]), None).cast(pa.binary())
+
+    def _merge_unknown(self, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Within each text, let one unknown piece stand for a whole run of them."""
+        kept = np.append((ids != self._unknown) | run_heads(ids), True)
+        kept[bounds] = True
+        return offsets_of(kept)[bounds].astype(np.int32), ids[kept[:-1]]
 
     def _shortest_paths(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The output labels on the shortest path through each segment's lattice."""
@@ -206,3 +221,9 @@ def _surface(piece: Piece) -> bytes:
     if piece.kind == Kind.BYTE:
         return bytes.fromhex(piece.text[3:5])
     return {Kind.CONTROL: "", Kind.UNKNOWN: " ⁇ "}.get(piece.kind, piece.text.replace(SPACE_MARK, " ")).encode()
+
+
+def _opening(piece: Piece, model: PieceModel) -> bytes:
+    """A piece's bytes at the start of a text, where a space mark is silent if the normaliser adds or trims spaces."""
+    is_silent = piece.text.startswith(SPACE_MARK) and (model.adds_leading_space or model.squeezes_spaces)
+    return _surface(piece)[1:] if is_silent else _surface(piece)

@@ -22,7 +22,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     The ids are those of the SentencePiece library, without start or end marks. An empty text has none;
     a null text has null ids and 0 tokens. Bytes that are not UTF-8 read as U+FFFD. ``round_trip`` tells
     whether decoding the ids gives the text back, which fails only where the model's normaliser changes
-    it, as it turns U+2581 into a space. Every row is encoded on its own, repeated ones too.
+    it, as it turns U+2581 into a space, or where a model without byte fallback lacks a character. Every row
+    is encoded on its own, repeated ones too.
     """
     model = _read(model_path)
 

@@ -2,10 +2,11 @@
 
 import random
 import struct
+from functools import cache
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from reviewmart.llm import piece_transducer, pieces, queries
 from reviewmart.llm.piece_model import Kind, PieceModel
@@ -16,17 +17,33 @@ from tests.llm.corpus import ODD_TEXTS, frame
 UNIGRAM, BPE = 1, 2
 
 
-def model_file(scores: dict, algorithm: int, squeezes_spaces: bool = False, byte_fallback: bool = True) -> bytes:
-    """A made-up vocabulary in the format of a model file."""
+def nested(number: int, content: bytes) -> bytes:
+    """A field of a Protocol Buffers message that holds bytes."""
+    groups = [len(content) >> shift & 127 for shift in range(0, len(content).bit_length() or 1, 7)]
+    return bytes([number << 3 | 2, *(group | 128 for group in groups[:-1]), groups[-1]]) + content
 
-    def nested(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [("<unk>", 0, Kind.UNKNOWN), *((f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256))]
+@cache
+def compiled_rules(name: str) -> bytes:
+    return SentencePieceNormalizer(rule_name=name).serialized_normalizer_spec()
+
+
+def model_file(
+    scores: dict, algorithm: int, squeezes_spaces: bool = False, byte_fallback: bool = True, rules: str | None = None
+) -> bytes:
+    """A made-up vocabulary in the format of a model file, with one of the library's sets of normalisation rules."""
+    byte_pieces = [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256)] if byte_fallback else []
+    entries = [("<unk>", 0, Kind.UNKNOWN), *byte_pieces]
     entries += [(text, score, Kind.NORMAL) for text, score in scores.items()]
     listed = [nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 21, s, 24, kind)) for text, s, kind in entries]
     trainer, normaliser = bytes([24, algorithm, 152, 2, byte_fallback]), bytes([32, squeezes_spaces])
-    return b"".join([*listed, nested(2, trainer), nested(3, normaliser)])
+    character_map = compiled_rules(rules) if rules else b""
+    return b"".join([*listed, nested(2, trainer), nested(3, character_map + normaliser + bytes([24, 1, 40, 1]))])
+
+
+def small_vocabulary(draw: random.Random) -> dict[str, float]:
+    vocabulary = {*"abé▁", *("".join(draw.sample("abé▁", draw.randint(2, 4))) for _ in range(40))}
+    return {text: -draw.randrange(1, 4096) / 256 for text in sorted(vocabulary)}
 
 
 def assert_encodes_like_the_library(model: bytes, texts: list[str]) -> None:
@@ -51,19 +68,46 @@ def test_random_runs_of_pieces_encode_like_the_library(model_path):
 
 
 @pytest.mark.usefixtures("both_searches")
+@pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("squeezes_spaces", [False, True])
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
-def test_small_vocabularies_of_both_kinds_encode_like_the_library(algorithm, squeezes_spaces):
+def test_small_vocabularies_of_both_kinds_encode_like_the_library(algorithm, squeezes_spaces, byte_fallback):
     draw = random.Random(algorithm)
-    vocabulary = {*"abé▁", *("".join(draw.sample("abé▁", draw.randint(2, 4))) for _ in range(40))}
-    scores = {text: -draw.randrange(1, 4096) / 256 for text in sorted(vocabulary)}
+    scores = small_vocabulary(draw)
     texts = ["".join(draw.choices("aabbé  ж", k=draw.randint(0, 9))) for _ in range(600)]
-    assert_encodes_like_the_library(model_file(scores, algorithm, squeezes_spaces), texts)
+    assert_encodes_like_the_library(model_file(scores, algorithm, squeezes_spaces, byte_fallback), texts)
+
+
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_maps_normalise_like_the_library(rules, squeezes_spaces):
+    draw = random.Random(5)
+    # Characters that compose, expand, vanish or become spaces, and the marks that compose with them.
+    awkward = "aeAÉ  ▁\t\n\0\x01\u0301\u0302\u0323\u00a0\u00a8\u200b\u1100\u1161\u11a8ｶﾞﬁ½㌀\ufdfa\U0001d400"
+    texts = ["".join(draw.choices(awkward, k=draw.randint(0, 9))) for _ in range(3000)]
+    texts += ["".join(map(chr, range(first, first + 64))) for first in range(0, 0xD800, 64)]
+    model = model_file(small_vocabulary(draw), BPE, squeezes_spaces, rules=rules)
+    assert_encodes_like_the_library(model, texts)
+    assert_encodes_like_the_library(model, ["", "ab"])
+    assert PieceTransducer(PieceModel.parse(model)).normalise(pa.nulls(1, pa.binary())).to_pylist() == [None]
+
+
+def test_a_model_with_the_librarys_default_settings_encodes_a_corpus(spark, tmp_path):
+    model = model_file(small_vocabulary(random.Random(6)), UNIGRAM, True, byte_fallback=False, rules="nmt_nfkc")
+    (tmp_path / "default.model").write_bytes(model)
+    survives = {"ab ba": True, "ａｂ  e\u0301": False, "a жж b": False, "": True}
+    encoded = pieces.encode(frame(spark, enumerate(survives)), str(tmp_path / "default.model"))
+    library = SentencePieceProcessor(model_proto=model)
+    assert rows_of(encoded, "doc_id", "token_ids", "round_trip") == [
+        (at, library.encode(text), survives[text]) for at, text in enumerate(survives)
+    ]
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(model_file({"a": -1}, BPE, byte_fallback=False))
+    user_defined = nested(1, nested(1, b"<sep>") + bytes([24, Kind.USER_DEFINED]))
+    for addition, feature in ((user_defined, "user-defined"), (nested(5, nested(2, b"rules")), "decoded text")):
+        with pytest.raises(ValueError, match=feature):
+            PieceModel.parse(model_file({"a": -1}, BPE) + addition)
 
 
 def test_the_sample_encodes_like_the_library(spark, sample_data, sample_docs, model_path):
