@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import fits_broadcast, shuffle_partitions
 
+# A group of up to this many rows is not worth cutting into blocks. It affects speed only.
+SMALL_GROUP_ROWS = 4096
+
 _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 2**15
 
@@ -29,7 +32,7 @@ def quantile_blocks(rows: DataFrame, name: str) -> list[Column]:
     positions = rows.select(name)
     if fits_broadcast(positions):
         return []
-    count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_BLOCKS)
+    count = _block_count(rows)
     shares = ", ".join(f"{step / count}D" for step in range(1, count))
     bounds = positions.selectExpr(f"percentile_approx({name}, array({shares}), {10 * count})").first()[0] or [0]
     halvings = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
@@ -44,6 +47,7 @@ def with_preceding(
     order: Sequence[str],
     blocks: Sequence[Column],
     within: Sequence[str] = (),
+    large_in: DataFrame | None = None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
@@ -54,6 +58,8 @@ def with_preceding(
     :param blocks: expressions from coarse to fine that never decrease along ``order``. Without any, each
         group goes through one task.
     :param within: the columns that make a group. Neither they nor the blocks may be null.
+    :param large_in: rows by which to size the groups, such as those that ``rows`` were reduced from. Only the
+        largest groups are then cut into blocks, and all others take a single window. The result is the same.
     :param sums: new columns and the values to add up; 0 for the first row.
     :param maxima: new columns and the values to take the greatest of; null for the first row.
         The greatest of a struct that begins with ``order`` is the previous row.
@@ -65,25 +71,43 @@ def with_preceding(
     with_carry = {
         **{name: F.expr(f"coalesce({name}, 0) + coalesce({carried[name]}, 0)") for name in sums},
         **{name: F.greatest(name, carried[name]) for name in maxima},
-        **{name: F.col(carried[name]) for name in totals},
+        **{name: F.coalesce(carried[name], name) for name in totals},
     }
 
-    def accumulate(values: DataFrame, levels: list[str], by: Sequence[str]) -> DataFrame:
+    def accumulate(values: DataFrame, levels: list[str], by: Sequence[str], is_cut: Column | None = None) -> DataFrame:
         block = Window.partitionBy(*within, *levels)
         earlier = block.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         windowed = {name: agg.over(block if name in totals else earlier) for name, agg in aggregates.items()}
         inside = values.withColumns(windowed)
         if not levels:
             return inside.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
-        per_block = values.groupBy(*within, *levels).agg(*(agg.alias(name) for name, agg in aggregates.items()))
+        cut, how = (values, "inner") if is_cut is None else (values.where(is_cut), "left")
+        per_block = cut.groupBy(*within, *levels).agg(*(agg.alias(name) for name, agg in aggregates.items()))
         before = accumulate(per_block, levels[:-1], levels[-1:]).withColumnsRenamed(carried)
-        return inside.join(before, [*within, *levels]).withColumns(with_carry).drop(*carried.values())
-
+        return inside.join(before, [*within, *levels], how).withColumns(with_carry).drop(*carried.values())
+
+    is_large = None
+    if large_in is not None:
+        largest = _largest_groups(large_in, within).withColumn("_is_large", F.lit(True))
+        # Spark would infer this filter for the block totals alone, and then could not reuse the shuffles below it.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in within))
+        rows, is_large = rows.join(F.broadcast(largest), list(within), "left"), F.col("_is_large")
+        blocks = [F.when(is_large, block) for block in blocks]
     names = [f"_block_{level}" for level in range(len(blocks))]
     blocked = rows.withColumns({**sums, **maxima, **totals, **dict(zip(names, blocks))})
-    return accumulate(blocked, names, order).drop(*names)
+    return accumulate(blocked, names, order, is_large).drop(*names, "_is_large")
 
 
 def number_rows(rows: DataFrame, name: str, *, order: Sequence[str], blocks: Sequence[Column]) -> DataFrame:
     """Number all rows from 0 without gaps. See :func:`with_preceding` for ``order`` and ``blocks``."""
     return with_preceding(rows, order=order, blocks=blocks, sums={name: F.lit(1)})
+
+
+def _block_count(rows: DataFrame) -> int:
+    return min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_BLOCKS)
+
+
+def _largest_groups(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The keys of at most n groups, n being 2^15 at most. Any other group is small or has under an n-th of the rows."""
+    sizes = rows.groupBy(*within).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
+    return sizes.orderBy(F.desc("_rows"), *within).limit(_block_count(rows)).drop("_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.ordered import with_preceding
 
-# A group's values are sorted in bands about 0.01% wide, which suits measures with a long tail.
+# A large group's values are sorted in bands about 0.01% wide, which suits measures with a long tail.
 _BANDS_PER_E_FOLD = 8192
 
 
@@ -19,10 +19,8 @@ def ranked_values(rows: DataFrame, group: str, value: str, *aggregates: Column)
     distinct = rows.groupBy(group, value).agg(F.count("*").alias("equal"), *aggregates)
     # A band that could be null would get a filter in one branch of the plan, and the rows would be read twice.
     band = F.expr(f"coalesce(floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD}), 0)")
-    equal = F.col("equal")
-    return with_preceding(
-        distinct, within=[group], order=[value], blocks=[band], sums={"below": equal}, totals={"total": equal}
-    )
+    counts = {"sums": {"below": F.col("equal")}, "totals": {"total": F.col("equal")}}
+    return with_preceding(distinct, within=[group], order=[value], blocks=[band], large_in=rows, **counts)
 
 
 def exact_percentiles(rows: DataFrame, group: str, value: str, shares: Mapping[str, float]) -> DataFrame:

@@ -36,6 +36,7 @@ def game_moves(reviews: DataFrame) -> DataFrame:
         within=["author_steamid"],
         order=["second", "app_id"],
         blocks=[F.shiftright("second", 16)],
+        large_in=reviews,
         maxima={"previous": F.struct("second", "app_id")},
     )
     links = steps.groupBy(F.col("previous.app_id").alias("source"), F.col("app_id").alias("target"))

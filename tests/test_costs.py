@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.operators.cooccurrence import top_partners
+from reviewmart.operators.quantiles import ranked_values
 from reviewmart.plans.load.build import append_reviews, build_warehouse
 from reviewmart.plans.load.ingest import load_from_csv
 from reviewmart.plans.maintenance import current, summary
@@ -107,6 +108,17 @@ def test_a_build_takes_few_jobs(spark, sample_data):
     assert work.jobs <= 60
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_small_groups_are_ranked_for_the_price_of_a_plain_window(spark):
+    rows = materialize(spark.range(STORED).selectExpr("id % 300 AS key", "pow(1.0002, id) AS value"))
+    with measured(spark) as plain:
+        counted = rows.groupBy("key", "value").count()
+        materialize(counted.selectExpr("*", "sum(count) OVER (PARTITION BY key ORDER BY value) AS through"))
+    with measured(spark) as work:
+        materialize(ranked_values(rows, "key", "value"))
+    assert work.bytes_shuffled < 1.3 * plain.bytes_shuffled
+
+
 def test_many_prolific_authors_do_not_multiply_the_pairs(spark):
     cells = spark.range(100 * 400).selectExpr("id DIV 400 AS basket", "id % 400 AS item")
     contents = materialize(cells.where("xxhash64(basket, item) > 0"))

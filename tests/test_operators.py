@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmart.operators import membership
+from reviewmart.operators import membership, ordered
 from reviewmart.operators.cleaning import normalize_columns
 from reviewmart.operators.communities import modularity_communities
 from reviewmart.operators.components import connected_components
@@ -44,12 +44,16 @@ def test_headers_are_normalised_and_may_not_clash(spark):
         normalize_columns(rows.toDF("App Id", "app.id"))
 
 
-def test_running_aggregates_carry_across_blocks(stored, draw):
+@pytest.mark.parametrize("small_group_rows", [None, 0, 200, 400], ids=["unsized", "all cut", "one cut", "none cut"])
+def test_running_aggregates_carry_across_blocks(stored, draw, monkeypatch, small_group_rows):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group_rows)
     rows = [(draw.choice("aab"), position, draw.choice([None, -3, 1, 50])) for position in POSITIONS]
     value = F.col("value")
+    shuffled = stored(draw.sample(rows, len(rows)), "key string, position bigint, value bigint")
     result = with_preceding(
-        stored(draw.sample(rows, len(rows)), "key string, position bigint, value bigint"),
+        shuffled,
         within=["key"],
+        large_in=None if small_group_rows is None else shuffled,
         order=["position"],
         blocks=integer_blocks("position"),
         sums={"before": value},
@@ -101,7 +105,9 @@ def test_covering_ranges_leave_out_the_widest_gaps(stored, monkeypatch):
     assert membership.covering_ranges(rows, "key") == ends
 
 
-def test_percentiles_equal_numpy(stored, draw):
+@pytest.mark.parametrize("small_group_rows", [0, 100, 1000])
+def test_percentiles_equal_numpy(stored, draw, monkeypatch, small_group_rows):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group_rows)
     groups = {1: [draw.lognormvariate(3, 3) * draw.choice([1, 1, -1, 0]) for _ in range(501)], 2: [4.0], 3: [1.0, 2.0]}
     rows = stored([(key, value) for key, values in groups.items() for value in values], "key int, value double")
     shares = {"low": 0.0, "third": 1 / 3, "tail": 0.95, "high": 1.0}
