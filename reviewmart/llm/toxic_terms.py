@@ -1,7 +1,7 @@
 """Learning terms of abuse, in any language, from documents that are labelled toxic or clean.
 
 A term is a word, or a stem followed by ``*`` for all longer words that begin with it. Spark counts every term of
-the sample and keeps a bounded list of those that side with the toxic documents. From these, terms are chosen
+the sample and stores all those that side with the toxic documents. From these, a batch at a time, terms are chosen
 greedily until the toxic documents are accounted for. That leaves out words which merely keep company with abuse,
 like the other words of a much-copied toxic page.
 """
@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.tasks import store_and_release
@@ -37,7 +37,7 @@ def learn_terms(
     and ids are passed over, and a document labelled both ways counts as toxic. With only one class there are none.
 
     :param sample_per_class: the most documents of each class that are learned from.
-    :param most_terms: the most terms that are weighed against each other, and so the most that are learned.
+    :param most_terms: the most terms that are weighed in memory at a time. What is learned does not depend on it.
     :param least_precision: the share of a term's uses that must be in toxic documents.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -51,7 +51,8 @@ def learn_terms(
     sampled = class_sizes(examples)
     if len(sampled) < 2:
         return {}
-    return _choose(_candidates(examples, sizes, sampled, most_terms, least_precision), sampled[1])
+    toxic_examples = np.sort(examples.where("label = 1").select("example").toArrow()["example"].to_numpy())
+    return _choose(_candidates(examples, sizes, sampled, least_precision), toxic_examples, most_terms)
 
 
 def terms_of(word: str) -> list[str]:
@@ -59,12 +60,18 @@ def terms_of(word: str) -> list[str]:
     return [*(word[:length] + ANY_ENDING for length in STEM_LENGTHS if length < len(word)), word]
 
 
-def _candidates(examples: DataFrame, sizes: dict, sampled: dict, most: int, least_precision: float) -> pa.Table:
+def _terms_of(column: str) -> list[str]:
+    """:func:`terms_of` in SQL, with null for each stem that the word is too short for."""
+    stem = "IF(length({0}) > {1}, left({0}, {1}) || '{2}', NULL)"
+    return [*(stem.format(column, length, ANY_ENDING) for length in STEM_LENGTHS), column]
+
+
+def _candidates(examples: DataFrame, sizes: dict, sampled: dict, least_precision: float) -> DataFrame:
     """Each telling ``term`` with its ``precision``, its ``clean`` uses, and the toxic ``examples``, once per use."""
-    stems = [f"IF(length(word) > {length}, left(word, {length}) || '{ANY_ENDING}', NULL)" for length in STEM_LENGTHS]
+    terms = _terms_of("word")
     uses = (
         examples.withColumn("word", F.explode("words"))
-        .selectExpr("label", "example", f"stack({len(stems) + 1}, word, {', '.join(stems)}) AS term")
+        .selectExpr("label", "example", f"stack({len(terms)}, {', '.join(terms)}) AS term")
         .where("term IS NOT NULL")
     )
     counts = uses.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -80,35 +87,66 @@ def _candidates(examples: DataFrame, sizes: dict, sampled: dict, most: int, leas
         {"evidence": log_likelihood_ratio, "clean": weighted_clean, "precision": toxic / (toxic + weighted_clean + 1)}
     )
     telling = (F.col("precision") >= least_precision) & (F.col("evidence") >= 1.5 * math.log(sum(sampled.values())))
-    best = F.broadcast(store_and_release(rated.where(telling).orderBy(F.desc("evidence"), "term").limit(most)))
-    toxic_uses = uses.where("label = 1").join(best, "term").groupBy("term", "precision", "clean")
-    return toxic_uses.agg(F.collect_list("example").alias("examples")).toArrow()
+    toxic_uses = uses.where("label = 1").join(store_and_release(rated.where(telling)), "term")
+    by_term = toxic_uses.groupBy("term", "precision", "clean")
+    return store_and_release(by_term.agg(F.sort_array(F.collect_list("example")).alias("examples")))
 
 
-def _choose(candidates: pa.Table, toxic_examples: int) -> dict[str, float]:
+def _choose(candidates: DataFrame, examples: np.ndarray, most: int) -> dict[str, float]:
     """A term's support is its toxic examples, each halved for every chosen term that it has already.
 
     The support that chance alone gives some term grows with the log of the examples, and so does what is asked.
+
+    Support only falls, so no term outside a batch can pass the rank at which the batch's last term began. Terms are
+    chosen down to that rank, and then all are ranked anew. The result is that of weighing all of them at once.
     """
-    least_support = max(2.0, math.log(toxic_examples) / 2)
-    terms, precision, clean = candidates["term"].to_pylist(), candidates["precision"].to_numpy(), candidates["clean"]
-    lists = candidates["examples"].combine_chunks()
-    examples, example_of = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    pairs, uses = np.unique(lists.value_parent_indices().to_numpy() * len(examples) + example_of, return_counts=True)
-    term_of, example_of = np.divmod(pairs, max(len(examples), 1))
+    least_support = max(2.0, math.log(len(examples)) / 2)
     weight, chance_of_clean, chosen = np.ones(len(examples)), np.ones(len(examples)), {}
-    # Of terms that do equally well, the first in this order is taken: whole words, then longer stems.
-    left = sorted(range(len(terms)), key=lambda at: (terms[at].endswith(ANY_ENDING), -len(terms[at]), terms[at]))
-    while True:
-        support = np.bincount(term_of, weight[example_of], len(terms))
-        if not (left := [at for at in left if support[at] >= least_support]):
-            return chosen
-        best = max(left, key=lambda at: support[at] * precision[at])
-        having, times = example_of[term_of == best], uses[term_of == best]
-        chance = chosen[terms[best]] = _likeliest_chance(chance_of_clean[having], times, clean[best].as_py())
-        chance_of_clean[having] *= (1 - chance) ** times
-        weight[having] /= 2
-        left = [at for at in left if not _overlap(terms[at], terms[best])]
+    while batch := _leading(candidates, pa.table({"example": examples, "weight": weight}), chosen, least_support, most):
+        terms, precision, clean, support = batch.select(["term", "precision", "clean", "support"]).to_pydict().values()
+        term_of, example_of, uses = _uses(batch["examples"].combine_chunks(), examples)
+        ranks = {at: _rank(term, support[at] * precision[at]) for at, term in enumerate(terms)}
+        holds_all, last_rank = len(batch) < most, max(ranks.values())
+        while ranks and (holds_all or min(ranks.values()) <= last_rank):
+            best = min(ranks, key=ranks.get)
+            having, times = example_of[term_of == best], uses[term_of == best]
+            chance = chosen[terms[best]] = _likeliest_chance(chance_of_clean[having], times, clean[best])
+            chance_of_clean[having] *= (1 - chance) ** times
+            weight[having] /= 2
+            support = np.bincount(term_of, weight[example_of], len(terms))
+            left = [at for at in ranks if support[at] >= least_support and not _overlap(terms[at], terms[best])]
+            ranks = {at: _rank(terms[at], support[at] * precision[at]) for at in left}
+        if holds_all:
+            break
+    return chosen
+
+
+def _leading(candidates: DataFrame, weights: pa.Table, chosen: dict, least_support: float, most: int) -> pa.Table:
+    """The first ``most`` by :func:`_rank` of the candidates that can still be chosen, with their ``support``."""
+    spark, term = candidates.sparkSession, F.col("term")
+    taken = spark.createDataFrame(pa.table({"taken": pa.array(list(chosen), pa.string())}))
+    supported = (
+        candidates.join(F.broadcast(taken), _overlapping("term", "taken"), "left_anti")
+        .select("term", "precision", F.explode(F.array_distinct("examples")).alias("example"))
+        .join(F.broadcast(spark.createDataFrame(weights)), "example")
+        .groupBy("term", "precision")
+        .agg(F.sum("weight").alias("support"))
+        .where(F.col("support") >= least_support)
+    )
+    ranked = supported.orderBy(-F.col("support") * F.col("precision"), term.endswith(ANY_ENDING), -F.length(term), term)
+    return candidates.join(F.broadcast(ranked.limit(most).select("term", "support")), "term").toArrow()
+
+
+def _rank(term: str, merit: float) -> tuple:
+    """Lowest for the term to take. Of terms that do equally well, whole words come first, then longer stems."""
+    return -merit, term.endswith(ANY_ENDING), -len(term), term
+
+
+def _uses(lists: pa.ListArray, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a term and an example, as places in ``lists`` and in the sorted ``examples``, and its uses."""
+    pairs = lists.value_parent_indices().to_numpy() * len(examples) + examples.searchsorted(lists.flatten().to_numpy())
+    pairs, uses = np.unique(pairs, return_counts=True)
+    return *np.divmod(pairs, len(examples)), uses
 
 
 def _likeliest_chance(clean_so_far: np.ndarray, toxic_uses: np.ndarray, clean_uses: float) -> float:
@@ -121,3 +159,10 @@ def _likeliest_chance(clean_so_far: np.ndarray, toxic_uses: np.ndarray, clean_us
 def _overlap(term: str, other: str) -> bool:
     """Whether some word matches both terms."""
     return term in terms_of(other) or other in terms_of(term)
+
+
+def _overlapping(term: str, other: str) -> Column:
+    """:func:`_overlap` of two columns. Such terms begin alike, which gives a join its key."""
+    first, second, shortest = ", ".join(_terms_of(term)), ", ".join(_terms_of(other)), STEM_LENGTHS[0]
+    begin_alike = F.expr(f"left({term}, {shortest}) = left({other}, {shortest})")
+    return begin_alike & F.expr(f"{term} IN ({second}) OR {other} IN ({first})")

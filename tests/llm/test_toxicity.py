@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from reviewmart.llm import queries
-from reviewmart.llm.toxic_terms import learn_terms
+from reviewmart.llm.toxic_terms import learn_terms, terms_of
 from reviewmart.llm.toxicity import ClauseScorer, score_toxicity
 from reviewmart.llm.toxicity_grammar import Grammar
 from reviewmart.llm.transducers import Arc, Transducer
@@ -117,6 +117,35 @@ def test_a_stem_is_learned_and_the_company_it_keeps_is_not(spark):
     assert learn_terms(frame(spark, rows), frame(spark, labels[:50], LABELS)) == {}
 
 
+def test_near_copies_of_a_long_page_do_not_crowd_out_a_term_of_abuse(spark):
+    draw = random.Random(5)
+    # The page and the abuse are made up for the test.
+    page = ["".join(draw.choices("bcdfhjklmnpqstvxz", k=10)) for _ in range(1200)]
+    assert len({term for word in page for term in terms_of(word)}) > 5000
+    clean = [(at, " ".join(words(draw, 30, 200))) for at in range(300)]
+    toxic = [(at, " ".join([*words(draw, 30, 200), f"grumk{chr(97 + at % 26)}"])) for at in range(300, 320)]
+    toxic += [(at, " ".join([*page, str(at)])) for at in range(320, 360)]
+    labels = [(at, 0) for at, _ in clean] + [(at, 1) for at, _ in toxic]
+    terms = learn_terms(frame(spark, clean + toxic), frame(spark, labels, LABELS))
+    assert terms.get("grumk*", 0) > 0.9 and len(terms) <= 6
+    assert score_toxicity(frame(spark, [(1, "you grumkoid")]), terms).first().score > 0.9
+
+
+def test_the_terms_learned_do_not_depend_on_how_many_are_weighed_at_a_time(spark):
+    draw = random.Random(6)
+    # Made up for the test: words that share stems and documents, and two that always come together.
+    abuse = ["grumka", "grumko", "grumbel", "gru", "zo", "жмырка", "жмырко", "snarv blorf"]
+    clean = [(at, " ".join([*words(draw, 20, 50), *draw.sample(abuse, at % 40 == 0)])) for at in range(200)]
+    toxic = [(at, " ".join([*words(draw, 20, 50), *draw.sample(abuse, 2)])) for at in range(200, 240)]
+    docs = frame(spark, clean + toxic)
+    labels = frame(spark, [(at, 0) for at, _ in clean] + [(at, 1) for at, _ in toxic], LABELS)
+    at_once = list(learn_terms(docs, labels).items())
+    assert len(at_once) > 3
+    for most in (1, 3):
+        assert list(learn_terms(docs, labels, most_terms=most).items()) == at_once
+    assert learn_terms(docs, labels, least_precision=1.0) == {}
+
+
 def test_held_out_documents_are_told_apart(spark, sample_data):
     labels = queries.read_table(spark, sample_data, "labels")
     held_out = queries.toxicity_scores(spark, sample_data).where("held_out")
