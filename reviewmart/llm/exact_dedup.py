@@ -21,6 +21,8 @@ from reviewmart.sources.scratch import materialize, scratch_path
 
 FILES_PER_BATCH = 10_000
 
+# Unless told otherwise, a file stream passes over files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = f"{2**63 - 1}ms"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -55,7 +57,8 @@ class Deduplicator:
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> "Deduplicator":
         """Take the files that have not been seen yet into the state. Copies are combined before the shuffle."""
-        arriving = self._located(self._spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        arriving = self._located(reader)
         groups = _groups(arriving.withColumn("digest", digest_of(normalised(F.col("text")))), "digest")
         writer = groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", self._checkpoint)
         with temporary_settings(self._spark, _STATE_SETTINGS):

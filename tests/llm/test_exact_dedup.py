@@ -1,5 +1,6 @@
 """Streaming deduplication across batches and restarts, against grouping whole texts."""
 
+import os
 import re
 from collections import defaultdict
 
@@ -50,6 +51,15 @@ def test_state_lasts_across_batches_and_restarts_and_a_smaller_id_takes_over(lan
     assert_same_rows(rows_of(reopen().decisions(), *JUDGED), brute_force(ROWS))
 
 
+def test_a_file_with_an_old_modification_time_is_taken_in_after_a_restart(landing, reopen):
+    recent, backfill = [(5, "a b"), (6, "c")], [(3, "a  b"), (7, "d"), (8, "d")]
+    pq.write_table(arrow_docs(recent), landing / "recent.parquet")
+    reopen().catch_up()
+    pq.write_table(arrow_docs(backfill), landing / "backfill.parquet")
+    os.utime(landing / "backfill.parquet", (1, 1))
+    assert_same_rows(rows_of(reopen().decisions(), *JUDGED), brute_force(recent + backfill))
+
+
 def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(landing, reopen, monkeypatch):
     monkeypatch.setattr(exact_dedup, "digest_of", lambda text: (F.length(text) % 3).cast("string").cast("binary"))
     pq.write_table(arrow_docs(ROWS), landing / "all.parquet")
