@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.blocks import Blocks
 from reviewmart.llm.filtering import keep_rows, row_key
+from reviewmart.llm.overlaps import similar_pairs
 from reviewmart.llm.shingles import shingle_sets
 from reviewmart.llm.tasks import store_and_release, store_result_only
 from reviewmart.operators.components import connected_components
@@ -80,11 +81,14 @@ class _PrefixJoin:
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self._sets = sets.where("fingerprint IS NOT NULL")
+        self._threshold = threshold
         self._part, self._whole = threshold.numerator, threshold.denominator
 
     def links(self) -> DataFrame:
         """Stored ``source``, ``target`` pairs of row ids."""
-        different = self._sets.groupBy("fingerprint", "size", "n_shared", "prefix").agg(F.min("row_id").alias("row_id"))
+        different = self._sets.groupBy("fingerprint", "size", "n_shared", "prefix").agg(
+            F.min("row_id").alias("row_id"), F.min("rarity").alias("rarity")
+        )
         different = store_and_release(different.withColumn("group", F.xxhash64("size", "prefix")))
         firsts = different.selectExpr("fingerprint", "row_id AS target")
         copies = self._sets.join(firsts, "fingerprint").selectExpr("row_id AS source", "target")
@@ -92,10 +96,10 @@ class _PrefixJoin:
         members = different.join(led.toDF("row_id", "leader"), "row_id", "left").withColumns(
             {"label": F.expr(f"coalesce(leader, -1 - pmod(group, {_TILES}))"), "group": F.xxhash64("group", "leader")}
         )
-        members = store_and_release(members.drop("fingerprint", "leader"))
+        members = store_and_release(members.drop("fingerprint", "rarity", "leader"))
         pairs = (
             self._group_pairs(members)
-            .join(members.selectExpr("group", "row_id AS source"), "group")
+            .join(members.selectExpr("group", "row_id AS source", "size"), "group")
             .join(members.selectExpr("group AS other_group", "row_id AS target"), "other_group")
             .where("group != other_group OR source > target")
         )
@@ -138,14 +142,16 @@ class _PrefixJoin:
     def _follow_leaders(self, members: DataFrame) -> DataFrame:
         """Verified links from members in crowds to their leaders, a leader's link to itself included.
 
-        The first leaders are those with the least text of their own; later ones are drawn at random from the members
-        that are left. Passes end when the crowds hold few pairs, or when they no longer shrink.
+        The first leaders are those with the least rare text. Counting only unique text would not do: in a large corpus
+        edits recur, and a leader at the edge of its family leaves many members to be paired with all the others.
+        Later leaders are drawn at random from the members that are left. Passes end when the crowds hold few pairs,
+        or when they no longer shrink.
         """
         led = members.selectExpr("row_id AS source", "row_id AS target").limit(0)
         loose, fruitless, first_postings, last_pairs = members, 0, None, None
         for attempt in count():
-            own_share = "1 - n_shared / size" if attempt == 0 else "0"
-            candidate = F.expr(f"struct({own_share} AS own, xxhash64(row_id, {attempt}) AS draw, row_id)")
+            rarity = "rarity" if attempt == 0 else "0"
+            candidate = F.expr(f"struct({rarity} AS rarity, xxhash64(row_id, {attempt}) AS draw, row_id)")
             groups = loose.groupBy("group", "size", "n_shared", "prefix").agg(
                 F.count("*").alias("members"), F.min(candidate).alias("candidate")
             )
@@ -161,15 +167,10 @@ class _PrefixJoin:
                     return led
             first_postings, last_pairs = first_postings or crowded, pairs
             leaders = postings.join(crowds, "shingle").groupBy("group").agg(F.min("best")["row_id"].alias("target"))
-            trials = loose.selectExpr("group", "row_id AS source").join(store_and_release(leaders), "group")
+            trials = loose.selectExpr("group", "row_id AS source", "size").join(store_and_release(leaders), "group")
             led = store_and_release(led.union(self._verified(trials)))
             loose = members.join(led.selectExpr("source AS row_id"), "row_id", "left_anti")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``source``, ``target`` pairs whose whole sets reach the threshold."""
-        for end in ("source", "target"):
-            sets = self._sets.selectExpr(f"row_id AS {end}", f"size AS {end}_size", f"prefix || suffix AS {end}_set")
-            pairs = pairs.join(sets, end)
-        overlap = F.size(F.array_intersect("source_set", "target_set")).cast("long")
-        linked = overlap * (self._part + self._whole) >= (F.col("source_size") + F.col("target_size")) * self._part
-        return pairs.where(linked).select("source", "target")
+        return similar_pairs(pairs, self._sets, self._threshold)

@@ -14,7 +14,7 @@ from reviewmart.llm.spans import IS_SPACE, ODD_MULTIPLIER, expand, flatten, hash
 from reviewmart.llm.tasks import store_and_release
 
 _SCHEMA = (
-    "row_id long, doc_id long, row_key binary, size long, n_shared long, "
+    "row_id long, doc_id long, row_key binary, size long, n_shared long, rarity double, "
     "fingerprint binary, prefix array<long>, suffix array<long>"
 )
 _BYTES_PER_WORD = 6
@@ -28,6 +28,8 @@ def shingle_sets(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
     that occur once come first and can match nothing, so only the ``n_shared`` others are listed: those within
     that reach as ``prefix``, and the rest as ``suffix``. A set with an empty prefix is like no other, and has
     no suffix or ``fingerprint`` either. Equal sets have equal fingerprints.
+
+    ``rarity`` is the mean of one over the frequency: in a family of copies, it is least for the most typical one.
     """
     counts = count_keys(blocks, lambda rows: _shingles(rows, words)[1], _BYTES_PER_WORD).drop("repeated")
     return store_and_release(blocks.visit(counts, partial(_ordered_sets, words, threshold), _SCHEMA))
@@ -72,6 +74,7 @@ def _ordered_sets(words: int, threshold: Fraction, block_id: int, rows: pa.Table
     shared = keys[by_rank[entries & 0xFFFFFFFF]].view(np.int64)
     n_shared = np.bincount(entries >> 32, minlength=len(rows))
     size = n_shared + np.bincount(row[rank < 0], minlength=len(rows))
+    own = size - n_shared + np.bincount(entries >> 32, (1 / frequency[by_rank])[entries & 0xFFFFFFFF], len(rows))
     least_overlap = np.maximum(-(-size * threshold.numerator // threshold.denominator), 1)
     n_prefix = np.maximum(n_shared - least_overlap + 1, 0)
     n_suffix = np.where(n_prefix > 0, n_shared - n_prefix, 0)
@@ -89,6 +92,7 @@ def _ordered_sets(words: int, threshold: Fraction, block_id: int, rows: pa.Table
         "row_key": rows["row_key"],
         "size": size,
         "n_shared": n_shared,
+        "rarity": own / np.maximum(size, 1),
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "prefix": pa.ListArray.from_arrays(offsets_of(n_prefix), shared[place < reach]),
         "suffix": pa.ListArray.from_arrays(offsets_of(n_suffix), shared[(place >= reach) & (reach > 0)]),

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reviewmart.llm import blocks, frequencies, jaccard
+from reviewmart.llm import blocks, frequencies, jaccard, overlaps
 from reviewmart.llm.jaccard import NearDuplicates
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, words
@@ -76,3 +76,26 @@ def test_a_large_family_is_not_expanded_into_its_pairs(spark, monkeypatch):
     rows = [(at, " ".join(edited(draw, original, at % 3))) for at in range(3000)]
     assert rows_of(NearDuplicates(frame(spark, rows)).survivors()) == rows[:1]
     assert sum(compared) < 2 * len(rows)
+
+
+def test_a_family_whose_edits_recur_still_follows_its_original(spark, monkeypatch):
+    compared, verified = [], jaccard._PrefixJoin._verified
+    monkeypatch.setattr(
+        jaccard._PrefixJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs)
+    )
+    draw = random.Random(2)
+    original = words(draw, 220)
+    copies = [edited(draw, original, 4) for _ in range(500)]
+    rows = [(at, " ".join(text)) for at, text in enumerate([original, *copies, *copies])]
+    found = NearDuplicates(frame(spark, rows), words=4, threshold=0.85).classes()
+    assert rows_of(found, "component_id") == [(0,)] * len(rows)
+    assert sum(compared) < len(rows)
+
+
+def test_a_crowd_without_an_original_is_compared_exactly_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "SHINGLES_PER_TILE", 20_000)
+    draw = random.Random(3)
+    original = words(draw, 200)
+    rows = list(enumerate([" ".join(edited(draw, original, draw.randint(3, 6))) for _ in range(120)] * 2))
+    found = NearDuplicates(frame(spark, rows), words=4, threshold=0.85).classes()
+    assert_same_rows(found.collect(), brute_force(rows, 4, "0.85"))
