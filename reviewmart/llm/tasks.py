@@ -1,10 +1,8 @@
 """Running Arrow functions in Spark's tasks, on batches of bounded size."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewmart.llm.spans import offsets_of
-from reviewmart.session import temporary_settings
+from reviewmart.session import share_library, temporary_settings
 from reviewmart.sources.scratch import materialize, scratch_path, scratch_scope
 
 BATCH_BYTES = 1 << 20
@@ -26,17 +24,13 @@ _TRANSFER_BYTES = 6_000_000
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it; a cluster needs ``--py-files``.
+    """Let Python workers import the library.
 
     Unless the session says otherwise, also shrink the batches that Spark sends them, of which both sides hold copies.
     """
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    share_library(spark)
 
 
 def store_and_release(rows: DataFrame) -> DataFrame:

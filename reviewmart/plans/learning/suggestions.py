@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import lookup
 from reviewmart.operators.ordered import number_rows, with_preceding
-from reviewmart.operators.ranking import top_per_group
 from reviewmart.plans.learning.tastes import PRIOR_LIKES, taste_groups
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
-_CHART_PAGE = 16
-
 
 def split_likes(reviews: DataFrame, least_likes: int = 3) -> tuple[DataFrame, DataFrame]:
     """The games that each author recommends, as training likes and as held-out likes.
@@ -42,13 +39,15 @@ def suggest_games(likes: DataFrame, places: int = 10, groups: int = 32, passes:
     shares = fans.groupBy("game").agg((F.count("*") / max(measured["likes"], 1)).alias("share"))
     by_popularity = [-F.col("share"), F.shiftright("game", 20)]
     games = materialize(number_rows(shares, "position", order=["game"], blocks=by_popularity))
-    authors, counts, totals = taste_groups(fans, games, groups, passes)
+    placed, counts, totals = taste_groups(fans, games, groups, passes)
     # An author's own likes may fill the top of the chart, so it is read that much further.
-    wanted = authors.withColumn("page", F.expr(f"explode(sequence(0, (likes + {places} - 1) DIV {_CHART_PAGE}))"))
-    charted = lookup(wanted, _chart_pages(counts, totals), ["taste", "page"], spread_by="author", stored=True)
-    offers = charted.select("author", F.inline("offers")).join(fans, ["author", "game"], "left_anti")
-    best = top_per_group(offers, ["author"], [F.desc("score"), "game"], places)
-    return best.selectExpr("author AS author_steamid", "place", "game AS app_id", "score")
+    chart = _chart(counts, totals, places + (placed.agg(F.max("likes")).first()[0] or 0))
+    charted = lookup(placed, chart.drop("score"), ["taste", "game"], "left", spread_by="author", stored=True)
+    authors = charted.groupBy("author", "taste").agg(F.collect_list("position").alias("taken"))
+    free = f"slice(array_except(sequence(0L, size(taken) + {places}L), taken), 1, {places})"
+    wanted = authors.selectExpr("author", "taste", f"posexplode({free}) AS (ahead, position)")
+    best = lookup(wanted, chart, ["taste", "position"], spread_by="author")
+    return best.selectExpr("author AS author_steamid", "ahead + 1 AS place", "game AS app_id", "score")
 
 
 def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> DataFrame:
@@ -60,16 +59,22 @@ def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> Da
     return lengths.selectExpr("position + 1 AS places", "held_out_likes", "hits", "hits / held_out_likes AS hit_rate")
 
 
-def _chart_pages(counts: DataFrame, totals: list[float]) -> DataFrame:
-    """For each ``taste``, all games by falling score, ties to the lower id, in numbered pages."""
+def _chart(counts: DataFrame, totals: list[float], depth: int) -> DataFrame:
+    """For each ``taste``, the first ``depth`` games by falling score, ties to the lower id, with their ``position``.
+
+    Games are first counted by narrow bands of score, so that only the bands within reach need to be sorted.
+    """
     score = F.expr(f"count + {PRIOR_LIKES} * share") / (F.lit(totals)[F.col("taste")] + PRIOR_LIKES)
     scored = counts.select("game", "share", F.posexplode("counts").alias("taste", "count"))
+    scored = scored.select("taste", "game", score.alias("score")).withColumn("band", F.expr("floor(-ln(score) * 256)"))
+    sizes = scored.groupBy("taste", "band").count()
+    bands = with_preceding(sizes, within=["taste"], order=["band"], blocks=[], sums={"ahead": F.col("count")})
+    reach = bands.where(F.col("ahead") < depth).groupBy("taste").agg(F.max("band").alias("last_band"))
     chart = with_preceding(
-        scored.select("taste", "game", score.alias("score")),
+        materialize(scored.join(F.broadcast(reach), "taste").where("band <= last_band")),
         within=["taste"],
         order=["game"],
-        blocks=[F.expr("floor(-ln(score) * 256)"), -F.col("score"), F.shiftright("game", 20)],
+        blocks=[F.col("band"), -F.col("score"), F.shiftright("game", 20)],
         sums={"position": F.lit(1)},
     )
-    pages = chart.groupBy("taste", F.expr(f"position DIV {_CHART_PAGE} AS page"))
-    return materialize(pages.agg(F.expr("collect_list(struct(game, score)) AS offers")))
+    return materialize(chart.where(F.col("position") < depth).select("taste", "position", "game", "score"))

@@ -4,63 +4,171 @@ A group is a distribution over all games. An author's membership in the groups f
 their own share taken out of the groups' counts, so that a rare game does not hold its only fan in place. Each
 pass takes time in proportion to the likes; no pair of games or of authors is formed.
 
+A number per group is many times the size of a like, so no like carries those through a shuffle. The authors are
+dealt into blocks once, and stay cached there with their likes and memberships. In a pass, a block sends one sum
+for each of its games to the bucket that adds that game up, and gets the total back.
+
 ``fans`` are stored rows of distinct ``author`` and ``game``, and ``games`` has each game's ``share`` of them.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from operator import itemgetter
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import lookup, repeated_join
-from reviewmart.sources.scratch import materialize, materialize_measuring
+from reviewmart.operators.joins import lookup
+from reviewmart.session import share_library
+from reviewmart.sources.scratch import materialize
 
 # A group's distribution is smoothed as if it had this many more likes, spread like those of all authors.
 PRIOR_LIKES = 100
 # An author shapes the groups with at most the weight of this many likes. A single like says nothing about taste.
 _FULL_WEIGHT_LIKES = 10
 
+# These bound the memory of a task and the size of a row, and affect no result.
+LIKES_PER_BLOCK = 1 << 20
+_LIKES_PER_ROW = 1 << 14
+
 
 def taste_groups(
     fans: DataFrame, games: DataFrame, groups: int, passes: int
 ) -> tuple[DataFrame, DataFrame, list[float]]:
-    """Each ``author`` with their ``likes`` and likeliest ``taste``; each ``game`` with its ``counts``; their totals.
+    """``fans`` with their author's ``likes`` and likeliest ``taste``; each ``game`` with its ``counts``; their totals.
 
     At the start, the games are dealt out to the groups in turn by their ``position`` in the overall chart.
     """
-    dealt = lookup(fans, games, ["game"], spread_by="author", stored=True).groupBy("author")
-    first_odds = _sum_per_group(f"double(position % {groups} = {{group}})", groups)
-    authors = _stored(dealt.agg(F.count("*").alias("likes"), first_odds.alias("odds")))
-    with repeated_join(fans, ["author"], spread_by="game") as join_fans:
+    spark = fans.sparkSession
+    share_library(spark)
+    count = max(math.ceil(fans.count() / LIKES_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    blocks = earlier = _first_blocks(fans, games, groups, count)
+    try:
         for remaining in reversed(range(passes + 1)):
-            likes = join_fans(authors.selectExpr("author", "transform(odds, odd -> odd * scale) AS own"))
-            counted = likes.groupBy("game").agg(_sum_per_group("own[{group}]", groups).alias("counts"))
-            totals = _sum_per_group("counts[{group}]", groups)
-            counts, measured = materialize_measuring(counted.join(games, "game"), totals=totals)
+            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            totals = np.zeros(groups) + blocks.values().map(_Block.totals).sum()
+            if earlier is not blocks:
+                earlier.unpersist()
+            buckets = blocks.flatMap(lambda item: item[1].sums(item[0], count)).groupByKey(count)
             if remaining:
-                authors = _stored(_odds(likes, counts, measured["totals"]))
-    placed = authors.selectExpr("author", "likes", "int(array_position(odds, array_max(odds))) - 1 AS taste")
-    return placed, counts, measured["totals"]
-
-
-def _odds(likes: DataFrame, counts: DataFrame, totals: list[float]) -> DataFrame:
-    """Per author, how likely each group is to be theirs, as a multiple of the likeliest."""
-    log_count = f"ln(greatest(counts[{{group}}] - own[{{group}}], 0) + {PRIOR_LIKES} * share)"
-    log_odds = f"(fit, total) -> fit - likes * ln(total + {PRIOR_LIKES}) + ln(total + 1)"
-    return (
-        lookup(likes, counts, ["game"], spread_by="author")
-        .groupBy("author")
-        .agg(F.count("*").alias("likes"), _sum_per_group(log_count, len(totals)).alias("fits"))
-        .withColumn("totals", F.lit(totals))
-        .selectExpr("author", "likes", f"zip_with(fits, totals, {log_odds}) AS logs", "array_max(logs) AS best")
-        .selectExpr("author", "likes", "transform(logs, value -> exp(value - best)) AS odds")
-    )
-
-
-def _stored(authors: DataFrame) -> DataFrame:
-    """The authors with the ``scale`` that turns their odds into what each of their likes adds to each group."""
-    weight = f"IF(likes > 1, least(1D, {_FULL_WEIGHT_LIKES} / likes), 0D)"
-    return materialize(authors.withColumn("scale", F.expr(f"{weight} / aggregate(odds, 0D, (a, b) -> a + b)")))
-
-
-def _sum_per_group(term: str, groups: int) -> Column:
-    sums = (f"coalesce(sum({term.format(group=group)}), 0D)" for group in range(groups))
-    return F.expr(f"array({', '.join(sums)})")
+                replies = buckets.flatMap(lambda item: _replies(*item)).partitionBy(count)
+                earlier, blocks = blocks, blocks.cogroup(replies, count).mapValues(partial(_refitted, totals))
+        kinds = dict(fans.dtypes)
+        lists = f"author array<{kinds['author']}>, game array<{kinds['game']}>, likes array<long>, taste array<int>"
+        placed = spark.createDataFrame(blocks.values().flatMap(_Block.rows), lists, verifySchema=False)
+        counted = f"game {kinds['game']}, share double, counts array<double>"
+        counts = spark.createDataFrame(buckets.values().flatMap(_game_rows), counted, verifySchema=False)
+        return materialize(placed.select(F.inline(F.arrays_zip(*placed.columns)))), materialize(counts), totals.tolist()
+    finally:
+        earlier.unpersist()
+        blocks.unpersist()
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some authors with all their likes, each given by its places in ``authors`` and ``games``.
+
+    ``games`` are in order of their buckets. ``own`` is, by group and author, what each like adds to the group.
+    """
+
+    authors: np.ndarray
+    likes: np.ndarray
+    games: np.ndarray
+    shares: np.ndarray
+    author_at: np.ndarray
+    game_at: np.ndarray
+    own: np.ndarray | None = None
+    tastes: np.ndarray | None = None
+
+    def with_odds(self, odds: np.ndarray) -> "_Block":
+        weight = np.minimum(1, _FULL_WEIGHT_LIKES / self.likes) * (self.likes > 1)
+        return replace(self, own=odds * (weight / odds.sum(axis=0)), tastes=odds.argmax(axis=0))
+
+    def totals(self) -> np.ndarray:
+        return np.array([(own * self.likes).sum() for own in self.own])
+
+    def sums(self, sender: int, buckets: int) -> Iterator[tuple]:
+        """For each bucket, a message with its games, their shares, and what this block adds to their counts."""
+        sums = np.empty((len(self.own), len(self.games)))
+        for group, own in enumerate(self.own):
+            sums[group] = np.bincount(self.game_at, own[self.author_at])
+        for bucket, start, size in zip(*np.unique(_bucket(self.games, buckets), return_index=True, return_counts=True)):
+            part = slice(start, start + size)
+            yield int(bucket), (sender, self.games[part], self.shares[part], sums[:, part])
+
+    def rows(self) -> Iterator[tuple]:
+        for start in range(0, len(self.author_at), _LIKES_PER_ROW):
+            author, game = (places[start : start + _LIKES_PER_ROW] for places in (self.author_at, self.game_at))
+            columns = (self.authors[author], self.games[game], self.likes[author], self.tastes[author])
+            yield tuple(column.tolist() for column in columns)
+
+
+def _first_blocks(fans: DataFrame, games: DataFrame, groups: int, count: int) -> RDD:
+    """At most ``count`` numbered blocks, partitioned by their numbers."""
+
+    def as_arrays(row: Row) -> tuple:
+        return row.block, [np.array(row[name]) for name in names]
+
+    def gather(parts: Iterable[list]) -> _Block:
+        author, game, share, group = map(np.concatenate, zip(*parts))
+        order = np.lexsort((author, game, _bucket(game, count)))
+        author, game, share, group = author[order], game[order], share[order], group[order]
+        authors, author_at, likes = np.unique(author, return_inverse=True, return_counts=True)
+        is_first = np.append(True, game[1:] != game[:-1])
+        block = _Block(authors, likes, game[is_first], share[is_first], author_at, np.cumsum(is_first) - 1)
+        odds = np.bincount(group * len(authors) + author_at, minlength=groups * len(authors))
+        return block.with_odds(odds.reshape(groups, -1))
+
+    names = ("author", "game", "share", "group")
+    dealt = games.selectExpr("game", "share", f"int(position % {groups}) AS group")
+    likes = lookup(fans.where("author IS NOT NULL"), dealt, ["game"], spread_by="author", stored=True)
+    block = F.expr(f"pmod(xxhash64(author), {count}) AS block")
+    part = F.expr(f"pmod(hash(author, game), {math.ceil(LIKES_PER_BLOCK / _LIKES_PER_ROW)}) AS part")
+    parts = likes.select("*", block, part).repartition("block", "part").groupBy("block", "part")
+    lists = parts.agg(F.collect_list(F.struct(*names)).alias("likes")).select("block", *(f"likes.{n}" for n in names))
+    return lists.rdd.map(as_arrays).groupByKey(count).mapValues(gather)
+
+
+def _bucket(games: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each game by a multiplicative hash, as ids often share a factor."""
+    return (games.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % buckets
+
+
+def _added_up(messages: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted games of a bucket, their shares and their counts. Adding in order of sender makes reruns agree."""
+    messages = sorted(messages, key=itemgetter(0))
+    games = np.unique(np.concatenate([listed for _, listed, _, _ in messages]))
+    shares, counts = np.zeros(len(games)), np.zeros((len(messages[0][-1]), len(games)))
+    for _, listed, listed_shares, sums in messages:
+        places = np.searchsorted(games, listed)
+        shares[places] = listed_shares
+        counts[:, places] += sums
+    return games, shares, counts
+
+
+def _replies(bucket: int, messages: Iterable[tuple]) -> Iterator[tuple]:
+    games, _, counts = _added_up(messages)
+    for sender, listed, _, _ in messages:
+        yield sender, (bucket, counts.take(np.searchsorted(games, listed), axis=1))
+
+
+def _game_rows(messages: Iterable[tuple]) -> Iterator[tuple]:
+    games, shares, counts = _added_up(messages)
+    return zip(games.tolist(), shares.tolist(), (column.tolist() for column in counts.T))
+
+
+def _refitted(totals: np.ndarray, delivered: tuple) -> _Block:
+    """A block with its authors' memberships as they follow from the replies that it got."""
+    (block,), replies = delivered
+    counts = [part for _, part in sorted(replies, key=itemgetter(0))]
+    prior, logs = PRIOR_LIKES * block.shares[block.game_at], np.empty_like(block.own)
+    for group, (own, total) in enumerate(zip(block.own, totals)):
+        others = np.concatenate([part[group] for part in counts])[block.game_at] - own[block.author_at]
+        fits = np.bincount(block.author_at, np.log(np.maximum(others, 0) + prior))
+        logs[group] = fits - block.likes * math.log(total + PRIOR_LIKES) + math.log(total + 1)
+    logs -= logs.max(axis=0)
+    return block.with_odds(np.exp(logs, out=logs))
