@@ -25,3 +25,11 @@ def test_likes_carry_no_memberships_through_the_passes(spark, reviews):
         suggested = materialize(suggestions.suggest_games(reviews))
     assert suggested.count() == LIKES // 4 * 10
     assert work.bytes_shuffled + work.bytes_written < LIKES * MEMBERSHIP_BYTES
+
+
+def test_hit_rates_cost_little_more_than_the_suggestions(spark, reviews):
+    with measured(spark) as work:
+        likes, held_out = suggestions.split_likes(reviews)
+        rates = suggestions.hit_rates(suggestions.suggest_games(likes), held_out).collect()
+    assert [row.held_out_likes for row in rates] == [LIKES // 4] * 10
+    assert work.bytes_shuffled + work.bytes_written < LIKES * MEMBERSHIP_BYTES
