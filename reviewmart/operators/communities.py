@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from reviewmart.operators.components import compose, relabel
 from reviewmart.operators.joins import lookup, repeated_join
@@ -19,6 +20,9 @@ from reviewmart.sources.scratch import materialize, materialize_measuring
 
 _MOVING_SHARE = 0.85
 
+# The choices of a node with more links than this are spread over the tasks. It affects speed only.
+HUB_LINKS = 1 << 14
+
 
 def modularity_communities(edges: DataFrame, least_gain: float = 0.002, max_sweeps: int = 1000) -> DataFrame:
     """Each ``node`` of the undirected ``source``, ``target``, ``weight`` edges with its community's ``label``.
@@ -27,23 +31,35 @@ def modularity_communities(edges: DataFrame, least_gain: float = 0.002, max_swee
     :class:`NotConverged` if one level of it takes more than ``max_sweeps``.
     """
     graph = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "double(weight) AS weight")
+    node_type, graph = dict(graph.dtypes)["source"], _with_narrow_ids(graph)
     merges: list[DataFrame] = []
     while True:
         graph = materialize(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        labels, gain = _move_nodes(graph, least_gain, max_sweeps)
+        labels, gain = _move_nodes(graph, node_type, least_gain, max_sweeps)
         merges.append(labels)
         if gain < least_gain:
-            return compose(merges)
+            return compose(merges).select(*(F.col(name).cast(node_type) for name in ("node", "label")))
         graph = relabel(graph, labels)
 
 
-def _move_nodes(graph: DataFrame, least_gain: float, max_sweeps: int) -> tuple[DataFrame, float]:
+def _with_narrow_ids(graph: DataFrame) -> DataFrame:
+    """A symmetric graph with decimal ids as 64-bit integers if all fit: those hash and sort several times faster."""
+    kind = graph.schema["source"].dataType
+    if not isinstance(kind, DecimalType) or kind.scale:
+        return graph
+    if not graph.where("try_cast(source AS bigint) IS NULL").isEmpty():
+        return graph
+    return graph.withColumns({end: F.col(end).cast("bigint") for end in ("source", "target")})
+
+
+def _move_nodes(graph: DataFrame, node_type: str, least_gain: float, max_sweeps: int) -> tuple[DataFrame, float]:
     """The best labels found from one community per node, and the modularity that they gain."""
     degrees, whole = materialize_measuring(
-        graph.groupBy("source").agg(F.sum("weight").alias("degree")), weight=F.coalesce(F.sum("degree"), F.lit(1.0))
+        graph.groupBy("source").agg(F.sum("weight").alias("degree"), (F.count("*") > HUB_LINKS).alias("is_hub")),
+        weight=F.coalesce(F.sum("degree"), F.lit(1.0)),
     )
     links = materialize(lookup(graph.where("source != target"), degrees, ["source"], spread_by="target", stored=True))
-    state = best = degrees.selectExpr("source AS node", "degree", "source AS label")
+    state = best = degrees.selectExpr("source AS node", "degree", "is_hub", "source AS label")
     best_gain, share = -1.0, _MOVING_SHARE
     with repeated_join(links, ["target"], spread_by="source") as join_links:
         for sweep in range(max_sweeps):
@@ -58,8 +74,8 @@ def _move_nodes(graph: DataFrame, least_gain: float, max_sweeps: int) -> tuple[D
                 share /= 2
             if within_reach * share < least_gain:
                 return best.select("node", "label"), best_gain
-            is_moving = f"pmod(xxhash64('sweep {sweep}', node), 1000) < {1000 * share}"
-            state = moves.selectExpr("node", "degree", f"IF({is_moving}, best_label, own_label) AS label")
+            is_moving = f"pmod(xxhash64('sweep {sweep}', CAST(node AS {node_type})), 1000) < {1000 * share}"
+            state = moves.selectExpr("node", "degree", "is_hub", f"IF({is_moving}, best_label, own_label) AS label")
     raise NotConverged(f"nodes still move between communities after {max_sweeps} sweeps")
 
 
@@ -70,23 +86,31 @@ def _best_moves(
 
     With ``by_weight`` a node prefers its heaviest link among those that gain, which lets large
     communities form at once where going by gain alone would first make pairs.
+
+    All choices of an ordinary node meet in one task, so the links are shuffled once and only one row of it goes on.
     """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = lookup(state, volumes, ["label"], spread_by="node", stored=True)
     offered = join_links(placed.selectExpr("node AS target", "label", "volume"))
+    offer = ["degree", "label", "volume", "weight"]
     choices = (
         union_all([offered.withColumnRenamed("source", "node"), placed])
-        .groupBy("node", "degree", "label")
+        .selectExpr("node", "IF(is_hub, hash(label), NULL) AS part", *offer, "target IS NULL AS is_own")
+        .repartition("node", "part")
+        .groupBy("node", "part", "label")
         .agg(
+            F.expr("max(degree) AS degree"),
             F.expr("coalesce(sum(weight), 0) AS weight"),
             F.expr("max(volume) AS volume"),
-            F.expr("bool_or(target IS NULL) AS is_own"),
+            F.expr("bool_or(is_own) AS is_own"),
         )
         .where("is_own OR volume > degree OR (volume = degree AND label > node)")
         .withColumn("gain", F.expr(f"weight - degree * (volume - IF(is_own, degree, 0)) / {total_weight}D"))
     )
     preference = "IF(gain > 0, weight, gain)" if by_weight else "gain"
-    return choices.groupBy("node", "degree").agg(
+    return choices.groupBy("node").agg(
+        F.expr("max(degree) AS degree"),
+        F.expr("bool_or(part IS NOT NULL) AS is_hub"),
         F.expr("max(label) FILTER (WHERE is_own) AS own_label"),
         F.expr("max(gain) FILTER (WHERE is_own) AS own_gain"),
         F.expr("max(gain) AS best_gain"),
