@@ -18,9 +18,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's broadcast threshold, which is negative if it allows no broadcasts."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's broadcast threshold."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_bytes(table)
 
 
 def with_true_size(table: DataFrame) -> DataFrame:

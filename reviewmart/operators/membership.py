@@ -3,6 +3,7 @@
 The history is stored in order of the first key column, an integer. The delivery's values in that column are
 covered by a few ranges, which reach the Parquet scan as a filter, so it skips all files, row groups and pages
 that lie between them. With another key, or a delivery scattered over the whole history, all keys are read.
+Even then few are shuffled: keys too many to broadcast are hashed into a bitmap of bounded size, which sifts them first.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reviewmart.operators.joins import fits_broadcast
+from reviewmart.operators.joins import broadcast_bytes, fits_broadcast, key_hash
+from reviewmart.sources.scratch import materialize
 
 # Fewer ranges or cells only make the cover wider.
 MOST_RANGES = 64
 _CELL_BITS = 14
+_BYTES_PER_BITMAP_ROW = 16
 
 
 def near(history: DataFrame, delivery: DataFrame, name: str) -> DataFrame:
@@ -28,13 +31,22 @@ def near(history: DataFrame, delivery: DataFrame, name: str) -> DataFrame:
 
 def matching(history: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``history`` whose key is in ``delivery``, which has each key once."""
-    return near(history, delivery, on[0]).join(delivery.select(*on), list(on), "left_semi")
+    rows, keys = near(history, delivery, on[0]), delivery.select(*on)
+    return (_sifted(rows, keys) if _is_worth_sifting(rows, keys) else rows).join(keys, list(on), "left_semi")
 
 
 def unseen(delivery: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``delivery``, one per key, whose key is not in ``history``."""
     seen = history.select(*on)
-    return delivery.join(seen if fits_broadcast(seen) else matching(seen, delivery, on), list(on), "left_anti")
+    if not fits_broadcast(seen):
+        seen = matching(seen, delivery, on)
+        if not fits_broadcast(delivery.select(*on)):
+            # Once Spark can tell that few keys match, it need not shuffle the delivery's whole rows.
+            seen = materialize(seen)
+            if _is_worth_sifting(delivery, seen):
+                doubtful = _sifted(delivery, seen).join(seen, list(on), "left_anti")
+                return doubtful.unionByName(_sifted(delivery, seen, "left_anti"))
+    return delivery.join(seen, list(on), "left_anti")
 
 
 def covering_ranges(rows: DataFrame, name: str) -> list[tuple[int, int]]:
@@ -48,3 +60,16 @@ def covering_ranges(rows: DataFrame, name: str) -> list[tuple[int, int]]:
     by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
     cuts = sorted(by_gap[: MOST_RANGES - 1])
     return [(cells[first][0], cells[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(cells)])]
+
+
+def _is_worth_sifting(rows: DataFrame, keys: DataFrame) -> bool:
+    is_possible = broadcast_bytes(keys) >= _BYTES_PER_BITMAP_ROW and set(keys.dtypes) <= set(rows.dtypes)
+    return is_possible and not fits_broadcast(keys) and not fits_broadcast(rows)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Without a shuffle, the ``rows`` that have one of the ``keys`` and some others; by ``left_anti``, the rest."""
+    words, hashed = broadcast_bytes(keys) // _BYTES_PER_BITMAP_ROW, key_hash(rows, keys.columns)
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) != 0"), how)

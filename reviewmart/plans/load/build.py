@@ -6,7 +6,7 @@ as its original, so a delivery is compared only with the stored reviews of its o
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,10 +32,15 @@ def build_warehouse(raw_reviews: DataFrame, raw_catalog: DataFrame, location: st
     The earlier load stays readable until all tables are written and their keys are checked. Ids
     follow from the data alone, so a load that is run again after a stop ends with the same ones.
     """
-    reviews, entries = _loadable(raw_reviews), catalog_entries(raw_catalog)
+    reviews = _loadable(raw_reviews, ranges_of=["timestamp_created", "author_steamid", "app_id"])
+    entries = catalog_entries(raw_catalog)
     warehouse = Warehouse(raw_reviews.sparkSession, location)
     warehouse.start_over()
-    staged = warehouse.replace_all({LOADED_REVIEWS: reviews, CATALOG_ENTRIES: entries})
+    writes = {
+        LOADED_REVIEWS: partial(warehouse.append, LOADED_REVIEWS, reviews, in_ranges=True),
+        CATALOG_ENTRIES: partial(warehouse.append, CATALOG_ENTRIES, entries),
+    }
+    staged = concurrently(warehouse.spark, writes)
     _extend_star(warehouse, staged[LOADED_REVIEWS])
     rows_loaded = warehouse.check_keys()
     warehouse.counters.update({table: rows for table, rows in rows_loaded.items() if table.startswith("dim_")})
@@ -95,9 +100,9 @@ def extend_dimensions(warehouse: Warehouse, members: Mapping[str, Members], revi
     return concurrently(warehouse.spark, {table: partial(extend, table) for table in members})
 
 
-def _loadable(raw_reviews: DataFrame) -> DataFrame:
+def _loadable(raw_reviews: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Clean reviews as they are kept. Further columns of an export live on only in the fingerprint."""
-    reviews = with_fingerprint(clean_reviews(raw_reviews))
+    reviews = with_fingerprint(clean_reviews(raw_reviews, ranges_of=ranges_of))
     declared = [name for name in REVIEW_FIELDS if name in reviews.columns]
     return with_measures(reviews.selectExpr(ROW_NO, *declared, "fingerprint", "timestamp_created AS written_second"))
 

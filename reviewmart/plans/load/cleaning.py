@@ -5,7 +5,7 @@ repeats an earlier row in every column. Inputs may have more columns than the de
 take part in both tests.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from reviewmart.functions.digests import row_digest, text_digest
 from reviewmart.functions.measures import post_review_share, recent_play_share, was_edited
 from reviewmart.functions.times import precise_utc_timestamp, utc_timestamp
 from reviewmart.operators.cleaning import drop_incomplete, drop_repeats, first_per_key, normalize_columns
-from reviewmart.operators.joins import lookup, with_true_size
+from reviewmart.operators.joins import fits_broadcast, lookup, with_true_size
 from reviewmart.schemas import CATALOG_FIELDS, REVIEW_FIELDS, ROW_NO, Fields, require_columns
 
 GAME_ATTRIBUTES = ("name", "developers", "categories", "genres")
@@ -52,17 +52,22 @@ def complete_reviews(raw: DataFrame) -> DataFrame:
     return drop_incomplete(conform_reviews(raw))
 
 
-def clean_reviews(raw: DataFrame, keep_text: bool = False) -> DataFrame:
+def clean_reviews(raw: DataFrame, keep_text: bool = False, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Complete reviews, each only at its first ``row_no``.
 
     Free text is most of an export's size and few jobs read it, so unless ``keep_text`` is set only
     its digest goes through the shuffle.
+
+    :param ranges_of: columns by whose ranges that shuffle deals the rows out, unless they are few. A job that
+        stores them in this order then needs no second shuffle.
     """
     reviews = complete_reviews(raw)
     if keep_text:
         require_columns(reviews, REVIEW_FIELDS, "the reviews")
     else:
         reviews = digest_texts(reviews, keeping=["language"])
+    if ranges_of and not fits_broadcast(reviews):
+        reviews = reviews.repartitionByRange(*ranges_of)
     return drop_repeats(reviews, ignoring=["received_at"])
 
 

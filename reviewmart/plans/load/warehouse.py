@@ -40,9 +40,9 @@ class Warehouse(TableStore):
         """:meth:`read` with the columns to search by: ``year`` and ``month`` of review facts, ``second`` of dates."""
         return super().read(table)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout(), in_ranges: bool = False) -> DataFrame:
         """Add rows to a table, in the warehouse's own layout where it has one."""
-        return super().append(table, rows, _LAYOUTS.get(table, layout))
+        return super().append(table, rows, _LAYOUTS.get(table, layout), in_ranges)
 
     def declare_star(self) -> None:
         """Make the ten tables readable ahead of the first reviews."""

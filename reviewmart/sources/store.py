@@ -34,11 +34,11 @@ class Layout:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows to a new folder. They are shuffled only if they are to be sorted and are not few."""
+    def write(self, rows: DataFrame, path: str, in_ranges: bool = False) -> None:
+        """Write rows to a new folder. Rows to be sorted are shuffled, unless they are few or ``in_ranges`` already."""
         folders = [self.partition_by] if self.partition_by else []
         if self.sort_by:
-            if not fits_broadcast(rows):
+            if not in_ranges and not fits_broadcast(rows):
                 # Rebalancing gathers a small partition into one file and still splits a large one.
                 rows = rows.hint("rebalance", *folders) if folders else rows.repartitionByRange(*self.sort_by)
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
@@ -97,17 +97,19 @@ class TableStore:
         """Make a table readable, without rows, ahead of its first write."""
         self._tables.setdefault(table, {"fields": dict(fields), "folders": []})
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout(), in_ranges: bool = False) -> DataFrame:
         """Add rows to a table, matching columns by name, and return those rows as stored.
 
         A table keeps the layout of its first write.
+
+        :param in_ranges: whether the rows are already partitioned by ranges of the first column to sort by.
         """
         entry = {"fields": {}, "folders": [], "layout": asdict(layout), **self._tables.get(table, {})}
         fields = dict(entry["fields"])
         for name, kind in rows.dtypes:
             if fields.setdefault(name, kind) != kind:
                 raise SchemaError(f"{table}.{name} is stored as {fields[name]}, not {kind}")
-        written = self._write(table, rows, Layout(**entry["layout"]))
+        written = self._write(table, rows, Layout(**entry["layout"]), in_ranges)
         self._tables[table] = {**entry, "fields": fields, "folders": entry["folders"] + written}
         return self._read(table, self.folders(table)[len(entry["folders"]) :])
 
@@ -168,10 +170,10 @@ class TableStore:
             unused += [f"{self.location}/{table}/{name}" for name in finished if name not in used]
         return unused
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, layout: Layout, in_ranges: bool = False) -> list[str]:
         folder = _write_prefix(self.version + 1) + uuid.uuid4().hex[:8]
         path = f"{self.location}/{table}/{folder}"
-        layout.write(rows, path)
+        layout.write(rows, path, in_ranges)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()] if layout.partition_by else [folder]
 
     def _read(self, table: str, folders: list[str], since: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.operators.cooccurrence import top_partners
+from reviewmart.operators.membership import unseen
 from reviewmart.operators.quantiles import ranked_values
 from reviewmart.plans.load.build import append_reviews, build_warehouse
 from reviewmart.plans.load.ingest import load_from_csv
@@ -125,3 +126,14 @@ def test_many_prolific_authors_do_not_multiply_the_pairs(spark):
     with measured(spark) as work:
         assert top_partners(contents, 3, 2, tile_items=100).count() == 3 * 400
     assert work.rows_written < 400 * 399 / 2 and work.bytes_shuffled < 1_000_000
+
+
+@pytest.mark.usefixtures("small_files")
+def test_a_large_scattered_delivery_does_not_shuffle_the_history(spark):
+    columns = ["id AS second", "unhex(sha2(string(id), 256)) AS fingerprint"]
+    history = materialize(spark.range(STORED).selectExpr(*columns))
+    delivery = materialize(spark.range(0, 2 * STORED, 40).selectExpr(*columns))
+    with measured(spark) as work:
+        found = rows_of(unseen(delivery, history, ["second", "fingerprint"]), "second")
+    assert found == [(second,) for second in range(STORED, 2 * STORED, 40)]
+    assert work.bytes_shuffled < STORED * 32 / 4
