@@ -4,14 +4,20 @@ Authors are sorted into groups by taste. Every game has a score in every group:
 group goes to it. An author gets their group's chart of all games, less those that they like already.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import lookup
+from reviewmart.operators.joins import fits_broadcast, lookup
 from reviewmart.operators.ordered import number_rows, with_preceding
 from reviewmart.plans.learning.tastes import PRIOR_LIKES, taste_groups
 from reviewmart.sources.scratch import materialize, materialize_measuring
 
+# Authors of up to this many likes read so little of a chart that it can always be broadcast. It affects speed only.
+_ORDINARY_LIKES = 128
+
 
 def split_likes(reviews: DataFrame, least_likes: int = 3) -> tuple[DataFrame, DataFrame]:
     """The games that each author recommends, as training likes and as held-out likes.
@@ -19,12 +25,13 @@ def split_likes(reviews: DataFrame, least_likes: int = 3) -> tuple[DataFrame, Da
     The latest like of every author with ``least_likes`` is held out, to measure the suggestions against.
     """
     pair = ["author_steamid", "app_id"]
-    likes = materialize(reviews.where("recommended").groupBy(*pair).agg(F.min("timestamp_created").alias("second")))
-    latest = likes.groupBy("author_steamid").agg(
-        F.count("*").alias("likes"), F.max_by("app_id", F.struct("second", "app_id")).alias("app_id")
-    )
-    held_out = latest.where(F.col("likes") >= least_likes).select(*pair)
-    return likes.join(held_out, pair, "left_anti").select(*pair), held_out
+    likes = reviews.where("recommended").groupBy(*pair).agg(F.min("timestamp_created").alias("second"))
+    in_time = Window.partitionBy("author_steamid").orderBy("second", "app_id")
+    is_latest = F.lead(F.lit(False), default=True).over(in_time)
+    is_held_out = is_latest & (F.row_number().over(in_time) >= least_likes)
+    marked = materialize(likes.select(*pair, is_held_out.alias("held_out")))
+    training = marked.where("NOT held_out OR author_steamid IS NULL OR app_id IS NULL")
+    return training.select(*pair), marked.where("held_out").select(*pair)
 
 
 def suggest_games(likes: DataFrame, places: int = 10, groups: int = 32, passes: int = 5) -> DataFrame:
@@ -40,25 +47,38 @@ def suggest_games(likes: DataFrame, places: int = 10, groups: int = 32, passes:
     by_popularity = [-F.col("share"), F.shiftright("game", 20)]
     games = materialize(number_rows(shares, "position", order=["game"], blocks=by_popularity))
     placed, counts, totals = taste_groups(fans, games, groups, passes)
+    most_likes = placed.agg(F.max("likes")).first()[0] or 0
     # An author's own likes may fill the top of the chart, so it is read that much further.
-    chart = _chart(counts, totals, places + (placed.agg(F.max("likes")).first()[0] or 0))
-    charted = lookup(placed, chart.drop("score"), ["taste", "game"], "left", spread_by="author", stored=True)
-    authors = charted.groupBy("author", "taste").agg(F.collect_list("position").alias("taken"))
-    free = f"slice(array_except(sequence(0L, size(taken) + {places}L), taken), 1, {places})"
-    wanted = authors.selectExpr("author", "taste", f"posexplode({free}) AS (ahead, position)")
-    best = lookup(wanted, chart, ["taste", "position"], spread_by="author")
-    return best.selectExpr("author AS author_steamid", "ahead + 1 AS place", "game AS app_id", "score")
+    chart = _chart(counts, totals, places + most_likes)
+    if most_likes <= _ORDINARY_LIKES or fits_broadcast(chart):
+        return _best_unliked(placed, F.broadcast(chart), places, DataFrame.join)
+    top, is_ordinary = chart.where(F.col("position") < places + _ORDINARY_LIKES), F.col("likes") <= _ORDINARY_LIKES
+    ordinary = _best_unliked(placed.where(is_ordinary), F.broadcast(top), places, DataFrame.join)
+    prolific = _best_unliked(placed.where(~is_ordinary), chart, places, partial(lookup, spread_by="author"))
+    return ordinary.unionByName(prolific)
 
 
 def hit_rates(suggested: DataFrame, held_out: DataFrame, places: int = 10) -> DataFrame:
     """For each list length up to ``places``, how many of the held-out likes the suggestions contain."""
-    found = held_out.join(suggested, ["author_steamid", "app_id"], "left")
+    # Suggestions come partitioned by author. Were the game a key too, they would all be shuffled and sorted again.
+    is_hit = F.expr("held.author_steamid = made.author_steamid AND held.app_id BETWEEN made.app_id AND made.app_id")
+    found = held_out.hint("shuffle_hash").alias("held").join(suggested.alias("made"), is_hit, "left")
     within = ", ".join(f"count_if(place <= {place + 1})" for place in range(places))
     counts = found.selectExpr("count(*) AS held_out_likes", f"array({within}) AS hits").where("held_out_likes > 0")
     lengths = counts.select("held_out_likes", F.posexplode("hits").alias("position", "hits"))
     return lengths.selectExpr("position + 1 AS places", "held_out_likes", "hits", "hits / held_out_likes AS hit_rate")
 
 
+def _best_unliked(placed: DataFrame, chart: DataFrame, places: int, join: Callable[..., DataFrame]) -> DataFrame:
+    """For each author, the first ``places`` games in the chart of their taste that are not among their likes."""
+    charted = join(placed, chart.drop("score"), ["taste", "game"], "left")
+    authors = charted.groupBy("author").agg(F.max("taste").alias("taste"), F.collect_list("position").alias("taken"))
+    free = f"slice(array_except(sequence(0L, size(taken) + {places}L), taken), 1, {places})"
+    wanted = authors.selectExpr("author", "taste", f"posexplode({free}) AS (ahead, position)")
+    best = join(wanted, chart, ["taste", "position"], "inner")
+    return best.selectExpr("author AS author_steamid", "ahead + 1 AS place", "game AS app_id", "score")
+
+
 def _chart(counts: DataFrame, totals: list[float], depth: int) -> DataFrame:
     """For each ``taste``, the first ``depth`` games by falling score, ties to the lower id, with their ``position``.
 

@@ -4,22 +4,25 @@ A group is a distribution over all games. An author's membership in the groups f
 their own share taken out of the groups' counts, so that a rare game does not hold its only fan in place. Each
 pass takes time in proportion to the likes; no pair of games or of authors is formed.
 
-A number per group is many times the size of a like, so no like carries those through a shuffle. The authors are
-dealt into blocks once, and stay cached there with their likes and memberships. In a pass, a block sends one sum
-for each of its games to the bucket that adds that game up, and gets the total back.
+A number per group is many times the size of a like, so no like carries those through a shuffle. Every game has
+its home in one shard, and most authors go to the shard of their rarest game. They stay cached there with their likes
+and memberships, in small blocks that a task works through one at a time. In a pass, a shard sends one sum for each
+game whose home is elsewhere, however many of its blocks have that game, and gets the total back.
 
 ``fans`` are stored rows of distinct ``author`` and ``game``, and ``games`` has each game's ``share`` of them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import lookup
@@ -32,8 +35,13 @@ PRIOR_LIKES = 100
 _FULL_WEIGHT_LIKES = 10
 
 # These bound the memory of a task and the size of a row, and affect no result.
-LIKES_PER_BLOCK = 1 << 20
-_LIKES_PER_ROW = 1 << 14
+LIKES_PER_SHARD = 1 << 22
+LIKES_PER_BLOCK = 1 << 14
+GAMES_PER_HOME = 1 << 13
+_PARTS_PER_SHARD = 16
+# Only authors of few likes follow a game to its home, and only a game of few fans, so that no shard is crowded.
+_FEW_LIKES = 16
+_FEW_FANS_PER_SHARD = 8
 
 
 def taste_groups(
@@ -45,40 +53,47 @@ def taste_groups(
     """
     spark = fans.sparkSession
     share_library(spark)
-    count = max(math.ceil(fans.count() / LIKES_PER_BLOCK), spark.sparkContext.defaultParallelism)
-    blocks = earlier = _first_blocks(fans, games, groups, count)
+    size = fans.count()
+    shards = max(math.ceil(size / LIKES_PER_SHARD), spark.sparkContext.defaultParallelism)
+    blocks, cached = _first_blocks(_sharded(fans, games, size, shards), groups, shards), []
     try:
         for remaining in reversed(range(passes + 1)):
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
-            totals = np.zeros(groups) + blocks.values().map(_Block.totals).sum()
-            if earlier is not blocks:
-                earlier.unpersist()
-            buckets = blocks.flatMap(lambda item: item[1].sums(item[0], count)).groupByKey(count)
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            sums = _delivered(blocks.mapPartitions(partial(_sums, shards), preservesPartitioning=True), shards)
+            homes = sums.groupByKey(shards).flatMapValues(_added_up)
+            cached.append(homes.persist(StorageLevel.MEMORY_AND_DISK))
+            totals = np.zeros(groups) + homes.values().map(lambda home: home.counts.sum(axis=1)).sum()
+            while cached[0] is not blocks:
+                cached.pop(0).unpersist()
             if remaining:
-                replies = buckets.flatMap(lambda item: _replies(*item)).partitionBy(count)
-                earlier, blocks = blocks, blocks.cogroup(replies, count).mapValues(partial(_refitted, totals))
+                replies = _delivered(homes.mapPartitions(_replies, preservesPartitioning=True), shards)
+                blocks = replies.union(blocks).mapPartitions(partial(_refitted, totals), preservesPartitioning=True)
         kinds = dict(fans.dtypes)
         lists = f"author array<{kinds['author']}>, game array<{kinds['game']}>, likes array<long>, taste array<int>"
         placed = spark.createDataFrame(blocks.values().flatMap(_Block.rows), lists, verifySchema=False)
         counted = f"game {kinds['game']}, share double, counts array<double>"
-        counts = spark.createDataFrame(buckets.values().flatMap(_game_rows), counted, verifySchema=False)
+        counts = spark.createDataFrame(homes.values().flatMap(_Home.rows), counted, verifySchema=False)
         return materialize(placed.select(F.inline(F.arrays_zip(*placed.columns)))), materialize(counts), totals.tolist()
     finally:
-        earlier.unpersist()
-        blocks.unpersist()
+        for held in cached:
+            held.unpersist()
 
 
 @dataclass(frozen=True)
 class _Block:
     """Some authors with all their likes, each given by its places in ``authors`` and ``games``.
 
-    ``games`` are in order of their buckets. ``own`` is, by group and author, what each like adds to the group.
+    The shard lists its ``listed`` games in order of their ``homes``, and ``slots`` are this block's places in that
+    list. ``own`` is, by group and author, what each like adds to the group.
     """
 
     authors: np.ndarray
     likes: np.ndarray
     games: np.ndarray
     shares: np.ndarray
+    homes: np.ndarray
+    slots: np.ndarray
+    listed: int
     author_at: np.ndarray
     game_at: np.ndarray
     own: np.ndarray | None = None
@@ -88,87 +103,145 @@ class _Block:
         weight = np.minimum(1, _FULL_WEIGHT_LIKES / self.likes) * (self.likes > 1)
         return replace(self, own=odds * (weight / odds.sum(axis=0)), tastes=odds.argmax(axis=0))
 
-    def totals(self) -> np.ndarray:
-        return np.array([(own * self.likes).sum() for own in self.own])
-
-    def sums(self, sender: int, buckets: int) -> Iterator[tuple]:
-        """For each bucket, a message with its games, their shares, and what this block adds to their counts."""
-        sums = np.empty((len(self.own), len(self.games)))
-        for group, own in enumerate(self.own):
-            sums[group] = np.bincount(self.game_at, own[self.author_at])
-        for bucket, start, size in zip(*np.unique(_bucket(self.games, buckets), return_index=True, return_counts=True)):
-            part = slice(start, start + size)
-            yield int(bucket), (sender, self.games[part], self.shares[part], sums[:, part])
+    def refitted(self, counts: np.ndarray, totals: np.ndarray) -> "_Block":
+        """The block with its authors' memberships as they follow from the ``counts`` of the shard's games."""
+        prior, logs = PRIOR_LIKES * self.shares[self.game_at], np.empty_like(self.own)
+        for group, (own, total) in enumerate(zip(self.own, totals)):
+            others = counts[group][self.slots][self.game_at] - own[self.author_at]
+            fits = np.bincount(self.author_at, np.log(np.maximum(others, 0) + prior))
+            logs[group] = fits - self.likes * math.log(total + PRIOR_LIKES) + math.log(total + 1)
+        logs -= logs.max(axis=0)
+        return self.with_odds(np.exp(logs, out=logs))
 
     def rows(self) -> Iterator[tuple]:
-        for start in range(0, len(self.author_at), _LIKES_PER_ROW):
-            author, game = (places[start : start + _LIKES_PER_ROW] for places in (self.author_at, self.game_at))
+        for start in range(0, len(self.author_at), LIKES_PER_BLOCK):
+            author, game = (places[start : start + LIKES_PER_BLOCK] for places in (self.author_at, self.game_at))
             columns = (self.authors[author], self.games[game], self.likes[author], self.tastes[author])
             yield tuple(column.tolist() for column in columns)
 
 
-def _first_blocks(fans: DataFrame, games: DataFrame, groups: int, count: int) -> RDD:
-    """At most ``count`` numbered blocks, partitioned by their numbers."""
+@dataclass(frozen=True)
+class _Home:
+    """Some games that one shard adds up, with their ``counts`` by group. ``asked`` has each sender's places in them."""
+
+    number: int
+    games: np.ndarray
+    shares: np.ndarray
+    counts: np.ndarray
+    asked: dict[int, np.ndarray]
+
+    def rows(self) -> Iterator[tuple]:
+        return zip(self.games.tolist(), self.shares.tolist(), (column.tolist() for column in self.counts.T))
+
+
+def _sharded(fans: DataFrame, games: DataFrame, size: int, shards: int) -> DataFrame:
+    """The ``size`` rows of ``fans`` with their game's columns and their author's ``shard``, partitioned by ``part``."""
+    likes = lookup(fans.where("author IS NOT NULL"), games, ["game"], spread_by="author", stored=True)
+    parts = likes.withColumn("part", F.pmod(F.xxhash64("author"), shards * _PARTS_PER_SHARD)).repartition("part")
+    author = Window.partitionBy("part", "author")
+    least_fans = F.min("share").over(author) * size
+    follows = (F.count("*").over(author) <= _FEW_LIKES) & (least_fans <= shards * _FEW_FANS_PER_SHARD)
+    place = F.when(follows, F.max("position").over(author)).otherwise(F.col("part"))
+    return parts.withColumn("shard", place % shards)
+
+
+def _first_blocks(sharded: DataFrame, groups: int, shards: int) -> RDD:
+    """The blocks under the numbers of their shards, partitioned by those."""
 
     def as_arrays(row: Row) -> tuple:
-        return row.block, [np.array(row[name]) for name in names]
-
-    def gather(parts: Iterable[list]) -> _Block:
-        author, game, share, group = map(np.concatenate, zip(*parts))
-        order = np.lexsort((author, game, _bucket(game, count)))
-        author, game, share, group = author[order], game[order], share[order], group[order]
-        authors, author_at, likes = np.unique(author, return_inverse=True, return_counts=True)
-        is_first = np.append(True, game[1:] != game[:-1])
-        block = _Block(authors, likes, game[is_first], share[is_first], author_at, np.cumsum(is_first) - 1)
-        odds = np.bincount(group * len(authors) + author_at, minlength=groups * len(authors))
-        return block.with_odds(odds.reshape(groups, -1))
-
-    names = ("author", "game", "share", "group")
-    dealt = games.selectExpr("game", "share", f"int(position % {groups}) AS group")
-    likes = lookup(fans.where("author IS NOT NULL"), dealt, ["game"], spread_by="author", stored=True)
-    block = F.expr(f"pmod(xxhash64(author), {count}) AS block")
-    part = F.expr(f"pmod(hash(author, game), {math.ceil(LIKES_PER_BLOCK / _LIKES_PER_ROW)}) AS part")
-    parts = likes.select("*", block, part).repartition("block", "part").groupBy("block", "part")
-    lists = parts.agg(F.collect_list(F.struct(*names)).alias("likes")).select("block", *(f"likes.{n}" for n in names))
-    return lists.rdd.map(as_arrays).groupByKey(count).mapValues(gather)
-
-
-def _bucket(games: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket for each game by a multiplicative hash, as ids often share a factor."""
-    return (games.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % buckets
-
-
-def _added_up(messages: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted games of a bucket, their shares and their counts. Adding in order of sender makes reruns agree."""
-    messages = sorted(messages, key=itemgetter(0))
-    games = np.unique(np.concatenate([listed for _, listed, _, _ in messages]))
-    shares, counts = np.zeros(len(games)), np.zeros((len(messages[0][-1]), len(games)))
-    for _, listed, listed_shares, sums in messages:
-        places = np.searchsorted(games, listed)
-        shares[places] = listed_shares
-        counts[:, places] += sums
-    return games, shares, counts
-
-
-def _replies(bucket: int, messages: Iterable[tuple]) -> Iterator[tuple]:
-    games, _, counts = _added_up(messages)
-    for sender, listed, _, _ in messages:
-        yield sender, (bucket, counts.take(np.searchsorted(games, listed), axis=1))
-
-
-def _game_rows(messages: Iterable[tuple]) -> Iterator[tuple]:
-    games, shares, counts = _added_up(messages)
-    return zip(games.tolist(), shares.tolist(), (column.tolist() for column in counts.T))
-
-
-def _refitted(totals: np.ndarray, delivered: tuple) -> _Block:
-    """A block with its authors' memberships as they follow from the replies that it got."""
-    (block,), replies = delivered
-    counts = [part for _, part in sorted(replies, key=itemgetter(0))]
-    prior, logs = PRIOR_LIKES * block.shares[block.game_at], np.empty_like(block.own)
-    for group, (own, total) in enumerate(zip(block.own, totals)):
-        others = np.concatenate([part[group] for part in counts])[block.game_at] - own[block.author_at]
-        fits = np.bincount(block.author_at, np.log(np.maximum(others, 0) + prior))
-        logs[group] = fits - block.likes * math.log(total + PRIOR_LIKES) + math.log(total + 1)
-    logs -= logs.max(axis=0)
-    return block.with_odds(np.exp(logs, out=logs))
+        return row.shard, [np.array(row[name]) for name in names]
+
+    def gather(parts: Iterable[list]) -> Iterator[_Block]:
+        author, game, share, position = map(np.concatenate, zip(*parts))
+        home = position // (shards * games_per_home) * shards + position % shards
+        order = np.lexsort((game, home))
+        is_first, slot = _starts_run(game[order]), np.empty(len(game), np.int32)
+        slot[order] = np.cumsum(is_first) - 1
+        listing = [column[order[is_first]] for column in (game, share, home)]
+        for chosen in _whole_authors(author, slot, likes_per_block):
+            authors, author_at, likes = np.unique(author[chosen], return_inverse=True, return_counts=True)
+            slots, game_at = np.unique(slot[chosen], return_inverse=True)
+            columns = (column[slots] for column in listing)
+            block = _Block(authors, likes, *columns, slots, len(listing[0]), author_at, game_at)
+            odds = np.bincount(position[chosen] % groups * len(authors) + author_at, minlength=groups * len(authors))
+            yield block.with_odds(odds.reshape(groups, -1))
+
+    names = ("author", "game", "share", "position")
+    likes_per_block, games_per_home = LIKES_PER_BLOCK, GAMES_PER_HOME
+    grouped = sharded.groupBy("part", "shard").agg(F.collect_list(F.struct(*names)).alias("likes"))
+    lists = grouped.select("shard", *(f"likes.{name}" for name in names))
+    return lists.rdd.map(as_arrays).groupByKey(shards).flatMapValues(gather)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _whole_authors(author: np.ndarray, game: np.ndarray, size: int) -> list[np.ndarray]:
+    """The places of all likes in lots of about ``size``, no author's in two, whatever order they came in.
+
+    Authors of a single like are kept together: they add nothing to any group, and runs of zeros compress well.
+    """
+    _, author_at, likes = np.unique(author, return_inverse=True, return_counts=True)
+    order = np.lexsort((game, author, likes[author_at] > 1))
+    starts = np.flatnonzero(_starts_run(author[order]))
+    return np.split(order, starts[_starts_run(starts // size)][1:])
+
+
+def _delivered(messages: RDD, shards: int) -> RDD:
+    """Each ``(sender, (receiver, content))`` as ``(receiver, (sender, content))``, in the receiver's partition.
+
+    ``messages`` are partitioned by sender, so what a shard sends to itself needs no shuffle.
+    """
+    kept = messages.filter(lambda message: message[0] == message[1][0])
+    sent = messages.filter(lambda message: message[0] != message[1][0])
+    return kept.union(sent.map(lambda message: (message[1][0], (message[0], message[1][1]))).partitionBy(shards))
+
+
+def _sums(shards: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
+    """From each shard to each home, a message with its games, their shares, and what the shard adds to their counts."""
+    for shard, items in groupby(blocks, itemgetter(0)):
+        sums = None
+        for _, block in items:
+            if sums is None:
+                games, shares, homes = (np.empty(block.listed, kind) for kind in (block.games.dtype, float, int))
+                sums = np.zeros((len(block.own), block.listed))
+            games[block.slots], shares[block.slots], homes[block.slots] = block.games, block.shares, block.homes
+            for group, own in enumerate(block.own):
+                sums[group][block.slots] += np.bincount(block.game_at, own[block.author_at])
+        for home, start, size in zip(*np.unique(homes, return_index=True, return_counts=True)):
+            part = slice(start, start + size)
+            yield shard, (int(home) % shards, (int(home), games[part], shares[part], sums[:, part]))
+
+
+def _added_up(messages: Iterable[tuple]) -> Iterator[_Home]:
+    """A shard's homes with the totals of the sums that they got. Adding in order of sender makes reruns agree."""
+    by_home = defaultdict(list)
+    for sender, (number, *content) in sorted(messages, key=itemgetter(0)):
+        by_home[number].append((sender, *content))
+    for number, received in by_home.items():
+        games = np.unique(np.concatenate([listed for _, listed, _, _ in received]))
+        home = _Home(number, games, np.zeros(len(games)), np.zeros((len(received[0][-1]), len(games))), {})
+        for sender, listed, shares, sums in received:
+            places = home.asked[sender] = np.searchsorted(games, listed)
+            home.shares[places] = shares
+            home.counts[:, places] += sums
+        yield home
+
+
+def _replies(homes: Iterable[tuple]) -> Iterator[tuple]:
+    for shard, home in homes:
+        for sender, places in home.asked.items():
+            yield shard, (sender, (home.number, home.counts.take(places, axis=1)))
+
+
+def _refitted(totals: np.ndarray, items: Iterable[tuple]) -> Iterator[tuple]:
+    """Refit blocks one at a time. ``items`` are a partition of a union, so a shard's replies precede its blocks."""
+    replies, counts = defaultdict(list), {}
+    for shard, item in items:
+        if not isinstance(item, _Block):
+            replies[shard].append(item[1])
+            continue
+        if shard not in counts:
+            counts[shard] = np.hstack([part for _, part in sorted(replies.pop(shard), key=itemgetter(0))])
+        yield shard, item.refitted(counts[shard], totals)

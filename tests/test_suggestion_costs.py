@@ -2,8 +2,9 @@
 
 import pytest
 
-from reviewmart.plans.learning import suggestions
+from reviewmart.plans.learning import suggestions, tastes
 from reviewmart.sources.scratch import materialize
+from tests.comparing import assert_same_rows
 from tests.measuring import measured
 
 LIKES = 20_000
@@ -33,3 +34,50 @@ def test_hit_rates_cost_little_more_than_the_suggestions(spark, reviews):
         rates = suggestions.hit_rates(suggestions.suggest_games(likes), held_out).collect()
     assert [row.held_out_likes for row in rates] == [LIKES // 4] * 10
     assert work.bytes_shuffled + work.bytes_written < LIKES * MEMBERSHIP_BYTES
+
+
+def test_rare_games_are_added_up_where_their_fans_are(spark):
+    app_id = "IF(id % 2 = 0, pmod(xxhash64(id), 8), 8 + id DIV 8) AS app_id"
+    likes = materialize(spark.range(LIKES).selectExpr("id DIV 2 AS author_steamid", app_id))
+    with measured(spark) as work:
+        suggested = materialize(suggestions.suggest_games(likes))
+    assert suggested.count() == LIKES // 2 * 10
+    assert work.bytes_shuffled + work.bytes_written < LIKES * MEMBERSHIP_BYTES
+
+
+def test_further_blocks_send_no_further_sums(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    columns = ["id DIV 20 AS author_steamid", "pmod(xxhash64(id), 50) * 20 + id % 20 AS app_id"]
+    likes = materialize(spark.range(3000 * cores).selectExpr(*columns))
+    with measured(spark) as whole:
+        expected = suggestions.suggest_games(likes, passes=2).collect()
+    monkeypatch.setattr(tastes, "LIKES_PER_BLOCK", 750)
+    with measured(spark) as cut:
+        found = suggestions.suggest_games(likes, passes=2).collect()
+    assert_same_rows(found, expected)
+    assert cut.bytes_shuffled < 1.1 * whole.bytes_shuffled
+
+
+def test_hit_rates_do_not_shuffle_the_suggestions(spark, reviews):
+    likes, held_out = suggestions.split_likes(reviews)
+    suggested = suggestions.suggest_games(likes, places=40, passes=0)
+    with measured(spark) as work:
+        rates = suggestions.hit_rates(suggested, held_out, places=40).collect()
+    assert max(row.hits for row in rates) == held_out.join(suggested, ["author_steamid", "app_id"]).count()
+    assert work.bytes_shuffled < 2 * suggested.count()
+
+
+def test_prolific_authors_get_games_from_far_down_the_chart(spark):
+    sizes = [300, 295, 200, 129, 128, 2]
+    pairs = [(author, game) for author, size in enumerate(sizes) for game in range(size)]
+    likes = spark.createDataFrame(pairs, "author_steamid bigint, app_id bigint")
+    unliked = {author: range(size, 300)[:10] for author, size in enumerate(sizes)}
+    expected = [(author, place, game) for author in unliked for place, game in enumerate(unliked[author], start=1)]
+    assert_same_rows(suggestions.suggest_games(likes, groups=1, passes=1).drop("score").collect(), expected)
+
+
+def test_suggestions_do_not_depend_on_how_the_work_is_cut(spark, reviews, monkeypatch):
+    expected = suggestions.suggest_games(reviews, passes=2).collect()
+    for name, size in {"LIKES_PER_SHARD": LIKES // 11, "LIKES_PER_BLOCK": 101, "GAMES_PER_HOME": 2}.items():
+        monkeypatch.setattr(tastes, name, size)
+    assert_same_rows(suggestions.suggest_games(reviews, passes=2).collect(), expected)
